@@ -15,8 +15,13 @@ _INSIDE_AND_AFTER_QUOTES = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted. Lines without quotes skip the regular expression."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), _fields_with_quotes(line)).otherwise(F.split(line, ","))
+
+
+def count_fields(line: Column) -> Column:
+    """The number of fields. Lines without quotes are not even split."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_fields_with_quotes(line))).otherwise(commas + 1)
 
 
 def unquoted(field: Column) -> Column:
@@ -28,3 +33,7 @@ def unquoted(field: Column) -> Column:
 def header_names(line: Column) -> Column:
     """The names in a header line as they are compared: lower case, without outer spaces."""
     return F.transform(split_fields(line), lambda field: F.lower(F.trim(unquoted(field))))
+
+
+def _fields_with_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))

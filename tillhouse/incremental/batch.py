@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.tables import MergedTable
-from tillhouse.operators.changes import apply_changes, change_log, net_changes
-from tillhouse.operators.frames import empty_frame, null_safe_join
+from tillhouse.operators.changes import apply_changes, as_inserts, change_log, net_changes
+from tillhouse.operators.frames import empty_frame, having_keys_of
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, partition_name
 from tillhouse.sources.scratch import materialize
@@ -45,6 +45,7 @@ def merge_batch(lake: Lake) -> Iterator["MergeBatch"]:
 
     Batches of one application take turns. Two applications must not merge into a lake at once.
     """
+    lake.require_parquet()
     with _lake_locks[lake.root]:
         batch = MergeBatch(lake)
         try:
@@ -57,7 +58,10 @@ def merge_batch(lake: Lake) -> Iterator["MergeBatch"]:
 
 
 class MergeBatch:
-    """The changes of one batch. Each table may be changed once in it; different tables side by side."""
+    """The changes of one batch. Each table may be changed once in it; different tables side by side.
+
+    ``notes`` holds small JSON values that jobs keep from batch to batch. They are committed with the tables.
+    """
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -69,13 +73,16 @@ class MergeBatch:
         self._existing = set(self._versions)
         self._pending = {entry[0]: Replacement(*entry) for entry in recorded.get("pending", [])}
         self.notes: dict = recorded.get("notes", {})
-        """Small JSON values that jobs keep from batch to batch; they are committed with the tables."""
         if self._pending:
             self._complete_pending()
 
+    def has(self, table: MergedTable) -> bool:
+        """Whether the table existed when the batch began."""
+        return table.name in self._existing
+
     def stored(self, table: MergedTable, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions, as it was when the batch began."""
-        if table.name not in self._existing:
+        if not self.has(table) or partitions == []:
             return empty_frame(self.spark, table.schema)
         rows = self._read(table, self.lake.folder(table.name))
         if partitions is not None:
@@ -84,11 +91,11 @@ class MergeBatch:
 
     def near(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored partitions in which ``rows`` would lie."""
-        return self.stored(table, partitions_of(table, rows) if table.name in self._existing else None)
+        return self.stored(table, partitions_of(table, rows) if self.has(table) else None)
 
     def matching(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. Only their partitions are read."""
-        return null_safe_join(self.near(table, rows), rows.select(*table.keys).distinct(), table.keys, "left_semi")
+        return having_keys_of(self.near(table, rows), rows, table.keys)
 
     def current(self, table: MergedTable) -> DataFrame:
         """The table with this batch's changes."""
@@ -101,26 +108,36 @@ class MergeBatch:
             rows = untouched.unionByName(self._read(table, change.staged_in))
         return rows.drop(table.partition_column)
 
-    def unseen_changes(self, table: MergedTable, reader: MergedTable) -> DataFrame:
-        """The net changes to ``table`` since the last batch that asked on behalf of ``reader``."""
+    def unseen_changes(self, table: MergedTable, reader: MergedTable) -> DataFrame | None:
+        """The net changes to ``table`` since the last batch that asked on behalf of ``reader``, if any.
+
+        A reader that has seen nothing yet gets the whole table as inserts.
+        """
         note = f"{reader.name} has seen {table.name}"
         seen, latest = self.notes.get(note, 0), self._versions.get(table.name, 0)
         self.notes[note] = latest
-        schema = f"{table.schema}, change_type string"
+        if seen == latest:
+            return None
+        if not seen:
+            return as_inserts(self.current(table))
         folders = [self.lake.partition_folder(table.log_name, "version", n) for n in range(seen + 1, latest + 1)]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        logs = self.spark.read.schema(schema).option("basePath", self.lake.folder(table.log_name)).parquet(*folders)
+        logs = self.spark.read.load(
+            folders, "parquet", f"{table.schema}, change_type string", basePath=self.lake.folder(table.log_name)
+        )
         return net_changes(logs, table.keys, "version") if len(folders) > 1 else logs.drop("version")
 
     def merge(self, table: MergedTable, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Replace the stored rows ``before`` by ``after``, and return the change log as it is stored.
+        """Replace the stored rows ``before`` by ``after``, and return the change log.
 
-        Only partitions in which a row really changes are rewritten.
+        Only partitions in which a row really changes are rewritten. The log is kept as the next version
+        of ``changes.<table>``, except for a new table, whose log would be a second copy of it.
         """
-        version = self._versions.get(table.name, 0) + 1
+        if not self.has(table):
+            self.replace_partitions(table, [], after.select(*before.columns))
+            return as_inserts(self.current(table))
+        version = self._versions[table.name] + 1
         log = self.lake.replace_partition(table.log_name, "version", version, change_log(before, after, table.keys))
-        partitions = partitions_of(table, log) if table.name in self._existing else []
+        partitions = partitions_of(table, log)
         self.replace_partitions(table, partitions, apply_changes(self.stored(table, partitions), log, table.keys))
         return log
 
@@ -129,11 +146,10 @@ class MergeBatch:
         folder = self.lake.folder(table.name)
         if any(name.endswith(".parquet") for name in Location(self.spark, folder).names()):
             raise ValueError(f"{table.name} was written by a full refresh; merges need a lake of their own")
-        is_new = table.name not in self._existing
-        if not (is_new or partitions):
+        if self.has(table) and not partitions:
             return
         # A new table has no readers until the journal lists it, so it is written in place.
-        staged_in = None if is_new else self._staging.new_path()
+        staged_in = self._staging.new_path() if self.has(table) else None
         column = table.partition_column
         divided = rows.withColumn(column, F.expr(table.partition_sql)).hint("rebalance", column)
         divided.write.option("partitionOverwriteMode", "static").parquet(staged_in or folder, "overwrite", column)

@@ -1,103 +1,110 @@
-"""Keeping a bronze table current file by file, and compacting it."""
+"""Keeping the bronze tables current file by file, and compacting them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import ENTITIES, Entity
 from tillhouse.incremental.batch import MergeBatch, merge_batch, partitions_of
-from tillhouse.incremental.tables import MergedTable
-from tillhouse.session import run_together
+from tillhouse.incremental.tables import BRONZE, LOADED_FILES, QUARANTINE, MergedTable
+from tillhouse.operators.frames import union_all
+from tillhouse.session import run_together, using_settings
 from tillhouse.sources.csv_files import read_lines, scan_csv
-from tillhouse.sources.files import list_entity_files, with_hash
+from tillhouse.sources.files import belongs_to, list_entity_files, with_hash
+from tillhouse.sources.json_files import read_documents, scan_json
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
 from tillhouse.sources.scratch import materialize
 
-FILES_PER_BATCH = 2_000
+FILES_PER_BATCH = 10_000
 _FILE_STAMP = ["file_path", "size_bytes", "modified_ns"]
+# Adaptive execution merges an aggregation's partitions up to this size, and each becomes one file.
+_LARGE_FILES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 
 
-class BronzeLoader:
-    """Loads an entity's new and changed CSV files from the raw folder.
+def update_bronze(
+    lake: Lake, entities: Sequence[Entity] = ENTITIES, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Load the raw folder's new and changed files, and return each ``source_file``'s ``action``.
 
-    ``audit.loaded_<entity>`` records each loaded file with the hash of its content. Rows are stored in
-    one folder per load, so new files rewrite nothing, and a changed file only the load it was part of.
+    That is 'added', 'reloaded' or 'kept'. ``audit.loaded_files`` records each file with the hash of its
+    content. Files are loaded in batches, each committed together with its records, so a rerun carries on
+    where a stopped one ended.
     """
-
-    def __init__(self, lake: Lake, entity: Entity, files_per_batch: int = FILES_PER_BATCH):
-        if not entity.is_csv:
-            raise ValueError(f"{entity.name} are not delivered as CSV")
-        self._lake = lake
-        self._entity = entity
-        self._files_per_batch = files_per_batch
-        self._bronze = _by_load(f"bronze.{entity.name}", entity.bronze_schema, "source_file")
-        self._quarantine = _by_load(f"quarantine.{entity.name}", f"{QUARANTINE_SCHEMA}, ingest_timestamp timestamp")
-        self._ledger = _by_load(
-            f"audit.loaded_{entity.name}",
-            "file_path string, size_bytes bigint, modified_ns bigint, sha256 string, ingest_timestamp timestamp",
-        )
-
-    def load(self) -> DataFrame:
-        """Bring the table up to date, and return each ``source_file``'s ``action``.
-
-        That is 'added', 'reloaded' or 'kept'. Files are loaded in batches, each committed on its own,
-        so a rerun carries on where a stopped one ended.
-        """
-        with merge_batch(self._lake) as batch:
-            files = materialize(self._inspect(batch.stored(self._ledger)))
-        to_do = files.where("stamp_changed")
-        while True:
-            with merge_batch(self._lake) as batch:
-                some = batch.materialize(to_do.orderBy("file_path").limit(self._files_per_batch))
-                paths = sorted(path for (path,) in some.select("file_path").collect())
-                self._load_files(batch, some, paths)
-            if len(paths) < self._files_per_batch:
-                return files.selectExpr("file_path AS source_file", "action")
-            to_do = files.where(F.col("stamp_changed") & (F.col("file_path") > paths[-1]))
-
-    def _inspect(self, ledger: DataFrame) -> DataFrame:
-        """Landing sets a raw file's time whenever it writes it, so only files with a new stamp are hashed."""
-        folder = self._lake.raw_folder
-        listed = materialize(list_entity_files(self._lake.spark, folder, self._entity))
-        known = ledger.selectExpr("file_path", "sha256 AS loaded_sha256", "ingest_timestamp")
-        hashed = with_hash(listed.join(ledger, _FILE_STAMP, "left_anti"), folder).join(known, "file_path", "left")
-        action = (
-            F.when(F.isnull("loaded_sha256"), "added")
-            .when(F.col("loaded_sha256") != F.col("sha256"), "reloaded")
-            .otherwise("kept")
-        )
-        touched = hashed.withColumns({"action": action, "stamp_changed": F.lit(True)}).drop("loaded_sha256")
-        untouched = listed.join(ledger, _FILE_STAMP).withColumns({"action": F.lit("kept"), "stamp_changed": F.lit(False)})
-        return touched.unionByName(untouched)
-
-    def _load_files(self, batch: MergeBatch, files: DataFrame, paths: list[str]) -> None:
-        load_time = F.lit(datetime.now(UTC))
-        is_loaded_now = F.col("action") != "kept"
-        to_read = files.where(is_loaded_now)
-        entries = files.withColumn(
-            "ingest_timestamp", F.when(is_loaded_now, load_time).otherwise(F.col("ingest_timestamp"))
-        )
-        earlier_loads = to_read.where("ingest_timestamp IS NOT NULL")
-        loads = partitions_of(self._bronze, earlier_loads.unionByName(entries.where(is_loaded_now)))
-
-        folder = self._lake.raw_folder
-        lines = read_lines(batch.spark, folder, self._entity).where(F.col("file_path").isin(paths))
-        scan = scan_csv(to_read, lines, folder, self._entity, keep=batch.materialize)
-
-        def replace_rows(table: MergedTable, rows: DataFrame) -> None:
-            replaced_files = to_read.select(F.col("file_path").alias(table.keys[0]))
-            kept = batch.stored(table, loads).join(replaced_files, table.keys[0], "left_anti")
-            batch.replace_partitions(table, loads, rows.withColumn("ingest_timestamp", load_time).unionByName(kept))
-
-        known = batch.stored(self._ledger).join(files, "file_path", "left_semi")
-        run_together(
-            batch.spark,
-            lambda: replace_rows(self._bronze, scan.rows),
-            lambda: replace_rows(self._quarantine, scan.refused),
-            lambda: batch.merge(self._ledger, known, entries),
-        )
+    with merge_batch(lake) as batch:
+        files = materialize(_inspect(batch, entities))
+    last_path = ""
+    while True:
+        to_do = files.where(F.col("restamped") & (F.col("file_path") > last_path))
+        with merge_batch(lake) as batch:
+            some = batch.materialize(to_do.orderBy("file_path").limit(files_per_batch))
+            actions = dict(some.select("file_path", "action").collect())
+            _load(batch, entities, some, [path for path, action in actions.items() if action != "kept"])
+        if len(actions) < files_per_batch:
+            return files.selectExpr("file_path AS source_file", "action")
+        last_path = max(actions)
+
+
+def _inspect(batch: MergeBatch, entities: Sequence[Entity]) -> DataFrame:
+    """Each raw file with its action, and its earlier load time if it has one.
+
+    Landing sets a raw file's time whenever it writes it, so only ``restamped`` files are hashed.
+    """
+    folder, ledger = batch.lake.raw_folder, batch.stored(LOADED_FILES)
+    listed = batch.materialize(union_all(list_entity_files(batch.spark, folder, entity) for entity in entities))
+    known = ledger.selectExpr("file_path", "sha256 AS loaded_sha256", "ingest_timestamp")
+    action = (
+        F.when(F.isnull("loaded_sha256"), "added")
+        .when(F.col("loaded_sha256") != F.col("sha256"), "reloaded")
+        .otherwise("kept")
+    )
+    restamped = (
+        with_hash(listed.join(ledger, _FILE_STAMP, "left_anti"), folder)
+        .join(known, "file_path", "left")
+        .select(*ledger.columns, action.alias("action"), F.lit(True).alias("restamped"))
+    )
+    untouched = listed.join(ledger, _FILE_STAMP).selectExpr("*", "'kept' AS action", "false AS restamped")
+    return restamped.unionByName(untouched)
+
+
+def _load(batch: MergeBatch, entities: Sequence[Entity], files: DataFrame, paths_to_read: list[str]) -> None:
+    load_time = F.lit(datetime.now(UTC))
+    is_read = F.col("action") != "kept"
+    entries = files.withColumn("ingest_timestamp", F.when(is_read, load_time).otherwise(F.col("ingest_timestamp")))
+    jobs = [lambda: batch.merge(LOADED_FILES, batch.stored(LOADED_FILES).join(files, "file_path", "semi"), entries)]
+    for entity in entities:
+        paths = [path for path in paths_to_read if path.startswith(f"{entity.name}/")]
+        if paths or not batch.has(BRONZE[entity]):
+            own_files = files.where(is_read & belongs_to(entity))
+            jobs.append(partial(_load_entity, batch, entity, own_files, paths, load_time))
+    run_together(batch.spark, *jobs)
+
+
+def _load_entity(batch: MergeBatch, entity: Entity, files: DataFrame, paths: list[str], load_time: Column) -> None:
+    folder, is_wanted = batch.lake.raw_folder, F.col("file_path").isin(paths)
+    if entity.is_csv:
+        lines = read_lines(batch.spark, folder, entity).where(is_wanted)
+        scan = scan_csv(files, lines, folder, entity, keep=batch.materialize)
+    else:
+        scan = scan_json(files, read_documents(batch.spark, folder, entity).where(is_wanted), entity, batch.materialize)
+    load_times = files.select(F.explode(F.array("ingest_timestamp", load_time)).alias("ingest_timestamp"))
+    loads = partitions_of(BRONZE[entity], load_times.dropna()) if batch.has(BRONZE[entity]) else []
+
+    def replace_rows(table: MergedTable, rows: DataFrame) -> None:
+        (file_column,) = table.keys
+        kept = batch.stored(table, loads).where(~F.col(file_column).isin(paths))
+        batch.replace_partitions(table, loads, rows.withColumn("ingest_timestamp", load_time).unionByName(kept))
+
+    run_together(
+        batch.spark,
+        partial(replace_rows, BRONZE[entity], scan.rows),
+        partial(replace_rows, QUARANTINE[entity], scan.refused),
+    )
 
 
 def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
@@ -112,13 +119,9 @@ def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
     )
     flat = records.select(*entity.columns, "first.source_file", "first.ingest_timestamp", *records.columns[-2:])
-    # Adaptive execution merges the aggregation's partitions to its advisory size; each becomes a file.
-    compacted = lake.replace(f"bronze.{entity.name}_compacted", flat)
-    covered, delivered = run_together(lake.spark, lambda: compacted.agg(F.sum("copies")).first()[0] or 0, bronze.count)
+    with using_settings(lake.spark, _LARGE_FILES):
+        compacted = lake.replace(f"bronze.{entity.name}_compacted", flat)
+    covered, delivered = compacted.agg(F.sum("copies")).first()[0] or 0, bronze.count()
     if covered != delivered:
         raise RuntimeError(f"compacted {entity.name} cover {covered} rows, but {delivered} were delivered")
     return compacted
-
-
-def _by_load(name: str, schema: str, file_column: str = "file_path") -> MergedTable:
-    return MergedTable(name, schema, (file_column,), "load_minute", "int(unix_seconds(ingest_timestamp) div 60)")

@@ -1,8 +1,8 @@
 """Merging a delivery of bronze rows into the silver orders and the star schema.
 
 However rows are divided among deliveries, and in whatever order they come, the tables end up as a
-full refresh over all of them would leave them. Merging the same rows again changes nothing. Every
-merge returns its table's change log.
+full refresh over all of them would leave them; only the calendar never shrinks again. Merging the
+same rows twice changes nothing. Every merge returns its table's change log.
 """
 
 from collections.abc import Mapping
@@ -12,24 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES, Entity
-from tillhouse.functions.dates import date_key
-from tillhouse.incremental.batch import MergeBatch, merge_batch
-from tillhouse.incremental.tables import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIM_STORE,
-    FACT_SALES,
-    SILVER_ORDERS,
-    VOIDED_ORDERS,
-    MergedTable,
-)
-from tillhouse.operators.changes import new_rows
+from tillhouse.incremental.batch import MergeBatch, merge_batch, partitions_of
+from tillhouse.incremental.facts import update_fact
+from tillhouse.incremental.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, SILVER_ORDERS, VOIDED_ORDERS, MergedTable
 from tillhouse.operators.dedup import first_per_key, latest_per_key
-from tillhouse.operators.frames import null_safe_join, union_all
-from tillhouse.operators.skew import KeySample, spread_join
-from tillhouse.plans.dimensions import customer_versions, date_dimension, product_dimension, store_dimension
-from tillhouse.plans.facts import SALE_COLUMNS, sales_fact
+from tillhouse.operators.frames import having_keys_of, union_all
+from tillhouse.operators.skew import spread_join
+from tillhouse.plans.dimensions import customer_versions, product_dimension, store_dimension
 from tillhouse.plans.silver import clean, has_valid_price, is_valid_order, with_order_amount
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
@@ -38,22 +27,30 @@ from tillhouse.sources.lake import Lake
 def merge_orders(batch: MergeBatch, delivery: DataFrame) -> DataFrame:
     """Insert, update and delete rows of ``silver.orders``.
 
-    ``silver.voided_orders`` remembers each order's latest invalid state, so that an older valid row
-    which arrives afterwards cannot bring a removed order back.
+    ``silver.voided_orders`` remembers the orders whose latest state is invalid, so that an older valid
+    row which arrives afterwards cannot bring one back.
     """
-    states = clean(delivery, ORDERS)
-    valid, voided = run_together(
-        batch.spark, *[partial(batch.matching, table, delivery) for table in (SILVER_ORDERS, VOIDED_ORDERS)]
-    )
+    stored = stored_order_states(batch, delivery)
+    return settle_orders(batch, stored, stored.unionByName(clean(delivery, ORDERS)))
+
+
+def stored_order_states(batch: MergeBatch, orders: DataFrame) -> DataFrame:
+    """The latest known state, valid or void, of each ``order_id`` in ``orders``."""
+    if not batch.has(SILVER_ORDERS):
+        return batch.stored(VOIDED_ORDERS)
+    partitions = partitions_of(SILVER_ORDERS, orders)
+    valid = batch.stored(SILVER_ORDERS, partitions).drop("order_amount")
+    states = valid.unionByName(batch.stored(VOIDED_ORDERS, partitions))
+    return batch.materialize(having_keys_of(states, orders, ["order_id"]))
 
-    def latest(*candidates: DataFrame) -> DataFrame:
-        return latest_per_key(union_all(candidates), ["order_id"], "updated_date")
 
-    surviving = with_order_amount(latest(voided, valid.drop("order_amount"), states).where(is_valid_order()))
+def settle_orders(batch: MergeBatch, stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Replace the ``stored`` states of some orders by the latest of their cleaned ``candidates``."""
+    states = [stored, batch.materialize(latest_per_key(candidates, ["order_id"], "updated_date"))]
     log, _ = run_together(
         batch.spark,
-        partial(batch.merge, SILVER_ORDERS, valid, surviving),
-        partial(batch.merge, VOIDED_ORDERS, voided, latest(voided, states.where(~is_valid_order()))),
+        partial(batch.merge, SILVER_ORDERS, *[with_order_amount(rows.where(is_valid_order())) for rows in states]),
+        partial(batch.merge, VOIDED_ORDERS, *[rows.where(~is_valid_order()) for rows in states]),
     )
     return log
 
@@ -64,9 +61,10 @@ def merge_customers(batch: MergeBatch, delivery: DataFrame) -> DataFrame:
     The histories of the delivered customers are laid out anew, so a late change lands between its
     neighbours. No version disappears or changes its key.
     """
-    nearby = batch.near(DIM_CUSTOMER, delivery)
-    delivered_ids = delivery.select("customer_id").distinct()
-    before = spread_join(nearby, delivered_ids, ["customer_id"], "left_semi", nulls_match=True)
+    before = batch.near(DIM_CUSTOMER, delivery)
+    if batch.has(DIM_CUSTOMER):
+        delivered_ids = delivery.select("customer_id").distinct()
+        before = batch.materialize(spread_join(before, delivered_ids, ["customer_id"], "left_semi", nulls_match=True))
     states = union_all([before.withColumnRenamed("effective_start", "updated_date"), clean(delivery, CUSTOMERS)])
     return batch.merge(DIM_CUSTOMER, before, customer_versions(states))
 
@@ -87,29 +85,6 @@ def merge_stores(batch: MergeBatch, delivery: DataFrame) -> DataFrame:
     return batch.merge(DIM_STORE, before, store_dimension(first))
 
 
-def update_fact(batch: MergeBatch) -> DataFrame:
-    """Bring ``gold.fact_sales`` and its calendar in line with all merges so far.
-
-    Only two kinds of order are linked anew: those that changed, and older ones for which a customer
-    version, product or store has arrived late.
-    """
-    order_changes = batch.unseen_changes(SILVER_ORDERS, FACT_SALES)
-    with_late_members = null_safe_join(_orders_with_late_members(batch), order_changes, ["order_id"], "left_anti")
-    to_link = batch.materialize(new_rows(order_changes).select(*SALE_COLUMNS).unionByName(with_late_members))
-
-    def merge_sales() -> DataFrame:
-        touched = union_all([order_changes, to_link]).select("order_id", date_key("order_date").alias("date_key"))
-        before, after = run_together(
-            batch.spark,
-            partial(batch.matching, FACT_SALES, touched),
-            partial(sales_fact, to_link, *map(batch.current, (DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE))),
-        )
-        return batch.merge(FACT_SALES, before, after)
-
-    log, _ = run_together(batch.spark, merge_sales, partial(_extend_calendar, batch, to_link))
-    return log
-
-
 def add_to_totals(batch: MergeBatch, table: MergedTable, contributions: DataFrame, count: str) -> DataFrame:
     """Add signed ``contributions`` to a table of sums. A total whose ``count`` falls to 0 is removed."""
     sums = [F.sum(column).alias(column) for column in contributions.columns if column not in table.keys]
@@ -122,39 +97,22 @@ def add_to_totals(batch: MergeBatch, table: MergedTable, contributions: DataFram
 MERGES = {CUSTOMERS: merge_customers, PRODUCTS: merge_products, STORES: merge_stores, ORDERS: merge_orders}
 
 
-def merge_entity(lake: Lake, entity: Entity, delivery: DataFrame) -> DataFrame:
-    """Merge one entity's delivery on its own. The fact catches up with the next ``merge_star``."""
+def merge_entities(lake: Lake, deliveries: Mapping[Entity, DataFrame]) -> dict[Entity, DataFrame]:
+    """Merge deliveries into the orders and dimensions only. The fact catches up with the next ``merge_star``."""
     with merge_batch(lake) as batch:
-        return MERGES[entity](batch, delivery)
+        return _merge_each(batch, deliveries)
 
 
 def merge_star(lake: Lake, deliveries: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Merge deliveries into the dimensions and orders, then into the fact; return the fact's change log.
+    """Merge deliveries into the orders and dimensions, then into the fact; return the fact's change log.
 
     The first call on an empty lake is its initial load.
     """
     with merge_batch(lake) as batch:
-        run_together(lake.spark, *[partial(MERGES[entity], batch, rows) for entity, rows in deliveries.items()])
+        _merge_each(batch, deliveries)
         return update_fact(batch)
 
 
-def _orders_with_late_members(batch: MergeBatch) -> DataFrame:
-    def arrivals(table: MergedTable) -> DataFrame:
-        return batch.unseen_changes(table, FACT_SALES).where("change_type = 'insert'")
-
-    late_members = {
-        "customer_id": arrivals(DIM_CUSTOMER).groupBy("customer_id").agg(F.min("effective_start").alias("new_from")),
-        "product_id": arrivals(DIM_PRODUCT).selectExpr("product_id", "true AS new_product"),
-        "store_id": arrivals(DIM_STORE).selectExpr("store_id", "true AS new_store"),
-    }
-    orders = batch.stored(SILVER_ORDERS).select(*SALE_COLUMNS)
-    sample = KeySample(orders)
-    for id_column, members in late_members.items():
-        orders = spread_join(orders, members, [id_column], sample=sample)
-    return orders.where("order_date >= new_from OR new_product OR new_store").select(*SALE_COLUMNS)
-
-
-def _extend_calendar(batch: MergeBatch, orders: DataFrame) -> DataFrame:
-    calendar = batch.stored(DIM_DATE)
-    days = calendar.select("full_date").union(orders.select(F.to_date("order_date")))
-    return batch.merge(DIM_DATE, calendar, date_dimension(days, "full_date"))
+def _merge_each(batch: MergeBatch, deliveries: Mapping[Entity, DataFrame]) -> dict[Entity, DataFrame]:
+    logs = run_together(batch.spark, *[partial(MERGES[entity], batch, rows) for entity, rows in deliveries.items()])
+    return dict(zip(deliveries, logs, strict=True))

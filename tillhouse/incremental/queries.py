@@ -11,28 +11,37 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.incremental import outcomes
-from tillhouse.incremental.bronze import BronzeLoader, compact_bronze
-from tillhouse.incremental.merges import merge_entity, merge_star
+from tillhouse.incremental.bronze import compact_bronze, update_bronze
+from tillhouse.incremental.merges import merge_entities, merge_star
+from tillhouse.incremental.nightly import update_lake
+from tillhouse.incremental.tables import FACT_SALES
 from tillhouse.plans.raw import land_changes
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.packed import partly_landed_lake
+from tillhouse.sources.packed import partly_landed_lake, unpack_source
 from tillhouse.sources.scratch import materialize
 
 
+def incremental_refresh(spark: SparkSession, export: str) -> DataFrame:
+    """Run the nightly load twice, on the earlier and the present source files, and return the sales fact."""
+    lake = Lake.in_scratch(spark)
+    for packed_folder in ("landed_files", "source_files"):
+        update_lake(lake, unpack_source(spark, export, packed_folder))
+    return lake.read(FACT_SALES.name).drop(FACT_SALES.partition_column)
+
+
 def bronze_orders_incremental(spark: SparkSession, export: str) -> DataFrame:
     """Load the landed order files, land the source over them, and reload only what is new or changed."""
     lake, source = partly_landed_lake(spark, export)
-    loader = BronzeLoader(lake, ORDERS)
 
     def rows_per_file(name: str) -> DataFrame:
         return lake.read("bronze.orders").groupBy("source_file").agg(F.count("*").alias(name))
 
-    loader.load()
+    update_bronze(lake, [ORDERS])
     before = materialize(rows_per_file("rows_before"))
     land_changes(lake, source)
-    actions = loader.load()
-    return actions.join(before, "source_file", "left").join(rows_per_file("rows_after"), "source_file", "left").fillna(0)
+    actions = update_bronze(lake, [ORDERS]).join(before, "source_file", "left")
+    return actions.join(rows_per_file("rows_after"), "source_file", "left").fillna(0)
 
 
 def bronze_orders_compaction(spark: SparkSession, export: str) -> DataFrame:
@@ -66,7 +75,7 @@ def fact_customer_rekey(spark: SparkSession, export: str, cutoff: datetime = DEF
     """Store all sales against the earlier customer history, then repair those that later changes affect."""
     lake, feeds = Lake.in_scratch(spark), Feeds.open(spark, export)
     merge_star(lake, {ORDERS: feeds.orders, CUSTOMERS: feeds.loaded_before(cutoff).customers})
-    customer_log = merge_entity(lake, CUSTOMERS, feeds.loaded_since(cutoff).customers)
+    customer_log = merge_entities(lake, {CUSTOMERS: feeds.loaded_since(cutoff).customers})[CUSTOMERS]
     fact_log = merge_star(lake, {})
     return outcomes.rekeyed_sales(lake.read("silver.orders"), fact_log, lake.read("gold.dim_customer"), customer_log)
 
@@ -88,6 +97,6 @@ def _merge_later_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The table after both merges, and the second one's change log."""
     lake, feeds = Lake.in_scratch(spark), Feeds.open(spark, export)
-    merge_entity(lake, entity, feeds.loaded_before(cutoff)[entity])
-    log = merge_entity(lake, entity, feeds.loaded_since(cutoff)[entity])
-    return lake.read(table), log
+    merge_entities(lake, _deliveries(feeds.loaded_before(cutoff), [entity]))
+    logs = merge_entities(lake, _deliveries(feeds.loaded_since(cutoff), [entity]))
+    return lake.read(table), logs[entity]

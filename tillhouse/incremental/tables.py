@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from tillhouse.entities import ENTITIES
+from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
+
 # Neighbouring ids share a folder, so a delivery about recent orders touches few folders; the runs are
 # dealt over a fixed number of folders, so sparse ids cannot produce more.
 IDS_PER_RUN = 1_000_000
@@ -33,6 +36,22 @@ def by_year(name: str, schema: str, keys: tuple[str, ...], moment: str) -> Merge
     return MergedTable(name, schema, keys, "year_key", f"year({moment})")
 
 
+def by_load(name: str, schema: str, file_column: str) -> MergedTable:
+    """A table of what files gave. New files rewrite nothing, and a changed one only the load it was part of."""
+    return MergedTable(name, schema, (file_column,), "load_minute", "int(unix_seconds(ingest_timestamp) div 60)")
+
+
+LOADED_FILES = by_load(
+    "audit.loaded_files",
+    "file_path string, size_bytes bigint, modified_ns bigint, sha256 string, ingest_timestamp timestamp",
+    "file_path",
+)
+BRONZE = {entity: by_load(f"bronze.{entity.name}", entity.bronze_schema, "source_file") for entity in ENTITIES}
+QUARANTINE = {
+    entity: by_load(f"quarantine.{entity.name}", f"{QUARANTINE_SCHEMA}, ingest_timestamp timestamp", "file_path")
+    for entity in ENTITIES
+}
+
 _ORDER_STATE = (
     "order_id bigint, customer_id bigint, product_id bigint, store_id bigint, order_date timestamp,"
     " quantity int, unit_price decimal(12,2), order_status string, updated_date timestamp"

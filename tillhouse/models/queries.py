@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import baskets, cancellations, demand, identities, recommendations, segments
-from tillhouse.plans.star import read_tables
+from tillhouse.plans.star import read_once, read_tables
 from tillhouse.reports.customers import buyer_measures
 from tillhouse.reports.sales import daily_store_sales
 
@@ -25,7 +25,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
-    return segments.segment_buyers(buyer_measures(*read_tables(spark, folder, "silver.orders")))
+    return segments.segment_buyers(buyer_measures(*read_once(spark, folder, "silver.orders")))
 
 
 def order_cancellation_risk(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
@@ -36,7 +36,7 @@ def order_cancellation_risk(spark: SparkSession, folder: str, learn_before: date
 
 def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily orders forecast for the last four weeks, beside what happened."""
-    orders, dim_store, dim_date = read_tables(spark, folder, "silver.orders", "gold.dim_store", "gold.dim_date")
+    orders, dim_store, dim_date = read_once(spark, folder, "silver.orders", "gold.dim_store", "gold.dim_date")
     return demand.forecast_demand(daily_store_sales(orders, dim_store, dim_date), dim_date)
 
 

@@ -27,6 +27,11 @@ def old_rows(log: DataFrame) -> DataFrame:
     return log.where(~is_new_image()).drop("change_type")
 
 
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """The changes that turn an empty table into ``rows``."""
+    return rows.withColumn("change_type", F.lit("insert"))
+
+
 def change_log(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn ``before`` into ``after``. Null equals null, in keys and in values."""
     row = F.struct(*before.columns)

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import KeySample, spread_join
+from tillhouse.sources.scratch import materialize
+
 
 def preference(rows: DataFrame, keys: Sequence[str], time: str | None = None) -> list[Column]:
     """The sort order that puts the preferred row of a key first; the latest, if ``time`` is given."""
@@ -28,6 +31,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return _best_per_key(rows, keys, preference(rows, keys, time))
 
 
+def beside_latest(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
+    """Every row with ``latest``, these ``columns`` of the row that ``latest_per_key`` keeps, and ``is_latest``.
+
+    Of several identical rows only one ``is_latest``.
+    """
+    sample = KeySample(rows)
+    latest = F.struct(*columns)
+    if sample.salts(keys) is None:
+        ranking = Window.partitionBy(*keys).orderBy(*preference(rows, keys, time))
+        so_far = ranking.rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({"latest": F.first(latest).over(so_far), "is_latest": F.row_number().over(ranking) == 1})
+
+    # The number tells identical rows apart. It is stored so that it cannot change between two reads.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    winners = latest_per_key(numbered, keys, time).select(*keys, latest.alias("latest"), F.col("_row").alias("_winner"))
+    judged = spread_join(numbered, winners, keys, nulls_match=True, sample=sample)
+    return judged.select(*rows.columns, "latest", F.expr("_row = _winner AS is_latest"))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -22,6 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key, null included, occurs in ``others``."""
+    return null_safe_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The key columns of the result are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}

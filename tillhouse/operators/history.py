@@ -17,14 +17,15 @@ from tillhouse.operators.skew import KeySample
 _END_OF_TIME_MICROS = 2**63 - 1
 
 
-def build_history(states: DataFrame, key: str, time: str, sample: KeySample | None = None) -> DataFrame:
+def build_history(states: DataFrame, key: str, time: str) -> DataFrame:
     """One version per key and distinct ``time``, which becomes its ``effective_start``.
 
     Each version ends where the next begins, and the last alone ``is_current``. Null counts as a key
     and as the earliest time. States that share key and time are settled by their other columns.
     """
-    groups = OrderedGroups([key], [time], sample or KeySample(states))
-    versions = groups.scan(first_per_key(states, [key, time]), _next=next_row(time))
+    groups = OrderedGroups([key], [time], KeySample(states))
+    distinct_states = first_per_key(groups.gather_unless_hot(states), [key, time])
+    versions = groups.scan(distinct_states, _next=next_row(time))
     return versions.select(
         *[column for column in states.columns if column != time],
         F.col(time).alias("effective_start"),
@@ -58,29 +59,32 @@ def collapse_history(history: DataFrame, key: str, attributes: Sequence[str]) ->
     return runs.select(*history.columns, "merged_versions")
 
 
-def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+def as_of_join(
+    events: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str], event_id: str
+) -> DataFrame:
     """Add to each event the ``columns`` of its key's version that was valid at ``time``, else nulls.
 
     A range join would compare every event of a key with every version of it. Instead both are
     sorted into one timeline, and each event takes the last version before it. Hot keys are cut
-    along that timeline, with a version repeated in each slice that it reaches into. Null keys, null
-    times and versions without a start match nothing.
+    along that timeline, with a version repeated in each slice that it reaches into; a burst of events
+    at one moment is cut by their ``event_id``. Null keys, null times and versions without a start
+    match nothing.
     """
     versions = history.dropna(subset=[key, "effective_start"]).select(
         key,
         F.col("effective_start").alias(time),
-        F.lit(None).cast("bigint").alias("_tie"),
+        F.lit(None).cast("int").alias("_tie"),
         F.struct(F.col("effective_end").alias("_end"), *columns).alias("_version"),
     )
-    # At equal times the null tie puts the version first, and the hash lets a burst of events be cut.
+    # At equal times the null tie puts the version first.
     order = [time, "_tie"]
-    hashed_events = events.withColumn("_tie", F.xxhash64(*events.columns))
-    groups = OrderedGroups([key], order, KeySample(union_all([hashed_events, versions])))
+    tied_events = events.withColumn("_tie", F.hash(event_id))
+    groups = OrderedGroups([key], order, KeySample(union_all([tied_events, versions])))
     if groups.has_hot_keys:
-        parts = [groups.with_slice(hashed_events, "_slice", order), _in_each_slice(versions, groups, time)]
+        parts = [groups.with_slice(tied_events, "_slice", order), _in_each_slice(versions, groups, time)]
         timeline = Window.partitionBy(key, "_slice").orderBy(*order)
     else:
-        parts = [events.withColumn("_tie", F.lit(0)), versions]
+        parts = [tied_events, versions]
         timeline = Window.partitionBy(key).orderBy(*order)
 
     last_begun = F.last("_version", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))

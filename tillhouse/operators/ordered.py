@@ -91,6 +91,10 @@ class OrderedGroups:
     def has_hot_keys(self) -> bool:
         return self._cuts is not None
 
+    def gather_unless_hot(self, rows: DataFrame) -> DataFrame:
+        """Where no key is hot, shuffle now: folding repeats and scanning then need no shuffle of their own."""
+        return rows if self.has_hot_keys else rows.repartition(*self._keys)
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each named scan."""
         if not self.has_hot_keys:

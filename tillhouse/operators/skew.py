@@ -74,6 +74,15 @@ class KeySample:
         return F.broadcast(self._rows.sparkSession.createDataFrame(fixed, hot_keys.schema))
 
 
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together now, so that later steps on the key or a finer one share this shuffle.
+
+    If a key is hot, the rows are left as they are, and each of those steps shrinks them before its own
+    shuffle. ``rows`` is sampled, so it should be a stored table or a plain projection of one.
+    """
+    return rows.repartition(*keys) if KeySample(rows).salts(keys) is None else rows
+
+
 def spread_join(
     rows: DataFrame,
     members: DataFrame,

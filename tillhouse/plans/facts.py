@@ -60,7 +60,7 @@ def sales_fact(
 
 def with_customer_version(orders: DataFrame, dim_customer: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of the customer version that was valid when each order was placed."""
-    return as_of_join(orders, dim_customer, "customer_id", "order_date", columns)
+    return as_of_join(orders, dim_customer, "customer_id", "order_date", columns, event_id="order_id")
 
 
 def is_fully_linked() -> Column:

@@ -12,7 +12,7 @@ from tillhouse.plans import bronze, dimensions, facts, gold, raw, serving, silve
 from tillhouse.plans.drills import PlannedStop, StoppingLake
 from tillhouse.plans.refresh import refresh_lake
 from tillhouse.plans.snapshots import Snapshots
-from tillhouse.plans.star import Star, read_tables
+from tillhouse.plans.star import Star, read_once, read_tables
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.files import stays_inside_folder
 from tillhouse.sources.lake import Lake
@@ -128,8 +128,7 @@ def dim_store(spark: SparkSession, export: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, export: str) -> DataFrame:
     """A gapless calendar over the dates of the valid orders."""
-    orders = silver.current_orders(Feeds.open(spark, export).without_lineage().orders)
-    return Lake.in_scratch(spark).replace("gold.dim_date", dimensions.date_dimension(orders))
+    return Lake.in_scratch(spark).replace("gold.dim_date", *read_once(spark, export, "gold.dim_date"))
 
 
 def fact_sales(spark: SparkSession, export: str) -> DataFrame:
@@ -201,7 +200,7 @@ def refresh_resume(spark: SparkSession, export: str) -> DataFrame:
     source = unpack_source(spark, export)
     with suppress(PlannedStop):
         refresh_lake(StoppingLake(lake, "silver.orders"), source)
-    finished_in = refresh_lake(lake, source, resume=True)
+    finished_in = refresh_lake(Lake(spark, lake.root, lake.name), source, resume=True)
 
     def count(layer: str, name: str) -> DataFrame:
         return lake.read(f"{layer}.{name}").agg(

@@ -11,9 +11,10 @@ SERVING_SCHEMA = "gold"
 PREVIEW_ROWS = 10
 
 
-def folder_in_sql(folder: str) -> str:
-    """A Parquet folder as it is named in a FROM clause."""
-    return "parquet.`{}`".format(folder.replace("`", "``"))
+def folder_in_sql(lake: Lake, table: str) -> str:
+    """A table's folder as it is named in a FROM clause."""
+    folder = lake.folder(table).replace("`", "``")
+    return f"{lake.table_format}.`{folder}`"
 
 
 def replace_views(lake: Lake, schema: str, selects: dict[str, str]) -> None:
@@ -25,9 +26,8 @@ def replace_views(lake: Lake, schema: str, selects: dict[str, str]) -> None:
 
 def publish_views(lake: Lake, schema: str = SERVING_SCHEMA) -> None:
     """Serve the five gold folders as views. No data is copied, so the views follow every refresh."""
-    replace_views(
-        lake, schema, {name: f"SELECT * FROM {folder_in_sql(lake.folder(f'gold.{name}'))}" for name in STAR_KEYS}
-    )
+    folders = {name: folder_in_sql(lake, f"gold.{name}") for name in STAR_KEYS}
+    replace_views(lake, schema, {name: f"SELECT * FROM {folder}" for name, folder in folders.items()})
 
 
 def describe_views(spark: SparkSession, schema: str = SERVING_SCHEMA) -> DataFrame:

@@ -103,7 +103,7 @@ def _current_valid(states: DataFrame, grain: list[str]) -> DataFrame:
     return with_order_amount(latest_per_key(states, grain, "updated_date").where(is_valid_order()))
 
 
-CURRENT_STATE: dict[Entity, Callable[[DataFrame, bool], DataFrame]] = {
+CURRENT_STATE: dict[Entity, Callable[..., DataFrame]] = {
     CUSTOMERS: current_customers,
     PRODUCTS: current_products,
     STORES: current_stores,

@@ -17,6 +17,8 @@ from tillhouse.plans.serving import SERVING_SCHEMA, folder_in_sql, replace_views
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import Location
 
+_SWITCH_LOG = "snapshots.served"
+
 
 class Snapshots:
     """The snapshots of one lake, served as views in ``schema``."""
@@ -24,7 +26,7 @@ class Snapshots:
     def __init__(self, lake: Lake, schema: str = SERVING_SCHEMA):
         self._lake = lake
         self._schema = schema
-        self._log = lake.folder("snapshots.served")
+        self._log = lake.folder(_SWITCH_LOG)
 
     def publish(self, read: Callable[[str], DataFrame] | None = None) -> int:
         """Build a new snapshot, serve it and return its number.
@@ -72,8 +74,8 @@ class Snapshots:
 
     def create_views(self) -> None:
         """Define the five views. A catalog needs them once; switching snapshots doesn't touch them."""
-        served = f"SELECT max_by(snapshot, step) FROM {folder_in_sql(self._log)}"
-        folders = {name: folder_in_sql(self._lake.folder(f"snapshots.{name}")) for name in STAR_KEYS}
+        served = f"SELECT max_by(snapshot, step) FROM {folder_in_sql(self._lake, _SWITCH_LOG)}"
+        folders = {name: folder_in_sql(self._lake, f"snapshots.{name}") for name in STAR_KEYS}
         selects = {
             name: f"SELECT * EXCEPT (snapshot) FROM {folder} WHERE snapshot = ({served})"
             for name, folder in folders.items()

@@ -10,6 +10,7 @@ from tillhouse.entities import ENTITIES
 from tillhouse.plans import dimensions, facts, silver
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.lake import table_format
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 
@@ -27,27 +28,29 @@ _DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "gold.dim_date": (dimensions.date_dimension, ["silver.orders"]),
     "gold.fact_sales": (facts.sales_fact, ["silver.orders", "gold.dim_customer", "gold.dim_product", "gold.dim_store"]),
 }
-_READ_REPEATEDLY = {"silver.orders", "silver.order_lines", "gold.dim_customer", "gold.dim_product_history"}
+_COSTLY_TO_DERIVE = frozenset({"silver.orders", "silver.order_lines", "gold.dim_customer", "gold.dim_product_history"})
 _BRONZE = {f"bronze.{entity.name}": entity for entity in ENTITIES}
 
 
 class Star:
     """Tables by name: read from the lake where it stores them, and otherwise derived from the feeds.
 
-    Derived tables that jobs read more than once go through scratch space; the others stay plans.
+    Large derived tables go through scratch space, because most jobs sample them before they read them.
+    With ``single_pass`` they stay plans like the others.
     """
 
-    def __init__(self, spark: SparkSession, feeds: Feeds, lake_folder: str | None = None):
+    def __init__(self, spark: SparkSession, feeds: Feeds, lake_folder: str | None = None, single_pass: bool = False):
         self._spark = spark
         self._feeds = feeds.without_lineage()
         self._lake_folder = lake_folder
+        self._kept = frozenset() if single_pass else _COSTLY_TO_DERIVE
         self._tables: dict[str, DataFrame] = {}
         self._locks = {table: Lock() for table in _DERIVATIONS}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Star":
+    def open(cls, spark: SparkSession, folder: str, single_pass: bool = False) -> "Star":
         """The star of ``folder``, which is either an export or a lake."""
-        return cls(spark, Feeds.open(spark, folder), folder)
+        return cls(spark, Feeds.open(spark, folder), folder, single_pass)
 
     def read(self, table: str) -> DataFrame:
         """One table. Bronze tables come without their lineage."""
@@ -65,12 +68,17 @@ class Star:
     def _stored_or_derived(self, table: str) -> DataFrame:
         folder = f"{self._lake_folder}/{table.replace('.', '/')}"
         if self._lake_folder and Location(self._spark, folder).exists():
-            return self._spark.read.parquet(folder)
+            return self._spark.read.load(folder, table_format(self._spark))
         derive, inputs = _DERIVATIONS[table]
         rows = derive(*self.read_all(*inputs))
-        return materialize(rows) if table in _READ_REPEATEDLY else rows
+        return materialize(rows) if table in self._kept else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Tables of an export or a lake, by name."""
     return Star.open(spark, folder).read_all(*tables)
+
+
+def read_once(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    """Like ``read_tables``, for a job that passes over them in one plan and gains nothing from storing them."""
+    return Star.open(spark, folder, single_pass=True).read_all(*tables)

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS, Entity
 from tillhouse.functions.dates import seconds_between
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.calendar import day_span, each_day
 from tillhouse.operators.cleaning import standardize, unreadable
 from tillhouse.operators.frames import names_frame, union_all
 from tillhouse.operators.ordered import OrderedGroups, next_row, running_max
@@ -17,6 +18,9 @@ from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 
 LATE_AFTER_SECONDS = 2 * 24 * 60 * 60
+# A day's volume is set against the same weekday of this many earlier weeks, and may be off by this factor.
+VOLUME_WEEKS = 4
+VOLUME_TOLERANCE = 2
 
 
 def profile_columns(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -102,11 +106,11 @@ def find_version_conflicts(bronze: DataFrame, entity: Entity) -> DataFrame:
     if "updated_date" not in states.columns:
         states = states.withColumn("updated_date", F.lit(None).cast("timestamp"))
     states = states.where("business_id IS NOT NULL")
-    variants = states.groupBy(*states.columns).count()
+    timelines = OrderedGroups(["business_id"], ["updated_date"], KeySample(states))
+    variants = timelines.gather_unless_hot(states).groupBy(*states.columns).count()
     moments = variants.groupBy("business_id", "updated_date").agg(
         F.count("*").alias("variants"), F.sum("count").alias("row_count")
     )
-    timelines = OrderedGroups(["business_id"], ["updated_date"], KeySample(states))
     followed = timelines.scan(moments, later=next_row("updated_date"))
     return followed.where("variants > 1").select(*moments.columns, F.isnull("later").alias("is_latest"))
 
@@ -115,8 +119,9 @@ def measure_lateness(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Per load day: rows without a time, rows over two days late, and rows overtaken by a newer state."""
     arrivals = clean(bronze, entity).selectExpr(f"{entity.id_column} AS id", "ingest_timestamp", "updated_date")
     timelines = OrderedGroups(["id"], ["ingest_timestamp", "updated_date"], KeySample(arrivals))
+    counted = timelines.gather_unless_hot(arrivals).groupBy(*arrivals.columns).count()
     # Within one load, rows are sorted by their time, so a greater running maximum stems from an earlier load.
-    counted = timelines.scan(arrivals.groupBy(*arrivals.columns).count(), newest=running_max("updated_date"))
+    counted = timelines.scan(counted, newest=running_max("updated_date"))
     counted = counted.withColumn("delay", seconds_between("updated_date", "ingest_timestamp"))
     return counted.groupBy(F.to_date("ingest_timestamp").alias("ingest_date")).agg(
         _rows_where("true").alias("row_count"),
@@ -127,6 +132,29 @@ def measure_lateness(bronze: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def check_volumes(bronze: DataFrame) -> DataFrame:
+    """Each day from the first load to the last, with its rows beside ``usual_rows`` for that weekday.
+
+    That is the median of the weeks before. ``verdict`` is 'no_history' in the first week, and later
+    'missing', 'low', 'high' or 'usual'.
+    """
+    loads = bronze.groupBy(F.to_date("ingest_timestamp").alias("ingest_date")).agg(
+        F.count_distinct("source_file").alias("files"), F.count("*").alias("row_count")
+    )
+    calendar = day_span(bronze, "ingest_timestamp").select(each_day().alias("ingest_date"))
+    earlier_weeks = Window.partitionBy(F.dayofweek("ingest_date")).orderBy("ingest_date").rowsBetween(-VOLUME_WEEKS, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(usual.isNull(), "no_history")
+        .when((rows == 0) & (usual > 0), "missing")
+        .when(rows * VOLUME_TOLERANCE < usual, "low")
+        .when(rows > usual * VOLUME_TOLERANCE, "high")
+        .otherwise("usual")
+    )
+    days = calendar.join(loads, "ingest_date", "left").fillna(0)
+    return days.withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier_weeks)).withColumn("verdict", verdict)
+
+
 def _rows_where(condition: str) -> Column:
     """Aggregate over groups of equal rows: the sum of ``count`` where the condition holds."""
     return F.expr(f"coalesce(sum(`count`) FILTER (WHERE {condition}), 0)")

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE, ORDERS
+from tillhouse.entities import LINEAGE, ORDERS, Entity
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import total
+from tillhouse.functions.money import TOTAL, total
 from tillhouse.operators.cleaning import standardize
-from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.dedup import beside_latest, latest_per_key
 from tillhouse.operators.frames import null_safe_join, union_all
-from tillhouse.operators.skew import spread_join
 from tillhouse.plans.facts import is_fully_linked
-from tillhouse.plans.silver import TEXT_RULES, TYPE_RULES, clean, is_valid_order, rules_for
+from tillhouse.plans.silver import CURRENT_STATE, TEXT_RULES, TYPE_RULES, clean, is_valid_order, rules_for
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
@@ -28,21 +27,18 @@ def write_order_rejects(lake: Lake, bronze_orders: DataFrame) -> DataFrame:
     """
     with_raw = bronze_orders.select(*ORDERS.columns, *LINEAGE, F.struct(*ORDERS.columns).alias("raw"))
     cleaned = standardize(with_raw, rules_for(ORDERS, TEXT_RULES | TYPE_RULES))
-    # The number tells identical rows apart. It is stored so that it cannot change between two reads.
-    rows = materialize(cleaned.withColumn("row_number", F.monotonically_increasing_id()))
-    state = F.struct(*ORDERS.columns)
-    winners = latest_per_key(rows.drop("raw"), ["order_id"], "updated_date").select(
-        "order_id", state.alias("winner"), F.col("row_number").alias("winning_row")
-    )
-    as_winner = F.when(is_valid_order(), None).when(F.col("quantity") > 0, "invalid_price").otherwise("invalid_quantity")
+    as_winner = F.when(F.col("quantity") > 0, "invalid_price").otherwise("invalid_quantity")
     reason = (
-        F.when(F.expr("row_number = winning_row"), as_winner)
-        .when(F.expr("NOT (updated_date <=> winner.updated_date)"), "superseded")
-        .when(state == F.col("winner"), "duplicate")
+        F.when(F.col("is_latest"), as_winner)
+        .when(F.expr("NOT (updated_date <=> latest.updated_date)"), "superseded")
+        .when(F.struct(*ORDERS.columns) == F.col("latest"), "duplicate")
         .otherwise("lost_tie")
     )
-    judged = spread_join(rows, winners, ["order_id"], nulls_match=True).withColumn("reason", reason)
-    rejects = judged.where("reason IS NOT NULL").select("order_id", "product_id", "updated_date", *LINEAGE, "reason", "raw")
+    rejects = (
+        beside_latest(cleaned, ["order_id"], "updated_date", ORDERS.columns)
+        .where(~(F.col("is_latest") & is_valid_order()))
+        .select("order_id", "product_id", "updated_date", *LINEAGE, reason.alias("reason"), "raw")
+    )
     return lake.replace("quarantine.order_rejects", rejects)
 
 
@@ -53,10 +49,11 @@ def reconcile_layers(bronze_orders: DataFrame, silver_orders: DataFrame, fact_sa
     every bronze row is superseded, invalid or in silver, and the fact equals silver.
     """
     fact_month = F.expr("make_date(int(date_key div 10000), int(date_key div 100 % 100), 1)")
+    silver_month = month_start("order_date")
     figures = union_all(
         [
             _bronze_orders_by_outcome(bronze_orders),
-            silver_orders.select(month_start("order_date").alias("order_month"), F.lit(1).alias("in_silver"), "order_amount"),
+            silver_orders.select(silver_month.alias("order_month"), F.lit(1).alias("in_silver"), "order_amount"),
             fact_sales.select(fact_month.alias("order_month"), is_fully_linked().alias("linked"), "sales_amount"),
         ]
     )
@@ -81,6 +78,36 @@ def reconcile_layers(bronze_orders: DataFrame, silver_orders: DataFrame, fact_sa
     return months
 
 
+def trace_files(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """Per delivered file: its rows, and how many of them are some id's current state in silver.
+
+    ``current_amount`` sums the order amounts among those, and is null for other entities. A file
+    without current rows no longer shapes silver.
+    """
+    current = CURRENT_STATE[entity](bronze.drop("ingest_timestamp")).withColumn("is_current", F.lit(True))
+    amount = total("order_amount") if entity is ORDERS else F.lit(None).cast(TOTAL)
+    return union_all([bronze.select("source_file"), current]).groupBy("source_file").agg(
+        F.count_if(F.isnull("is_current")).alias("delivered_rows"),
+        F.count("is_current").alias("current_rows"),
+        amount.alias("current_amount"),
+    )
+
+
+def measure_grain_shortfall(silver_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per order month: the sales that the fact leaves out by keeping only one product of each order."""
+    month = month_start("order_date").alias("order_month")
+    both_grains = union_all(
+        [silver_orders.select(month, "order_amount"), order_lines.select(month, F.expr("order_amount AS line_amount"))]
+    )
+    months = both_grains.groupBy("order_month").agg(
+        F.count("order_amount").alias("orders"),
+        F.count("line_amount").alias("lines"),
+        total("order_amount").alias("order_grain_amount"),
+        total("line_amount").alias("line_grain_amount"),
+    )
+    return months.withColumn("shortfall", (F.col("line_grain_amount") - F.col("order_grain_amount")).cast(TOTAL))
+
+
 def _bronze_orders_by_outcome(bronze_orders: DataFrame) -> DataFrame:
     winners = latest_per_key(clean(bronze_orders, ORDERS).select(*ORDERS.columns), ["order_id"], "updated_date")
     delivered = bronze_orders.groupBy("order_id").agg(F.count("*").alias("delivered_rows"))

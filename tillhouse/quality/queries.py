@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CSV_ENTITIES, DATED_ENTITIES, ENTITIES, Entity
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.star import Star, read_tables
+from tillhouse.plans.star import Star, read_once, read_tables
 from tillhouse.quality import feeds, files, layers, links
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
@@ -58,6 +58,21 @@ def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return _check_feeds(spark, folder, DATED_ENTITIES, feeds.measure_lateness)
 
 
+def delivery_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag load days on which a feed was missing, or far smaller or larger than on that weekday before."""
+    return _check_feeds(spark, folder, DATED_ENTITIES, lambda bronze, _: feeds.check_volumes(bronze))
+
+
+def source_file_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace silver back to the delivered files, to show what withdrawing or archiving one would touch."""
+    return _check_feeds(spark, folder, ENTITIES, layers.trace_files)
+
+
+def order_grain_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Show month by month how much the fact understates sales by keeping one product per order."""
+    return layers.measure_grain_shortfall(*read_once(spark, folder, "silver.orders", "silver.order_lines"))
+
+
 def silver_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Explain every order row that did not reach the silver table."""
     rejects = layers.write_order_rejects(Lake.in_scratch(spark), Feeds.open(spark, folder).orders)

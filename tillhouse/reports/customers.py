@@ -87,10 +87,12 @@ def sales_by_state(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def buyer_measures(orders: DataFrame) -> DataFrame:
     """Each buyer's orders, spend and ``recency_days``, counted back from the last order of anyone."""
     purchases = orders.dropna(subset=["customer_id", "order_date"])
-    last_purchase = purchases.agg(F.max("order_date")).scalar()
-    buyers = purchases.groupBy("customer_id").agg(F.max("order_date").alias("last_order"), order_count(), sales_amount())
-    recency = F.datediff(last_purchase, "last_order").alias("recency_days")
-    return materialize(buyers.select("customer_id", recency, "orders", "sales_amount"))
+    buyers = materialize(
+        purchases.groupBy("customer_id").agg(F.max("order_date").alias("last_order"), order_count(), sales_amount())
+    )
+    last_day = buyers.agg(F.to_date(F.max("last_order"))).first()[0]
+    recency = F.datediff(F.lit(last_day), "last_order").alias("recency_days")
+    return buyers.select("customer_id", recency, "orders", "sales_amount")
 
 
 def rfm_scores(buyers: DataFrame) -> DataFrame:

@@ -9,11 +9,16 @@ from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.dedup import first_per_key, latest_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordered import OrderedGroups, previous_row
-from tillhouse.operators.skew import KeySample
+from tillhouse.operators.skew import KeySample, gather_unless_hot
 from tillhouse.plans.silver import clean, is_valid_order
 
 OPEN_STATUSES = ("Pending", "Confirmed", "Shipped")
-MILESTONES = {"confirmed_at": "Confirmed", "shipped_at": "Shipped", "delivered_at": "Delivered", "cancelled_at": "Cancelled"}
+MILESTONES = {
+    "confirmed_at": "Confirmed",
+    "shipped_at": "Shipped",
+    "delivered_at": "Delivered",
+    "cancelled_at": "Cancelled",
+}
 
 
 def order_milestones(bronze_orders: DataFrame) -> DataFrame:
@@ -22,7 +27,7 @@ def order_milestones(bronze_orders: DataFrame) -> DataFrame:
         F.min(F.when(F.col("order_status") == status, F.col("updated_date"))).alias(column)
         for column, status in MILESTONES.items()
     ]
-    orders = _states(bronze_orders, "order_id").groupBy("order_id").agg(
+    orders = gather_unless_hot(_states(bronze_orders), ["order_id"]).groupBy("order_id").agg(
         F.min("order_date").alias("placed_at"), *reached, F.count_distinct("updated_date").alias("versions")
     )
     return orders.select(
@@ -37,14 +42,17 @@ def order_milestones(bronze_orders: DataFrame) -> DataFrame:
 
 def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     """How often orders go from one status to another, and how long they had stayed in the first."""
-    states = _states(bronze_orders, "order_id", "updated_date", "order_status")
+    # Cleaning keeps a status null exactly if it was delivered so, which is the cheaper thing to test.
+    states = _states(bronze_orders.dropna(subset="order_status"))
     timelines = OrderedGroups(["order_id"], ["updated_date"], KeySample(states))
-    reports = first_per_key(states, ["order_id", "updated_date"]).select("order_id", "updated_date", "order_status")
-    stays = timelines.scan(reports, last_report=previous_row("order_status"))
-    stays = stays.where("NOT (order_status <=> last_report.order_status)").drop("last_report")
+    reports = first_per_key(timelines.gather_unless_hot(states), ["order_id", "updated_date"])
+    reports = reports.select("order_id", "updated_date", "order_status")
+    # An undated report sorts first; it begins no stay and continues none.
+    begins_stay = "updated_date IS NOT NULL AND (last.updated_date IS NULL OR last.order_status != order_status)"
+    stays = timelines.scan(reports, last=previous_row("order_status", "updated_date")).where(begins_stay).drop("last")
     steps = timelines.scan(stays, previous=previous_row("order_status", "updated_date")).where("previous IS NOT NULL")
     seconds = seconds_between("previous.updated_date", "updated_date")
-    return steps.groupBy(F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status")).agg(
+    return steps.groupBy(F.expr("previous.order_status AS from_status"), F.expr("order_status AS to_status")).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("order_id").alias("orders"),
         F.avg(seconds).alias("mean_seconds"),
@@ -58,15 +66,17 @@ def open_backlog(bronze_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     A state adds itself on its first day and takes itself away on the day it is replaced. The backlog
     is the running sum of these changes, so no order is ever repeated per day.
     """
-    states = _states(bronze_orders, "order_id", "updated_date").withColumn("since", F.to_date("updated_date"))
+    states = gather_unless_hot(_states(bronze_orders), ["order_id"]).withColumn("since", F.to_date("updated_date"))
     # Only a day's last state matters, which also bounds each order's window by the calendar.
     day_ends = latest_per_key(states, ["order_id", "since"], "updated_date")
-    is_open = is_valid_order() & F.col("order_status").isin(*OPEN_STATUSES)
+    is_open = F.isnotnull("since") & is_valid_order() & F.col("order_status").isin(*OPEN_STATUSES)
     changes = (
         day_ends.withColumn("replaced", F.lead("since").over(Window.partitionBy("order_id").orderBy("since")))
         .where(is_open)
         .withColumn("value", line_amount(F.col("quantity"), F.col("unit_price")))
-        .selectExpr("order_status", "stack(2, since, 1, value, replaced, -1, -value) AS (snapshot_date, orders, amount)")
+        .selectExpr(
+            "order_status", "stack(2, since, 1, value, replaced, -1, -value) AS (snapshot_date, orders, amount)"
+        )
         .dropna(subset="snapshot_date")
     )
     calendar = dim_date.select(
@@ -87,5 +97,5 @@ def open_backlog(bronze_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     return backlog.where("in_calendar").select("snapshot_date", "order_status", "open_orders", "open_amount")
 
 
-def _states(bronze_orders: DataFrame, *required: str) -> DataFrame:
-    return clean(bronze_orders, ORDERS).select(*ORDERS.columns).dropna(subset=required)
+def _states(bronze_orders: DataFrame) -> DataFrame:
+    return clean(bronze_orders, ORDERS).select(*ORDERS.columns).dropna(subset="order_id")

@@ -58,7 +58,8 @@ def abc_classes(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
 def compare_with_list_price(orders: DataFrame, product_history: DataFrame) -> DataFrame:
     """Each order beside the list price in force when it was placed. Overcharges are negative discounts."""
     sales = orders.select("order_id", "product_id", "order_date", "quantity", "unit_price")
-    priced = as_of_join(sales, product_history, "product_id", "order_date", ["price", "effective_start"])
+    list_price = ["price", "effective_start"]
+    priced = as_of_join(sales, product_history, "product_id", "order_date", list_price, event_id="order_id")
     discount = F.col("list_price") - F.col("unit_price")
     verdict = (
         F.when(discount == 0, "at_list")

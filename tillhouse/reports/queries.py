@@ -6,7 +6,7 @@ It is never written to: the marts among the reports are stored in a scratch lake
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.star import read_tables
+from tillhouse.plans.star import read_once, read_tables
 from tillhouse.reports import customers, estimates, fulfilment, products, restatements, sales
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.lake import Lake
@@ -24,7 +24,7 @@ def sales_wide_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """A gapless daily summary per store, with trailing-week and month-to-date amounts."""
-    days = sales.daily_store_sales(*read_tables(spark, folder, "silver.orders", "gold.dim_store", "gold.dim_date"))
+    days = sales.daily_store_sales(*read_once(spark, folder, "silver.orders", "gold.dim_store", "gold.dim_date"))
     return Lake.in_scratch(spark).replace("marts.daily_store_sales", sales.with_running_amounts(days))
 
 
@@ -37,7 +37,7 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_category_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly sales with its share and its growth."""
-    return sales.monthly_category_growth(*read_tables(spark, folder, "silver.orders", "gold.dim_product"))
+    return sales.monthly_category_growth(*read_once(spark, folder, "silver.orders", "gold.dim_product"))
 
 
 def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def top_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every product classed by its contribution to sales."""
-    return products.abc_classes(*read_tables(spark, folder, "silver.orders", "gold.dim_product"))
+    return products.abc_classes(*read_once(spark, folder, "silver.orders", "gold.dim_product"))
 
 
 def order_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_month_end_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The customer base by state at each month's end, with newcomers and arrivals."""
-    return customers.month_end_snapshot(*read_tables(spark, folder, "gold.dim_customer", "gold.dim_date"))
+    return customers.month_end_snapshot(*read_once(spark, folder, "gold.dim_customer", "gold.dim_date"))
 
 
 def sales_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def sales_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(customers.buyer_measures(*read_tables(spark, folder, "silver.orders")))
+    return customers.rfm_scores(customers.buyer_measures(*read_once(spark, folder, "silver.orders")))
 
 
 def customer_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def customer_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each sign-up month's customers that buys in each later month."""
-    return customers.cohort_retention(*read_tables(spark, folder, "silver.orders", "silver.customers"))
+    return customers.cohort_retention(*read_once(spark, folder, "silver.orders", "silver.customers"))
 
 
 def fact_order_milestones(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The number and value of open orders at the end of every day."""
-    return fulfilment.open_backlog(*read_tables(spark, folder, "bronze.orders", "gold.dim_date"))
+    return fulfilment.open_backlog(*read_once(spark, folder, "bronze.orders", "gold.dim_date"))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_range, month_start
 from tillhouse.functions.money import TOTAL, or_zero
 from tillhouse.operators.dedup import latest_per_key, preference
+from tillhouse.operators.skew import gather_unless_hot
 from tillhouse.plans.silver import clean, is_valid_order, with_order_amount
 from tillhouse.reports.measures import order_count, sales_amount, summed
 
@@ -20,10 +21,11 @@ def sales_restatements(bronze_orders: DataFrame) -> DataFrame:
     load_month = month_start("ingest_timestamp")
     states = clean(bronze_orders, ORDERS).select(*ORDERS.columns, load_month.alias("known_from"))
     # One state per order and month is left, which bounds the window.
-    contenders = latest_per_key(states, ["order_id", "known_from"], "updated_date")
+    contenders = latest_per_key(gather_unless_hot(states, ["order_id"]), ["order_id", "known_from"], "updated_date")
     best_first = Window.partitionBy("order_id").orderBy(*preference(contenders, ["order_id"], "updated_date"))
+    preferred_states = best_first.rowsBetween(Window.unboundedPreceding, -1)
     reigns = (
-        contenders.withColumn("replaced_in", F.min("known_from").over(best_first.rowsBetween(Window.unboundedPreceding, -1)))
+        contenders.withColumn("replaced_in", F.min("known_from").over(preferred_states))
         .where("order_date IS NOT NULL AND (replaced_in IS NULL OR replaced_in > known_from)")
         .where(is_valid_order())
         .transform(with_order_amount)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.csv_line import header_names, split_fields, unquoted
+from tillhouse.functions.csv_line import count_fields, header_names, split_fields, unquoted
 from tillhouse.functions.values import read_bigint
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.files import list_entity_files, with_header
@@ -58,25 +58,25 @@ def scan_csv(
     lines = _with_accepted_header(lines.where("trim(raw_line) != ''"), headers).select(
         "file_path",
         "raw_line",
-        split_fields(F.col("raw_line")).alias("fields"),
+        count_fields(F.col("raw_line")).alias("field_count"),
         F.expr("raw_line = header AS is_header"),
     )
     width = len(entity.fields)
-    fits = F.size("fields") == width
+    fits = F.col("field_count") == width
     regular = fits & ~F.col("is_header")
     irregular = keep(lines.where(~regular))
 
     # Only a file's first line is its header: a line that repeats it further down is a record.
-    like_header = irregular.where("is_header")
-    records = lines.where(regular).unionByName(like_header.exceptAll(like_header.distinct()))
+    like_header = irregular.where("is_header").select("file_path", "raw_line")
+    repeated = like_header.exceptAll(headers.select("file_path", "header"))
+    records = lines.where(regular).select(*repeated.columns).union(repeated)
 
-    misfits = irregular.where(~fits).withColumn("field_count", F.size("fields"))
     fault = F.when(F.col("field_count") < width, "too_few_fields").otherwise("too_many_fields")
     rejected_files = quarantine_entries(headers.where("NOT accepted"), entity, F.lit("bad_header"))
     return RawScan(
         files=headers.select("file_path", "accepted"),
         rows=_as_rows(records, entity, typed),
-        refused=rejected_files.unionByName(quarantine_entries(misfits, entity, fault)),
+        refused=rejected_files.unionByName(quarantine_entries(irregular.where(~fits), entity, fault)),
     )
 
 
@@ -90,7 +90,7 @@ def _with_accepted_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _as_rows(records: DataFrame, entity: Entity, typed: bool) -> DataFrame:
     fields = F.col("fields")
-    texts = records.select(
+    texts = records.withColumn("fields", split_fields(F.col("raw_line"))).select(
         *[unquoted(fields[index]).alias(column) for index, column in enumerate(entity.columns)],
         F.col("file_path").alias("source_file"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, LINEAGE, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.session import use_utc
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, table_format
 from tillhouse.sources.storage import Location
 
 # Where jobs that set earlier deliveries against later ones divide the feeds, unless told otherwise.
@@ -31,8 +31,10 @@ class Feeds:
         is_lake = Location(use_utc(spark), f"{folder}/bronze").exists()
 
         def read(entity: Entity) -> DataFrame:
-            table = f"bronze/{entity.name}" if is_lake else f"{entity.feed}.parquet"
-            return spark.read.schema(entity.bronze_schema).parquet(f"{folder}/{table}")
+            if is_lake:
+                stored = spark.read.load(f"{folder}/bronze/{entity.name}", table_format(spark))
+                return stored.select(*entity.columns, *LINEAGE)
+            return spark.read.schema(entity.bronze_schema).parquet(f"{folder}/{entity.feed}.parquet")
 
         return cls(read)
 

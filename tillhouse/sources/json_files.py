@@ -5,8 +5,9 @@ can only be told at its end, so files are spread over the tasks but never split.
 """
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, Field
@@ -24,18 +25,28 @@ _NUMBER_KINDS = {"bigint": r"\ABIGINT", "double": r"\A(?:BIGINT|DECIMAL|DOUBLE)"
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
 
+def read_documents(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The whole text of each of the entity's files that is UTF-8: ``file_path`` and ``value``."""
+    return read_text(spark, folder, entity, wholetext=True).where(F.is_valid_utf8("value"))
+
+
 def scan_json_folder(spark: SparkSession, folder: str, entity: Entity) -> RawScan:
     """Read all of an entity's files beneath a raw or source folder."""
-    texts = read_text(spark, folder, entity, wholetext=True).where(F.is_valid_utf8("value"))
+    return scan_json(list_entity_files(spark, folder, entity), read_documents(spark, folder, entity), entity)
+
+
+def scan_json(
+    files: DataFrame, texts: DataFrame, entity: Entity, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> RawScan:
+    """Read the ``texts`` of some ``files``. Each is parsed once, and ``keep`` stores the outcome."""
     documents = texts.select("file_path", _document(F.col("value"), entity).alias("document"))
     is_array_of_objects = F.expr("document.fault IS NULL AND forall(document.records, r -> r IS NOT NULL)")
     records = F.transform("document.records", lambda record: F.struct(*[_typed(record, f) for f in entity.fields]))
     complete = is_array_of_objects & F.col("document")[_END_MARK]
-    parsed = materialize(documents.select("file_path", F.when(complete, records).alias("records")))
+    parsed = keep(documents.select("file_path", F.when(complete, records).alias("records")))
 
     accepted = parsed.select("file_path", F.isnotnull("records").alias("accepted"))
-    files = list_entity_files(spark, folder, entity).select("file_path").join(accepted, "file_path", "left")
-    files = files.fillna({"accepted": False})
+    files = files.select("file_path").join(accepted, "file_path", "left").fillna({"accepted": False})
     return RawScan(
         files=files,
         rows=parsed.select(F.inline("records"), F.col("file_path").alias("source_file")),

@@ -10,9 +10,15 @@ from tillhouse.session import use_utc
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.storage import Location
 
+TABLE_FORMAT_SETTING = "spark.tillhouse.tableFormat"
 _NAME = r"[a-z][a-z0-9_]*"
 
 
+def table_format(spark: SparkSession) -> str:
+    """The format of the lake's tables: Parquet, unless the session names another such as 'orc' or 'delta'."""
+    return spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
+
+
 class Lake:
     """Tables are addressed as ``'layer.table'``.
 
@@ -26,6 +32,7 @@ class Lake:
         self.spark = use_utc(spark)
         self.root = Location(spark, root).qualified
         self.name = name
+        self.table_format = table_format(spark)
         self._own_schemas: set[str] = set()
 
     @classmethod
@@ -60,13 +67,14 @@ class Lake:
         name = self.catalog_name(table)
         catalog = self.spark.catalog
         if not catalog.tableExists(name):
-            catalog.createTable(name, self.folder(table), "parquet", mergeSchema="true")
+            catalog.createTable(name, self.folder(table), self.table_format, mergeSchema="true")
             if any(column.isPartition for column in catalog.listColumns(name)):
                 catalog.recoverPartitions(name)
         return self.spark.table(name)
 
     def register_partitions(self, table: str, schema: str, partition_column: str) -> None:
         """Make the catalog show a partitioned table's folder as it is now."""
+        self.require_parquet()
         name = self.catalog_name(table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {partition_column} int) USING parquet"
@@ -82,11 +90,12 @@ class Lake:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's data and schema, and return it as stored."""
         name = self.catalog_name(table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.folder(table))
+        rows.write.saveAsTable(name, self.table_format, "overwrite", path=self.folder(table), overwriteSchema="true")
         return self.spark.table(name)
 
     def replace_partition(self, table: str, column: str, value: int | None, rows: DataFrame) -> DataFrame:
         """Replace one partition's folder, and return its rows as stored."""
+        self.require_parquet()
         folder = self.partition_folder(table, column, value)
         rows.write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -100,6 +109,11 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
         stored.where("false").unionByName(rows, allowMissingColumns=True).write.insertInto(name)
 
+    def require_parquet(self) -> None:
+        """Jobs that replace single partition folders would corrupt a format that keeps its own file list."""
+        if self.table_format != "parquet":
+            raise ValueError(f"merges, streams and snapshots need Parquet tables, not {self.table_format}")
+
     def _claim_schema(self, schema: str, folder: str) -> None:
         create_schema(self.spark, schema, folder)
         registered = dict(self.spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"]

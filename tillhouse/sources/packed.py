@@ -20,9 +20,9 @@ def read_packed_folder(spark: SparkSession, export: str, table: str = "source_fi
     return use_utc(spark).read.schema("file_path string, file_bytes binary").parquet(f"{export}/{table}.parquet")
 
 
-def unpack_source(spark: SparkSession, export: str) -> str:
+def unpack_source(spark: SparkSession, export: str, table: str = "source_files") -> str:
     """The export's source files as a real folder in scratch space."""
-    return unpack_folder(read_packed_folder(spark, export), scratch_path(spark))
+    return unpack_folder(read_packed_folder(spark, export, table), scratch_path(spark))
 
 
 def landed_lake(spark: SparkSession, export: str, entity: Entity | None = None) -> Lake:

@@ -10,7 +10,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.incremental.batch import MergeBatch, merge_batch
 from tillhouse.incremental.tables import by_id_block
 from tillhouse.plans.silver import clean
-from tillhouse.session import run_together, using_settings
+from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import read_feed_stream, start_stream
 
@@ -21,13 +21,6 @@ _PROGRESS = "order_id bigint, placed_at timestamp, deadline timestamp, resolved_
 AWAITING_DEADLINE = by_id_block("silver.orders_awaiting_deadline", _PROGRESS, ("order_id",))
 UNSHIPPED_ORDERS = by_id_block("gold.unshipped_orders", f"{_PROGRESS}, alert string", ("order_id",))
 
-# The state has three times for every order, so it lives on disk and is checkpointed by its changes.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _CLOCK_NOTE = "latest order update in microseconds"
 
 
@@ -50,8 +43,7 @@ def stream_shipping_alerts(lake: Lake, inbox: str, every: str | None = None) ->
         with merge_batch(lake) as batch:
             _update_alerts(batch, batch.materialize(changed_orders))
 
-    with using_settings(lake.spark, _DISK_STATE):
-        return start_stream(lake, "unshipped_orders", progress, update, every)
+    return start_stream(lake, "unshipped_orders", progress, update, every)
 
 
 def _update_alerts(batch: MergeBatch, changed: DataFrame) -> None:
@@ -70,10 +62,9 @@ def _update_alerts(batch: MergeBatch, changed: DataFrame) -> None:
     watched = waiting.join(changed, "order_id", "left_anti").unionByName(not_in_time)
     is_due = F.coalesce(F.unix_micros("deadline") < clock, F.lit(False))
     alert = F.when(F.isnull("resolved_at"), "still_open").otherwise("resolved_late")
+    due = watched.where(is_due).withColumn("alert", alert)
     run_together(
         batch.spark,
         partial(batch.merge, AWAITING_DEADLINE, waiting, watched.where(~is_due)),
-        lambda: batch.merge(
-            UNSHIPPED_ORDERS, batch.matching(UNSHIPPED_ORDERS, changed), watched.where(is_due).withColumn("alert", alert)
-        ),
+        lambda: batch.merge(UNSHIPPED_ORDERS, batch.matching(UNSHIPPED_ORDERS, changed), due),
     )

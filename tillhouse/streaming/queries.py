@@ -7,7 +7,7 @@ checkpoint. The result is the table that it leaves.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES
-from tillhouse.incremental.merges import merge_star
+from tillhouse.incremental.merges import merge_entities
 from tillhouse.incremental.tables import DIM_CUSTOMER, FACT_SALES, SILVER_ORDERS, MergedTable
 from tillhouse.plans.star import Star
 from tillhouse.sources.feeds import Feeds
@@ -47,7 +47,7 @@ def stream_dim_customer(spark: SparkSession, export: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, export: str) -> DataFrame:
     """Keep the sales fact current by linking a stream of order changes to stored dimensions."""
     lake, feeds = Lake.in_scratch(spark), Feeds.open(spark, export)
-    merge_star(lake, {entity: feeds[entity] for entity in (CUSTOMERS, PRODUCTS, STORES)})
+    merge_entities(lake, {entity: feeds[entity] for entity in (CUSTOMERS, PRODUCTS, STORES)})
     for inbox in replay_feed(feeds.orders):
         stream_fact(lake, inbox).awaitTermination()
     return _stored(lake, FACT_SALES)

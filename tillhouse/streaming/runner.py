@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import Entity
+from tillhouse.session import using_settings
 from tillhouse.sources.lake import Lake
 
 # A backlog is worked off in batches of bounded size, and no file is too old to be picked up.
 FILE_SOURCE_OPTIONS = {"maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
+# No state ever expires, so it lives on disk and is checkpointed by its changes.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed_stream(lake: Lake, inbox: str, entity: Entity) -> DataFrame:
@@ -26,11 +35,12 @@ def start_stream(
     the files that are there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.queryName(f"{lake.name}_{name}")
         .option("checkpointLocation", lake.control_path(f"streams/{name}"))
         .outputMode("update")
         .trigger(**trigger)
         .foreachBatch(apply_batch)
-        .start()
     )
+    with using_settings(lake.spark, _DISK_STATE):
+        return writer.start()

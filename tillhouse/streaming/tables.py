@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ORDERS, Entity
-from tillhouse.incremental.merges import merge_entity, merge_star
+from tillhouse.incremental.merges import merge_entities, merge_star
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import read_feed_stream, start_stream
 
@@ -11,7 +11,7 @@ from tillhouse.streaming.runner import read_feed_stream, start_stream
 def stream_entity(lake: Lake, inbox: str, entity: Entity, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the entity's table: ``silver.orders`` for orders, else its gold dimension."""
     changes = read_feed_stream(lake, inbox, entity)
-    return start_stream(lake, entity.name, changes, lambda rows, _: merge_entity(lake, entity, rows), every)
+    return start_stream(lake, entity.name, changes, lambda rows, _: merge_entities(lake, {entity: rows}), every)
 
 
 def stream_fact(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:

@@ -1,8 +1,8 @@
-"""Live totals. Each batch is first merged into a keyed table, and only what that changes is counted.
+"""Live totals that neither repeated deliveries, however far apart, nor a batch that is run again can inflate."""
 
-Repeated deliveries, however far apart, and batches that are run again therefore add nothing.
-"""
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +11,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.functions.money import or_zero
 from tillhouse.incremental.batch import merge_batch
 from tillhouse.incremental.merges import add_to_totals, merge_orders
-from tillhouse.incremental.tables import SILVER_ORDERS, by_id_block, by_year
+from tillhouse.incremental.tables import SILVER_ORDERS, by_year
 from tillhouse.operators.changes import is_new_image
 from tillhouse.operators.skew import spread_join
 from tillhouse.plans.silver import clean
@@ -24,11 +24,6 @@ DAILY_REGION_SALES = by_year(
     ("sales_date", "region"),
     moment="sales_date",
 )
-STATUS_EVENTS = by_id_block(
-    "silver.order_status_events",
-    "order_id bigint, order_status string, updated_date timestamp",
-    ("order_id", "order_status", "updated_date"),
-)
 HOURLY_STATUS_COUNTS = by_year(
     "gold.hourly_status_counts",
     "window_start timestamp, window_end timestamp, order_status string, events bigint",
@@ -40,44 +35,56 @@ HOURLY_STATUS_COUNTS = by_year(
 def stream_region_sales(lake: Lake, inbox: str, dim_store: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``gold.daily_region_sales`` current.
 
-    When an order changes, moves or is voided, its old state is taken back from its old day and
-    region, and its new state is added to the new ones.
+    Each batch is merged into ``silver.orders``, and only what that changes is counted: an order's old
+    state is taken back from its old day and region, and its new state is added to the new ones.
     """
 
     def update(delivery: DataFrame, _: int) -> None:
         with merge_batch(lake) as batch:
             merge_orders(batch, delivery)
-            changes = batch.unseen_changes(SILVER_ORDERS, DAILY_REGION_SALES).where("order_date IS NOT NULL")
-            sign = F.when(is_new_image(), 1).otherwise(-1)
-            amount = sign * F.col("order_amount")
-            contributions = spread_join(changes, dim_store.select("store_id", "region"), ["store_id"]).select(
-                F.to_date("order_date").alias("sales_date"),
-                "region",
-                sign.alias("orders"),
-                or_zero(amount).alias("sales_amount"),
-                or_zero(F.when(F.col("order_status") == "Cancelled", amount)).alias("cancelled_amount"),
-            )
-            add_to_totals(batch, DAILY_REGION_SALES, contributions, "orders")
+            changes = batch.unseen_changes(SILVER_ORDERS, DAILY_REGION_SALES)
+            if changes is not None:
+                add_to_totals(batch, DAILY_REGION_SALES, _region_contributions(changes, dim_store), "orders")
 
     return start_stream(lake, "daily_region_sales", read_feed_stream(lake, inbox, ORDERS), update, every)
 
 
+def _region_contributions(order_changes: DataFrame, dim_store: DataFrame) -> DataFrame:
+    sign = F.when(is_new_image(), 1).otherwise(-1)
+    amount = sign * F.col("order_amount")
+    located = spread_join(order_changes, dim_store.select("store_id", "region"), ["store_id"])
+    return located.where("order_date IS NOT NULL").select(
+        F.to_date("order_date").alias("sales_date"),
+        "region",
+        sign.alias("orders"),
+        or_zero(amount).alias("sales_amount"),
+        or_zero(F.when(F.col("order_status") == "Cancelled", amount)).alias("cancelled_amount"),
+    )
+
+
 def stream_status_counts(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``gold.hourly_status_counts`` current: distinct status events per hour of event time."""
-    states = clean(read_feed_stream(lake, inbox, ORDERS), ORDERS)
-    reports = states.dropna(subset=["order_id", "updated_date"]).select(*STATUS_EVENTS.keys)
+    """Keep ``gold.hourly_status_counts`` current: distinct status events per hour of event time.
+
+    The stream's state remembers every event and every count, and each batch stores the counts it changed.
+    """
+    states = clean(read_feed_stream(lake, inbox, ORDERS), ORDERS).select("order_id", "order_status", "updated_date")
+    events = _drop_repeats(states).dropna(subset=["order_id", "updated_date"])
+    counts = events.groupBy(F.window("updated_date", "1 hour"), "order_status").agg(F.count("*").alias("events"))
+    hours = counts.selectExpr("window.start AS window_start", "window.end AS window_end", "order_status", "events")
 
-    def update(reported: DataFrame, _: int) -> None:
+    def update(changed_hours: DataFrame, _: int) -> None:
         with merge_batch(lake) as batch:
-            events = batch.materialize(reported.distinct())
-            batch.merge(STATUS_EVENTS, batch.matching(STATUS_EVENTS, events), events)
-            hour = F.date_trunc("hour", "updated_date")
-            contributions = batch.unseen_changes(STATUS_EVENTS, HOURLY_STATUS_COUNTS).select(
-                hour.alias("window_start"),
-                (hour + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                "order_status",
-                F.lit(1).alias("events"),
-            )
-            add_to_totals(batch, HOURLY_STATUS_COUNTS, contributions, "events")
-
-    return start_stream(lake, "hourly_status_counts", reports, update, every)
+            changed = batch.materialize(changed_hours)
+            batch.merge(HOURLY_STATUS_COUNTS, batch.matching(HOURLY_STATUS_COUNTS, changed), changed)
+
+    return start_stream(lake, "hourly_status_counts", hours, update, every)
+
+
+def _drop_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. A stream shuffles all copies of a row to one task, so they are thinned first."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
