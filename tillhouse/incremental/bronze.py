@@ -20,10 +20,10 @@ from tillhouse.sources.scratch import materialize
 
 FILES_PER_BATCH = 10_000
 _FILE_STAMP = ["file_path", "size_bytes", "modified_ns"]
-# Adaptive execution merges an aggregation's partitions up to this size, and each becomes one file.
+# Adaptive execution merges an aggregation's partitions to between these sizes, and each becomes one file.
 _LARGE_FILES = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
 }
 
 
@@ -91,7 +91,8 @@ def _load_entity(batch: MergeBatch, entity: Entity, files: DataFrame, paths: lis
         lines = read_lines(batch.spark, folder, entity).where(is_wanted)
         scan = scan_csv(files, lines, folder, entity, keep=batch.materialize)
     else:
-        scan = scan_json(files, read_documents(batch.spark, folder, entity).where(is_wanted), entity, batch.materialize)
+        documents = read_documents(batch.spark, folder, entity).where(is_wanted)
+        scan = scan_json(files, documents, folder, entity, keep=batch.materialize)
     load_times = files.select(F.explode(F.array("ingest_timestamp", load_time)).alias("ingest_timestamp"))
     loads = partitions_of(BRONZE[entity], load_times.dropna()) if batch.has(BRONZE[entity]) else []
 
@@ -113,7 +114,8 @@ def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
     A record keeps the lineage of its first delivery, and gains ``last_ingest_timestamp`` and the
     number of its ``copies``. The job fails unless the copies add up to the input.
     """
-    records = bronze.groupBy(*entity.columns).agg(
+    # This aggregation sorts. A hash in front spares it from comparing whole records that share an id.
+    records = bronze.groupBy(F.xxhash64(*entity.columns), *entity.columns).agg(
         F.min(F.struct("ingest_timestamp", "source_file")).alias("first"),
         F.max("ingest_timestamp").alias("last_ingest_timestamp"),
         F.count("*").alias("copies"),

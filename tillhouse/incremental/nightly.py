@@ -69,7 +69,7 @@ def _merge_files(batch: MergeBatch, entity: Entity, file_log: DataFrame) -> None
 
 def _restate_orders(batch: MergeBatch, delivery: DataFrame, withdrawn: DataFrame) -> None:
     """Settle anew, from all their bronze rows, the delivered orders and those whose state was withdrawn."""
-    states = union_all(batch.stored(table).select("order_id", "source_file") for table in (SILVER_ORDERS, VOIDED_ORDERS))
+    states = union_all(map(batch.stored, (SILVER_ORDERS, VOIDED_ORDERS))).select("order_id", "source_file")
     orders = batch.materialize(union_all([delivery, _from_files(states, withdrawn)]).select("order_id").distinct())
     history = spread_join(batch.stored(BRONZE[ORDERS]), orders, ["order_id"], "left_semi", nulls_match=True)
     settle_orders(batch, stored_order_states(batch, orders), clean(history, ORDERS))

@@ -29,7 +29,9 @@ _FEATURES = {
 }
 
 
-def cancellation_risk(orders: DataFrame, dim_product: DataFrame, dim_store: DataFrame, learn_before: datetime) -> DataFrame:
+def cancellation_risk(
+    orders: DataFrame, dim_product: DataFrame, dim_store: DataFrame, learn_before: datetime
+) -> DataFrame:
     """Learn from the finished orders placed before a moment, and give the ``risk`` of the later ones.
 
     ``cancelled`` is what really happened to each, for judging the model.

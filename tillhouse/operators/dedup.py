@@ -40,8 +40,8 @@ def beside_latest(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
     latest = F.struct(*columns)
     if sample.salts(keys) is None:
         ranking = Window.partitionBy(*keys).orderBy(*preference(rows, keys, time))
-        so_far = ranking.rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({"latest": F.first(latest).over(so_far), "is_latest": F.row_number().over(ranking) == 1})
+        best_so_far = F.first(latest).over(ranking.rowsBetween(Window.unboundedPreceding, 0))
+        return rows.withColumns({"latest": best_so_far, "is_latest": F.row_number().over(ranking) == 1})
 
     # The number tells identical rows apart. It is stored so that it cannot change between two reads.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))

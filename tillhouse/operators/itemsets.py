@@ -63,7 +63,10 @@ def _grow(occurrences: DataFrame) -> DataFrame:
         "element_at(item_baskets, -1) AS added_baskets",
     )
     return bases.join(siblings, ["basket", "stem", "lane"]).where("last < added").selectExpr(
-        "basket", "lanes", "array_append(items, added) AS items", "array_append(item_baskets, added_baskets) AS item_baskets"
+        "basket",
+        "lanes",
+        "array_append(items, added) AS items",
+        "array_append(item_baskets, added_baskets) AS item_baskets",
     )
 
 
@@ -72,4 +75,5 @@ def _count(occurrences: DataFrame, set_aside: DataFrame) -> DataFrame:
     held_items = counts.select("items", F.explode("items").alias("item")).join(set_aside, "item")
     holders = held_items.groupBy("items", "basket").count().where(F.col("count") == F.size("items"))
     further = holders.groupBy("items").agg(F.count("*").alias("further"))
-    return counts.join(further, "items", "left").selectExpr("items", "item_baskets", "`count` + coalesce(further, 0) AS baskets")
+    completed = counts.join(further, "items", "left")
+    return completed.selectExpr("items", "item_baskets", "`count` + coalesce(further, 0) AS baskets")

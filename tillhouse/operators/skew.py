@@ -1,6 +1,7 @@
 """Finding keys that are too large for one task, and joining on them.
 
-A *slice* is one task's fair share of a table. A key with more rows than that is *hot* and gets
+A *slice* is a small part of one task's fair share of a table, so small that it hardly matters if
+hashing sends a few to the same task. A key that fills ``HOT_SLICES`` of them is *hot* and gets
 divided. The sample that finds hot keys only decides where rows are processed: results are the
 same whatever it contains.
 """
@@ -15,10 +16,11 @@ from tillhouse.operators.frames import null_safe_join
 from tillhouse.session import parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.tillhouse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
-SLICES_PER_TASK = 4
+DEFAULT_MIN_SLICE_ROWS = 12_500
+SLICES_PER_TASK = 16
+HOT_SLICES = 4
 MAX_SLICES = 65_536
-SAMPLED_ROWS_PER_SLICE = 32
+SAMPLED_ROWS_PER_SLICE = 16
 
 
 class KeySample:
@@ -40,15 +42,15 @@ class KeySample:
 
     def salts(self, keys: Sequence[str]) -> DataFrame | None:
         """The hot keys, each with ``_salts``: the number of slices that it fills."""
-        if self._slices < 2:
+        if self._fits_one_task:
             return None
         filled = F.ceil(F.count("*") / self._sampled_per_slice).cast("int").alias("_salts")
-        hot = self._draw(*keys).groupBy(*keys).agg(filled).where("_salts > 1")
+        hot = self._draw(*keys).groupBy(*keys).agg(filled).where(F.col("_salts") > HOT_SLICES)
         return self._broadcast(hot.limit(self._slices))
 
     def cuts(self, keys: Sequence[str], position: Column) -> DataFrame | None:
         """The hot keys, each with ``_cuts``: the ascending positions at which a new slice begins."""
-        if self._slices < 2:
+        if self._fits_one_task:
             return None
         number = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
         cuts = (
@@ -57,12 +59,17 @@ class KeySample:
             .where("_ends_slice")
             .limit(self._slices)
         )
-        return self._broadcast(cuts.groupBy(*keys).agg(F.sort_array(F.collect_set("_position")).alias("_cuts")))
+        per_key = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        return self._broadcast(per_key.where(F.size("_cuts") >= HOT_SLICES))
 
     @property
     def max_cuts(self) -> int:
         return self._slices
 
+    @property
+    def _fits_one_task(self) -> bool:
+        return self._slices < SLICES_PER_TASK
+
     def _draw(self, *columns: Column | str) -> DataFrame:
         return self._rows.sample(self._sampled_per_slice / self._slice_rows, seed=0).select(*columns)
 

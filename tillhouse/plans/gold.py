@@ -47,16 +47,18 @@ def gold_totals(lake: Lake) -> DataFrame:
     """Control totals of each stored gold table: its rows and keys, and the fact's gaps and amount."""
 
     def totals(name: str, key: str) -> DataFrame:
-        figures = [
+        per_key = [F.count("*").alias("row_count")]
+        overall = [
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.count(key).alias("distinct_keys"),
             F.min(key).cast("string").alias("min_key"),
             F.max(key).cast("string").alias("max_key"),
         ]
         if name == "fact_sales":
-            figures.append(F.count_if(~is_fully_linked()).alias("unresolved_rows"))
-            figures.append(total("sales_amount").alias("sales_amount"))
-        return lake.read(f"gold.{name}").agg(*figures)
+            per_key += [F.count_if(~is_fully_linked()).alias("gaps"), F.sum("sales_amount").alias("amount")]
+            overall += [F.zeroifnull(F.sum("gaps")).alias("unresolved_rows"), total("amount").alias("sales_amount")]
+        # In one step, the smallest text beside a distinct count would make Spark sort the table twice.
+        return lake.read(f"gold.{name}").groupBy(key).agg(*per_key).agg(*overall)
 
     return union_all(totals(name, key) for name, key in STAR_KEYS.items())

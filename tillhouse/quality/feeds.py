@@ -31,9 +31,8 @@ def profile_columns(bronze: DataFrame, entity: Entity) -> DataFrame:
         for _, column, data_type in entity.fields
     ]
     values = bronze.selectExpr(*texts).unpivot([], entity.columns, "column_name", "value")
-    counted = union_all(
-        [values.groupBy("column_name", "value").count(), names_frame(bronze.sparkSession, "column_name", entity.columns)]
-    )
+    every_column = names_frame(bronze.sparkSession, "column_name", entity.columns)
+    counted = union_all([values.groupBy("column_name", "value").count(), every_column])
     is_text = F.col("column_name").isin([field.column for field in entity.fields if field.data_type == "string"])
     return counted.groupBy("column_name").agg(
         _rows_where("true").alias("row_count"),
@@ -51,7 +50,9 @@ def map_spellings(bronze: DataFrame, entity: Entity) -> DataFrame:
     texts = bronze.unpivot([], list(rules), "column_name", "raw_value").where("raw_value IS NOT NULL")
     raw = F.col("raw_value")
     cleaned = F.coalesce(*[F.when(F.col("column_name") == column, rule(raw)) for column, rule in rules.items()])
-    spellings = texts.groupBy("column_name", "raw_value").agg(cleaned.alias("clean_value"), F.count("*").alias("row_count"))
+    spellings = texts.groupBy("column_name", "raw_value").agg(
+        cleaned.alias("clean_value"), F.count("*").alias("row_count")
+    )
     forms = spellings.groupBy("column_name", "clean_value").agg(F.count("*").alias("spellings"))
     return spellings.join(forms, ["column_name", "clean_value"]).select(*spellings.columns, "spellings")
 

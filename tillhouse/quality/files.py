@@ -57,7 +57,8 @@ def infer_types(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
         F.bool_and(F.when(F.isnotnull("value"), read("value").isNotNull())).alias(data_type)
         for data_type, read in _TYPE_READERS.items()
     ]
-    per_file = materialize(values.groupBy("file_path", "column_name").agg(F.count("value").alias("filled_values"), *fits))
+    filled = F.count("value").alias("filled_values")
+    per_file = materialize(values.groupBy("file_path", "column_name").agg(filled, *fits))
     per_entity = per_file.groupBy("column_name").agg(*[F.bool_and(name).alias(name) for name in _TYPE_READERS])
     entity_types = F.broadcast(per_entity.select("column_name", _first_fitting_type().alias("entity_type")))
     return per_file.join(entity_types, "column_name").select(

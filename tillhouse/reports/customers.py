@@ -53,8 +53,8 @@ def month_end_snapshot(dim_customer: DataFrame, dim_date: DataFrame) -> DataFram
         F.greatest("from_month", month_start("first_day")),
         F.least(F.add_months("until_month", -1), month_start("last_day")),
     )
-    month_ends = with_day_span(stays, dim_date).dropna(subset="first_day").withColumn("snapshot_month", F.explode(months))
-    return month_ends.groupBy("snapshot_month", "state").agg(
+    in_calendar = with_day_span(stays, dim_date).dropna(subset="first_day")
+    return in_calendar.withColumn("snapshot_month", F.explode(months)).groupBy("snapshot_month", "state").agg(
         *summed("customers"),
         F.expr("sum(if(snapshot_month = from_month, new_customers, 0)) AS new_customers"),
         F.expr("sum(if(snapshot_month = from_month, moved_in, 0)) AS moved_in"),

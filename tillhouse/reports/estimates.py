@@ -54,7 +54,8 @@ def amount_percentiles(orders: DataFrame, dim_product: DataFrame) -> DataFrame:
         estimates.alias("estimates"),
     )
     # Estimates among very large amounts have lost their last digits; look the amounts up again.
-    very_large = sales.where(F.col("order_amount") >= _EXACT_IN_FLOATING_POINT).select(*group, "order_amount").distinct()
+    amounts = sales.select(*group, "order_amount")
+    very_large = amounts.where(F.col("order_amount") >= _EXACT_IN_FLOATING_POINT).distinct()
     percentiles = [
         F.expr(
             f"coalesce(min(order_amount) FILTER (WHERE double(order_amount) = double(estimates[{index}])),"

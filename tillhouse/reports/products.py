@@ -17,17 +17,18 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def top_products(orders: DataFrame, dim_product: DataFrame, dim_store: DataFrame, count: int = 10) -> DataFrame:
     """The best-selling known products of each region and quarter; ties go to the smaller id."""
+    chart = ["region", "year", "quarter"]
     dated = orders.dropna(subset="order_date")
     regions = dim_store.select("store_id", "region")
     sales = spread_join(dated, regions, ["store_id"], "inner", sample=KeySample(orders))
     totals = (
         sales.withColumns({"year": F.year("order_date"), "quarter": F.quarter("order_date")})
-        .groupBy("region", "year", "quarter", "product_id")
+        .groupBy(*chart, "product_id")
         .agg(units_sold(), sales_amount())
         .join(dim_product.select("product_id", "product_name"), "product_id")
     )
-    best = top_per_key(totals, ["region", "year", "quarter"], [F.desc("sales_amount"), "product_id"], count, "sales_rank")
-    return best.select("region", "year", "quarter", "sales_rank", "product_id", "product_name", "units", "sales_amount")
+    best = top_per_key(totals, chart, [F.desc("sales_amount"), "product_id"], count, "sales_rank")
+    return best.select(*chart, "sales_rank", "product_id", "product_name", "units", "sales_amount")
 
 
 def abc_classes(orders: DataFrame, dim_product: DataFrame) -> DataFrame:

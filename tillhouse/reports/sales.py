@@ -60,10 +60,9 @@ def sales_cube(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     ``rolled_up`` tells subtotals from real nulls: it adds 8, 4, 2 and 1 for each axis, in that order,
     that the row totals over. Only buyers whom the fact links to a customer version are counted.
     """
-    sales = orders.select("customer_id", "product_id", "store_id", "order_date", "order_status", "quantity", "order_amount")
-    sample = KeySample(sales)
+    sample = KeySample(orders)
     first_versions = dim_customer.groupBy("customer_id").agg(F.min("effective_start").alias("known_since"))
-    sales = spread_join(sales, first_versions, ["customer_id"], sample=sample)
+    sales = spread_join(orders, first_versions, ["customer_id"], sample=sample)
     sales = spread_join(sales, dim_product.select("product_id", "category"), ["product_id"], sample=sample)
     sales = spread_join(sales, dim_store.select("store_id", "region"), ["store_id"], sample=sample)
     # Versions leave no gaps, so an order is linked exactly if it is no older than the first of them.

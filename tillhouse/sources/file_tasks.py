@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyarrow import fs
 
 CHUNK_BYTES = 8 << 20
-RESULT_BATCH_ROWS = 10_000
 
 
 class Folder:
@@ -50,6 +49,10 @@ class Folder:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def read_range(self, path: str, start: int, end: int) -> bytes:
+        with self._files.open_input_file(self._prefix + path) as file:
+            return file.read_at(end - start, start)
+
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write a file under a hidden name and then move it, so that nobody reads half of it."""
         target = self._prefix + path
@@ -137,11 +140,15 @@ def read_header(file: dict, folder: Folder) -> Iterable[dict]:
 
 
 def run_on_batches(
-    task: Callable[..., Iterable[dict]], uris: list[str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    task: Callable[..., Iterable[dict]],
+    uris: list[str],
+    schema: pa.Schema,
+    batch_rows: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Call ``task`` with each row and the opened folders, and pass on the rows that it returns."""
     folders = [Folder(uri) for uri in uris]
     rows = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
     results = (result for row in rows for result in task(row, *folders))
-    while some := list(islice(results, RESULT_BATCH_ROWS)):
+    while some := list(islice(results, batch_rows)):
         yield pa.RecordBatch.from_pylist(some, schema)

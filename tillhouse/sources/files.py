@@ -42,29 +42,29 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     entries = _folder_entry(spark, "")
     for _ in range(FANNED_OUT_LEVELS):
-        entries = _deal_out(_run(file_tasks.list_one_level, entries, [folder], _LISTING))
-    return _files_only(_run(file_tasks.list_all_levels, entries, [folder], _LISTING))
+        entries = _deal_out(run_task(file_tasks.list_one_level, entries, [folder], _LISTING))
+    return _files_only(run_task(file_tasks.list_all_levels, entries, [folder], _LISTING))
 
 
 def list_entity_files(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """The files that an entity's load reads, with ``size_bytes`` and ``modified_ns``."""
-    entries = _run(file_tasks.list_one_level, _folder_entry(spark, entity.name), [folder], _LISTING)
+    entries = run_task(file_tasks.list_one_level, _folder_entry(spark, entity.name), [folder], _LISTING)
     return _files_only(entries).where(belongs_to(entity))
 
 
 def with_hash(files: DataFrame, folder: str) -> DataFrame:
     """Add ``size_bytes`` and ``sha256`` of each file's content."""
-    return _run(file_tasks.hash_file, _deal_out(files), [folder], _FINGERPRINT)
+    return run_task(file_tasks.hash_file, _deal_out(files), [folder], _FINGERPRINT)
 
 
 def with_header(files: DataFrame, folder: str) -> DataFrame:
     """Add ``header``, each file's first line that is not blank."""
-    return _run(file_tasks.read_header, _deal_out(files), [folder], {"header": "string"})
+    return run_task(file_tasks.read_header, _deal_out(files), [folder], {"header": "string"})
 
 
 def with_comparison(files: DataFrame, first: str, second: str) -> DataFrame:
     """Add ``same_content``: whether both folders hold the file, with the same bytes."""
-    return _run(file_tasks.compare_file, _deal_out(files), [first, second], {"same_content": "boolean"})
+    return run_task(file_tasks.compare_file, _deal_out(files), [first, second], {"same_content": "boolean"})
 
 
 def copying(files: DataFrame, source: str, target: str) -> DataFrame:
@@ -72,7 +72,7 @@ def copying(files: DataFrame, source: str, target: str) -> DataFrame:
 
     Copying twice does no harm, so tasks may be retried.
     """
-    return _run(file_tasks.copy_file, _deal_out(files), [source, target], _FINGERPRINT)
+    return run_task(file_tasks.copy_file, _deal_out(files), [source, target], _FINGERPRINT)
 
 
 def unpack_folder(packed: DataFrame, target: str) -> str:
@@ -81,11 +81,21 @@ def unpack_folder(packed: DataFrame, target: str) -> str:
     Paths that could lead out of the folder are refused.
     """
     Location(packed.sparkSession, target).make_folder()
-    files = _deal_out(packed.where(stays_inside_folder()))
-    compute(_run(file_tasks.unpack_file, files, [target], {}))
+    files = _deal_out(packed.where(stays_inside_folder()).select("file_path", "file_bytes"))
+    compute(run_task(file_tasks.unpack_file, files, [target], {}))
     return target
 
 
+def run_task(
+    task: Callable, rows: DataFrame, folders: list[str], added_columns: dict[str, str], batch_rows: int = 10_000
+) -> DataFrame:
+    """The rows that ``task`` returns when it is called with each of ``rows`` and the opened ``folders``."""
+    columns = dict(rows.dtypes) | added_columns
+    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
+    uris = [Location(rows.sparkSession, folder).uri for folder in folders]
+    return rows.mapInArrow(partial(file_tasks.run_on_batches, task, uris, to_arrow_schema(schema), batch_rows), schema)
+
+
 def compute(rows: DataFrame) -> None:
     """Compute a frame for the sake of what its tasks do."""
     rows.write.save(format="noop", mode="append")
@@ -102,10 +112,3 @@ def _files_only(entries: DataFrame) -> DataFrame:
 def _deal_out(files: DataFrame) -> DataFrame:
     """Give every task some files. Going by the size of the rows, Spark would leave them all to one."""
     return files.repartition(parallelism(files.sparkSession), "file_path")
-
-
-def _run(task: Callable, files: DataFrame, folders: list[str], added_columns: dict[str, str]) -> DataFrame:
-    columns = dict(files.dtypes) | added_columns
-    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
-    uris = [Location(files.sparkSession, folder).uri for folder in folders]
-    return files.mapInArrow(partial(file_tasks.run_on_batches, task, uris, to_arrow_schema(schema)), schema)

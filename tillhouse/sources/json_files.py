@@ -1,7 +1,7 @@
 """Reading an entity's JSON files, each one array of objects.
 
-A file that is anything else, such as cut off or followed by more text, is rejected whole. That
-can only be told at its end, so files are spread over the tasks but never split.
+A file that is anything else, such as cut off or followed by more text, is rejected whole. A small
+file is parsed in one piece, and a large one in several by different tasks.
 """
 
 import uuid
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, Field
 from tillhouse.sources.files import list_entity_files
+from tillhouse.sources.json_pieces import read_pieces
 from tillhouse.sources.raw_scan import RawScan, quarantine_entries, read_text
 from tillhouse.sources.scratch import materialize
 
+PIECE_BYTES_SETTING = "spark.tillhouse.jsonPieceBytes"
+DEFAULT_PIECE_BYTES = 8 << 20
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,45 +30,72 @@ _END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def read_documents(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """The whole text of each of the entity's files that is UTF-8: ``file_path`` and ``value``."""
-    return read_text(spark, folder, entity, wholetext=True).where(F.is_valid_utf8("value"))
+    """The whole text of each of the entity's files: ``file_path``, ``size_bytes`` and ``value``."""
+    return read_text(spark, folder, entity, wholetext=True)
 
 
 def scan_json_folder(spark: SparkSession, folder: str, entity: Entity) -> RawScan:
     """Read all of an entity's files beneath a raw or source folder."""
-    return scan_json(list_entity_files(spark, folder, entity), read_documents(spark, folder, entity), entity)
+    return scan_json(list_entity_files(spark, folder, entity), read_documents(spark, folder, entity), folder, entity)
 
 
 def scan_json(
-    files: DataFrame, texts: DataFrame, entity: Entity, keep: Callable[[DataFrame], DataFrame] = materialize
+    files: DataFrame,
+    documents: DataFrame,
+    folder: str,
+    entity: Entity,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> RawScan:
-    """Read the ``texts`` of some ``files``. Each is parsed once, and ``keep`` stores the outcome."""
-    documents = texts.select("file_path", _document(F.col("value"), entity).alias("document"))
-    is_array_of_objects = F.expr("document.fault IS NULL AND forall(document.records, r -> r IS NOT NULL)")
-    records = F.transform("document.records", lambda record: F.struct(*[_typed(record, f) for f in entity.fields]))
-    complete = is_array_of_objects & F.col("document")[_END_MARK]
-    parsed = keep(documents.select("file_path", F.when(complete, records).alias("records")))
-
-    accepted = parsed.select("file_path", F.isnotnull("records").alias("accepted"))
-    files = files.select("file_path").join(accepted, "file_path", "left").fillna({"accepted": False})
+    """Read some ``files``, the small ones from their ``documents``. ``keep`` stores intermediate results."""
+    piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+    is_large = F.col("size_bytes") > piece_bytes
+    files = keep(files.select("file_path", "size_bytes"))
+    parsed = keep(_parse(documents.where(~is_large).select("file_path", "value"), entity))
+    if not files.where(is_large).isEmpty():
+        pieces = keep(_parse(read_pieces(files.where(is_large), folder, piece_bytes), entity))
+        parsed = parsed.unionByName(_without_broken_files(pieces, keep))
+
+    accepted = parsed.where("accepted").select("file_path", "accepted").distinct()
+    verdicts = files.select("file_path").join(accepted, "file_path", "left").fillna({"accepted": False})
     return RawScan(
-        files=files,
-        rows=parsed.select(F.inline("records"), F.col("file_path").alias("source_file")),
-        refused=quarantine_entries(files.where("NOT accepted"), entity, F.lit("bad_json")),
+        files=verdicts,
+        rows=parsed.where("position IS NOT NULL").select("record.*", F.col("file_path").alias("source_file")),
+        refused=quarantine_entries(verdicts.where("NOT accepted"), entity, F.lit("bad_json")),
+    )
+
+
+def _parse(texts: DataFrame, entity: Entity) -> DataFrame:
+    """Each ``record`` with its ``position``. A text that has none, or is not ``accepted``, gives one row without."""
+    documents = texts.withColumn("value", F.when(F.is_valid_utf8("value"), _document(F.col("value"), entity)))
+    is_array_of_objects = f"value.{_END_MARK} AND value.fault IS NULL AND forall(value.records, r -> r IS NOT NULL)"
+    objects = (
+        documents.withColumn("accepted", F.expr(f"coalesce({is_array_of_objects}, false)"))
+        .selectExpr("* EXCEPT (value)", "posexplode_outer(if(accepted, value.records, NULL)) AS (position, record)")
     )
+    return objects.withColumn("record", F.struct(*[_typed(F.col("record"), field) for field in entity.fields]))
+
+
+def _without_broken_files(parsed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Leave out every piece of a file in which any piece is broken or empty.
+
+    The records are matched by piece, so that those of one file never meet in one task.
+    """
+    broken_files = parsed.where("position IS NULL").select("file_path")
+    pieces = parsed.where("coalesce(position, 0) = 0").select("file_path", "piece")
+    spoiled = keep(pieces.join(broken_files, "file_path", "left_semi"))
+    return parsed.join(spoiled, ["file_path", "piece"], "left_anti").drop("piece")
 
 
 def _document(text: Column, entity: Entity) -> Column:
-    """The file parsed inside a wrapper object, because ``from_json`` ignores whatever follows a value.
+    """The text parsed inside a wrapper object, because ``from_json`` ignores whatever follows a value.
 
-    The wrapper's end mark is reached only if the array is all that the file holds. Numeric members
+    The wrapper's end mark is reached only if the array is all that the text holds. Numeric members
     are read as variants, so that a value of the wrong kind spoils nothing but itself.
     """
     members = ", ".join(
-        f"{field.source_name}: {'variant' if field.data_type in _NUMBER_KINDS else 'string'}"
-        for field in entity.fields
+        f"{field.source_name}: {'variant' if field.data_type in _NUMBER_KINDS else 'string'}" for field in entity.fields
     )
-    without_byte_order_mark = F.ltrim(text, F.lit("\ufeff"))
+    without_byte_order_mark = F.ltrim(text, F.lit("﻿"))
     wrapped = F.concat(F.lit('{"records":'), without_byte_order_mark, F.lit(f',"{_END_MARK}":true}}'))
     schema = f"records array<struct<{members}>>, {_END_MARK} boolean, fault string"
     return F.from_json(wrapped, schema, _STANDARD_JSON)

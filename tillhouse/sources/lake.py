@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import use_utc
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import SCHEMA_PREFIX, scratch_path
 from tillhouse.sources.storage import Location
 
 TABLE_FORMAT_SETTING = "spark.tillhouse.tableFormat"
@@ -38,7 +38,7 @@ class Lake:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the application's scratch space."""
-        return cls(spark, scratch_path(spark), f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_path(spark), f"{SCHEMA_PREFIX}{uuid.uuid4().hex[:12]}")
 
     @property
     def raw_folder(self) -> str:

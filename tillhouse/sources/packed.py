@@ -16,8 +16,9 @@ from tillhouse.sources.scratch import scratch_path
 
 
 def read_packed_folder(spark: SparkSession, export: str, table: str = "source_files") -> DataFrame:
-    """``file_path`` and ``file_bytes`` of every file."""
-    return use_utc(spark).read.schema("file_path string, file_bytes binary").parquet(f"{export}/{table}.parquet")
+    """``file_path``, ``modified_at`` and ``file_bytes`` of every file."""
+    schema = "file_path string, modified_at timestamp, file_bytes binary"
+    return use_utc(spark).read.schema(schema).parquet(f"{export}/{table}.parquet")
 
 
 def unpack_source(spark: SparkSession, export: str, table: str = "source_files") -> str:

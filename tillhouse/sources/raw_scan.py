@@ -11,6 +11,9 @@ from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.storage import Location
 
 QUARANTINE_SCHEMA = "file_path string, entity string, reason string, field_count int, raw_line string"
+# On a mounted disk Hadoop looks for a checksum file beside each file. Delivered files have none that
+# could be trusted, and the search fails on names with a colon.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class RawScan(NamedTuple):
@@ -36,7 +39,7 @@ def quarantine_entries(refused: DataFrame, entity: Entity, reason: Column) -> Da
 
 
 def read_text(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
-    """The entity's files through Spark's text source: ``file_path`` and ``value``.
+    """The entity's files through Spark's text source: ``file_path``, ``size_bytes`` and ``value``.
 
     Recursive lookup keeps Spark from taking sub-folders for partitions. The files in them are then
     pruned by their path, before they are opened.
@@ -45,15 +48,14 @@ def read_text(spark: SparkSession, folder: str, entity: Entity, streaming: bool
     if streaming:
         location.make_folder()
     elif not location.is_folder():
-        return empty_frame(spark, "file_path string, value string")
-    reader = spark.readStream if streaming else spark.read
-    text = reader.options(pathGlobFilter=entity.file_glob, recursiveFileLookup=True, **options).load(
-        location.qualified, format="text"
-    )
+        return empty_frame(spark, "file_path string, size_bytes bigint, value string")
+    reader = (spark.readStream if streaming else spark.read).options(**_NO_CHECKSUM_FILES, **options)
+    text = reader.load(location.qualified, "text", pathGlobFilter=entity.file_glob, recursiveFileLookup=True)
     name = _percent_decoded(F.col("_metadata.file_name"))
     own_path = F.concat(F.lit(unquote(urlsplit(location.uri).path) + "/"), name)
     directly_inside = _percent_decoded(F.col("_metadata.file_path")).endswith(own_path)
-    return text.where(directly_inside).select(F.concat(F.lit(f"{entity.name}/"), name).alias("file_path"), "value")
+    file_path = F.concat(F.lit(f"{entity.name}/"), name).alias("file_path")
+    return text.where(directly_inside).select(file_path, F.col("_metadata.file_size").alias("size_bytes"), "value")
 
 
 def _percent_decoded(path: Column) -> Column:

@@ -5,9 +5,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.storage import OwnFolder
+from tillhouse.sources.storage import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCHEMA_PREFIX = "scratch_"
 
 _folders: dict[str, OwnFolder] = {}
 _folders_lock = threading.Lock()
@@ -45,8 +46,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch folder. Frames that were materialized in it become unreadable."""
+    """Remove this application's scratch folder, and take the scratch lakes in it out of the catalog.
+
+    Frames that were materialized there become unreadable.
+    """
     with _folders_lock:
         folder = _folders.pop(spark.sparkContext.applicationId, None)
-    if folder is not None:
-        folder.discard()
+    if folder is None:
+        return
+    for schema in spark.catalog.listDatabases(f"{SCHEMA_PREFIX}*"):
+        if Location(spark, schema.locationUri).qualified.startswith(f"{folder.qualified}/"):
+            spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
+    folder.discard()

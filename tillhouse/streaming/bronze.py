@@ -37,7 +37,8 @@ def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> Strea
 
     def load(lines: DataFrame, batch_id: int) -> None:
         # Files without a line never show up in the stream, but they belong in the quarantine too.
-        lineless = list_entity_files(lake.spark, lake.raw_folder, entity).where(f"size_bytes <= {_BYTE_ORDER_MARK_BYTES}")
+        listed = list_entity_files(lake.spark, lake.raw_folder, entity)
+        lineless = listed.where(F.col("size_bytes") <= _BYTE_ORDER_MARK_BYTES)
         refused_earlier = lake.read(quarantine).where(F.col("batch_id") < batch_id).where("raw_line IS NULL")
         files = lines.select("file_path").union(lineless.select("file_path")).distinct()
         files = files.join(refused_earlier, "file_path", "left_anti")

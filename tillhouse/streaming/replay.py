@@ -1,8 +1,11 @@
-"""Replaying stored history to a stream in waves, to rehearse a streaming job or to backfill it."""
+"""Replaying stored history to a stream in waves, to rehearse a streaming job or to backfill it.
+
+The waves cover equal spans of time, oldest first, and together they deliver everything exactly once.
+"""
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import unpack_folder
@@ -12,24 +15,21 @@ WAVES = 3
 
 
 def replay_feed(feed: DataFrame, waves: int = WAVES) -> Iterator[str]:
-    """Deliver all rows of a feed to a new inbox in the order of their load times.
-
-    Yields the inbox after each wave; the waves cover equal spans of time.
-    """
+    """Deliver a feed to a new inbox by its load times. Yields the inbox after each wave."""
     inbox = scratch_path(feed.sparkSession)
-    load_time = F.unix_micros("ingest_timestamp")
-    first, last = feed.agg(F.min(load_time), F.max(load_time)).first()
-    for rows in _in_waves(feed, F.width_bucket(load_time, F.lit(first or 0), F.lit((last or 0) + 1), waves), waves):
+    for rows in _in_waves(feed, "ingest_timestamp", waves):
         rows.write.parquet(inbox, mode="append")
         yield inbox
 
 
 def replay_files(packed: DataFrame, folder: str, waves: int = WAVES) -> Iterator[str]:
-    """Let all files of a packed folder appear in ``folder``, in no particular order; yields after each wave."""
-    for files in _in_waves(packed, F.pmod(F.xxhash64("file_path"), waves) + 1, waves):
+    """Let the files of a packed folder appear in ``folder`` by their times. Yields it after each wave."""
+    for files in _in_waves(packed, "modified_at", waves):
         yield unpack_folder(files, folder)
 
 
-def _in_waves(rows: DataFrame, wave: Column, waves: int) -> Iterator[DataFrame]:
-    """Every row in exactly one of the waves, which are numbered from 1."""
-    return (rows.where(F.least(wave, F.lit(waves)) == number) for number in range(1, waves + 1))
+def _in_waves(rows: DataFrame, time: str, waves: int) -> Iterator[DataFrame]:
+    moment = F.coalesce(F.unix_seconds(time), F.lit(0))
+    first, last = rows.agg(F.min(moment), F.max(moment)).first()
+    wave = F.width_bucket(moment, F.lit(first or 0), F.lit((last or 0) + 1), waves)
+    return (rows.where(wave == number) for number in range(1, waves + 1))
