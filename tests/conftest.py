@@ -1,18 +1,19 @@
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.exports import write_awkward_export, write_empty_export
 from tillhouse.operators.skew import MIN_SLICE_ROWS_SETTING
-from tillhouse.session import build_session, using_settings
+from tillhouse.session import build_session, run_together, use_utc, using_settings
+from tillhouse.sources.json_files import PIECE_BYTES_SETTING
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import release_scratch
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -42,8 +43,41 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex[:8]}")
 
 
+@pytest.fixture(scope="session")
+def awkward_export(tmp_path_factory) -> Path:
+    return write_awkward_export(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def on_each_export(spark, data_dir, awkward_export, tmp_path_factory) -> Callable:
+    """Runs a check, which takes a session and a folder, on a usual, an awkward and an empty export at once."""
+    slicing = use_utc(spark.newSession())
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    slicing.conf.set(PIECE_BYTES_SETTING, "64")
+    exports = [
+        (spark, data_dir / "sf0.01"),
+        (slicing, awkward_export),
+        (use_utc(spark.newSession()), write_empty_export(tmp_path_factory.mktemp("empty"))),
+    ]
+    return lambda check: run_together(spark, *[partial(check, *export) for export in exports])
+
+
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Treat a handful of rows as a task's share, so that the code for hot keys runs on small data."""
+    """Treat a handful of rows as a slice, so that the code for hot keys runs on small data."""
     with using_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
+
+
+@pytest.fixture(params=["whole keys", "sliced keys"])
+def either_way(request) -> None:
+    """Run a test with and without the code for hot keys."""
+    if request.param == "sliced keys":
+        request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture
+def plain_shuffles(spark) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast unasked, and no partitions are merged."""
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield

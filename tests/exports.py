@@ -30,14 +30,16 @@ _CHOICES = {
 _ID_RANGES = {"order_id": 260, "customer_id": 30, "product_id": 9, "store_id": 5}
 
 
-def write_export(folder: Path, feeds: dict[Entity, list[dict]], source: dict[str, bytes], landed: dict[str, bytes]) -> Path:
+def write_export(
+    folder: Path, feeds: dict[Entity, list[dict]], source: dict[str, bytes], landed: dict[str, bytes]
+) -> Path:
     for entity in ENTITIES:
         columns = {field.column: _ARROW_TYPES[field.data_type] for field in entity.fields}
         schema = pa.schema(columns | {"source_file": pa.string(), "ingest_timestamp": pa.timestamp("us")})
         pq.write_table(pa.Table.from_pylist(feeds.get(entity, []), schema), folder / f"{entity.feed}.parquet")
     for table, files in (("source_files", source), ("landed_files", landed)):
-        rows = [dict(zip(_PACKED.names, (path, datetime(2026, 1, 1), data), strict=True)) for path, data in files.items()]
-        pq.write_table(pa.Table.from_pylist(rows, _PACKED), folder / f"{table}.parquet")
+        times = [datetime(2026, 1, 1) + timedelta(days=len(path) % 3) for path in files]
+        pq.write_table(pa.table([list(files), times, list(files.values())], _PACKED), folder / f"{table}.parquet")
     return folder
 
 
@@ -99,7 +101,8 @@ def _awkward_files() -> dict[str, bytes]:
     texts = {
         "orders/orders_1.csv": "\r\n".join([orders, sale.format(1), sale.format(1), "", "  ", sale.format(" +2 "), ""]),
         "orders/orders_.csv": f"﻿\n \n{orders.lower()}\n{sale.format(3)}\n{orders.lower()}\n{orders}\n\t\n1,2",
-        "orders/orders_a b+%20é[1].csv": f'" OrderID"{orders[7:]}\n{sale.format("x")},\n{sale.format(2**63)}\n1,2\n1,2\n',
+        "orders/orders_a b+%20é[1].csv": f'" OrderID"{orders[7:]}\n{sale.format("x")},\n{sale.format(2**63)}\n',
+        "orders/orders_10:00.csv": f'"Order"{orders[5:]}\n1,2\n1,2\n{sale.format("OrderID")}\nOrderID,2\n',
         "orders/orders_quotes.csv": f'{orders}\n4,"",1,1,"a,""b""",2"x,"1"0,a\rb,"open, still\n5,1,1,1,"open,1,1,a,b\n',
         "orders/orders_swapped.csv": orders.replace("ProductID,StoreID", "StoreID,ProductID") + "\n" + sale.format(6),
         "orders/orders_twice.csv": f"{orders},OrderID,Channel\n",

@@ -1,15 +1,25 @@
 """Building small inputs, and comparing results."""
 
+import itertools
+import json
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.drills import PlannedStop
 
 # All names and addresses in the tests are made up.
 _USUAL_VALUES = {
@@ -31,8 +41,33 @@ def record(entity: Entity, **values) -> dict:
     return usual | {"source_file": "first.csv", "ingest_timestamp": datetime(2026, 2, 1, tzinfo=UTC)} | values
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """Rows as a DataFrame. Times without a zone are UTC."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def feed(spark: SparkSession, entity: Entity, *rows: dict) -> DataFrame:
-    return spark.createDataFrame([record(entity, **row) for row in rows], entity.bronze_schema)
+    return frame_of(spark, [record(entity, **row).values() for row in rows], entity.bronze_schema)
+
+
+def file_of(entity: Entity, *rows: dict) -> str:
+    """The text of a source file with these rows, and usual values wherever none is given."""
+    records = [[record(entity, **row)[column] for column in entity.columns] for row in rows]
+    if entity.is_csv:
+        return "\n".join([header_of(entity), *[",".join(map(str, values)) for values in records]])
+    return json.dumps([dict(zip(header_of(entity).split(","), values, strict=True)) for values in records])
+
+
+def small_source() -> dict[str, str]:
+    """A source folder with one customer, product and store, and two orders."""
+    return {
+        "customers/customers_1.csv": file_of(CUSTOMERS, {}),
+        "products/products.json": file_of(PRODUCTS, {}),
+        "stores/stores.csv": file_of(STORES, {}),
+        "orders/orders_1.csv": file_of(ORDERS, {"order_id": 1}, {"order_id": 2, "quantity": "3"}),
+    }
 
 
 def write_files(folder: Path, files: Mapping[str, bytes | str]) -> str:
@@ -69,7 +104,29 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, sorted. Times are UTC without a zone."""
     table = (frame.select(*columns) if columns else frame).toArrow()
     rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
-    return in_order([value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row] for row in rows)
+    return in_order(map(_without_zone, row) for row in rows)
+
+
+def _without_zone(value):
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the frame's rows that its fullest partition holds."""
+    sizes = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def failing_once(owner: type, method: str) -> AbstractContextManager:
+    """Within the block, the first call of a method stops the job instead."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stop_or_run(*arguments):
+        if next(calls) == 0:
+            raise PlannedStop(f"stopped in {method}")
+        return original(*arguments)
+
+    return patch.object(owner, method, stop_or_run)
 
 
 def run_sql(export: Path, statement: str) -> duckdb.DuckDBPyRelation:

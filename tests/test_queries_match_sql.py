@@ -1,10 +1,9 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
-from pathlib import Path
+import uuid
 
 import pytest
 
-from tests.exports import write_awkward_export, write_empty_export
 from tests.support import assert_matches_sql, rows_of
 from tillhouse.catalog import QUERIES
 from tillhouse.plain_sql import plain_sql_names
@@ -19,30 +18,23 @@ BRONZE_LOADS = {
 }
 
 
-@pytest.fixture(scope="module")
-def built_exports(tmp_path_factory) -> dict[str, Path]:
-    return {
-        "awkward": write_awkward_export(tmp_path_factory.mktemp("awkward")),
-        "empty": write_empty_export(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(params=["usual", "awkward", "empty"])
-def export(request, data_dir, built_exports) -> Path:
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_slices")
-    return built_exports.get(request.param, data_dir / "sf0.01")
-
-
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql(spark, export, name):
-    assert_matches_sql(QUERIES[name](spark, str(export)), export, name)
+def test_query_matches_its_sql(on_each_export, name):
+    def check(spark, export):
+        # The sessions share one catalog, so each serves its views from a schema of its own.
+        options = {"schema": f"served_{uuid.uuid4().hex}"} if name == "publish_gold_views" else {}
+        assert_matches_sql(QUERIES[name](spark, str(export), **options), export, name)
+
+    on_each_export(check)
 
 
 @pytest.mark.parametrize("name", BRONZE_LOADS)
-def test_bronze_load_matches_its_sql_and_stamps_each_file_once(spark, export, name):
-    loaded = QUERIES[name](spark, str(export))
-    assert_matches_sql(loaded.drop("ingest_timestamp"), export, BRONZE_LOADS[name])
-    stamps = set(rows_of(loaded, "source_file", "ingest_timestamp"))
-    assert len(stamps) == len(dict(stamps))
-    assert None not in dict(stamps).values()
+def test_bronze_load_matches_its_sql_and_stamps_each_file_once(on_each_export, name):
+    def check(spark, export):
+        loaded = QUERIES[name](spark, str(export))
+        assert_matches_sql(loaded.drop("ingest_timestamp"), export, BRONZE_LOADS[name])
+        stamps = set(rows_of(loaded, "source_file", "ingest_timestamp"))
+        assert len(stamps) == len(dict(stamps))
+        assert None not in dict(stamps).values()
+
+    on_each_export(check)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from tillhouse.incremental.nightly import update_lake
 from tillhouse.plans import bronze, gold, raw, serving, silver
 from tillhouse.plans.refresh import refresh_lake
 from tillhouse.plans.snapshots import Snapshots
+from tillhouse.quality.links import add_inferred_members
 from tillhouse.session import build_session
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import release_scratch
@@ -74,6 +76,12 @@ def _land(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return raw.land_all(lake, options.source).groupBy("in_source").count()
 
 
+def _manifest(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """List a source folder, and show the files that no load reads or that were sent twice."""
+    manifest = raw.write_manifest(lake, raw.fingerprint_source(lake, options.source))
+    return manifest.where("entity IS NULL OR duplicate_of IS NOT NULL")
+
+
 def _bronze(lake: Lake, _: argparse.Namespace) -> DataFrame:
     """Rebuild the bronze tables from the raw files."""
     return bronze.refresh_bronze(lake).groupBy("entity", "accepted").sum("loaded_rows", "quarantined_lines")
@@ -91,6 +99,11 @@ def _gold(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return gold.gold_totals(lake)
 
 
+def _placeholders(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Add a placeholder to the refreshed dimensions for each id that only orders know."""
+    return add_inferred_members(lake, lake.read("silver.orders"))
+
+
 def _publish(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Serve the gold folders as SQL views, and preview them."""
     serving.publish_views(lake, options.schema)
@@ -121,7 +134,12 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run one query over a lake or an export."""
-    result = QUERIES[options.name](spark, options.folder)
+    query = QUERIES[options.name]
+    choices = {"lake": options.into and Lake(spark, options.into, options.lake_name), "cutoff": options.cutoff}
+    chosen = {name: value for name, value in choices.items() if value}
+    if unknown := chosen.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = query(spark, options.folder, **chosen)
     if options.output is None:
         return result
     result.write.parquet(options.output)
@@ -147,10 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_update, "source", "lake")
     land = command(_land, "source", "lake")
     land.add_argument("--changes-only", action="store_true", help="copy only missing and differing files")
+    command(_manifest, "source", "lake")
     command(_bronze, "lake")
     for cleaning in (refresh, command(_silver, "lake")):
         cleaning.add_argument("--strict", action="store_true", help="fail on an unreadable value")
     command(_gold, "lake")
+    command(_placeholders, "lake")
 
     publish, snapshot = command(_publish, "lake"), command(_snapshot, "lake")
     snapshot.add_argument("--roll-back", action="store_true", help="serve the previous snapshot again")
@@ -167,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(QUERIES), metavar="name")
     query.add_argument("folder")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
+    query.add_argument("--into", metavar="LAKE", help="lake that keeps the tables which the query writes")
+    query.add_argument("--cutoff", type=_moment, help="UTC moment that divides earlier from later rows")
     commands.add_parser("queries", help="List the queries.").set_defaults(run=None)
     return parser
 
@@ -178,5 +200,10 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

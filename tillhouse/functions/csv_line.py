@@ -5,6 +5,8 @@ they split it themselves. Quotes count only at the start of a field, are doubled
 unclosed quote ends with the line.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,5 +37,10 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), lambda field: F.lower(F.trim(unquoted(field))))
 
 
+def may_be_header(line: Column, first_name: str) -> Column:
+    """A cheap test that passes every header which begins with this name, however it is quoted, and few other lines."""
+    return line.rlike(r'(?iu)\A[ "]*+' + '"?'.join(map(re.escape, first_name)))
+
+
 def _fields_with_quotes(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))

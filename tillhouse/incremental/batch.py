@@ -21,7 +21,6 @@ from tillhouse.operators.changes import apply_changes, as_inserts, change_log, n
 from tillhouse.operators.frames import empty_frame, having_keys_of
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, partition_name
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location, OwnFolder
 
 Partitions = list[int | None]
@@ -70,7 +69,9 @@ class MergeBatch:
         self._journal = Location(lake.spark, lake.control_path("merges.json"))
         recorded = self._journal.read_json() or {}
         self._versions: dict[str, int] = recorded.get("versions", {})
-        self._existing = set(self._versions)
+        self._given_up: set[str] = set(recorded.get("given_up", []))
+        self._existing = set(self._versions) - self._given_up
+        self._seen: dict[str, dict[str, int]] = recorded.get("seen", {})
         self._pending = {entry[0]: Replacement(*entry) for entry in recorded.get("pending", [])}
         self.notes: dict = recorded.get("notes", {})
         if self._pending:
@@ -84,6 +85,7 @@ class MergeBatch:
         """The table, or some of its partitions, as it was when the batch began."""
         if not self.has(table) or partitions == []:
             return empty_frame(self.spark, table.schema)
+        self.lake.require_layout(table.name, table.partition_column)
         rows = self._read(table, self.lake.folder(table.name))
         if partitions is not None:
             rows = rows.where(_is_among(table.partition_column, partitions))
@@ -113,9 +115,9 @@ class MergeBatch:
 
         A reader that has seen nothing yet gets the whole table as inserts.
         """
-        note = f"{reader.name} has seen {table.name}"
-        seen, latest = self.notes.get(note, 0), self._versions.get(table.name, 0)
-        self.notes[note] = latest
+        positions = self._seen.setdefault(reader.name, {})
+        seen = positions.get(table.name, 0)
+        latest = positions[table.name] = 0 if table.name in self._given_up else self._versions.get(table.name, 0)
         if seen == latest:
             return None
         if not seen:
@@ -143,22 +145,33 @@ class MergeBatch:
 
     def replace_partitions(self, table: MergedTable, partitions: Partitions, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these partitions; of a new table, its whole content."""
-        folder = self.lake.folder(table.name)
-        if any(name.endswith(".parquet") for name in Location(self.spark, folder).names()):
-            raise ValueError(f"{table.name} was written by a full refresh; merges need a lake of their own")
+        folder, column = self.lake.folder(table.name), table.partition_column
+        if table.name not in self._given_up:
+            self.lake.require_layout(table.name, column)
         if self.has(table) and not partitions:
             return
         # A new table has no readers until the journal lists it, so it is written in place.
         staged_in = self._staging.new_path() if self.has(table) else None
-        column = table.partition_column
         divided = rows.withColumn(column, F.expr(table.partition_sql)).hint("rebalance", column)
         divided.write.option("partitionOverwriteMode", "static").parquet(staged_in or folder, "overwrite", column)
         self._versions[table.name] = self._versions.get(table.name, 0) + 1
+        self._given_up.discard(table.name)
         self._pending[table.name] = Replacement(table.name, table.schema, column, partitions, staged_in)
 
+    def start_over(self, tables: Sequence[MergedTable]) -> None:
+        """Give up these tables and those that follow their changes: the next merge into each writes it anew."""
+        names = {table.name for table in tables}
+        names |= {reader for reader, positions in self._seen.items() if names & positions.keys()}
+        self._given_up |= names
+        self._existing -= names
+        self._seen = {reader: positions for reader, positions in self._seen.items() if reader not in names}
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the batch ends."""
-        return materialize(rows, self._staging.new_path())
+        path = self._staging.new_path()
+        rows.write.parquet(path)
+        # Rows of a stream belong to a session without adaptive execution; this brings them into ours.
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def commit(self) -> None:
         self._write_journal()
@@ -171,8 +184,15 @@ class MergeBatch:
         return self.spark.read.schema(f"{table.schema}, {table.partition_column} int").parquet(folder)
 
     def _write_journal(self) -> None:
-        pending = list(self._pending.values())
-        self._journal.write_json({"versions": self._versions, "notes": self.notes, "pending": pending})
+        self._journal.write_json(
+            {
+                "versions": self._versions,
+                "given_up": sorted(self._given_up),
+                "seen": self._seen,
+                "notes": self.notes,
+                "pending": list(self._pending.values()),
+            }
+        )
 
     def _complete_pending(self) -> None:
         run_together(self.spark, *[partial(self._complete, change) for change in self._pending.values()])
@@ -184,10 +204,12 @@ class MergeBatch:
         if change.staged_in:
             writer = self._read(change, change.staged_in).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.lake.folder(change.table), "overwrite", column)
-            filled = Location(self.spark, change.staged_in).names()
+            filled = set(Location(self.spark, change.staged_in).names())
             for value in change.partitions:
                 if partition_name(column, value) not in filled:
                     self.lake.replace_partition(change.table, column, value, empty_frame(self.spark, change.schema))
+        else:
+            self.lake.unregister(change.table)
         self.lake.register_partitions(change.table, change.schema, column)
 
 

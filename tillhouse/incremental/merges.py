@@ -11,15 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES, Entity
+from tillhouse.entities import CUSTOMERS, DATED_ENTITIES, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.incremental.batch import MergeBatch, merge_batch, partitions_of
 from tillhouse.incremental.facts import update_fact
-from tillhouse.incremental.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, SILVER_ORDERS, VOIDED_ORDERS, MergedTable
+from tillhouse.incremental.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STORE,
+    SILVER_MEMBERS,
+    SILVER_ORDERS,
+    VOIDED_ORDERS,
+    MergedTable,
+)
 from tillhouse.operators.dedup import first_per_key, latest_per_key
 from tillhouse.operators.frames import having_keys_of, union_all
 from tillhouse.operators.skew import spread_join
 from tillhouse.plans.dimensions import customer_versions, product_dimension, store_dimension
-from tillhouse.plans.silver import clean, has_valid_price, is_valid_order, with_order_amount
+from tillhouse.plans.silver import CURRENT_STATE, clean, has_valid_price, is_valid_order, with_order_amount
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 
@@ -55,6 +63,16 @@ def settle_orders(batch: MergeBatch, stored: DataFrame, candidates: DataFrame) -
     return log
 
 
+def merge_silver_members(batch: MergeBatch, entity: Entity, delivery: DataFrame) -> DataFrame:
+    """Insert and overwrite rows of the silver customers, products or stores."""
+    table = SILVER_MEMBERS[entity]
+    before = batch.matching(table, delivery)
+    states = before.unionByName(CURRENT_STATE[entity](delivery))
+    if entity in DATED_ENTITIES:
+        return batch.merge(table, before, latest_per_key(states, table.keys, "updated_date"))
+    return batch.merge(table, before, first_per_key(states, table.keys))
+
+
 def merge_customers(batch: MergeBatch, delivery: DataFrame) -> DataFrame:
     """Add, close and split versions in ``gold.dim_customer``.
 

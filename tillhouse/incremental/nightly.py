@@ -1,51 +1,61 @@
 """The nightly load: from a source folder to the star schema, touching only what the new files change."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, Entity
+from tillhouse.incremental import tables
 from tillhouse.incremental.batch import MergeBatch, merge_batch
 from tillhouse.incremental.bronze import update_bronze
 from tillhouse.incremental.facts import update_fact
-from tillhouse.incremental.merges import MERGES, settle_orders, stored_order_states
-from tillhouse.incremental.tables import (
-    BRONZE,
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_STORE,
-    FACT_SALES,
-    LOADED_FILES,
-    SILVER_ORDERS,
-    VOIDED_ORDERS,
-)
+from tillhouse.incremental.merges import MERGES, merge_silver_members, settle_orders, stored_order_states
 from tillhouse.operators.changes import new_rows, old_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import spread_join
 from tillhouse.plans.dimensions import customer_dimension, product_dimension, store_dimension
 from tillhouse.plans.raw import land_changes
-from tillhouse.plans.silver import clean, current_products, current_stores
+from tillhouse.plans.silver import CURRENT_STATE, clean, current_products, current_stores
 from tillhouse.session import run_together
 from tillhouse.sources.files import belongs_to
 from tillhouse.sources.lake import Lake
 
+logger = logging.getLogger(__name__)
+
 _DIMENSION_FROM_BRONZE = {
-    CUSTOMERS: (DIM_CUSTOMER, customer_dimension),
-    PRODUCTS: (DIM_PRODUCT, lambda bronze: product_dimension(current_products(bronze))),
-    STORES: (DIM_STORE, lambda bronze: store_dimension(current_stores(bronze))),
+    CUSTOMERS: (tables.DIM_CUSTOMER, customer_dimension),
+    PRODUCTS: (tables.DIM_PRODUCT, lambda bronze: product_dimension(current_products(bronze))),
+    STORES: (tables.DIM_STORE, lambda bronze: store_dimension(current_stores(bronze))),
 }
+_ORDER_STATES = (tables.SILVER_ORDERS, tables.VOIDED_ORDERS)
+MAINTAINED_TABLES = (
+    tables.LOADED_FILES,
+    *tables.BRONZE.values(),
+    *tables.QUARANTINE.values(),
+    *tables.SILVER_MEMBERS.values(),
+    *_ORDER_STATES,
+    *[dimension for dimension, _ in _DIMENSION_FROM_BRONZE.values()],
+    tables.DIM_DATE,
+    tables.FACT_SALES,
+)
 
 
 def update_lake(lake: Lake, source: str) -> DataFrame:
     """Land, load and merge what is new in a source folder, and return the fact's change log.
 
-    The fact ends as a full refresh of the raw folder would leave it, also if a file was sent again with
-    other content. Each step remembers how far it got, so a stopped run is simply started again.
+    The tables end as a full refresh of the raw folder would leave them, also if a file was sent again
+    with other content; only the calendar never shrinks. Each step remembers how far it got, so a stopped
+    run is simply started again. A full refresh remembers nothing, so the first run after one loads all files.
     """
     land_changes(lake, source)
+    if not all(lake.has_layout(table.name, table.partition_column) for table in MAINTAINED_TABLES):
+        logger.info("another kind of load wrote these tables; rebuilding them from the raw folder")
+        with merge_batch(lake) as batch:
+            batch.start_over(MAINTAINED_TABLES)
     update_bronze(lake)
     with merge_batch(lake) as batch:
-        file_log = batch.unseen_changes(LOADED_FILES, FACT_SALES)
+        file_log = batch.unseen_changes(tables.LOADED_FILES, tables.FACT_SALES)
         if file_log is not None:
             run_together(lake.spark, *[partial(_merge_files, batch, entity, file_log) for entity in ENTITIES])
         return update_fact(batch)
@@ -53,27 +63,46 @@ def update_lake(lake: Lake, source: str) -> DataFrame:
 
 def _merge_files(batch: MergeBatch, entity: Entity, file_log: DataFrame) -> None:
     """Merge the rows of an entity's newly loaded files. A file whose load time is unchanged was only restamped."""
+    bronze = tables.BRONZE[entity]
+    if not batch.has(tables.FACT_SALES):
+        _merge_rows(batch, entity, batch.stored(bronze))
+        return
     loads = file_log.where(belongs_to(entity)).selectExpr("file_path AS source_file", "ingest_timestamp", "change_type")
-    loaded, withdrawn = new_rows(loads).subtract(old_rows(loads)), old_rows(loads).subtract(new_rows(loads))
-    stored_loads = batch.near(BRONZE[entity], loaded)
-    delivery = batch.materialize(_from_files(stored_loads, loaded)) if batch.has(FACT_SALES) else stored_loads
-    if not batch.has(FACT_SALES) or withdrawn.isEmpty():
-        MERGES[entity](batch, delivery)
+    loaded = batch.materialize(new_rows(loads).subtract(old_rows(loads)))
+    if loaded.isEmpty():
+        return
+    delivery = batch.materialize(_from_files(batch.near(bronze, loaded), loaded))
+    withdrawn = old_rows(loads).join(loaded, "source_file", "left_semi")
+    if withdrawn.isEmpty():
+        _merge_rows(batch, entity, delivery)
     elif entity is ORDERS:
         _restate_orders(batch, delivery, withdrawn)
     else:
-        # Dimensions keep no lineage that would tell which members a withdrawn file had decided.
-        table, derive = _DIMENSION_FROM_BRONZE[entity]
-        batch.merge(table, batch.stored(table), derive(batch.stored(BRONZE[entity])))
+        _restate_members(batch, entity)
+
+
+def _merge_rows(batch: MergeBatch, entity: Entity, delivery: DataFrame) -> None:
+    merges = [partial(MERGES[entity], batch, delivery)]
+    if entity in tables.SILVER_MEMBERS:
+        merges.append(partial(merge_silver_members, batch, entity, delivery))
+    run_together(batch.spark, *merges)
 
 
 def _restate_orders(batch: MergeBatch, delivery: DataFrame, withdrawn: DataFrame) -> None:
     """Settle anew, from all their bronze rows, the delivered orders and those whose state was withdrawn."""
-    states = union_all(map(batch.stored, (SILVER_ORDERS, VOIDED_ORDERS))).select("order_id", "source_file")
+    states = union_all(map(batch.stored, _ORDER_STATES)).select("order_id", "source_file")
     orders = batch.materialize(union_all([delivery, _from_files(states, withdrawn)]).select("order_id").distinct())
-    history = spread_join(batch.stored(BRONZE[ORDERS]), orders, ["order_id"], "left_semi", nulls_match=True)
+    history = spread_join(batch.stored(tables.BRONZE[ORDERS]), orders, ["order_id"], "left_semi", nulls_match=True)
     settle_orders(batch, stored_order_states(batch, orders), clean(history, ORDERS))
 
 
+def _restate_members(batch: MergeBatch, entity: Entity) -> None:
+    """Derive all members anew: dimensions keep no lineage that would tell which a withdrawn file had decided."""
+    bronze = batch.stored(tables.BRONZE[entity])
+    derivations = [(tables.SILVER_MEMBERS[entity], CURRENT_STATE[entity]), _DIMENSION_FROM_BRONZE[entity]]
+    merges = [partial(batch.merge, table, batch.stored(table), derive(bronze)) for table, derive in derivations]
+    run_together(batch.spark, *merges)
+
+
 def _from_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return spread_join(rows, files.select("source_file"), ["source_file"], "left_semi")

@@ -44,9 +44,9 @@ def bronze_orders_incremental(spark: SparkSession, export: str) -> DataFrame:
     return actions.join(rows_per_file("rows_after"), "source_file", "left").fillna(0)
 
 
-def bronze_orders_compaction(spark: SparkSession, export: str) -> DataFrame:
+def bronze_orders_compaction(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The order history with each repeatedly delivered record kept once."""
-    return compact_bronze(Lake.in_scratch(spark), ORDERS, Feeds.open(spark, export).orders)
+    return compact_bronze(lake or Lake.in_scratch(spark), ORDERS, Feeds.open(spark, folder).orders)
 
 
 def silver_orders_upsert(spark: SparkSession, export: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from tillhouse.entities import ENTITIES
+from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, STORES
 from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
 
 # Neighbouring ids share a folder, so a delivery about recent orders touches few folders; the runs are
@@ -56,28 +56,29 @@ _ORDER_STATE = (
     "order_id bigint, customer_id bigint, product_id bigint, store_id bigint, order_date timestamp,"
     " quantity int, unit_price decimal(12,2), order_status string, updated_date timestamp"
 )
+_CUSTOMER = "customer_id bigint, customer_name string, email string, city string, state string, signup_date timestamp"
+_PRODUCT_STATE = (
+    "product_id bigint, product_name string, category string, sub_category string, price decimal(12,2),"
+    " supplier_id bigint, updated_date timestamp"
+)
+_STORE = "store_id bigint, store_name string, city string, state string, region string"
 _LINEAGE = "source_file string, ingest_timestamp timestamp"
 
+SILVER_MEMBERS = {
+    CUSTOMERS: by_id_block("silver.customers", f"{_CUSTOMER}, updated_date timestamp, {_LINEAGE}", ("customer_id",)),
+    PRODUCTS: by_id_block("silver.products", f"{_PRODUCT_STATE}, {_LINEAGE}", ("product_id",)),
+    STORES: by_id_block("silver.stores", f"{_STORE}, {_LINEAGE}", ("store_id",)),
+}
 SILVER_ORDERS = by_id_block("silver.orders", f"{_ORDER_STATE}, order_amount decimal(23,2), {_LINEAGE}", ("order_id",))
 VOIDED_ORDERS = by_id_block("silver.voided_orders", f"{_ORDER_STATE}, {_LINEAGE}", ("order_id",))
 DIM_CUSTOMER = by_id_block(
     "gold.dim_customer",
-    "customer_key string, customer_id bigint, customer_name string, email string, city string, state string,"
-    " signup_date timestamp, effective_start timestamp, effective_end timestamp, is_current boolean",
+    f"customer_key string, {_CUSTOMER}, effective_start timestamp, effective_end timestamp, is_current boolean",
     ("customer_key",),
     id_column="customer_id",
 )
-DIM_PRODUCT = by_id_block(
-    "gold.dim_product",
-    "product_key string, product_id bigint, product_name string, category string, sub_category string,"
-    " price decimal(12,2), supplier_id bigint, updated_date timestamp",
-    ("product_id",),
-)
-DIM_STORE = by_id_block(
-    "gold.dim_store",
-    "store_key string, store_id bigint, store_name string, city string, state string, region string",
-    ("store_id",),
-)
+DIM_PRODUCT = by_id_block("gold.dim_product", f"product_key string, {_PRODUCT_STATE}", ("product_id",))
+DIM_STORE = by_id_block("gold.dim_store", f"store_key string, {_STORE}", ("store_id",))
 DIM_DATE = MergedTable(
     "gold.dim_date",
     "date_key int, full_date date, year int, quarter int, month int, month_name string, week int, day int,"

@@ -28,10 +28,10 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_buyers(buyer_measures(*read_once(spark, folder, "silver.orders")))
 
 
-def order_cancellation_risk(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+def order_cancellation_risk(spark: SparkSession, folder: str, cutoff: datetime = LEARN_BEFORE) -> DataFrame:
     """How likely each later order was to be cancelled, learned from the earlier ones."""
     tables = read_tables(spark, folder, "silver.orders", "gold.dim_product", "gold.dim_store")
-    return cancellations.cancellation_risk(*tables, learn_before)
+    return cancellations.cancellation_risk(*tables, learn_before=cutoff)
 
 
 def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.forecast_demand(daily_store_sales(orders, dim_store, dim_date), dim_date)
 
 
-def product_recommendations(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+def product_recommendations(spark: SparkSession, folder: str, cutoff: datetime = LEARN_BEFORE) -> DataFrame:
     """Five products for each buyer that they have not bought yet."""
     tables = read_tables(spark, folder, "silver.order_lines", "gold.dim_product")
-    return recommendations.recommend_products(*tables, learn_before)
+    return recommendations.recommend_products(*tables, learn_before=cutoff)

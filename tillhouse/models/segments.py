@@ -21,6 +21,7 @@ def segment_buyers(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         (F.expr(feature) - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(_FEATURES, scales, strict=True)
     ]
-    points = buyers.withColumn("point", array_to_vector(F.array(*scaled)))
-    model = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=SEED, maxIter=100, tol=0.005)
-    return model.fit(points).transform(points).drop("point")
+    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
+    # The block solver fails where there are fewer distinct points than segments.
+    k_means = KMeans(predictionCol="segment", k=segments, seed=SEED, maxIter=100, tol=0.005, solver="row")
+    return k_means.fit(points).transform(points).drop("features")

@@ -1,4 +1,7 @@
-"""The jobs of the full load, each run on its own over an export, in a scratch lake."""
+"""The jobs of the full load, each run on its own over an export, in a scratch lake.
+
+The tables that are no part of that load can also be derived from a lake, and stored in any ``lake``.
+"""
 
 from contextlib import suppress
 from datetime import datetime
@@ -104,10 +107,10 @@ def dim_customer(spark: SparkSession, export: str) -> DataFrame:
     return Lake.in_scratch(spark).replace("gold.dim_customer", dimension)
 
 
-def dim_customer_collapsed(spark: SparkSession, export: str) -> DataFrame:
+def dim_customer_collapsed(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The customer dimension without versions that change nothing."""
-    collapsed = dimensions.collapsed_customer_dimension(*read_tables(spark, export, "gold.dim_customer"))
-    return Lake.in_scratch(spark).replace("gold.dim_customer_collapsed", collapsed)
+    collapsed = dimensions.collapsed_customer_dimension(*read_tables(spark, folder, "gold.dim_customer"))
+    return (lake or Lake.in_scratch(spark)).replace("gold.dim_customer_collapsed", collapsed)
 
 
 def dim_product(spark: SparkSession, export: str) -> DataFrame:
@@ -115,10 +118,10 @@ def dim_product(spark: SparkSession, export: str) -> DataFrame:
     return _write_gold(spark, export, "gold.dim_product")
 
 
-def dim_product_history(spark: SparkSession, export: str) -> DataFrame:
+def dim_product_history(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Every dated, validly priced version of each product."""
-    history = dimensions.product_history(Feeds.open(spark, export).products)
-    return Lake.in_scratch(spark).replace("gold.dim_product_history", history)
+    history = dimensions.product_history(Feeds.open(spark, folder).products)
+    return (lake or Lake.in_scratch(spark)).replace("gold.dim_product_history", history)
 
 
 def dim_store(spark: SparkSession, export: str) -> DataFrame:
@@ -136,10 +139,11 @@ def fact_sales(spark: SparkSession, export: str) -> DataFrame:
     return _write_gold(spark, export, "gold.fact_sales")
 
 
-def fact_sales_lines(spark: SparkSession, export: str) -> DataFrame:
+def fact_sales_lines(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """One sale per product within an order, so that orders with several products count in full."""
-    inputs = read_tables(spark, export, "silver.order_lines", "gold.dim_customer", "gold.dim_product", "gold.dim_store")
-    return Lake.in_scratch(spark).replace("gold.fact_sales_lines", facts.sales_fact(*inputs, grain=facts.LINE_GRAIN))
+    inputs = read_tables(spark, folder, "silver.order_lines", "gold.dim_customer", "gold.dim_product", "gold.dim_store")
+    lines = facts.sales_fact(*inputs, grain=facts.LINE_GRAIN)
+    return (lake or Lake.in_scratch(spark)).replace("gold.fact_sales_lines", lines)
 
 
 def gold_refresh(spark: SparkSession, export: str) -> DataFrame:

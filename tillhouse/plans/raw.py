@@ -72,6 +72,4 @@ def write_manifest(lake: Lake, fingerprints: DataFrame) -> DataFrame:
 
 
 def _list_source(lake: Lake, source: str) -> DataFrame:
-    if not Location(lake.spark, source).is_folder():
-        raise FileNotFoundError(f"no source folder at {source}")
-    return list_files(lake.spark, source)
+    return list_files(lake.spark, Location(lake.spark, source).require_folder())

@@ -29,6 +29,8 @@ _DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "gold.fact_sales": (facts.sales_fact, ["silver.orders", "gold.dim_customer", "gold.dim_product", "gold.dim_store"]),
 }
 _COSTLY_TO_DERIVE = frozenset({"silver.orders", "silver.order_lines", "gold.dim_customer", "gold.dim_product_history"})
+# No load keeps these current, so a stored copy could be stale.
+_ALWAYS_DERIVED = frozenset({"silver.order_lines", "gold.dim_product_history"})
 _BRONZE = {f"bronze.{entity.name}": entity for entity in ENTITIES}
 
 
@@ -67,8 +69,9 @@ class Star:
 
     def _stored_or_derived(self, table: str) -> DataFrame:
         folder = f"{self._lake_folder}/{table.replace('.', '/')}"
-        if self._lake_folder and Location(self._spark, folder).exists():
-            return self._spark.read.load(folder, table_format(self._spark))
+        if self._lake_folder and table not in _ALWAYS_DERIVED and any(Location(self._spark, folder).names()):
+            # Recursive lookup leaves out the partition column that merges give a table.
+            return self._spark.read.load(folder, table_format(self._spark), recursiveFileLookup=True)
         derive, inputs = _DERIVATIONS[table]
         rows = derive(*self.read_all(*inputs))
         return materialize(rows) if table in self._kept else rows

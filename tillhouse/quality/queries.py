@@ -1,4 +1,8 @@
-"""The quality checks, each run on its own. ``folder`` is an export or a lake; it is only read."""
+"""The quality checks, each run on its own.
+
+``folder`` is an export or a lake, or for the checks on files an export or a source folder. It is only
+read. Checks that store rows do so in ``lake``, by default a scratch lake.
+"""
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -14,18 +18,18 @@ from tillhouse.quality import feeds, files, layers, links
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.packed import unpack_source
+from tillhouse.sources.packed import as_source_folder
 from tillhouse.sources.scratch import materialize
 
 
-def csv_header_check(spark: SparkSession, export: str) -> DataFrame:
+def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Find CSV files whose columns have drifted, before a load could swap them."""
-    return _check_source_files(spark, export, files.check_headers)
+    return _check_source_files(spark, folder, files.check_headers)
 
 
-def csv_type_inference(spark: SparkSession, export: str) -> DataFrame:
+def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each CSV column's type per file and per entity."""
-    return _check_source_files(spark, export, files.infer_types)
+    return _check_source_files(spark, folder, files.infer_types)
 
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +47,10 @@ def cast_order_values(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.type_order_values(Feeds.open(spark, folder).orders)
 
 
-def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
+def strict_load_gate(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Pass or hold back each delivered file, by whether all its values are readable."""
-    return _check_feeds(spark, folder, DATED_ENTITIES, partial(feeds.gate_deliveries, Lake.in_scratch(spark)))
+    gate = partial(feeds.gate_deliveries, lake or Lake.in_scratch(spark))
+    return _check_feeds(spark, folder, DATED_ENTITIES, gate)
 
 
 def version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +78,9 @@ def order_grain_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     return layers.measure_grain_shortfall(*read_once(spark, folder, "silver.orders", "silver.order_lines"))
 
 
-def silver_order_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def silver_order_rejects(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Explain every order row that did not reach the silver table."""
-    rejects = layers.write_order_rejects(Lake.in_scratch(spark), Feeds.open(spark, folder).orders)
+    rejects = layers.write_order_rejects(lake or Lake.in_scratch(spark), Feeds.open(spark, folder).orders)
     return rejects.drop("ingest_timestamp", "raw")
 
 
@@ -116,9 +121,9 @@ def dim_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _check_source_files(
-    spark: SparkSession, export: str, check: Callable[[SparkSession, str, Entity], DataFrame]
+    spark: SparkSession, folder: str, check: Callable[[SparkSession, str, Entity], DataFrame]
 ) -> DataFrame:
-    source = unpack_source(spark, export)
+    source = as_source_folder(spark, folder)
     return union_all(run_together(spark, *[partial(check, spark, source, entity) for entity in CSV_ENTITIES]))
 
 

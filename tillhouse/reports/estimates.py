@@ -10,7 +10,7 @@ from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.skew import KeySample, spread_join
 from tillhouse.reports.measures import order_count, summed
 
-# 2^14 registers: a standard error of 0.8%, in at most 8 KB per sketch.
+# 2^14 registers of one byte: a standard error of 0.8%, in about 16 KB per sketch at most.
 SKETCH_PRECISION = 14
 PERIOD_FORMATS = ("yyyy-MM-dd", "yyyy-MM", "yyyy")
 PERCENTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}

@@ -1,7 +1,7 @@
 """The reports, each run on its own.
 
 ``folder`` is a lake, whose stored tables are read, or an export, from whose feeds they are derived.
-It is never written to: the marts among the reports are stored in a scratch lake.
+The marts among the reports are stored in ``lake``, by default a scratch lake.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,19 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
 
-def sales_wide_export(spark: SparkSession, folder: str) -> DataFrame:
+def sales_wide_export(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The star schema as one flat table: each sale with its day, customer version, product and store."""
     fact, *dimensions = read_tables(
         spark, folder, "gold.fact_sales", "gold.dim_date", "gold.dim_customer", "gold.dim_product", "gold.dim_store"
     )
     wide = sales.wide_sales(materialize(fact.drop("sales_key")), *dimensions)
-    return Lake.in_scratch(spark).replace("marts.sales_wide", wide)
+    return (lake or Lake.in_scratch(spark)).replace("marts.sales_wide", wide)
 
 
-def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_store_sales(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """A gapless daily summary per store, with trailing-week and month-to-date amounts."""
     days = sales.daily_store_sales(*read_once(spark, folder, "silver.orders", "gold.dim_store", "gold.dim_date"))
-    return Lake.in_scratch(spark).replace("marts.daily_store_sales", sales.with_running_amounts(days))
+    return (lake or Lake.in_scratch(spark)).replace("marts.daily_store_sales", sales.with_running_amounts(days))
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +90,10 @@ def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(*read_once(spark, folder, "silver.orders", "silver.customers"))
 
 
-def fact_order_milestones(spark: SparkSession, folder: str) -> DataFrame:
+def fact_order_milestones(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """A fulfilment fact with the time at which each order first reached each status."""
     milestones = fulfilment.order_milestones(Feeds.open(spark, folder).orders)
-    return Lake.in_scratch(spark).replace("marts.fact_order_milestones", milestones)
+    return (lake or Lake.in_scratch(spark)).replace("marts.fact_order_milestones", milestones)
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,10 +106,10 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.open_backlog(*read_once(spark, folder, "bronze.orders", "gold.dim_date"))
 
 
-def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Estimated distinct buyers per region by day, month and year, from stored daily sketches."""
     sketches = estimates.daily_buyer_sketches(*read_tables(spark, folder, "silver.orders", "gold.dim_store"))
-    return estimates.distinct_buyers(Lake.in_scratch(spark).replace("marts.daily_buyer_sketches", sketches))
+    return estimates.distinct_buyers((lake or Lake.in_scratch(spark)).replace("marts.daily_buyer_sketches", sketches))
 
 
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:

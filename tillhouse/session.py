@@ -5,18 +5,29 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+DEFAULT_SETTINGS = {
+    # Times in Spark's default Parquet encoding have no statistics, so filters on them could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Nightly deliveries are many small files; a task should take more of them than Spark assumes.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One merge compiles more classes than Spark keeps, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Sizing is left to ``settings`` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=settings or {})
-    if master:
-        builder = builder.master(master)
-    return use_utc(builder.getOrCreate())
+    """Start or join a session. Sizing is left to ``settings`` or ``spark-submit``, and both outrank the defaults."""
+    chosen = SparkConf().setAppName("tillhouse").setAll(list((settings or {}).items()))
+    given = SparkContext.getOrCreate(chosen.setMaster(master) if master else chosen).getConf()
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not given.contains(name)}
+    return use_utc(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:

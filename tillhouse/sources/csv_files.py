@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.csv_line import count_fields, header_names, split_fields, unquoted
+from tillhouse.functions.csv_line import count_fields, header_names, may_be_header, split_fields, unquoted
 from tillhouse.functions.values import read_bigint
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.files import list_entity_files, with_header
 from tillhouse.sources.raw_scan import RawScan, quarantine_entries, read_text
 from tillhouse.sources.scratch import materialize
 
-MAX_BROADCAST_HEADER_BYTES = 128 << 20
+MAX_BROADCAST_PATH_BYTES = 64 << 20
 
 
 def read_lines(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
@@ -55,21 +55,17 @@ def scan_csv(
     """
     accepted = header_names(F.col("header")).eqNullSafe(expected_header(entity))
     headers = keep(with_header(files.select("file_path"), folder).withColumn("accepted", accepted))
-    lines = _with_accepted_header(lines.where("trim(raw_line) != ''"), headers).select(
-        "file_path",
-        "raw_line",
-        count_fields(F.col("raw_line")).alias("field_count"),
-        F.expr("raw_line = header AS is_header"),
-    )
+    lines = _without_files(lines.where("trim(raw_line) != ''"), headers.where("NOT accepted").select("file_path"))
+    lines = lines.withColumn("field_count", count_fields(F.col("raw_line")))
     width = len(entity.fields)
     fits = F.col("field_count") == width
-    regular = fits & ~F.col("is_header")
+    regular = fits & ~may_be_header(F.col("raw_line"), entity.fields[0].source_name)
     irregular = keep(lines.where(~regular))
 
-    # Only a file's first line is its header: a line that repeats it further down is a record.
-    like_header = irregular.where("is_header").select("file_path", "raw_line")
-    repeated = like_header.exceptAll(headers.select("file_path", "header"))
-    records = lines.where(regular).select(*repeated.columns).union(repeated)
+    # Only a file's first line is its header: a line like it further down is a record.
+    like_header = irregular.where(fits).select("file_path", "raw_line")
+    further_down = like_header.exceptAll(headers.select("file_path", "header"))
+    records = lines.where(regular).select(*further_down.columns).union(further_down)
 
     fault = F.when(F.col("field_count") < width, "too_few_fields").otherwise("too_many_fields")
     rejected_files = quarantine_entries(headers.where("NOT accepted"), entity, F.lit("bad_header"))
@@ -80,12 +76,13 @@ def scan_csv(
     )
 
 
-def _with_accepted_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    accepted = headers.where("accepted").select("file_path", "header")
-    size = accepted.agg(F.sum(F.octet_length("file_path") + F.octet_length("header"))).first()[0] or 0
-    if size <= MAX_BROADCAST_HEADER_BYTES:
-        return lines.join(F.broadcast(accepted), "file_path")
-    return spread_join(lines, accepted, ["file_path"], "inner")
+def _without_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    path_bytes = rejected.agg(F.sum(F.octet_length("file_path"))).first()[0]
+    if not path_bytes:
+        return lines
+    if path_bytes <= MAX_BROADCAST_PATH_BYTES:
+        return lines.join(F.broadcast(rejected), "file_path", "left_anti")
+    return spread_join(lines, rejected, ["file_path"], "left_anti")
 
 
 def _as_rows(records: DataFrame, entity: Entity, typed: bool) -> DataFrame:

@@ -32,8 +32,7 @@ class Feeds:
 
         def read(entity: Entity) -> DataFrame:
             if is_lake:
-                stored = spark.read.load(f"{folder}/bronze/{entity.name}", table_format(spark))
-                return stored.select(*entity.columns, *LINEAGE)
+                return _read_bronze_folder(spark, f"{folder}/bronze/{entity.name}", entity)
             return spark.read.schema(entity.bronze_schema).parquet(f"{folder}/{entity.feed}.parquet")
 
         return cls(read)
@@ -71,3 +70,10 @@ class Feeds:
     def without_lineage(self) -> "Feeds":
         """The business columns only, for jobs that would otherwise shuffle lineage just to settle ties."""
         return Feeds(lambda entity: self[entity].drop(*LINEAGE))
+
+
+def _read_bronze_folder(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    # A partitioned Parquet table without rows has no file that could tell its schema.
+    stored_as = table_format(spark)
+    schema = entity.bronze_schema if stored_as == "parquet" else None
+    return spark.read.load(folder, stored_as, schema).select(*entity.columns, *LINEAGE)

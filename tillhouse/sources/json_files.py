@@ -76,13 +76,14 @@ def _parse(texts: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _without_broken_files(parsed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Leave out every piece of a file in which any piece is broken or empty.
+    """Leave out every piece of a file in which any piece is broken, or one of several is empty.
 
     The records are matched by piece, so that those of one file never meet in one task.
     """
-    broken_files = parsed.where("position IS NULL").select("file_path")
-    pieces = parsed.where("coalesce(position, 0) = 0").select("file_path", "piece")
-    spoiled = keep(pieces.join(broken_files, "file_path", "left_semi"))
+    pieces = parsed.where("coalesce(position, 0) = 0")
+    is_broken = "bool_or(NOT accepted) OR (count(*) > 1 AND bool_or(position IS NULL))"
+    broken_files = pieces.groupBy("file_path").agg(F.expr(is_broken).alias("is_broken")).where("is_broken")
+    spoiled = keep(pieces.select("file_path", "piece").join(broken_files, "file_path", "left_semi"))
     return parsed.join(spoiled, ["file_path", "piece"], "left_anti").drop("piece")
 
 

@@ -82,6 +82,20 @@ class Lake:
         )
         self.spark.catalog.recoverPartitions(name)
 
+    def unregister(self, table: str) -> None:
+        """Take a table's name out of the catalog. Its folder stays."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+
+    def has_layout(self, table: str, partition_column: str | None) -> bool:
+        """Whether a table's folder is empty, or divided by this column; with ``None``, not divided at all."""
+        entry = next(Location(self.spark, self.folder(table)).names(), None)
+        return entry is None or entry.rpartition("=")[0] == (partition_column or "")
+
+    def require_layout(self, table: str, partition_column: str | None) -> None:
+        """Adding to a folder that another kind of job has laid out would corrupt the table."""
+        if not self.has_layout(table, partition_column):
+            raise ValueError(f"{table} in {self.root} was laid out by another kind of load")
+
     def attach(self, table: str, path: str, schema: str) -> None:
         """Give Parquet data that lies outside the lake a name in it, without copying it."""
         outside = Location(self.spark, path).qualified
@@ -102,6 +116,7 @@ class Lake:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones. Columns that either side lacks are null."""
+        self.require_layout(table, None)
         stored = self.read(table)
         name = self.catalog_name(table)
         added = [f"`{column}` {data_type}" for column, data_type in rows.dtypes if column not in stored.columns]

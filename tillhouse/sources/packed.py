@@ -13,6 +13,7 @@ from tillhouse.session import run_together, use_utc
 from tillhouse.sources.files import belongs_to, unpack_folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.storage import Location
 
 
 def read_packed_folder(spark: SparkSession, export: str, table: str = "source_files") -> DataFrame:
@@ -26,6 +27,13 @@ def unpack_source(spark: SparkSession, export: str, table: str = "source_files")
     return unpack_folder(read_packed_folder(spark, export, table), scratch_path(spark))
 
 
+def as_source_folder(spark: SparkSession, folder: str) -> str:
+    """The source files of an export, unpacked; any other folder as it is."""
+    if Location(spark, f"{folder}/source_files.parquet").exists():
+        return unpack_source(spark, folder)
+    return Location(use_utc(spark), folder).require_folder()
+
+
 def landed_lake(spark: SparkSession, export: str, entity: Entity | None = None) -> Lake:
     """A scratch lake whose raw folder holds the export's source files, or those of one entity."""
     lake = Lake.in_scratch(spark)

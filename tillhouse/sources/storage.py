@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,29 +35,36 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside a table's folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def require_folder(self) -> str:
+        """The qualified path. A mistyped one fails, instead of passing for a folder without files."""
+        if not self.is_folder():
+            raise FileNotFoundError(f"no folder at {self.qualified}")
+        return self.qualified
+
+    def names(self) -> Iterator[str]:
+        """The names of the data files or partitions directly inside a table's folder, if it exists."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def read_json(self) -> Any:
         """The file's content, or ``None`` if there is no such file."""
-        if not self.exists():
-            return None
-        stream = self._files.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        if self.exists():
+            return json.loads(self._read(self._path))
+        # Some storage replaces a file by removing it first. A stop just then leaves only the finished draft.
+        if self._files.exists(self._draft):
+            with suppress(ValueError):
+                content = json.loads(self._read(self._draft))
+                self._files.rename(self._draft, self._path)
+                return content
+        return None
 
     def write_json(self, content: Any) -> None:
         """Replace the file in one step, so that a stop leaves either the old content or the new."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, True)
+        stream = self._files.create(self._draft, True)
         try:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
@@ -64,7 +73,18 @@ class Location:
         overwrite = self._spark.sparkContext._gateway.new_array(rename_option, 1)
         overwrite[0] = rename_option.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._settings)
-        context.rename(draft, self._path, overwrite)
+        context.rename(self._draft, self._path, overwrite)
+
+    @property
+    def _draft(self):
+        return self._path.suffix(".draft")
+
+    def _read(self, path) -> bytes:
+        stream = self._files.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -28,6 +28,7 @@ def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> Strea
     bronze, quarantine = f"bronze.{entity.name}", f"quarantine.{entity.name}"
     schemas = {bronze: entity.bronze_schema, quarantine: QUARANTINE_SCHEMA}
     for table, schema in schemas.items():
+        lake.require_layout(table, "batch_id")
         Location(lake.spark, lake.folder(table)).make_folder()
         lake.register_partitions(table, schema, "batch_id")
 
@@ -40,8 +41,8 @@ def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> Strea
         listed = list_entity_files(lake.spark, lake.raw_folder, entity)
         lineless = listed.where(F.col("size_bytes") <= _BYTE_ORDER_MARK_BYTES)
         refused_earlier = lake.read(quarantine).where(F.col("batch_id") < batch_id).where("raw_line IS NULL")
-        files = lines.select("file_path").union(lineless.select("file_path")).distinct()
-        files = files.join(refused_earlier, "file_path", "left_anti")
+        newly_lineless = lineless.select("file_path").join(refused_earlier, "file_path", "left_anti")
+        files = lines.select("file_path").union(newly_lineless).distinct()
 
         work = OwnFolder(lake.spark, scratch_path(lake.spark), "batch")
         try:
