@@ -14,6 +14,7 @@ from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, En
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _PACKED = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()})
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ODD_TIMES = [None, "", " ", "N/A", "2026-02-30", "2026-01-01 24:00:00", "2026-1-1", "0000-01-01", "2026-03-01\n"]
 _PLACES = ["north", " NORTH ", "North\t", "new  town", "o'neil-ray", "ÉAST", "", " ", None]
 _CHOICES = {
@@ -100,7 +101,9 @@ def _awkward_files() -> dict[str, bytes]:
     ]
     texts = {
         "orders/orders_1.csv": "\r\n".join([orders, sale.format(1), sale.format(1), "", "  ", sale.format(" +2 "), ""]),
-        "orders/orders_.csv": f"﻿\n \n{orders.lower()}\n{sale.format(3)}\n{orders.lower()}\n{orders}\n\t\n1,2",
+        "orders/orders_.csv": "\n".join(
+            [_BYTE_ORDER_MARK, " ", orders.lower(), sale.format(3), orders.lower(), orders, "\t", "1,2"]
+        ),
         "orders/orders_a b+%20é[1].csv": f'" OrderID"{orders[7:]}\n{sale.format("x")},\n{sale.format(2**63)}\n',
         "orders/orders_10:00.csv": f'"Order"{orders[5:]}\n1,2\n1,2\n{sale.format("OrderID")}\nOrderID,2\n',
         "orders/orders_quotes.csv": f'{orders}\n4,"",1,1,"a,""b""",2"x,"1"0,a\rb,"open, still\n5,1,1,1,"open,1,1,a,b\n',
@@ -109,7 +112,7 @@ def _awkward_files() -> dict[str, bytes]:
         "orders/orders_bare.csv": sale.format(7),
         "orders/orders_header.csv": orders,
         "orders/orders_empty.csv": "",
-        "orders/orders_mark.csv": "﻿",
+        "orders/orders_mark.csv": _BYTE_ORDER_MARK,
         "orders/orders_blank.csv": " \n\n  \r\n",
         "orders/year=2025/orders_1.csv": f"{orders}\n{sale.format(8)}",
         "orders/orders_folder.csv/orders/orders_1.csv": f"{orders}\n{sale.format(9)}",

@@ -9,7 +9,7 @@ from tests.support import file_of, header_of, in_order, largest_task_share, loca
 from tillhouse.entities import PRODUCTS, STORES
 from tillhouse.plans.bronze import load_entity
 from tillhouse.session import using_settings
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_files, raw_scan
 from tillhouse.sources.json_files import PIECE_BYTES_SETTING, scan_json_folder
 
 SWAPPED_STORES = "StoreID,StoreName,State,City,Region\n1,Depot,North,Oldtown,West"
@@ -29,7 +29,7 @@ def test_lines_are_either_loaded_or_quarantined_and_a_reload_replaces_both(lake)
 
 
 def test_files_are_rejected_even_if_they_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_BROADCAST_PATH_BYTES", 0)
+    monkeypatch.setattr(raw_scan, "MAX_BROADCAST_PATH_BYTES", 0)
     folder = write_files(tmp_path, {"stores/stores.csv": SWAPPED_STORES})
     assert csv_files.scan_csv_folder(spark, folder, STORES).rows.isEmpty()
 
@@ -48,7 +48,7 @@ def test_a_json_array_gives_the_same_rows_wherever_it_is_cut(spark, tmp_path, pi
     chance = random.Random(4)
     traps = ['"', "\\", "\\" * 70, "},{", "]", ",", "[", "é", "\N{SHOPPING TROLLEY}"]
     names = ["".join(chance.choices(traps, k=4)) for _ in range(40)]
-    objects = [{"Extra": [{"a": 1}, {"b": [name]}], "ProductID": n, "ProductName": name} for n, name in enumerate(names)]
+    objects = [{"Extra": [{}, {"b": [name]}], "ProductID": n, "ProductName": name} for n, name in enumerate(names)]
     whole = json.dumps(objects, ensure_ascii=False)
     accepted = {"line": whole, "lines": json.dumps(objects, indent=1) + "\n", "none": "[" + " " * 600 + "]"}
     rejected = {
@@ -61,12 +61,13 @@ def test_a_json_array_gives_the_same_rows_wherever_it_is_cut(spark, tmp_path, pi
         "stray_quote": '["' + whole[1:],
         "wrapped": f'{{"products": {whole}, "count": 40}}',
     }
-    folder = write_files(tmp_path, {f"products/products_{name}.json": text for name, text in (accepted | rejected).items()})
+    path_of = "products/products_{}.json".format
+    folder = write_files(tmp_path, {path_of(name): text for name, text in (accepted | rejected).items()})
 
     with using_settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
         scan = scan_json_folder(spark, folder, PRODUCTS)
     assert rows_of(scan.rows, "product_id", "product_name") == in_order([*enumerate(names)] * 2)
-    assert dict(rows_of(scan.files)) == {f"products/products_{name}.json": name in accepted for name in accepted | rejected}
+    assert dict(rows_of(scan.files)) == {path_of(name): name in accepted for name in accepted | rejected}
 
 
 def test_a_large_json_array_is_shared_among_tasks(spark, tmp_path):

@@ -50,8 +50,9 @@ def test_sketches_stay_small_and_count_returning_buyers_once(spark):
 
 def test_percentiles_are_amounts_of_nearly_the_right_rank(on_each_export):
     def check(spark, export):
-        statement = f"SELECT category, sales_month, list(order_amount) FROM ({plain_sql('categorized_sales')}) GROUP BY ALL"
-        exact = {(category, month): sorted(amounts) for category, month, amounts in run_sql(export, statement).fetchall()}
+        sales = plain_sql("categorized_sales")
+        groups = run_sql(export, f"SELECT category, sales_month, list(order_amount) FROM ({sales}) GROUP BY ALL")
+        exact = {(category, month): sorted(amounts) for category, month, amounts in groups.fetchall()}
         estimated = rows_of(approx_amount_percentiles(spark, str(export)))
         assert len(estimated) == len(exact)
         for category, month, orders, smallest, *estimates, greatest in estimated:

@@ -21,17 +21,29 @@ from tillhouse.session import using_settings
 READABLE = {
     read_int: {" +7 ": 7, "-0": 0, "007": 7, "2147483647": 2**31 - 1},
     read_bigint: {"-9223372036854775808": -(2**63)},
-    read_price: {"19.995": Decimal("20.00"), "-0.005": Decimal("-0.01"), " 3 ": Decimal(3), "0." + "4" * 60: Decimal("0.44")},
+    read_price: {
+        "19.995": Decimal("20.00"),
+        "-0.005": Decimal("-0.01"),
+        " 3 ": Decimal(3),
+        "0." + "4" * 60: Decimal("0.44"),
+    },
     read_time: {" 2024-02-29 ": at("2024-02-29"), "2026-01-31T23:59:59": at("2026-01-31 23:59:59")},
     trimmed: {"  a  b\t ": "a  b\t", "  ": ""},
     lower_cased: {" Ann@MAIL.example ": "ann@mail.example"},
-    title_cased: {" ann O'NEIL-RAY ": "Ann O'neil-ray", "éast  end": "Éast  End", "a\tb\N{NO-BREAK SPACE}c": "A\tb\xa0c"},
+    title_cased: {
+        " ann O'NEIL-RAY ": "Ann O'neil-ray",
+        "éast  end": "Éast  End",
+        "a\tb\N{NO-BREAK SPACE}c": "A\tb\N{NO-BREAK SPACE}c",
+    },
 }
 UNREADABLE = {
     read_int: ["", " ", "two", "2.0", "1e3", "2147483648", "\t1", "1\n", "\N{ARABIC-INDIC DIGIT THREE}"],
     read_bigint: ["9223372036854775808", "1L"],
     read_price: ["1,299.00", "NaN", ".5", "5.", "1e3", "9999999999.995", "9" * 60],
-    read_time: ["2026", "2026-1-1", "2026-02-30", "2026-01-01 24:00:00", "2026-01-01 10:00", "2026-01-01 10:00:00Z", "now"],
+    read_time: [
+        *["now", "2026", "2026-1-1", "2026-02-30"],
+        *["2026-01-01 24:00:00", "2026-01-01 10:00", "2026-01-01 10:00:00Z"],
+    ],
 }
 
 

@@ -13,12 +13,13 @@ pytestmark = pytest.mark.usefixtures("either_way")
 
 HISTORY = "key int, colour string, effective_start timestamp, effective_end timestamp, is_current boolean"
 KEYS = [1] * 20 + [None] * 10 + list(range(2, 30))
+COLOURS = ["red", "red", "blue", None]
 TIMES = [None, *[at("2026-01-01") + timedelta(hours=hours) for hours in range(150)]]
 
 
 def random_states() -> list[tuple]:
     chance = random.Random(5)
-    return [(chance.choice(KEYS), chance.choice(TIMES), chance.choice(["red", "red", "blue", None])) for _ in range(500)]
+    return [(chance.choice(KEYS), chance.choice(TIMES), chance.choice(COLOURS)) for _ in range(500)]
 
 
 def versions_of(states: list[tuple]) -> list[tuple]:

@@ -31,11 +31,14 @@ def test_even_keys_are_not_hot(spark):
     assert sample.cuts(["key"], F.col("id")) is None
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", True), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", True), ("left_anti", False)]
+)
 def test_a_spread_join_equals_the_plain_one(spark, skewed, how, nulls_match):
     members = frame_of(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (-5, "e")], "key bigint, label string")
     plain = null_safe_join(skewed, members, ["key"], how) if nulls_match else skewed.join(members, "key", how)
-    assert rows_of(spread_join(skewed, members, ["key"], how, nulls_match=nulls_match), *plain.columns) == rows_of(plain)
+    spread = spread_join(skewed, members, ["key"], how, nulls_match=nulls_match)
+    assert rows_of(spread, *plain.columns) == rows_of(plain)
 
 
 def test_a_join_spreads_a_hot_key(spark, skewed):
@@ -50,7 +53,9 @@ def test_a_history_spreads_a_hot_key(skewed):
 
 def test_a_lookup_spreads_a_burst_of_events_at_one_moment(skewed):
     events = skewed.withColumn("time", F.timestamp_seconds(F.lit(4_000)))
-    history = skewed.selectExpr("key", "id AS version", "time AS effective_start", "time + INTERVAL 2 SECONDS AS effective_end")
+    history = skewed.selectExpr(
+        "key", "id AS version", "time AS effective_start", "time + INTERVAL 2 SECONDS AS effective_end"
+    )
     assert largest_task_share(as_of_join(events, history, "key", "time", ["version"], "id")) < FAIR_ENOUGH
 
 
@@ -62,8 +67,8 @@ def test_identical_rows_are_spread_and_only_one_is_the_latest(skewed):
 
 def test_sliced_scans_equal_plain_windows(spark):
     chance = random.Random(3)
-    keys = [1, 1, 1, None, None, *range(2, 6)]
-    data = [(chance.choice(keys), chance.choice([None, *range(40)]), n, chance.choice([None, n, -n])) for n in range(900)]
+    keys, days = [1, 1, 1, None, None, *range(2, 6)], [None, *range(40)]
+    data = [(chance.choice(keys), chance.choice(days), n, chance.choice([None, n, -n])) for n in range(900)]
     data += [(100 + n, n, n, n) for n in range(20)]
     rows = frame_of(spark, data, "key int, day int, number int, value int")
     groups = OrderedGroups(["key"], ["day", "number"], KeySample(rows))

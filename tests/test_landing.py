@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import file_stamps, local_path, read_files, rows_of, write_files
 from tillhouse.plans.raw import land_all, land_changes
-from tillhouse.sources.file_tasks import CHUNK_BYTES
+from tillhouse.sources.file_tasks import CHUNK_BYTES, Folder
 
 FILES = {
     "a/b/c/d/deep.txt": b"deep",
@@ -57,6 +57,18 @@ def test_a_file_that_cannot_be_written_fails_the_landing(lake, tmp_path):
     assert (raw / "taken/by a folder").read_text() == "kept"
 
 
+def test_a_copy_that_breaks_off_leaves_nothing_in_the_folder(tmp_path):
+    def broken_off():
+        yield b"first half"
+        raise SystemExit
+
+    raw = tmp_path / "raw"
+    write_files(raw, {"file": "earlier"})
+    with pytest.raises(SystemExit):
+        Folder(raw.as_uri()).write("file", broken_off())
+    assert read_files(raw) == {"file": b"earlier"}
+
+
 def test_a_missing_source_folder_fails_the_landing(lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         land_all(lake, str(tmp_path / "mistyped"))

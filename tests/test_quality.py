@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import feed, rows_of
+from tests.support import feed, frame_of, rows_of
 from tillhouse.entities import ORDERS
 from tillhouse.plans.star import Star
 from tillhouse.quality.feeds import gate_deliveries
+from tillhouse.quality.histories import audit_history
 from tillhouse.quality.layers import LayersDoNotBalance, reconcile_layers, write_order_rejects
 from tillhouse.quality.links import MEMBER_DIMENSIONS, add_inferred_members
 from tillhouse.sources.feeds import Feeds
@@ -41,6 +42,26 @@ def test_layers_that_do_not_balance_fail_the_reconciliation(star):
         reconcile_layers(bronze, silver, fact.withColumn("sales_amount", F.col("sales_amount") + 1))
 
 
+@pytest.mark.usefixtures("either_way")
+def test_each_fault_of_a_history_is_counted(spark):
+    sound = [(1, None, 0, False), *[(1, day, day + 1, False) for day in range(60)], (1, 60, None, True)]
+    gap = [(2, 1, 2, False), (2, 3, None, True)]
+    overlap = [(3, 1, 5, False), (3, 3, None, True)]
+    doubled = [(4, 1, None, True)] * 2
+    ended = [(None, 1, 2, False)]
+    schema = "id int, effective_start int, effective_end int, is_current boolean"
+    audit = audit_history(frame_of(spark, sound + gap + overlap + doubled + ended, schema), "id").first()
+    assert audit.asDict() == {
+        "members": 5,
+        "versions": 69,
+        "most_versions": 62,
+        "gaps": 1,
+        "overlaps": 2,
+        "wrongly_flagged": 2,
+        "passed": False,
+    }
+
+
 def test_placeholders_are_added_once_beside_the_real_members(spark, lake, star):
     for name in MEMBER_DIMENSIONS:
         lake.replace(f"gold.dim_{name}", star.read(f"gold.dim_{name}"))

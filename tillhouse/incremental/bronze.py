@@ -16,9 +16,9 @@ from tillhouse.sources.csv_files import read_lines, scan_csv
 from tillhouse.sources.files import belongs_to, list_entity_files, with_hash
 from tillhouse.sources.json_files import read_documents, scan_json
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.raw_scan import RawScan, match_files
 from tillhouse.sources.scratch import materialize
 
-FILES_PER_BATCH = 10_000
 _FILE_STAMP = ["file_path", "size_bytes", "modified_ns"]
 # Adaptive execution merges an aggregation's partitions to between these sizes, and each becomes one file.
 _LARGE_FILES = {
@@ -27,27 +27,22 @@ _LARGE_FILES = {
 }
 
 
-def update_bronze(
-    lake: Lake, entities: Sequence[Entity] = ENTITIES, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def update_bronze(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Load the raw folder's new and changed files, and return each ``source_file``'s ``action``.
 
     That is 'added', 'reloaded' or 'kept'. ``audit.loaded_files`` records each file with the hash of its
-    content. Files are loaded in batches, each committed together with its records, so a rerun carries on
-    where a stopped one ended.
+    content. It is committed together with the rows, so no rerun loads a file twice.
     """
     with merge_batch(lake) as batch:
         files = materialize(_inspect(batch, entities))
-    last_path = ""
-    while True:
-        to_do = files.where(F.col("restamped") & (F.col("file_path") > last_path))
-        with merge_batch(lake) as batch:
-            some = batch.materialize(to_do.orderBy("file_path").limit(files_per_batch))
-            actions = dict(some.select("file_path", "action").collect())
-            _load(batch, entities, some, [path for path, action in actions.items() if action != "kept"])
-        if len(actions) < files_per_batch:
-            return files.selectExpr("file_path AS source_file", "action")
-        last_path = max(actions)
+        load_time = F.lit(datetime.now(UTC))
+        to_read = files.where("action != 'kept'")
+        run_together(
+            lake.spark,
+            partial(_record_files, batch, files.where("restamped"), load_time),
+            *[partial(_load_files, batch, entity, to_read.where(belongs_to(entity)), load_time) for entity in entities],
+        )
+    return files.selectExpr("file_path AS source_file", "action")
 
 
 def _inspect(batch: MergeBatch, entities: Sequence[Entity]) -> DataFrame:
@@ -72,34 +67,27 @@ def _inspect(batch: MergeBatch, entities: Sequence[Entity]) -> DataFrame:
     return restamped.unionByName(untouched)
 
 
-def _load(batch: MergeBatch, entities: Sequence[Entity], files: DataFrame, paths_to_read: list[str]) -> None:
-    load_time = F.lit(datetime.now(UTC))
-    is_read = F.col("action") != "kept"
-    entries = files.withColumn("ingest_timestamp", F.when(is_read, load_time).otherwise(F.col("ingest_timestamp")))
-    jobs = [lambda: batch.merge(LOADED_FILES, batch.stored(LOADED_FILES).join(files, "file_path", "semi"), entries)]
-    for entity in entities:
-        paths = [path for path in paths_to_read if path.startswith(f"{entity.name}/")]
-        if paths or not batch.has(BRONZE[entity]):
-            own_files = files.where(is_read & belongs_to(entity))
-            jobs.append(partial(_load_entity, batch, entity, own_files, paths, load_time))
-    run_together(batch.spark, *jobs)
-
-
-def _load_entity(batch: MergeBatch, entity: Entity, files: DataFrame, paths: list[str], load_time: Column) -> None:
-    folder, is_wanted = batch.lake.raw_folder, F.col("file_path").isin(paths)
-    if entity.is_csv:
-        lines = read_lines(batch.spark, folder, entity).where(is_wanted)
-        scan = scan_csv(files, lines, folder, entity, keep=batch.materialize)
-    else:
-        documents = read_documents(batch.spark, folder, entity).where(is_wanted)
-        scan = scan_json(files, documents, folder, entity, keep=batch.materialize)
+def _record_files(batch: MergeBatch, files: DataFrame, load_time: Column) -> None:
+    loaded_at = F.when(F.col("action") == "kept", F.col("ingest_timestamp")).otherwise(load_time)
+    earlier_entries = batch.stored(LOADED_FILES).join(files, "file_path", "left_semi")
+    batch.merge(LOADED_FILES, earlier_entries, files.withColumn("ingest_timestamp", loaded_at))
+
+
+def _load_files(batch: MergeBatch, entity: Entity, files: DataFrame, load_time: Column) -> None:
+    """Put the rows of these files in the place of those that they gave before."""
+    oldest_ns = files.agg(F.min("modified_ns")).first()[0]
+    if oldest_ns is None and batch.has(BRONZE[entity]):
+        return
+    scan = _scan_files(batch, entity, files, oldest_ns or 0)
     load_times = files.select(F.explode(F.array("ingest_timestamp", load_time)).alias("ingest_timestamp"))
     loads = partitions_of(BRONZE[entity], load_times.dropna()) if batch.has(BRONZE[entity]) else []
 
     def replace_rows(table: MergedTable, rows: DataFrame) -> None:
-        (file_column,) = table.keys
-        kept = batch.stored(table, loads).where(~F.col(file_column).isin(paths))
-        batch.replace_partitions(table, loads, rows.withColumn("ingest_timestamp", load_time).unionByName(kept))
+        rows = rows.withColumn("ingest_timestamp", load_time)
+        if loads:
+            reloaded = files.where("action = 'reloaded'")
+            rows = rows.unionByName(match_files(batch.stored(table, loads), reloaded, "left_anti", *table.keys))
+        batch.replace_partitions(table, loads, rows)
 
     run_together(
         batch.spark,
@@ -108,6 +96,15 @@ def _load_entity(batch: MergeBatch, entity: Entity, files: DataFrame, paths: lis
     )
 
 
+def _scan_files(batch: MergeBatch, entity: Entity, files: DataFrame, oldest_ns: int) -> RawScan:
+    """Read some raw files. All that landed before the oldest of them are not even opened."""
+    folder = batch.lake.raw_folder
+    since = datetime.fromtimestamp(oldest_ns // 10**9 - 1, UTC).strftime("%Y-%m-%dT%H:%M:%S")
+    read, scan = (read_lines, scan_csv) if entity.is_csv else (read_documents, scan_json)
+    texts = match_files(read(batch.spark, folder, entity, modifiedAfter=since), files)
+    return scan(files, texts, folder, entity, keep=batch.materialize)
+
+
 def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
     """Write ``bronze.<entity>_compacted``: each distinct raw record once, in few large files.
 

@@ -20,6 +20,7 @@ from tillhouse.plans.silver import CURRENT_STATE, clean, current_products, curre
 from tillhouse.session import run_together
 from tillhouse.sources.files import belongs_to
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.raw_scan import match_files
 
 logger = logging.getLogger(__name__)
 
@@ -67,12 +68,12 @@ def _merge_files(batch: MergeBatch, entity: Entity, file_log: DataFrame) -> None
     if not batch.has(tables.FACT_SALES):
         _merge_rows(batch, entity, batch.stored(bronze))
         return
-    loads = file_log.where(belongs_to(entity)).selectExpr("file_path AS source_file", "ingest_timestamp", "change_type")
+    loads = file_log.where(belongs_to(entity)).select("file_path", "ingest_timestamp", "change_type")
     loaded = batch.materialize(new_rows(loads).subtract(old_rows(loads)))
     if loaded.isEmpty():
         return
     delivery = batch.materialize(_from_files(batch.near(bronze, loaded), loaded))
-    withdrawn = old_rows(loads).join(loaded, "source_file", "left_semi")
+    withdrawn = old_rows(loads).join(loaded, "file_path", "left_semi")
     if withdrawn.isEmpty():
         _merge_rows(batch, entity, delivery)
     elif entity is ORDERS:
@@ -105,4 +106,4 @@ def _restate_members(batch: MergeBatch, entity: Entity) -> None:
 
 
 def _from_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return spread_join(rows, files.select("source_file"), ["source_file"], "left_semi")
+    return match_files(rows, files, column="source_file")

@@ -16,6 +16,7 @@ from tillhouse.operators.skew import KeySample, spread_join
 from tillhouse.plans.silver import TEXT_RULES, TYPE_RULES, clean, rules_for
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 2 * 24 * 60 * 60
 # A day's volume is set against the same weekday of this many earlier weeks, and may be off by this factor.
@@ -50,11 +51,11 @@ def map_spellings(bronze: DataFrame, entity: Entity) -> DataFrame:
     texts = bronze.unpivot([], list(rules), "column_name", "raw_value").where("raw_value IS NOT NULL")
     raw = F.col("raw_value")
     cleaned = F.coalesce(*[F.when(F.col("column_name") == column, rule(raw)) for column, rule in rules.items()])
-    spellings = texts.groupBy("column_name", "raw_value").agg(
-        cleaned.alias("clean_value"), F.count("*").alias("row_count")
+    spellings = materialize(
+        texts.groupBy("column_name", "raw_value").agg(cleaned.alias("clean_value"), F.count("*").alias("row_count"))
     )
     forms = spellings.groupBy("column_name", "clean_value").agg(F.count("*").alias("spellings"))
-    return spellings.join(forms, ["column_name", "clean_value"]).select(*spellings.columns, "spellings")
+    return spread_join(spellings, forms, ["column_name", "clean_value"]).select(*spellings.columns, "spellings")
 
 
 def type_order_values(bronze_orders: DataFrame) -> DataFrame:

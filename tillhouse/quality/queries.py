@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CSV_ENTITIES, DATED_ENTITIES, ENTITIES, Entity
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.star import Star, read_once, read_tables
-from tillhouse.quality import feeds, files, layers, links
+from tillhouse.quality import feeds, files, histories, layers, links
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.lake import Lake
@@ -108,6 +108,17 @@ def star_integrity_audit(spark: SparkSession, folder: str, cutoff: datetime = DE
     return links.audit_star(fact, dict(zip(names, dimensions, strict=True)))
 
 
+def dimension_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that each customer's and product's versions follow without gap or overlap and end in one current one."""
+    star = Star.open(spark, folder)
+
+    def audit(name: str, id_column: str) -> DataFrame:
+        return histories.audit_history(star.read(f"gold.{name}"), id_column).select(F.lit(name).alias("dimension"), "*")
+
+    audits = [partial(audit, "dim_customer", "customer_id"), partial(audit, "dim_product_history", "product_id")]
+    return union_all(run_together(spark, *audits))
+
+
 def dim_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     """Add placeholders for ids that orders use before their master data arrives, to a copy of the dimensions."""
     star, lake = Star.open(spark, folder), Lake.in_scratch(spark)

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.csv_line import count_fields, header_names, may_be_header, split_fields, unquoted
 from tillhouse.functions.values import read_bigint
-from tillhouse.operators.skew import spread_join
 from tillhouse.sources.files import list_entity_files, with_header
-from tillhouse.sources.raw_scan import RawScan, quarantine_entries, read_text
+from tillhouse.sources.raw_scan import RawScan, match_files, quarantine_entries, read_text
 from tillhouse.sources.scratch import materialize
 
-MAX_BROADCAST_PATH_BYTES = 64 << 20
-
 
 def read_lines(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
     """Every line of the entity's files, without its LF or CRLF: ``file_path`` and ``raw_line``."""
@@ -55,7 +52,7 @@ def scan_csv(
     """
     accepted = header_names(F.col("header")).eqNullSafe(expected_header(entity))
     headers = keep(with_header(files.select("file_path"), folder).withColumn("accepted", accepted))
-    lines = _without_files(lines.where("trim(raw_line) != ''"), headers.where("NOT accepted").select("file_path"))
+    lines = match_files(lines.where("trim(raw_line) != ''"), headers.where("NOT accepted"), "left_anti")
     lines = lines.withColumn("field_count", count_fields(F.col("raw_line")))
     width = len(entity.fields)
     fits = F.col("field_count") == width
@@ -76,15 +73,6 @@ def scan_csv(
     )
 
 
-def _without_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    path_bytes = rejected.agg(F.sum(F.octet_length("file_path"))).first()[0]
-    if not path_bytes:
-        return lines
-    if path_bytes <= MAX_BROADCAST_PATH_BYTES:
-        return lines.join(F.broadcast(rejected), "file_path", "left_anti")
-    return spread_join(lines, rejected, ["file_path"], "left_anti")
-
-
 def _as_rows(records: DataFrame, entity: Entity, typed: bool) -> DataFrame:
     fields = F.col("fields")
     texts = records.withColumn("fields", split_fields(F.col("raw_line"))).select(

@@ -25,6 +25,8 @@ class Folder:
     def __init__(self, uri: str):
         self._files, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self._prefix = root.rstrip("/") + "/"
+        self._drafts = posixpath.join(posixpath.dirname(root.rstrip("/")), "_drafts")
+        self._known_folders: set[str] = set()
 
     def entries(self, path: str, recursive: bool) -> Iterator[dict]:
         """The files and folders beneath ``path``; none if it is not a folder."""
@@ -54,15 +56,16 @@ class Folder:
             return file.read_at(end - start, start)
 
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
-        """Write a file under a hidden name and then move it, so that nobody reads half of it."""
+        """Write a file beside the folder and then move it in, so that not even a lost task leaves half of it there."""
         target = self._prefix + path
-        parent = posixpath.dirname(target)
-        self._files.create_dir(parent, recursive=True)
+        for parent in {posixpath.dirname(target), self._drafts} - self._known_folders:
+            self._files.create_dir(parent, recursive=True)
+            self._known_folders.add(parent)
         if self._files.type_name == "hdfs" and self._files.get_file_info(target).is_file:
             # HDFS refuses to move onto an existing file.
             self._write_in_place(target, chunks)
             return
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        draft = f"{self._drafts}/{uuid.uuid4().hex}"
         try:
             self._write_in_place(draft, chunks)
             self._files.move(draft, target)

@@ -29,9 +29,9 @@ _NUMBER_KINDS = {"bigint": r"\ABIGINT", "double": r"\A(?:BIGINT|DECIMAL|DOUBLE)"
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
 
-def read_documents(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, entity: Entity, **options) -> DataFrame:
     """The whole text of each of the entity's files: ``file_path``, ``size_bytes`` and ``value``."""
-    return read_text(spark, folder, entity, wholetext=True)
+    return read_text(spark, folder, entity, wholetext=True, **options)
 
 
 def scan_json_folder(spark: SparkSession, folder: str, entity: Entity) -> RawScan:
@@ -96,7 +96,7 @@ def _document(text: Column, entity: Entity) -> Column:
     members = ", ".join(
         f"{field.source_name}: {'variant' if field.data_type in _NUMBER_KINDS else 'string'}" for field in entity.fields
     )
-    without_byte_order_mark = F.ltrim(text, F.lit("﻿"))
+    without_byte_order_mark = F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
     wrapped = F.concat(F.lit('{"records":'), without_byte_order_mark, F.lit(f',"{_END_MARK}":true}}'))
     schema = f"records array<struct<{members}>>, {_END_MARK} boolean, fault string"
     return F.from_json(wrapped, schema, _STANDARD_JSON)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.skew import spread_join
 from tillhouse.sources.storage import Location
 
 QUARANTINE_SCHEMA = "file_path string, entity string, reason string, field_count int, raw_line string"
+MAX_BROADCAST_PATH_BYTES = 64 << 20
 # On a mounted disk Hadoop looks for a checksum file beside each file. Delivered files have none that
 # could be trusted, and the search fails on names with a colon.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -38,6 +40,20 @@ def quarantine_entries(refused: DataFrame, entity: Entity, reason: Column) -> Da
     return refused.select("file_path", F.lit(entity.name).alias("entity"), reason.alias("reason"), *details)
 
 
+def match_files(rows: DataFrame, files: DataFrame, how: str = "left_semi", column: str = "file_path") -> DataFrame:
+    """The ``rows`` whose ``column`` is the ``file_path`` of one of the ``files``; with 'left_anti', of none.
+
+    The paths are broadcast if they are measured to be few enough, so that the rows need no shuffle.
+    """
+    paths = files.select(F.col("file_path").alias(column))
+    path_bytes = paths.agg(F.sum(F.octet_length(column))).first()[0]
+    if not path_bytes:
+        return rows.where(F.lit(how == "left_anti"))
+    if path_bytes <= MAX_BROADCAST_PATH_BYTES:
+        return rows.join(F.broadcast(paths), column, how).select(*rows.columns)
+    return spread_join(rows, paths, [column], how).select(*rows.columns)
+
+
 def read_text(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
     """The entity's files through Spark's text source: ``file_path``, ``size_bytes`` and ``value``.
 

@@ -1,8 +1,11 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
+import atexit
 import tempfile
 import threading
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.storage import Location, OwnFolder
@@ -15,7 +18,7 @@ _folders_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A fresh path in this application's folder under ``spark.checkpoint.dir``."""
+    """A fresh path in this application's folder under ``spark.checkpoint.dir``, which lasts until the program ends."""
     application = spark.sparkContext.applicationId
     with _folders_lock:
         if application not in _folders:
@@ -58,3 +61,11 @@ def release_scratch(spark: SparkSession) -> None:
         if Location(spark, schema.locationUri).qualified.startswith(f"{folder.qualified}/"):
             spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
     folder.discard()
+
+
+@atexit.register
+def _discard_unreleased() -> None:
+    for folder in _folders.values():
+        # The JVM may have ended first.
+        with suppress(Py4JError, OSError):
+            folder.discard()

@@ -13,7 +13,7 @@ from tillhouse.sources.csv_files import read_lines, scan_csv
 from tillhouse.sources.files import list_entity_files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import materialize, shared_folder
 from tillhouse.sources.storage import Location, OwnFolder
 from tillhouse.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
 
@@ -44,7 +44,7 @@ def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> Strea
         newly_lineless = lineless.select("file_path").join(refused_earlier, "file_path", "left_anti")
         files = lines.select("file_path").union(newly_lineless).distinct()
 
-        work = OwnFolder(lake.spark, scratch_path(lake.spark), "batch")
+        work = OwnFolder(lake.spark, shared_folder(lake.spark), "tillhouse-batch")
         try:
             scan = scan_csv(files, lines, lake.raw_folder, entity, keep=lambda rows: materialize(rows, work.new_path()))
             run_together(
