@@ -14,6 +14,9 @@ from tillhouse.sources.json_files import PIECE_BYTES_SETTING
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import release_scratch
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_SLICES = NO_BROADCASTS | {MIN_SLICE_ROWS_SETTING: "2"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -52,8 +55,8 @@ def awkward_export(tmp_path_factory) -> Path:
 def on_each_export(spark, data_dir, awkward_export, tmp_path_factory) -> Callable:
     """Runs a check, which takes a session and a folder, on a usual, an awkward and an empty export at once."""
     slicing = use_utc(spark.newSession())
-    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "2")
-    slicing.conf.set(PIECE_BYTES_SETTING, "64")
+    for name, value in (TINY_SLICES | {PIECE_BYTES_SETTING: "64"}).items():
+        slicing.conf.set(name, value)
     exports = [
         (spark, data_dir / "sf0.01"),
         (slicing, awkward_export),
@@ -65,7 +68,7 @@ def on_each_export(spark, data_dir, awkward_export, tmp_path_factory) -> Callabl
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat a handful of rows as a slice, so that the code for hot keys runs on small data."""
-    with using_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with using_settings(spark, TINY_SLICES):
         yield
 
 
@@ -79,5 +82,5 @@ def either_way(request) -> None:
 @pytest.fixture
 def plain_shuffles(spark) -> Iterator[None]:
     """Plan as for large tables: nothing is broadcast unasked, and no partitions are merged."""
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with using_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         yield

@@ -85,7 +85,6 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         self._cuts = sample.cuts(keys, _position(order))
-        self._search_steps = [2**power for power in reversed(range(sample.max_cuts.bit_length()))]
 
     @property
     def has_hot_keys(self) -> bool:
@@ -117,18 +116,17 @@ class OrderedGroups:
         The binary search is spelled out step by step: that keeps it in generated code, where the
         broadcast cuts are read in place instead of being copied into each row.
         """
-        position = _position(order)
-        found = F.col(name)
-        rows = null_safe_join(rows, self._cuts, self._keys, "left")
-        rows = rows.withColumn(name, F.when(F.isnotnull("_cuts"), 0))
-        for step in self._search_steps:
-            passed = F.get("_cuts", found + (step - 1)) <= position
-            rows = rows.withColumn(name, F.when(passed, found + step).otherwise(found))
-        return rows.drop("_cuts")
+        is_hot = F.isnotnull("_cuts")
+        rows = null_safe_join(rows, self._cuts.hot_keys, self._keys, "left")
+        rows = rows.withColumns({name: F.when(is_hot, 0), "_position": F.when(is_hot, _position(order))})
+        for power in reversed(range(self._cuts.most_per_key.bit_length())):
+            further = f"{name} + {2**power}"
+            rows = rows.withColumn(name, F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"))
+        return rows.drop("_cuts", "_position")
 
     def _other_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = _position(self._order)
-        hot_rows = null_safe_join(sliced, self._cuts.select(*self._keys), self._keys, "left_semi")
+        hot_rows = null_safe_join(sliced, self._cuts.hot_keys.select(*self._keys), self._keys, "left_semi")
         summaries = hot_rows.groupBy(*self._keys, "_slice").agg(
             *[scan.summary(position).alias(name) for name, scan in scans.items()]
         )

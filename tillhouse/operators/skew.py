@@ -8,12 +8,15 @@ same whatever it contains.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.session import parallelism
+from tillhouse.session import parallelism, will_be_broadcast
 
 MIN_SLICE_ROWS_SETTING = "spark.tillhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 12_500
@@ -23,6 +26,13 @@ MAX_SLICES = 65_536
 SAMPLED_ROWS_PER_SLICE = 16
 
 
+class Cuts(NamedTuple):
+    """The hot keys, each with ``_cuts``: the ascending positions at which a new slice begins."""
+
+    hot_keys: DataFrame
+    most_per_key: int
+
+
 class KeySample:
     """A uniform sample of a table, from which its hot keys are read.
 
@@ -32,13 +42,8 @@ class KeySample:
     """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        row_count = rows.count()
-        self._slices = min(row_count // min_slice_rows, SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
         self._rows = rows
-        self._slice_rows = max(math.ceil(row_count / max(self._slices, 1)), 1)
-        self._sampled_per_slice = min(SAMPLED_ROWS_PER_SLICE, self._slice_rows)
+        self._spark = rows.sparkSession
 
     def salts(self, keys: Sequence[str]) -> DataFrame | None:
         """The hot keys, each with ``_salts``: the number of slices that it fills."""
@@ -46,39 +51,53 @@ class KeySample:
             return None
         filled = F.ceil(F.count("*") / self._sampled_per_slice).cast("int").alias("_salts")
         hot = self._draw(*keys).groupBy(*keys).agg(filled).where(F.col("_salts") > HOT_SLICES)
-        return self._broadcast(hot.limit(self._slices))
+        found = hot.limit(self._slices).toArrow()
+        return self._broadcast(found, hot) if found.num_rows else None
 
-    def cuts(self, keys: Sequence[str], position: Column) -> DataFrame | None:
-        """The hot keys, each with ``_cuts``: the ascending positions at which a new slice begins."""
+    def cuts(self, keys: Sequence[str], position: Column) -> Cuts | None:
+        """Where to cut the hot keys along ``position``."""
         if self._fits_one_task:
             return None
         number = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
-        cuts = (
+        hot = (
             self._draw(*keys, position.alias("_position"))
             .withColumn("_ends_slice", number % self._sampled_per_slice == 0)
             .where("_ends_slice")
             .limit(self._slices)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .where(F.size("_cuts") >= HOT_SLICES)
         )
-        per_key = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        return self._broadcast(per_key.where(F.size("_cuts") >= HOT_SLICES))
+        found = hot.toArrow()
+        return Cuts(self._broadcast(found, hot), max(map(len, found["_cuts"]))) if found.num_rows else None
 
-    @property
-    def max_cuts(self) -> int:
-        return self._slices
+    @cached_property
+    def _row_count(self) -> int:
+        return self._rows.count()
+
+    @cached_property
+    def _slices(self) -> int:
+        min_slice_rows = int(self._spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        return min(self._row_count // min_slice_rows, SLICES_PER_TASK * parallelism(self._spark), MAX_SLICES)
 
     @property
     def _fits_one_task(self) -> bool:
         return self._slices < SLICES_PER_TASK
 
+    @property
+    def _slice_rows(self) -> int:
+        return math.ceil(self._row_count / self._slices)
+
+    @property
+    def _sampled_per_slice(self) -> int:
+        return min(SAMPLED_ROWS_PER_SLICE, self._slice_rows)
+
     def _draw(self, *columns: Column | str) -> DataFrame:
         return self._rows.sample(self._sampled_per_slice / self._slice_rows, seed=0).select(*columns)
 
-    def _broadcast(self, hot_keys: DataFrame) -> DataFrame | None:
-        """Fix the sample's answer, so that both sides of a join and every retried task see the same."""
-        fixed = hot_keys.toArrow()
-        if not fixed.num_rows:
-            return None
-        return F.broadcast(self._rows.sparkSession.createDataFrame(fixed, hot_keys.schema))
+    def _broadcast(self, found: pa.Table, question: DataFrame) -> DataFrame:
+        """An answer as fixed rows, so that both sides of a join and every retried task see the same."""
+        return F.broadcast(self._spark.createDataFrame(found, question.schema))
 
 
 def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,14 +120,14 @@ def spread_join(
 ) -> DataFrame:
     """Join many ``rows`` to few ``members`` per key without sending a hot key to a single task.
 
-    The rows of a hot key, null included, are dealt over as many salts as they fill slices, and its
-    members are repeated once per salt. ``members`` gets no hint: Spark broadcasts it where its
-    measured size allows, and shuffles it otherwise.
+    ``members`` gets no hint: Spark broadcasts it where its size allows, and then no key matters.
+    Otherwise the rows of a hot key, null included, are dealt over as many salts as they fill slices,
+    and its members are repeated once per salt.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Where ``rows`` is costly to compute,
     pass the ``sample`` of a stored table with the same keys.
     """
-    salts = (sample or KeySample(rows)).salts(keys)
+    salts = None if will_be_broadcast(members) else (sample or KeySample(rows)).salts(keys)
     on = list(keys)
     if salts is not None:
         salt_count = F.coalesce("_salts", F.lit(1))

@@ -4,12 +4,11 @@ WITH arrivals AS MATERIALIZED (
     UNION ALL SELECT 'product_feed', product_id, updated_date, ingest_timestamp FROM (${clean_products})
 ), judged AS (
     SELECT *, date_diff('second', updated_date, date_trunc('second', ingest_timestamp)) AS delay,
-           EXISTS (
-               FROM arrivals other
-               WHERE other.feed = own.feed AND other.id = own.id
-                 AND other.ingest_timestamp < own.ingest_timestamp AND other.updated_date > own.updated_date
-           ) AS overtaken
-    FROM arrivals own
+           id IS NOT NULL AND max(updated_date) OVER earlier_loads > updated_date AS overtaken
+    FROM arrivals
+    WINDOW earlier_loads AS (
+        PARTITION BY feed, id ORDER BY epoch_us(ingest_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT feed, ingest_timestamp::DATE AS ingest_date, count(*) AS row_count,
        count(*) - count(updated_date) AS undated_rows, count(*) FILTER (delay > 172800) AS late_rows,

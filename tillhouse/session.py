@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -57,6 +57,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects ``rows`` to be small enough to broadcast them in a join without being asked."""
+    expected_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return expected_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once, so that small tables don't leave the cluster idle.
 
