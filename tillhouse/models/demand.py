@@ -46,5 +46,6 @@ def _weekday_forecasts(history: DataFrame) -> DataFrame:
     own_weight = F.sum("orders").over(week)
     pattern = own_weight * share_of_week("daily_orders") + CHAIN_PATTERN_WEIGHT * share_of_week("chain_daily_orders")
     level = F.try_divide(F.sum("recent_orders").over(week), F.sum(F.col("recent_days") * F.col("pattern")).over(week))
+    # The chain has one row per weekday.
     patterned = history.join(F.broadcast(chain), "weekday").withColumn("pattern", pattern)
     return patterned.select("store_id", "weekday", (level * F.col("pattern")).alias("forecast"))

@@ -241,6 +241,6 @@ def _write_gold(spark: SparkSession, export: str, table: str) -> DataFrame:
 
 def _gold_lake(spark: SparkSession, export: str) -> Lake:
     lake = _bronze_lake(spark, export)
-    silver.refresh_silver(lake)
+    silver.refresh_silver(lake, entities=(PRODUCTS, STORES, ORDERS))
     gold.refresh_gold(lake)
     return lake

@@ -4,7 +4,7 @@ Rows that tie for a key's latest time are settled by their other columns in tabl
 last, so the outcome never depends on the order of the input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -116,10 +116,10 @@ def write_silver(lake: Lake, entity: Entity, bronze: DataFrame, strict: bool = F
     return lake.replace(f"silver.{entity.name}", CURRENT_STATE[entity](bronze, strict))
 
 
-def refresh_silver(lake: Lake, strict: bool = False) -> None:
-    """Rebuild the four silver tables from the stored bronze tables."""
+def refresh_silver(lake: Lake, strict: bool = False, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Rebuild the silver tables from the stored bronze tables."""
     feeds = Feeds.from_lake(lake)
-    run_together(lake.spark, *[partial(write_silver, lake, entity, feeds[entity], strict) for entity in ENTITIES])
+    run_together(lake.spark, *[partial(write_silver, lake, entity, feeds[entity], strict) for entity in entities])
 
 
 def silver_totals(lake: Lake) -> DataFrame:

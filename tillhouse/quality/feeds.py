@@ -87,10 +87,8 @@ def gate_deliveries(lake: Lake, bronze: DataFrame, entity: Entity) -> DataFrame:
         F.concat_ws(",", *[F.when(F.bool_or(column), column) for column in rules]).alias("bad_columns"),
         (bad_rows == 0).alias("passed"),
     )
-    verdicts, sample = run_together(
-        lake.spark, partial(lake.replace, f"gate.verdicts_{entity.name}", verdicts), partial(KeySample, bronze)
-    )
-    judged = spread_join(bronze, verdicts.select("source_file", "passed"), ["source_file"], "inner", sample=sample)
+    verdicts = lake.replace(f"gate.verdicts_{entity.name}", verdicts)
+    judged = spread_join(bronze, verdicts.select("source_file", "passed"), ["source_file"], "inner")
     run_together(
         lake.spark,
         partial(lake.replace, f"gate.passed_{entity.name}", clean(judged.where("passed"), entity)),

@@ -10,8 +10,15 @@ from tillhouse.sources.csv_files import expected_header, scan_csv_folder
 from tillhouse.sources.files import list_entity_files, with_header
 from tillhouse.sources.scratch import materialize
 
-# From the narrowest type to the widest; a column that fits none of them is text.
+# From the narrowest type to the widest; a value that fits none of them is text.
 _TYPE_READERS = {"int": read_int, "bigint": read_bigint, "double": read_double, "timestamp": read_time}
+# The types of value that a column of each type can hold.
+_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+}
 
 
 def check_headers(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -53,13 +60,12 @@ def infer_types(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     # An all-null record for each file keeps files without values in the result.
     records = records.unionByName(scan.files.where("accepted").select("file_path"), allowMissingColumns=True)
     values = records.unpivot("file_path", list(names.values()), "column_name", "value")
-    fits = [
-        F.bool_and(F.when(F.isnotnull("value"), read("value").isNotNull())).alias(data_type)
-        for data_type, read in _TYPE_READERS.items()
-    ]
+    values = values.withColumn("value_type", F.when(F.isnotnull("value"), _narrowest_type("value")))
+    fits = [F.bool_and(F.col("value_type").isin(held)).alias(data_type) for data_type, held in _HOLDS.items()]
     filled = F.count("value").alias("filled_values")
     per_file = materialize(values.groupBy("file_path", "column_name").agg(filled, *fits))
     per_entity = per_file.groupBy("column_name").agg(*[F.bool_and(name).alias(name) for name in _TYPE_READERS])
+    # This has one row per column of the entity.
     entity_types = F.broadcast(per_entity.select("column_name", _first_fitting_type().alias("entity_type")))
     return per_file.join(entity_types, "column_name").select(
         "file_path",
@@ -71,5 +77,10 @@ def infer_types(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     )
 
 
+def _narrowest_type(text: str) -> Column:
+    readable = [F.when(read(text).isNotNull(), data_type) for data_type, read in _TYPE_READERS.items()]
+    return F.coalesce(*readable, F.lit("string"))
+
+
 def _first_fitting_type() -> Column:
     return F.coalesce(*[F.when(F.col(data_type), data_type) for data_type in _TYPE_READERS], F.lit("string"))
