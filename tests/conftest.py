@@ -43,7 +43,8 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex[:8]}")
+    """An empty lake, at a path that URIs and SQL both have to escape."""
+    return Lake(spark, str(tmp_path / "Zoé's 100% lake"), f"test_{uuid.uuid4().hex[:8]}")
 
 
 @pytest.fixture(scope="session")

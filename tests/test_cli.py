@@ -63,6 +63,14 @@ def test_streams_stop_when_they_have_caught_up(spark, run, lake, source, tmp_pat
     assert rows_of(lake.read("gold.daily_region_sales"), "region", "orders") == [("West", 1)]
 
 
+def test_a_mistyped_folder_is_named_and_not_created(run, tmp_path):
+    mistyped = tmp_path / "mistyped"
+    for command in (["gold"], ["query", "sales_cube"]):
+        with pytest.raises(SystemExit, match="no folder at .*mistyped"):
+            run(*command, str(mistyped))
+    assert not mistyped.exists()
+
+
 def test_an_option_that_a_query_lacks_is_refused(run, lake):
     with pytest.raises(SystemExit, match="takes no cutoff"):
         run("query", "sales_cube", lake.root, "--cutoff", "2026-01-01")

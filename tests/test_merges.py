@@ -2,17 +2,28 @@
 
 import pytest
 
-from tests.support import at, failing_once, feed, file_stamps, local_path, rows_of
+from tests.support import assert_matches_sql, at, failing_once, feed, file_stamps, local_path, rows_of
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES
 from tillhouse.incremental.batch import MergeBatch
 from tillhouse.incremental.merges import merge_entities, merge_star
+from tillhouse.incremental.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from tillhouse.plans.drills import PlannedStop
+from tillhouse.sources.feeds import Feeds
 
 
 def order(order_id: int, placed: str, updated: str = "2026-06-01", **values) -> dict:
     return {"order_id": order_id, "order_date": placed, "updated_date": updated} | values
 
 
+def test_the_order_of_arrival_does_not_matter(spark, lake, awkward_export):
+    feeds = Feeds.open(spark, str(awkward_export))
+    for parts in zip(*[feeds[entity].randomSplit([1.0] * 3, seed=2) for entity in ENTITIES], strict=True):
+        merge_star(lake, dict(zip(ENTITIES, parts, strict=True)))
+    for table in (DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES):
+        stored = lake.read(table.name).drop(table.partition_column)
+        assert_matches_sql(stored, awkward_export, table.name.removeprefix("gold."))
+
+
 def test_an_older_row_does_not_revive_a_voided_order(spark, lake):
     def deliver(updated: str, quantity: str) -> list[tuple]:
         delivery = feed(spark, ORDERS, {"updated_date": updated, "quantity": quantity})

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.support import file_of, file_stamps, local_path, rows_of, run_sql, small_source, write_files
+from tests.support import feed, file_of, file_stamps, local_path, rows_of, run_sql, small_source, write_files
 from tillhouse.entities import ORDERS
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.drills import PlannedStop, StoppingLake
@@ -14,8 +14,10 @@ from tillhouse.plans.gold import STAR_KEYS
 from tillhouse.plans.queries import gold_smoke_queries
 from tillhouse.plans.refresh import refresh_lake
 from tillhouse.plans.serving import preview_views, publish_views
+from tillhouse.plans.silver import write_silver
 from tillhouse.plans.snapshots import Snapshots
 from tillhouse.plans.star import Star
+from tillhouse.sources.scratch import materialize
 
 
 def test_views_follow_every_refresh(spark, lake, tmp_path):
@@ -53,6 +55,13 @@ def test_a_failed_task_stops_the_later_ones(lake, tmp_path):
     assert not (local_path(lake.root) / "gold").exists()
 
 
+def test_a_strict_load_that_fails_leaves_the_earlier_table(spark, lake):
+    write_silver(lake, ORDERS, feed(spark, ORDERS, {}))
+    with pytest.raises(PySparkException, match="unreadable quantity"):
+        write_silver(lake, ORDERS, materialize(feed(spark, ORDERS, {"quantity": "two"})), strict=True)
+    assert rows_of(lake.read("silver.orders"), "quantity") == [(1,)]
+
+
 def test_previews_show_the_smallest_keys_of_each_view(on_each_export):
     def check(spark, export):
         previews = rows_of(gold_smoke_queries(spark, str(export)))

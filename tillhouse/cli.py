@@ -54,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report = options.run(target, options)
         if report is not None:
             report.show(SHOWN_ROWS, SHOWN_CHARACTERS)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"tillhouse: {missing}") from None
     finally:
         release_scratch(spark)
 

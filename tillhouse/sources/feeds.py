@@ -28,7 +28,8 @@ class Feeds:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Feeds":
         """The feeds in ``folder``, which is either an export or a lake."""
-        is_lake = Location(use_utc(spark), f"{folder}/bronze").exists()
+        folder = Location(use_utc(spark), folder).require_folder()
+        is_lake = Location(spark, f"{folder}/bronze").exists()
 
         def read(entity: Entity) -> DataFrame:
             if is_lake:

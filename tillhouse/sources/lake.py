@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import use_utc
 from tillhouse.sources.scratch import SCHEMA_PREFIX, scratch_path
-from tillhouse.sources.storage import Location
+from tillhouse.sources.storage import Location, schema_folder
 
 TABLE_FORMAT_SETTING = "spark.tillhouse.tableFormat"
 _NAME = r"[a-z][a-z0-9_]*"
@@ -64,13 +64,14 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """Read a table by name, first registering its folder if this catalog doesn't know it yet."""
-        name = self.catalog_name(table)
         catalog = self.spark.catalog
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self.folder(table), self.table_format, mergeSchema="true")
+        if not catalog.tableExists(f"{self.name}_{table}"):
+            folder = Location(self.spark, self.folder(table)).require_folder()
+            name = self.catalog_name(table)
+            catalog.createTable(name, folder, self.table_format, mergeSchema="true")
             if any(column.isPartition for column in catalog.listColumns(name)):
                 catalog.recoverPartitions(name)
-        return self.spark.table(name)
+        return self.spark.table(self.catalog_name(table))
 
     def register_partitions(self, table: str, schema: str, partition_column: str) -> None:
         """Make the catalog show a partitioned table's folder as it is now."""
@@ -131,8 +132,8 @@ class Lake:
 
     def _claim_schema(self, schema: str, folder: str) -> None:
         create_schema(self.spark, schema, folder)
-        registered = dict(self.spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"]
-        if Location(self.spark, registered).qualified != folder:
+        registered = schema_folder(self.spark, schema)
+        if registered != folder:
             raise ValueError(f"schema {schema} belongs to {registered}; give the lake at {self.root} another name")
         self._own_schemas.add(schema)
 

@@ -8,7 +8,7 @@ from contextlib import suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.storage import Location, OwnFolder
+from tillhouse.sources.storage import OwnFolder, schema_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SCHEMA_PREFIX = "scratch_"
@@ -57,9 +57,9 @@ def release_scratch(spark: SparkSession) -> None:
         folder = _folders.pop(spark.sparkContext.applicationId, None)
     if folder is None:
         return
-    for schema in spark.catalog.listDatabases(f"{SCHEMA_PREFIX}*"):
-        if Location(spark, schema.locationUri).qualified.startswith(f"{folder.qualified}/"):
-            spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
+    for (schema,) in spark.sql(f"SHOW SCHEMAS LIKE '{SCHEMA_PREFIX}*'").collect():
+        if schema_folder(spark, schema).startswith(f"{folder.qualified}/"):
+            spark.sql(f"DROP SCHEMA {schema} CASCADE")
     folder.discard()
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -102,3 +103,9 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+
+
+def schema_folder(spark: SparkSession, schema: str) -> str:
+    """The qualified path at which the catalog keeps a schema."""
+    uri = dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"]
+    return Location(spark, unquote(uri)).qualified
