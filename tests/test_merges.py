@@ -91,6 +91,16 @@ def test_a_stopped_batch_counts_wholly_or_not_at_all(spark, lake, step, quantity
     assert quantities() == [[(2,)]] * 2
 
 
+def test_a_stopped_batch_is_not_completed_over_a_later_refresh(spark, lake):
+    merge_entities(lake, {STORES: feed(spark, STORES, {})})
+    with failing_once(MergeBatch, "_complete"), pytest.raises(PlannedStop):
+        merge_entities(lake, {STORES: feed(spark, STORES, {"store_id": 2})})
+    lake.replace("gold.dim_store", spark.range(3))
+    refreshed = file_stamps(local_path(lake.folder("gold.dim_store")))
+    merge_entities(lake, {})
+    assert file_stamps(local_path(lake.folder("gold.dim_store"))) == refreshed
+
+
 def test_a_delivery_never_replaces_a_fully_refreshed_table(spark, lake):
     lake.replace("gold.dim_store", spark.range(3))
     with pytest.raises(ValueError, match="another kind of load"):

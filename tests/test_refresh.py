@@ -33,6 +33,10 @@ def test_views_follow_every_refresh(spark, lake, tmp_path):
     assert rows_of(spark.sql(sales)) == [(2, Decimal(30), "West")]
     assert rows_of(lake.read("silver.orders"), "source_file") == [("orders/orders_1.csv",)]
 
+    publish_views(lake, "served", source_spelling=True)
+    sales = "SELECT OrderID, SalesAmount, DayName FROM served.fact_sales JOIN served.dim_date USING (DateKey)"
+    assert rows_of(spark.sql(sales)) == [(2, Decimal(30), "Saturday")]
+
 
 def test_a_resumed_load_leaves_finished_layers_alone(lake, tmp_path):
     source, root = write_files(tmp_path / "source", small_source()), local_path(lake.root)

@@ -49,6 +49,7 @@ def test_another_format_serves_whole_tables_but_not_merges(spark, lake):
 
 def test_a_control_file_survives_a_stop_while_it_is_replaced(spark, tmp_path):
     record = Location(spark, str(tmp_path / "progress.json"))
+    # Made-up remnants of a write that stopped, first halfway and then just before its end.
     (tmp_path / "progress.json.draft").write_text('{"half')
     assert record.read_json() is None
     (tmp_path / "progress.json.draft").write_text('{"step": 1}')

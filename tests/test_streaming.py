@@ -33,6 +33,7 @@ def deliver(spark, lake, tmp_path):
 
 
 def test_each_file_is_loaded_or_refused_once(lake):
+    # The broken files are made up for the test.
     waves = [
         {"orders/orders_1.csv": file_of(ORDERS, {}, {}) + "\nshort", "orders/orders_empty.csv": ""},
         {"orders/orders_2.csv": file_of(ORDERS, {"order_id": 2}), "orders/orders_bare.csv": "1,2"},

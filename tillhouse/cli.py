@@ -108,7 +108,7 @@ def _placeholders(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 def _publish(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Serve the gold folders as SQL views, and preview them."""
-    serving.publish_views(lake, options.schema)
+    serving.publish_views(lake, options.schema, options.source_spelling)
     return serving.preview_views(lake.spark, options.schema)
 
 
@@ -175,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_placeholders, "lake")
 
     publish, snapshot = command(_publish, "lake"), command(_snapshot, "lake")
+    publish.add_argument("--source-spelling", action="store_true", help="name columns like OrderID, not order_id")
     snapshot.add_argument("--roll-back", action="store_true", help="serve the previous snapshot again")
     for served in (publish, snapshot):
         served.add_argument("--schema", default=serving.SERVING_SCHEMA, help="schema of the views")

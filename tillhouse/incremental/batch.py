@@ -86,10 +86,8 @@ class MergeBatch:
         if not self.has(table) or partitions == []:
             return empty_frame(self.spark, table.schema)
         self.lake.require_layout(table.name, table.partition_column)
-        rows = self._read(table, self.lake.folder(table.name))
-        if partitions is not None:
-            rows = rows.where(_is_among(table.partition_column, partitions))
-        return rows.drop(table.partition_column)
+        folders = self._partition_folders(self.lake.folder(table.name))
+        return self._read(table, folders if partitions is None else folders & self._places(table, partitions))
 
     def near(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored partitions in which ``rows`` would lie."""
@@ -104,11 +102,10 @@ class MergeBatch:
         change = self._pending.get(table.name)
         if change is None:
             return self.stored(table)
-        rows = self._read(table, self.lake.folder(table.name))
+        folders = self._partition_folders(self.lake.folder(table.name))
         if change.staged_in:
-            untouched = rows.where(f"NOT {_is_among(table.partition_column, change.partitions)}")
-            rows = untouched.unionByName(self._read(table, change.staged_in))
-        return rows.drop(table.partition_column)
+            folders = (folders - self._places(table, change.partitions)) | self._partition_folders(change.staged_in)
+        return self._read(table, folders)
 
     def unseen_changes(self, table: MergedTable, reader: MergedTable) -> DataFrame | None:
         """The net changes to ``table`` since the last batch that asked on behalf of ``reader``, if any.
@@ -180,8 +177,17 @@ class MergeBatch:
     def discard_staging(self) -> None:
         self._staging.discard()
 
-    def _read(self, table: MergedTable | Replacement, folder: str) -> DataFrame:
-        return self.spark.read.schema(f"{table.schema}, {table.partition_column} int").parquet(folder)
+    def _partition_folders(self, folder: str) -> set[str]:
+        return {f"{folder}/{name}" for name in Location(self.spark, folder).names()}
+
+    def _places(self, table: MergedTable, partitions: Partitions) -> set[str]:
+        return {self.lake.partition_folder(table.name, table.partition_column, value) for value in partitions}
+
+    def _read(self, table: MergedTable, folders: set[str]) -> DataFrame:
+        """Some partitions by their folders, so that Spark doesn't even list the files of the others."""
+        if not folders:
+            return empty_frame(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*sorted(folders))
 
     def _write_journal(self) -> None:
         self._journal.write_json(
@@ -201,8 +207,12 @@ class MergeBatch:
 
     def _complete(self, change: Replacement) -> None:
         column = change.partition_column
+        if not self.lake.has_layout(change.table, column):
+            # A full refresh has replaced the table since the batch stopped.
+            return
         if change.staged_in:
-            writer = self._read(change, change.staged_in).write.option("partitionOverwriteMode", "dynamic")
+            staged = self.spark.read.schema(f"{change.schema}, {column} int").parquet(change.staged_in)
+            writer = staged.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.lake.folder(change.table), "overwrite", column)
             filled = set(Location(self.spark, change.staged_in).names())
             for value in change.partitions:
@@ -216,8 +226,3 @@ class MergeBatch:
 def partitions_of(table: MergedTable, rows: DataFrame) -> Partitions:
     """The partitions in which ``rows`` lie: a list no longer than the table has folders."""
     return [value for (value,) in rows.selectExpr(table.partition_sql).distinct().collect()]
-
-
-def _is_among(column: str, partitions: Sequence[int | None]) -> str:
-    numbers = ", ".join(str(value) for value in partitions if value is not None)
-    return f"if({column} IS NULL, {None in partitions}, {f'{column} IN ({numbers})' if numbers else False})"

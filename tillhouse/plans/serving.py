@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.gold import STAR_KEYS
-from tillhouse.sources.lake import Lake, create_schema
+from tillhouse.sources.lake import Lake, create_schema, read_table_folder
 
 SERVING_SCHEMA = "gold"
 PREVIEW_ROWS = 10
@@ -24,10 +24,24 @@ def replace_views(lake: Lake, schema: str, selects: dict[str, str]) -> None:
         lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} WITH SCHEMA EVOLUTION AS {select}")
 
 
-def publish_views(lake: Lake, schema: str = SERVING_SCHEMA) -> None:
-    """Serve the five gold folders as views. No data is copied, so the views follow every refresh."""
-    folders = {name: folder_in_sql(lake, f"gold.{name}") for name in STAR_KEYS}
-    replace_views(lake, schema, {name: f"SELECT * FROM {folder}" for name, folder in folders.items()})
+def publish_views(lake: Lake, schema: str = SERVING_SCHEMA, source_spelling: bool = False) -> None:
+    """Serve the five gold folders as views. No data is copied, so the views follow every refresh.
+
+    With ``source_spelling`` the columns are named like those of the source files: OrderID, SalesAmount.
+    """
+
+    def select(table: str) -> str:
+        columns = ["*"]
+        if source_spelling:
+            stored = read_table_folder(lake.spark, lake.folder(table))
+            columns = [f"{column} AS {_as_in_source_files(column)}" for column in stored.columns]
+        return f"SELECT {', '.join(columns)} FROM {folder_in_sql(lake, table)}"
+
+    replace_views(lake, schema, {name: select(f"gold.{name}") for name in STAR_KEYS})
+
+
+def _as_in_source_files(column: str) -> str:
+    return "".join("ID" if word == "id" else word.title() for word in column.split("_"))
 
 
 def describe_views(spark: SparkSession, schema: str = SERVING_SCHEMA) -> DataFrame:

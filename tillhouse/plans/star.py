@@ -10,7 +10,7 @@ from tillhouse.entities import ENTITIES
 from tillhouse.plans import dimensions, facts, silver
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.lake import table_format
+from tillhouse.sources.lake import read_table_folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 
@@ -70,8 +70,7 @@ class Star:
     def _stored_or_derived(self, table: str) -> DataFrame:
         folder = f"{self._lake_folder}/{table.replace('.', '/')}"
         if self._lake_folder and table not in _ALWAYS_DERIVED and any(Location(self._spark, folder).names()):
-            # Recursive lookup leaves out the partition column that merges give a table.
-            return self._spark.read.load(folder, table_format(self._spark), recursiveFileLookup=True)
+            return read_table_folder(self._spark, folder)
         derive, inputs = _DERIVATIONS[table]
         rows = derive(*self.read_all(*inputs))
         return materialize(rows) if table in self._kept else rows

@@ -19,6 +19,11 @@ def table_format(spark: SparkSession) -> str:
     return spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
 
 
+def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A table by its folder. Recursive lookup leaves out the partition column that merges give it."""
+    return spark.read.load(folder, table_format(spark), recursiveFileLookup=True)
+
+
 class Lake:
     """Tables are addressed as ``'layer.table'``.
 
