@@ -107,6 +107,9 @@ def _awkward_files() -> dict[str, bytes]:
         "orders/orders_a b+%20é[1].csv": f'" OrderID"{orders[7:]}\n{sale.format("x")},\n{sale.format(2**63)}\n',
         "orders/orders_10:00.csv": f'"Order"{orders[5:]}\n1,2\n1,2\n{sale.format("OrderID")}\nOrderID,2\n',
         "orders/orders_quotes.csv": f'{orders}\n4,"",1,1,"a,""b""",2"x,"1"0,a\rb,"open, still\n5,1,1,1,"open,1,1,a,b\n',
+        "orders/orders_endings.csv": "\r\n".join(
+            [orders, orders, "\r", *[f"11,1,1,1,a,b,c,d,{last}" for last in ("", '""', '"x"', '"open', "x\r")], ""]
+        ),
         "orders/orders_swapped.csv": orders.replace("ProductID,StoreID", "StoreID,ProductID") + "\n" + sale.format(6),
         "orders/orders_twice.csv": f"{orders},OrderID,Channel\n",
         "orders/orders_bare.csv": sale.format(7),

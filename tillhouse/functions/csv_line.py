@@ -15,6 +15,16 @@ _COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
 _INSIDE_AND_AFTER_QUOTES = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
+def is_blank(line: Column) -> Column:
+    """Whether the line has only spaces before its ending."""
+    return F.ltrim(line).isin("", "\r")
+
+
+def without_carriage_return(line_end: Column) -> Column:
+    """A line, or its last field, without the CR of a CRLF ending."""
+    return F.when(line_end.endswith("\r"), F.left(line_end, F.length(line_end) - 1)).otherwise(line_end)
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted. Lines without quotes skip the regular expression."""
     return F.when(line.contains('"'), _fields_with_quotes(line)).otherwise(F.split(line, ","))
@@ -34,7 +44,7 @@ def unquoted(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The names in a header line as they are compared: lower case, without outer spaces."""
-    return F.transform(split_fields(line), lambda field: F.lower(F.trim(unquoted(field))))
+    return F.transform(split_fields(without_carriage_return(line)), lambda field: F.lower(F.trim(unquoted(field))))
 
 
 def may_be_header(line: Column, first_name: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+FILE_TASKS_PER_CORE = 3
 DEFAULT_SETTINGS = {
     # Times in Spark's default Parquet encoding have no statistics, so filters on them could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -57,6 +58,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def file_task_count(spark: SparkSession) -> int:
+    """The number of tasks that share work on files. Each opens its own connections, so a few per core are enough."""
+    cores_may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if cores_may_grow:
+        return parallelism(spark)
+    return min(parallelism(spark), FILE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark expects ``rows`` to be small enough to broadcast them in a join without being asked."""
     expected_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.csv_line import count_fields, header_names, may_be_header, split_fields, unquoted
+from tillhouse.functions.csv_line import (
+    count_fields,
+    header_names,
+    is_blank,
+    may_be_header,
+    split_fields,
+    unquoted,
+    without_carriage_return,
+)
 from tillhouse.functions.values import read_bigint
 from tillhouse.sources.files import list_entity_files, with_header
 from tillhouse.sources.raw_scan import RawScan, match_files, quarantine_entries, read_text
@@ -20,11 +28,12 @@ from tillhouse.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
-    """Every line of the entity's files, without its LF or CRLF: ``file_path`` and ``raw_line``."""
+    """Every line of the entity's files: ``file_path`` and ``raw_line``.
+
+    The CR of a CRLF ending is still there, because taking it off the last field is far cheaper.
+    """
     text = read_text(spark, folder, entity, streaming, lineSep="\n", **options)
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select("file_path", line.alias("raw_line"))
+    return text.selectExpr("file_path", "value AS raw_line")
 
 
 def expected_header(entity: Entity) -> Column:
@@ -52,11 +61,12 @@ def scan_csv(
     """
     accepted = header_names(F.col("header")).eqNullSafe(expected_header(entity))
     headers = keep(with_header(files.select("file_path"), folder).withColumn("accepted", accepted))
-    lines = match_files(lines.where("trim(raw_line) != ''"), headers.where("NOT accepted"), "left_anti")
-    lines = lines.withColumn("field_count", count_fields(F.col("raw_line")))
+    line = F.col("raw_line")
+    lines = match_files(lines.where(~is_blank(line)), headers.where("NOT accepted"), "left_anti")
+    lines = lines.withColumn("field_count", count_fields(line))
     width = len(entity.fields)
     fits = F.col("field_count") == width
-    regular = fits & ~may_be_header(F.col("raw_line"), entity.fields[0].source_name)
+    regular = fits & ~may_be_header(line, entity.fields[0].source_name)
     irregular = keep(lines.where(~regular))
 
     # Only a file's first line is its header: a line like it further down is a record.
@@ -64,20 +74,24 @@ def scan_csv(
     further_down = like_header.exceptAll(headers.select("file_path", "header"))
     records = lines.where(regular).select(*further_down.columns).union(further_down)
 
+    misfits = irregular.where(~fits).withColumn("raw_line", without_carriage_return(line))
     fault = F.when(F.col("field_count") < width, "too_few_fields").otherwise("too_many_fields")
     rejected_files = quarantine_entries(headers.where("NOT accepted"), entity, F.lit("bad_header"))
     return RawScan(
         files=headers.select("file_path", "accepted"),
         rows=_as_rows(records, entity, typed),
-        refused=rejected_files.unionByName(quarantine_entries(irregular.where(~fits), entity, fault)),
+        refused=rejected_files.unionByName(quarantine_entries(misfits, entity, fault)),
     )
 
 
 def _as_rows(records: DataFrame, entity: Entity, typed: bool) -> DataFrame:
-    fields = F.col("fields")
-    texts = records.withColumn("fields", split_fields(F.col("raw_line"))).select(
-        *[unquoted(fields[index]).alias(column) for index, column in enumerate(entity.columns)],
-        F.col("file_path").alias("source_file"),
+    last = entity.columns[-1]
+    fields = [F.col("fields")[index].alias(column) for index, column in enumerate(entity.columns)]
+    texts = (
+        records.withColumn("fields", split_fields(F.col("raw_line")))
+        .select(*fields, F.col("file_path").alias("source_file"))
+        .withColumn(last, without_carriage_return(F.col(last)))
+        .withColumns({column: unquoted(F.col(column)) for column in entity.columns})
     )
     return texts.withColumns(
         {

@@ -131,13 +131,13 @@ def unpack_file(file: dict, target: Folder) -> Iterable[dict]:
 
 
 def read_header(file: dict, folder: Folder) -> Iterable[dict]:
-    """The first line that is not blank, without byte-order mark and line ending; null if there is none."""
+    """The first line that is not blank, without byte-order mark and LF; null if there is none."""
     with folder.open(file["file_path"]) as stream:
         for number, raw in enumerate(stream):
-            line = raw.removesuffix(b"\n").removesuffix(b"\r")
+            line = raw.removesuffix(b"\n")
             if number == 0:
                 line = line.removeprefix(codecs.BOM_UTF8)
-            if line.strip(b" "):
+            if line.removesuffix(b"\r").strip(b" "):
                 return [file | {"header": line.decode(errors="replace")}]
     return [file | {"header": None}]
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import Entity
-from tillhouse.session import parallelism
+from tillhouse.session import file_task_count
 from tillhouse.sources import file_tasks
 from tillhouse.sources.storage import Location
 
@@ -81,7 +81,7 @@ def unpack_folder(packed: DataFrame, target: str) -> str:
     Paths that could lead out of the folder are refused.
     """
     Location(packed.sparkSession, target).make_folder()
-    files = _deal_out(packed.where(stays_inside_folder()).select("file_path", "file_bytes"))
+    files = packed.where(stays_inside_folder()).select("file_path", "file_bytes")
     compute(run_task(file_tasks.unpack_file, files, [target], {}))
     return target
 
@@ -111,4 +111,4 @@ def _files_only(entries: DataFrame) -> DataFrame:
 
 def _deal_out(files: DataFrame) -> DataFrame:
     """Give every task some files. Going by the size of the rows, Spark would leave them all to one."""
-    return files.repartition(parallelism(files.sparkSession), "file_path")
+    return files.repartition(file_task_count(files.sparkSession), "file_path")

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import parallelism
+from tillhouse.session import file_task_count
 from tillhouse.sources import json_tasks
 from tillhouse.sources.files import run_task
 
@@ -47,4 +47,4 @@ def _find_cuts(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
 
 
 def _deal_out(ranges: DataFrame) -> DataFrame:
-    return ranges.repartition(parallelism(ranges.sparkSession))
+    return ranges.repartition(file_task_count(ranges.sparkSession))
