@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame_of, largest_task_share, rows_of
+from tests.support import frame_of, largest_task_share, plan_of, rows_of
 from tillhouse.operators.dedup import beside_latest
 from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.history import as_of_join, build_history
 from tillhouse.operators.ordered import OrderedGroups, next_row, previous_row, running_count, running_max, running_sum
 from tillhouse.operators.skew import KeySample, spread_join
+from tillhouse.session import using_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "plain_shuffles")
 
@@ -47,6 +48,14 @@ def test_a_join_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(spread_join(skewed, members, ["key"])) < FAIR_ENOUGH
 
 
+def test_a_join_that_spark_broadcasts_is_neither_salted_nor_shuffled(spark, skewed, capsys):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        few, many = (spread_join(skewed, spark.range(size).toDF("key"), ["key"]) for size in (10, 100_000))
+        plan_for_few, plan_for_many = plan_of(few, capsys), plan_of(many, capsys)
+    assert "_salt" not in plan_for_few and ") Exchange" not in plan_for_few
+    assert "_salt" in plan_for_many
+
+
 def test_a_history_spreads_a_hot_key(skewed):
     assert largest_task_share(build_history(skewed, "key", "time")) < FAIR_ENOUGH
 

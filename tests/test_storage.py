@@ -1,5 +1,7 @@
 """Tables, control files and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import feed, file_stamps, local_path, rows_of
@@ -73,6 +75,16 @@ def test_releasing_scratch_space_removes_nothing_else(spark, awkward_export):
     assert file_stamps(awkward_export) == export_before
 
 
+def test_a_cluster_must_name_the_folder_for_scratch_space():
+    def on_cluster(settings: dict[str, str]) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert scratch.shared_folder(on_cluster({scratch.CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+    with pytest.raises(ValueError, match="all executors share"):
+        scratch.shared_folder(on_cluster({}))
+
+
 def test_jobs_run_together_all_finish_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
