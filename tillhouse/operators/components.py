@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import KeySample, spread_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node that is no root."""
     downward = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
-    edges = materialize(downward.where("node != parent").distinct().withColumn("moved", F.lit(True)))
+    folder = scratch_folder(links.sparkSession)
+    edges = materialize(downward.where("node != parent").distinct().withColumn("moved", F.lit(True)), folder.new_path())
     while not edges.where("moved").isEmpty():
         sample = KeySample(edges)
-        edges = materialize(_small_star(_large_star(edges, sample), sample))
+        earlier_pass, folder = folder, scratch_folder(links.sparkSession)
+        edges = materialize(_small_star(_large_star(edges, sample), sample), folder.new_path())
+        earlier_pass.discard()
     return edges.selectExpr("node", "parent AS root")
 
 

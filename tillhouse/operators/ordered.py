@@ -54,6 +54,17 @@ def running_max(value: Column | str) -> Scan:
     return _running(value, F.max, F.greatest)
 
 
+def first_row(*columns: str) -> Scan:
+    """A struct of these columns from the key's first row."""
+    values = F.struct(*columns)
+    return Scan(
+        within=lambda rows: F.first(values).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda position: F.min_by(values, position),
+        across=lambda part, slices: F.first(part).over(slices),
+        combine=lambda own, earliest: F.coalesce(earliest, own),
+    )
+
+
 def _neighbour(columns: Sequence[str], offset: Callable, nearest: Callable) -> Scan:
     values = F.struct(*columns)
     return Scan(

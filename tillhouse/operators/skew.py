@@ -41,8 +41,9 @@ class KeySample:
     the table, which makes them safe to broadcast. They are ``None`` where no key is hot.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS):
         self._rows = rows
+        self._min_slice_rows = min_slice_rows
         self._spark = rows.sparkSession
 
     def salts(self, keys: Sequence[str]) -> DataFrame | None:
@@ -77,7 +78,7 @@ class KeySample:
 
     @cached_property
     def _slices(self) -> int:
-        min_slice_rows = int(self._spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_slice_rows = int(self._spark.conf.get(MIN_SLICE_ROWS_SETTING, str(self._min_slice_rows)))
         return min(self._row_count // min_slice_rows, SLICES_PER_TASK * parallelism(self._spark), MAX_SLICES)
 
     @property

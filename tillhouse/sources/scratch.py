@@ -19,11 +19,20 @@ _folders_lock = threading.Lock()
 
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path in this application's folder under ``spark.checkpoint.dir``, which lasts until the program ends."""
+    return _application_folder(spark).new_path()
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A fresh folder in scratch space, for results that can be discarded long before the program ends."""
+    return OwnFolder(spark, _application_folder(spark).qualified, "step")
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _folders_lock:
         if application not in _folders:
             _folders[application] = OwnFolder(spark, shared_folder(spark), "tillhouse")
-        return _folders[application].new_path()
+        return _folders[application]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -104,6 +104,12 @@ class OwnFolder(Location):
     def discard(self) -> None:
         self._files.delete(self._path, True)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
 
 def schema_folder(spark: SparkSession, schema: str) -> str:
     """The qualified path at which the catalog keeps a schema."""
