@@ -47,13 +47,14 @@ class SecretModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The evidence in bits that ``token`` is random. It must consist of letters, digits and ``_-/+=``."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        chars = F.transform(F.split(token, ""), lambda char: F.ascii(char) - _CODES.start)
 
-        def total(codes: Column) -> Column:
+        def total(table: Column, codes: Column) -> Column:
             steps = F.transform(codes, lambda code, at: F.get(table, F.get(codes, at - 1) * len(_CODES) + code))
             return F.aggregate(steps, F.lit(0.0), lambda bits, step: bits + F.coalesce(step, F.lit(0.0)))
 
-        return let(F.transform(F.split(token, ""), lambda char: F.ascii(char) - _CODES.start), total)
+        return let(ratios, lambda table: let(chars, lambda codes: total(table, codes)))
 
 
 def _transitions(pairs: Counter) -> dict[tuple[str, str], float]:
