@@ -12,11 +12,13 @@ from tillhouse.llm.queries import html_extraction
 
 # All pages, with their readers' comments, are made up.
 BLOCKS = ["A Title", prose(1, 60), "Short.", "A Heading", prose(2, 90), "one", "two", prose(3, 40), "The end."]
-ARTICLE = "<h1>{}</h1><p>{}</p><p>{}<h2 id='comments'>{}</h2><p>{}<ul><li>{}<li>{}</ul><p>{}</p><p>{}</p>".format(*BLOCKS)
+MARKUP = "<h1>{}</h1><p>{}</p><p>{}<h2 id='comments'>{}</h2><p>{}<ul><li>{}<li>{}</ul><p>{}</p><p>{}</p>"
+ARTICLE = MARKUP.format(*BLOCKS)
 HEADLINE, _, BODY = ARTICLE.partition("<p>")
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a></li>" for n in range(8)) + "</ul>"
 OTHER = prose(50, 25)
-COMMENT = f"<div class=c1><div><img src=a><a href=u>Kim</a> <time>May</time></div><p>{OTHER}</p><a href=r>Reply</a></div>"
+BYLINE = "<div><img src=a><a href=u>Kim</a> <time>May</time></div>"
+COMMENT = f"<div class=c1>{BYLINE}<p>{OTHER}</p><a href=r>Reply</a></div>"
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><main><article>{ARTICLE}
         <footer>{OTHER}</footer></article><section id="comments"><article><p>{OTHER * 30}</article></section></main>
@@ -33,7 +35,8 @@ LAYOUTS = {
     "headline outside": f"<div>{LINKS}</div><div>{HEADLINE}<div class=t><p>{BODY}</div></div><div>{OTHER}</div>",
     "teasers": f"<article>{ARTICLE}</article>" + f"<article><h2><a href=x>More</a></h2><p>{OTHER}</article>" * 9,
     "inserts": f"""<article>{HEADLINE}<div class="ad">{OTHER}</div><p hidden>{OTHER}</p><style>p {{}}</style>
-        <script>a = "</p><p>"</script><!-- {OTHER} --><ins class="adsbygoogle">{OTHER}</ins><p>{BODY}{LINKS}</article>""",
+        <script>a = "</p><p>"</script><!-- {OTHER} --><ins class="adsbygoogle">{OTHER}</ins>
+        <p>{BODY}{LINKS}</article>""",
 }
 
 
@@ -77,7 +80,8 @@ def test_smoothing_and_clustering_separate_a_dense_region():
 
 
 def test_no_jumble_of_markup_fails():
-    pieces = re.findall("<[^>]*>|[^<]{1,20}", "".join(LAYOUTS.values())) + ["<", "<!", "<![x", "&#", "<?", "</", "<a '"] * 9
+    pieces = re.findall("<[^>]*>|[^<]{1,20}", "".join(LAYOUTS.values()))
+    pieces += ["<", "<!", "<![x", "&#", "<?", "</", "<a '"] * 9
     chance = random.Random(0)
     for _ in range(3000):
         text = main_text("".join(chance.choices(pieces, k=chance.randint(0, 40))))

@@ -35,7 +35,8 @@ def test_query_meets_the_targets(spark, on_each_corpus):
         mixed = rows_of(source_mixing(spark, str(folder)))
         assert [row[0] for row in mixed] == sorted(docs)
         for doc_id, size, source_size, target, taken, source in mixed:
-            assert ((source, size), source_size, target) == (docs[doc_id], sum(sizes[source]), pytest.approx(targets[source]))
+            assert (source, size) == docs[doc_id]
+            assert (source_size, target) == (sum(sizes[source]), pytest.approx(targets[source]))
             assert taken in (0, size, 2 * size, 3 * size)
             taken_of[source] += taken
         assert all(abs(taken_of[source] - target) <= max(sizes[source]) for source, target in targets.items())
@@ -59,7 +60,7 @@ def test_every_prefix_has_the_wanted_shares_and_only_the_seed_changes_the_order(
 
 
 def test_odd_rows_odd_weights_and_a_budget_beyond_the_supply(spark):
-    rows = [(None, "a b", None), (1, "a b c", "x"), (1, "a b c", "x"), (2, None, "x"), (3, "a", "zero"), (4, "a", "none")]
+    rows = [(None, "a b", None), *[(1, "a b c", "x")] * 2, (2, None, "x"), (3, "a", "zero"), (4, "a", "none")]
     weights = weights_of(spark, (None, 1.0), ("x", 0.5), ("x", 0.5), ("zero", 0.0), ("none", None), ("absent", 9.0))
     mixture = Mixture(with_clashing_columns(docs_of(spark, rows), "epoch"), weights, budget=1000, max_epochs=2)
     expected = [(None, 4.0, 4), (1, 12.0, 6), (1, 12.0, 6), (2, 12.0, 0), (3, 0.0, 0), (4, 0.0, 0)]

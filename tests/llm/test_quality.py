@@ -43,9 +43,12 @@ def test_a_very_long_and_repetitive_text(spark):
 
 
 def test_only_a_host_with_enough_failures_loses_its_clean_documents(spark):
-    failed_and_clean = {"spam": (45, 5), "unlucky": (2, 1), None: (30, 1)} | {f"fair{n}": (n % 3, 20) for n in range(20)}
+    failed_and_clean = {"spam": (45, 5), "unlucky": (2, 1), None: (30, 1)}
+    failed_and_clean |= {f"fair{n}": (n % 3, 20) for n in range(20)}
     rows = [
-        (text, host) for host, (failed, clean) in failed_and_clean.items() for text in ["short"] * failed + [prose(1)] * clean
+        (text, host)
+        for host, (failed, clean) in failed_and_clean.items()
+        for text in ["short"] * failed + [prose(1)] * clean
     ]
     docs = docs_of(spark, [(number, *row) for number, row in enumerate(rows)])
     hosts = {row.host: row for row in quality_report(docs).collect()}

@@ -67,7 +67,8 @@ def test_query_matches_brute_force(spark, on_each_corpus):
 
 
 def test_patterns_match_brute_force_on_tangled_text(spark, model):
-    pieces = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", " ", "'", '"', "abc", HEX[:12], "AKIA", "Z9" * 4, "😀", "\n"]
+    pieces = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", " ", "'", '"']
+    pieces += ["abc", HEX[:12], "AKIA", "Z9" * 4, "😀", "\n"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(400)] + ODD_TEXTS + ["secret: token: abcdefgh"]
     found = [[span for span in spans if span[0] != "random"] for spans in scanned(spark, model, texts)]
@@ -83,7 +84,8 @@ def test_the_model_tells_unseen_random_strings_from_unseen_identifiers(spark, mo
     chance = random.Random(2)
     alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
-    names = [name for owner in (spark, spark.range(0), spark.sparkContext, pytest) for name in dir(owner) if len(name) > 15]
+    owners = (spark, spark.range(0), spark.sparkContext, pytest)
+    names = [name for owner in owners for name in dir(owner) if len(name) > 15]
     names += ["src/main/java/org/example/Application", "MAXIMUM_RETRY_ATTEMPTS_2024", "4000123412341234"]
     found = scanned(spark, model, [f"see {token} here" for token in keys + names])
     assert sum(spans == [("random", 4, 36)] for spans in found[: len(keys)]) >= 0.97 * len(keys)

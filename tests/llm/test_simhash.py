@@ -51,7 +51,8 @@ def wandering_fingerprints(count: int, flips: range, bits: int = 64) -> list[int
 def test_query_matches_brute_force(spark, on_each_corpus):
     def check(folder):
         prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(folder, "documents")}
-        least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if bits_apart(prints[a], prints[b]) <= 4])
+        links = [(a, b) for a, b in combinations(prints, 2) if bits_apart(prints[a], prints[b]) <= 4]
+        least = least_reachable(prints, links)
         expected = sorted((doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in prints.items())
         assert rows_of(simhash_dedup(spark, str(folder)), "doc_id", "fingerprint", "component_id") == expected
 
@@ -68,7 +69,8 @@ def test_any_differing_segments_are_left_out_of_some_grid(distance):
 
 def test_the_embedding_measures_the_manhattan_distance_of_segment_popcounts(spark):
     values = frame_of(spark, zip(wandering_fingerprints(40, range(1, 30))), "value long")
-    for (first, first_point), (second, second_point) in combinations(rows_of(values.select("*", embedding(F.col("value")))), 2):
+    embedded = rows_of(values.select("*", embedding(F.col("value"))))
+    for (first, first_point), (second, second_point) in combinations(embedded, 2):
         steps = [abs((first >> at & 3).bit_count() - (second >> at & 3).bit_count()) for at in range(0, 64, 2)]
         assert bits_apart(first_point, second_point) == sum(steps) <= bits_apart(first, second)
 

@@ -12,6 +12,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -62,7 +63,7 @@ class LanguageModel:
             counts = materialize(counts, folder.new_path())
             if (found := counts.select("lang").distinct().count()) * dimensions > MAX_MODEL_VALUES:
                 raise ValueError(f"{found} languages are too many for {dimensions} dimensions")
-            parts = counts.mapInArrow(lambda rows: _bundle_by_language(rows, dimensions), "lang string, sum array<long>")
+            parts = counts.mapInArrow(partial(_bundle_by_language, dimensions), "lang string, sum array<long>")
             cells = parts.select("lang", F.posexplode("sum")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
             table = cells.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
         return cls(table["lang"].unique().to_pylist(), _unit_rows(table["value"].to_numpy().reshape(-1, dimensions)))
@@ -142,7 +143,7 @@ def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "trigram": trigrams, "count": counts})
 
 
-def _bundle_by_language(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+def _bundle_by_language(dimensions: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, rows in _by_language(batches):
         (vector,) = bundle([Profile(rows["trigram"].to_numpy(), rows["count"].to_numpy())], dimensions, np.float64)
         yield pa.record_batch({"lang": [lang], "sum": [vector.astype(np.int64)]})

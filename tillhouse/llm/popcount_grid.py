@@ -82,7 +82,8 @@ def _tiles(cells: DataFrame, block_points: int) -> DataFrame:
     own = F.pmod(F.xxhash64("fingerprint"), "blocks")
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     dealt = spread_join(cells, crowded, ["cell"]).withColumn("other", F.explode_outer(others))
-    return dealt.select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return dealt.select(tile.alias("tile"), "fingerprint")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -87,7 +87,9 @@ def _components(prints: DataFrame, max_bits: int) -> DataFrame:
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     components = rooted.groupBy("root").agg(
-        F.min("least")["document"].alias("keeper"), F.sum("n_docs").alias("component_size"), F.count("*").alias("n_rows")
+        F.min("least")["document"].alias("keeper"),
+        F.sum("n_docs").alias("component_size"),
+        F.count("*").alias("n_rows"),
     )
     members = join_groups(rooted, materialize(components), "root", spread_by="fingerprint")
     return materialize(members.selectExpr("fingerprint", "n_docs AS n_rows", "root", "keeper", "component_size"))

@@ -73,7 +73,8 @@ class Units:
         hashes = window_hashes(word_hashes(words), self.min_words)
         # Equal windows take turns, so that one word repeated endlessly does not start a stretch at every word.
         turns = np.arange(len(hashes), dtype=np.uint64) % self.anchor_gap
-        least = sliding_window_view(hashes // (2 * self.anchor_gap) * self.anchor_gap + turns, self.anchor_gap).argmin(1)
+        ranks = hashes // (2 * self.anchor_gap) * self.anchor_gap + turns
+        least = sliding_window_view(ranks, self.anchor_gap).argmin(axis=1)
         return np.unique(least + np.arange(len(least))).tolist()
 
 
