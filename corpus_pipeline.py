@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given. Each treats odd rows as its operator does, and an empty table stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from tillhouse.llm.mixing import Mixture, cycled_weights
 from tillhouse.llm.quality import keep_quality
 from tillhouse.llm.queries import read_table
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +62,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents. Each result is written as Parquet to shared storage and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier_result, folder = folder, scratch_folder(spark)
+        docs = materialize(stage(spark, docs, sf_dir), folder.new_path())
+        earlier_result.discard()
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, whose files and rows are in the order of training")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
