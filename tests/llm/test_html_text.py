@@ -28,6 +28,7 @@ LAYOUTS = {
     "meaningless names": f"""<div class=a>{LINKS}</div><div class=b>Buy now and save</div><div class=c>{ARTICLE}</div>
         <div class=d>{LINKS}</div><div class=e>{COMMENT * 9}</div><div class=f>{OTHER}</div>""",
     "no names": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}<p>About us</p></div><div>{OTHER}</div>",
+    "comments in the same box": f"<div>{LINKS}</div><div>{ARTICLE}<div>{COMMENT * 60}</div></div>",
     "no wrapper": f"<div>{LINKS}</div>{ARTICLE}<div>{LINKS}</div><div><span>(c)</span> <b>Site</b></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}<tr><td>(c) Site</table>",
     "one form": f"<form id='all'><div>{LINKS}</div><div>{ARTICLE}</div></form>",

@@ -6,22 +6,14 @@ one mark the content. Smoothing blurs where that begins and ends, so the region
 holds most of them, which also brings in headings and short paragraphs.
 """
 
-from collections import Counter
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import whole_text
-from tillhouse.llm.html_lines import BOXES, HEADER_WORDS, HEADINGS, PARAGRAPHS, Element, Line, read_page
-
-# A region counts this many times if it has a main heading, in it or at most so many lines before it.
-HEADLINE_FACTOR = 4
-HEADLINE_LINES = 3
-MENU_LINK_SHARE = 0.7
-MENU_LINKS = 3
+from tillhouse.llm.html_layout import Layout
+from tillhouse.llm.html_lines import read_page
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -41,16 +33,18 @@ def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = _Page(*read_page(html))
-    if not page.readable.any():
+    lines, elements = read_page(html)
+    layout = Layout(lines, elements)
+    if not layout.readable.any():
         return ""
-    chars = np.array([max(len(line.text) - line.link_chars, 1) for line in page.lines]) * page.readable
+    chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines]) * layout.readable
     # On a logarithmic scale, one huge paragraph does not push all others into the low cluster.
-    ratios = np.log1p(chars / [line.tags for line in page.lines])
+    ratios = np.log1p(chars / [line.tags for line in lines])
     smoothed = smooth(ratios, sigma)
-    threshold = min(cluster_threshold(smoothed), smoothed[page.readable].max())
-    content = page.region(chars * (smoothed >= threshold), np.minimum(ratios, smoothed) >= threshold) & page.readable
-    return " ".join(line.text for line, kept in zip(page.lines, content, strict=True) if kept)
+    threshold = min(cluster_threshold(smoothed), smoothed[layout.readable].max())
+    dense = smoothed >= threshold
+    content = layout.region(dense_chars=chars * dense, dense_alone=dense & (ratios >= threshold))
+    return " ".join(line.text for line, kept in zip(lines, content, strict=True) if kept)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -68,98 +62,3 @@ def cluster_threshold(values: np.ndarray) -> float:
     low_sums = ordered.cumsum()[:-1]
     gaps = (ordered.sum() - low_sums) / high_sizes - low_sums / low_sizes
     return ordered[(low_sizes * high_sizes * gaps**2).argmax() + 1]
-
-
-class _Page:
-    """What the markup says about the lines: which of them may be content, and which belong together."""
-
-    def __init__(self, lines: list[Line], elements: list[Element]):
-        self.lines = lines
-        self._article: dict[Element | None, Element | None] = {None: None}
-        self._box: dict[Element | None, Element] = {None: elements[0]}
-        is_furniture, in_main = {None: False}, {None: False}
-        wrappers = _wrappers(lines, elements)
-        for element in elements:
-            parent = element.parent
-            is_furniture[element] = is_furniture[parent] or bool(element.furniture_words) and element not in wrappers
-            in_main[element] = in_main[parent] or element.tag in ("main", "article")
-            self._article[element] = self._article[parent] or (element if element.tag == "article" else None)
-            groups_lines = element.tag in BOXES and element.end - element.first > 1
-            self._box[element] = element if groups_lines or element.tag == "main" else self._box[parent]
-            # The header of an article is furniture too, except for the heading in it.
-            if element.tag in HEADINGS and in_main[parent] and HEADER_WORDS >= parent.furniture_words:
-                is_furniture[element] = is_furniture[parent.parent] or not HEADER_WORDS >= element.furniture_words
-        self.readable = np.array([not (is_furniture[line.element] or _is_menu(line)) for line in lines], bool)
-        declared = self.readable & np.array([in_main[line.element] for line in lines], bool)
-        is_headline = np.array([line.element.tag == "h1" for line in lines], bool)
-        self._headlines = np.flatnonzero(self.readable & is_headline)
-        if declared.any() and (declared[self._headlines].any() or not self._outweighed(declared)):
-            self.readable = declared
-            self._headlines = np.flatnonzero(declared & is_headline)
-
-    def region(self, dense_chars: np.ndarray, dense_alone: np.ndarray) -> np.ndarray:
-        """The lines of the element that holds most of the dense text, and of those like it beside it."""
-        votes, members = Counter(), {}
-        for line, chars in zip(self.lines, dense_chars.tolist(), strict=True):
-            holder = self._article[line.element] or self._box[line.element]
-            repeatable = holder.style_class or holder.tag in ("section", "article")
-            kind = (holder.parent, holder.tag, holder.style_class) if repeatable else holder
-            votes[kind] += chars
-            members.setdefault(kind, {})[holder] = None
-        holders = {kind: list(found) for kind, found in members.items()}
-        best = holders[max(votes, key=lambda kind: votes[kind] * self._prominence(holders[kind]))]
-        inside = np.zeros(len(self.lines), bool)
-        if best[0].tag == "article":
-            for article in [article for article in best if self._has_headline(article.first, article.end)] or best:
-                inside[article.first : article.end] = True
-            return inside
-        # Boxes of their own at the edges belong to the content only if they are dense, or styled like what is.
-        numbers = [number for number in range(best[0].first, best[-1].end) if self.readable[number]]
-        styles = {self.lines[number].element.style_class for number in numbers if dense_alone[number]}
-        fitting = [n for n in numbers if dense_alone[n] or self._is_part(self.lines[n].element, best[0], styles)]
-        first, last = (fitting or numbers)[0], (fitting or numbers)[-1]
-        leading = self._headlines[(self._headlines >= first - HEADLINE_LINES) & (self._headlines <= first)]
-        inside[leading[-1] if len(leading) else first : last + 1] = True
-        return inside
-
-    def _is_part(self, element: Element, holder: Element, dense_styles: set[str]) -> bool:
-        if element.tag in BOXES and element is not holder:
-            return element.tag == "td" or element.style_class in dense_styles and holder.tag != "body"
-        return self._box[element].parent is holder.parent
-
-    def _prominence(self, holders: list[Element]) -> int:
-        if self._has_headline(holders[0].first, holders[-1].end):
-            return HEADLINE_FACTOR
-        return HEADLINE_FACTOR // 2 if self._has_headline(holders[0].first - HEADLINE_LINES, holders[0].first) else 1
-
-    def _has_headline(self, first: int, end: int) -> bool:
-        return self._headlines.searchsorted(first) < self._headlines.searchsorted(end)
-
-    def _outweighed(self, declared: np.ndarray) -> bool:
-        """Whether the lines marked up as articles look like teasers beside a far longer text with a main heading."""
-        chars = np.array([len(line.text) for line in self.lines])
-        return len(self._headlines) > 0 and chars[self.readable].sum() > HEADLINE_FACTOR * chars[declared].sum()
-
-
-def _is_menu(line: Line) -> bool:
-    """A paragraph may well be one long link."""
-    is_linked = line.link_chars >= MENU_LINK_SHARE * len(line.text.replace(" | ", ""))
-    return is_linked and (line.element.tag not in PARAGRAPHS or line.links >= MENU_LINKS)
-
-
-def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """Elements that are no furniture whatever their name: they hold ``main``, or a main heading and most text."""
-    wrappers = set()
-    for element in elements:
-        around = element.parent if element.tag == "main" else None
-        while around and around not in wrappers:
-            wrappers.add(around)
-            around = around.parent
-    chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
-    for element in elements:
-        if element.furniture_words and not element.furniture_words & HEADER_WORDS:
-            has_most_text = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-            if has_most_text and headlines[element.end] > headlines[element.first]:
-                wrappers.add(element)
-    return wrappers
