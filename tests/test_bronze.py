@@ -58,6 +58,11 @@ def test_a_json_array_gives_the_same_rows_wherever_it_is_cut(spark, tmp_path, pi
         "first_comma": "[," + whole[1:],
         "number": whole[:-1] + ",1,{}]",
         "two_arrays": f"{whole},{whole}",
+        "further_member": f'{whole},"x":1',
+        "second_records": f'{whole},"records":{whole}',
+        "closed_twice": f'{whole}],"x":[{whole}',
+        "leading_zero": whole[:-1] + ',{"Price":01}]',
+        "number_as_name": whole[:-1] + ",{1:2}]",
         "stray_quote": '["' + whole[1:],
         "wrapped": f'{{"products": {whole}, "count": 40}}',
     }
@@ -70,6 +75,30 @@ def test_a_json_array_gives_the_same_rows_wherever_it_is_cut(spark, tmp_path, pi
     assert dict(rows_of(scan.files)) == {path_of(name): name in accepted for name in accepted | rejected}
 
 
+@pytest.mark.parametrize("piece_bytes", [16, 10**6])
+def test_odd_json_values_spoil_only_themselves_and_keep_their_spelling(spark, tmp_path, piece_bytes):
+    text = r"""[
+        {"ProductID": 1, "Price": {"a": 1, "a": 2}, "ProductName": 1.10, "Category": 1e3},
+        {"ProductID": "2", "Price": "5", "ProductName": 12345678901234567890.12, "Category": [-0.50, {"a": true}]},
+        {"ProductID": 3.0, "Price": 1E2, "ProductName": "a\": 1.10, \\", "Category": false},
+        {"ProductID": 9223372036854775808, "Price": -7, "ProductName": "8", "Category": null}
+    ]"""
+    with using_settings(spark, {PIECE_BYTES_SETTING: str(piece_bytes)}):
+        rows = scan_json_folder(spark, write_files(tmp_path, {"products/products.json": text}), PRODUCTS).rows
+    assert rows_of(rows, "product_name", "product_id", "price", "category") == [
+        ("1.10", 1, None, "1e3"),
+        ("12345678901234567890.12", None, None, '[-0.50,{"a":true}]'),
+        ("8", None, -7.0, None),
+        ('a": 1.10, \\', None, 100.0, "false"),
+    ]
+
+
+def test_an_element_far_larger_than_a_piece_is_loaded(spark, tmp_path):
+    text = file_of(PRODUCTS, {}, {"product_name": "x" * 25_000_000})
+    rows = scan_json_folder(spark, write_files(tmp_path, {"products/products.json": text}), PRODUCTS).rows
+    assert rows_of(rows.selectExpr("length(product_name)")) == [(4,), (25_000_000,)]
+
+
 def test_a_large_json_array_is_shared_among_tasks(spark, tmp_path):
     text = file_of(PRODUCTS, *[{"product_id": number} for number in range(1_000)])
     with using_settings(spark, {PIECE_BYTES_SETTING: "2000"}):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, Field
+from tillhouse.functions.values import read_bigint
 from tillhouse.sources.files import list_entity_files
 from tillhouse.sources.json_pieces import read_pieces
 from tillhouse.sources.raw_scan import RawScan, quarantine_entries, read_text
@@ -19,14 +20,18 @@ from tillhouse.sources.scratch import materialize
 PIECE_BYTES_SETTING = "spark.tillhouse.jsonPieceBytes"
 DEFAULT_PIECE_BYTES = 8 << 20
 
-_STANDARD_JSON = {
+# Standard JSON only, and no limit of the parser's that would pass a large value off as a broken file.
+_PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
-# The kinds of JSON value, as Spark's variant type names them, that may fill a numeric column.
-_NUMBER_KINDS = {"bigint": r"\ABIGINT", "double": r"\A(?:BIGINT|DECIMAL|DOUBLE)"}
-_END_MARK = f"end_{uuid.uuid4().hex}"
+# Text that no file can know, and so none can imitate.
+_MARK = f"m{uuid.uuid4().hex[-15:]}"
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9]++)*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 
 
 def read_documents(spark: SparkSession, folder: str, entity: Entity, **options) -> DataFrame:
@@ -67,10 +72,11 @@ def scan_json(
 def _parse(texts: DataFrame, entity: Entity) -> DataFrame:
     """Each ``record`` with its ``position``. A text that has none, or is not ``accepted``, gives one row without."""
     documents = texts.withColumn("value", F.when(F.is_valid_utf8("value"), _document(F.col("value"), entity)))
-    is_array_of_objects = f"value.{_END_MARK} AND value.fault IS NULL AND forall(value.records, r -> r IS NOT NULL)"
+    records, end = f"get(value.{_MARK}, 0)", f"get(get(value.{_MARK}, 1), 0).{_MARK}"
+    is_array_of_objects = f"{end} AND value.fault IS NULL AND forall({records}, r -> r IS NOT NULL)"
     objects = (
         documents.withColumn("accepted", F.expr(f"coalesce({is_array_of_objects}, false)"))
-        .selectExpr("* EXCEPT (value)", "posexplode_outer(if(accepted, value.records, NULL)) AS (position, record)")
+        .selectExpr("* EXCEPT (value)", f"posexplode_outer(if(accepted, {records}, NULL)) AS (position, record)")
     )
     return objects.withColumn("record", F.struct(*[_typed(F.col("record"), field) for field in entity.fields]))
 
@@ -88,23 +94,20 @@ def _without_broken_files(parsed: DataFrame, keep: Callable[[DataFrame], DataFra
 
 
 def _document(text: Column, entity: Entity) -> Column:
-    """The text parsed inside a wrapper object, because ``from_json`` ignores whatever follows a value.
+    """The text parsed as the first of two arrays, because ``from_json`` ignores whatever follows a value.
 
-    The wrapper's end mark is reached only if the array is all that the text holds. Numeric members
-    are read as variants, so that a value of the wrong kind spoils nothing but itself.
+    The second array holds the mark only if the text is exactly one value. All members are read as text, so that a
+    value of the wrong kind spoils nothing but itself. Numbers become marked strings first, to keep their spelling.
     """
-    members = ", ".join(
-        f"{field.source_name}: {'variant' if field.data_type in _NUMBER_KINDS else 'string'}" for field in entity.fields
-    )
-    without_byte_order_mark = F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
-    wrapped = F.concat(F.lit('{"records":'), without_byte_order_mark, F.lit(f',"{_END_MARK}":true}}'))
-    schema = f"records array<struct<{members}>>, {_END_MARK} boolean, fault string"
-    return F.from_json(wrapped, schema, _STANDARD_JSON)
+    spelled = F.regexp_replace(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), _UP_TO_A_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), spelled, F.lit(f',[{{"{_MARK}":true}}]]}}'))
+    members = ", ".join([*(f"{field.source_name}: string" for field in entity.fields), f"{_MARK}: boolean"])
+    return F.from_json(wrapped, f"{_MARK} array<array<struct<{members}>>>, fault string", _PARSER_OPTIONS)
 
 
 def _typed(record: Column, field: Field) -> Column:
     value = record[field.source_name]
-    if field.data_type in _NUMBER_KINDS:
-        is_number = F.schema_of_variant(value).rlike(_NUMBER_KINDS[field.data_type])
-        value = F.when(is_number, F.try_variant_get(value, "$", field.data_type))
-    return value.alias(field.column)
+    number = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    if field.data_type == "string":
+        return F.coalesce(number, F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")).alias(field.column)
+    return (read_bigint(number) if field.data_type == "bigint" else number.cast(field.data_type)).alias(field.column)

@@ -8,9 +8,6 @@ from collections.abc import Iterable
 
 import numpy as np
 
-# No row could hold a longer element, so a file with such a stretch between two cuts is rejected.
-MAX_PIECE_BYTES = 512 << 20
-
 _NESTING = np.zeros(256, np.int8)
 _NESTING[list(b"[{")] = 1
 _NESTING[list(b"]}")] = -1
@@ -39,8 +36,6 @@ def find_cut(block: dict, folder) -> Iterable[dict]:
 
 def read_piece(piece: dict, folder) -> Iterable[dict]:
     """The bytes from one cut to the next, with brackets in place of the cuts."""
-    if piece["end"] - piece["start"] > MAX_PIECE_BYTES:
-        return [piece | {"content": None}]
     content = folder.read_range(piece["file_path"], piece["start"], piece["end"])
     if piece["is_cut"]:
         content = b"[" + content[1:]
