@@ -4,9 +4,10 @@ MLlib's FP-growth has no limit on the set size, so a basket of 30 items that rec
 cost it a billion sets. Here a basket is never gathered into one row, and a set is only formed where
 two frequent sets one item smaller meet in a basket.
 
-A frequent set lies in at least ``min_baskets`` baskets, so the ``min_baskets - 1`` largest are not
-needed to discover it. Where those are outsized, they form no sets of their own and are only asked
-whether they hold the sets that other baskets formed. The counts stay exact.
+The largest baskets are *probed*: they are asked whether they hold the sets that were formed, and count
+that way. They have to form only the sets that no other basket holds. Such a set is frequent only if
+``min_baskets`` of them share it, so they form sets just from the items that so many of them share, and
+the ``min_baskets - 1`` very largest form none. The counts stay exact, and only frequent sets are stored.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import KeySample, spread_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 OUTSIZED_ITEMS = 64
-MAX_SET_ASIDE = 1_000
+MAX_PROBED = 1_000
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -26,30 +27,44 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     ``contents`` is a stored table with one row per ``basket`` and ``item``. The result has the
     ascending ``items``, their number of ``baskets``, and ``item_baskets``, that number for each item alone.
     """
-    sample = KeySample(contents)
+    spark, sample = contents.sparkSession, KeySample(contents)
     items = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
-    largest = sizes.where(F.col("size") > OUTSIZED_ITEMS).orderBy(F.desc("size"), "basket")
-    is_set_aside = F.col("basket").isin([row.basket for row in largest.take(min(min_baskets - 1, MAX_SET_ASIDE))])
+    with scratch_folder(spark) as folder:
+        sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = materialize(sizes, folder.new_path())
+        outsized = sizes.where(F.col("size") > OUTSIZED_ITEMS).orderBy(F.desc("size"), "basket")
+        largest = [row.basket for row in outsized.take(MAX_PROBED)]
+        singles = spread_join(contents, sizes, ["basket"], "inner", sample=sample)
+        singles = spread_join(singles, items, ["item"], "inner", sample=sample)
+        singles = materialize(singles.withColumn("is_probed", F.col("basket").isin(largest)), folder.new_path())
+        probed = singles.where("is_probed").select("basket", "item") if largest else None
 
-    singles = spread_join(contents, sizes, ["basket"], "inner", sample=sample)
-    singles = materialize(spread_join(singles, items, ["item"], "inner", sample=sample))
-    set_aside = singles.where(is_set_aside).select("basket", "item")
-    occurrences = singles.where(~is_set_aside).select(
+        occurrences, level_folder = _seeds(singles, largest[: min_baskets - 1], min_baskets), scratch_folder(spark)
+        levels = []
+        for size in range(2, max_size + 1):
+            grown = _grow(occurrences)
+            levels.append(materialize(_count(grown, probed, sample).where(F.col("baskets") >= min_baskets)))
+            earlier_level, level_folder = level_folder, scratch_folder(spark)
+            if size < max_size:
+                frequent = spread_join(grown, levels[-1].select("items"), ["items"], "left_semi")
+                occurrences = materialize(frequent, level_folder.new_path())
+            earlier_level.discard()
+    return union_all(levels)
+
+
+def _seeds(singles: DataFrame, spared: list, min_baskets: int) -> DataFrame:
+    """The sets of one item from which each basket forms larger ones."""
+    probed = singles.where("is_probed")
+    shared_items = probed.groupBy("item").count().where(F.col("count") >= min_baskets)
+    forming = probed.where(~F.col("basket").isin(spared)).join(shared_items, "item", "left_semi")
+    return union_all([singles.where("NOT is_probed"), forming]).select(
         "basket",
+        "is_probed",
         F.ceil(F.col("size") / OUTSIZED_ITEMS).alias("lanes"),
         F.array("item").alias("items"),
         F.array("count").alias("item_baskets"),
     )
 
-    levels = []
-    for _ in range(2, max_size + 1):
-        grown = materialize(_grow(occurrences))
-        frequent = materialize(_count(grown, set_aside).where(F.col("baskets") >= min_baskets))
-        occurrences = spread_join(grown, frequent.select("items"), ["items"], "left_semi")
-        levels.append(frequent)
-    return union_all(levels)
-
 
 def _grow(occurrences: DataFrame) -> DataFrame:
     """Extend each set by the last item of a sibling in its basket. A large basket is shared among lanes."""
@@ -64,16 +79,19 @@ def _grow(occurrences: DataFrame) -> DataFrame:
     )
     return bases.join(siblings, ["basket", "stem", "lane"]).where("last < added").selectExpr(
         "basket",
+        "is_probed",
         "lanes",
         "array_append(items, added) AS items",
         "array_append(item_baskets, added_baskets) AS item_baskets",
     )
 
 
-def _count(occurrences: DataFrame, set_aside: DataFrame) -> DataFrame:
-    counts = occurrences.groupBy("items", "item_baskets").count()
-    held_items = counts.select("items", F.explode("items").alias("item")).join(set_aside, "item")
+def _count(occurrences: DataFrame, probed: DataFrame | None, sample: KeySample) -> DataFrame:
+    counts = occurrences.groupBy("items", "item_baskets").agg(F.count_if(~F.col("is_probed")).alias("baskets"))
+    if probed is None:
+        return counts
+    members = counts.select("items", F.explode("items").alias("item"))
+    held_items = spread_join(members, probed, ["item"], "inner", sample=sample)
     holders = held_items.groupBy("items", "basket").count().where(F.col("count") == F.size("items"))
-    further = holders.groupBy("items").agg(F.count("*").alias("further"))
-    completed = counts.join(further, "items", "left")
-    return completed.selectExpr("items", "item_baskets", "`count` + coalesce(further, 0) AS baskets")
+    completed = counts.join(holders.groupBy("items").agg(F.count("*").alias("further")), "items", "left")
+    return completed.selectExpr("items", "item_baskets", "baskets + coalesce(further, 0) AS baskets")
