@@ -12,6 +12,7 @@ from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.history import as_of_join, build_history
 from tillhouse.operators.ordered import OrderedGroups, next_row, previous_row, running_count, running_max, running_sum
 from tillhouse.operators.skew import KeySample, spread_join
+from tillhouse.plans.facts import LINE_GRAIN, with_customer_version
 from tillhouse.session import using_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "plain_shuffles")
@@ -95,3 +96,13 @@ def test_sliced_scans_equal_plain_windows(spark):
     value = F.struct("value")
     plain = [F.row_number(), F.sum("value"), F.max("value"), F.lag(value), F.lead(value)]
     assert rows_of(scanned) == rows_of(rows.select("*", *[function.over(window) for function in plain]))
+
+
+def test_the_lines_of_one_huge_order_are_shared_among_tasks(spark):
+    lines = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS order_id", "id AS product_id")
+    lines = lines.selectExpr("*", "order_id AS customer_id", "timestamp'2026-01-02' AS order_date")
+    period = "timestamp'2026-01-01' AS effective_start, timestamp(NULL) AS effective_end"
+    history = spark.sql(f"SELECT 0L AS customer_id, 'key' AS customer_key, {period}")
+    linked = with_customer_version(lines, history, "customer_key", grain=LINE_GRAIN)
+    assert linked.where("customer_key = 'key'").count() == 10_000
+    assert largest_task_share(linked) < FAIR_ENOUGH

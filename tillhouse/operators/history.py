@@ -6,7 +6,7 @@ means that it is still valid.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_per_key
@@ -60,7 +60,7 @@ def collapse_history(history: DataFrame, key: str, attributes: Sequence[str]) ->
 
 
 def as_of_join(
-    events: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str], event_id: str
+    events: DataFrame, history: DataFrame, key: str, time: str, columns: Sequence[str], event_id: Column | str
 ) -> DataFrame:
     """Add to each event the ``columns`` of its key's version that was valid at ``time``, else nulls.
 

@@ -41,7 +41,7 @@ def sales_fact(
     """
     sales = orders.select(*SALE_COLUMNS)
     sample = KeySample(sales)
-    sales = with_customer_version(sales, dim_customer, "customer_key")
+    sales = with_customer_version(sales, dim_customer, "customer_key", grain=grain)
     sales = spread_join(sales, dim_product.select("product_id", "product_key"), ["product_id"], sample=sample)
     sales = spread_join(sales, dim_store.select("store_id", "store_key"), ["store_id"], sample=sample)
     return sales.select(
@@ -58,9 +58,11 @@ def sales_fact(
     )
 
 
-def with_customer_version(orders: DataFrame, dim_customer: DataFrame, *columns: str) -> DataFrame:
+def with_customer_version(
+    orders: DataFrame, dim_customer: DataFrame, *columns: str, grain: Sequence[str] = ORDER_GRAIN
+) -> DataFrame:
     """Add ``columns`` of the customer version that was valid when each order was placed."""
-    return as_of_join(orders, dim_customer, "customer_id", "order_date", columns, event_id="order_id")
+    return as_of_join(orders, dim_customer, "customer_id", "order_date", columns, event_id=F.struct(*grain))
 
 
 def is_fully_linked() -> Column:
