@@ -1,15 +1,20 @@
 """What the checks store, and when they fail."""
 
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import feed, frame_of, rows_of
-from tillhouse.entities import ORDERS
+from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.plans.dimensions import customer_dimension, product_history
 from tillhouse.plans.star import Star
-from tillhouse.quality.feeds import gate_deliveries
+from tillhouse.quality.feeds import check_volumes, gate_deliveries
 from tillhouse.quality.histories import audit_history
-from tillhouse.quality.layers import LayersDoNotBalance, reconcile_layers, write_order_rejects
+from tillhouse.quality.layers import LayersDoNotBalance, reconcile_layers, trace_files, write_order_rejects
 from tillhouse.quality.links import MEMBER_DIMENSIONS, add_inferred_members
+from tillhouse.quality.queries import delivery_volume_check, dimension_history_audit
 from tillhouse.sources.feeds import Feeds
 
 
@@ -58,6 +63,7 @@ def test_each_fault_of_a_history_is_counted(spark):
         "gaps": 1,
         "overlaps": 2,
         "wrongly_flagged": 2,
+        "closed_last": 1,
         "passed": False,
     }
 
@@ -71,3 +77,36 @@ def test_placeholders_are_added_once_beside_the_real_members(spark, lake, star):
     assert add_inferred_members(lake, orders).isEmpty()
     products = rows_of(lake.read("gold.dim_product"), "product_id", "product_name", "is_inferred")
     assert products == [(1, "Lamp", None), (7, None, True)]
+
+
+def test_the_stored_histories_are_audited_and_a_closed_last_version_is_a_fault(spark, lake):
+    customers, products = (lake.replace(f"bronze.{kind.name}", feed(spark, kind, {})) for kind in (CUSTOMERS, PRODUCTS))
+    lake.replace("gold.dim_customer", customer_dimension(customers).withColumn("effective_end", F.now()))
+    lake.replace("gold.dim_product_history", product_history(products).union(product_history(products)))
+    audit = rows_of(dimension_history_audit(spark, lake.root), "dimension", "overlaps", "closed_last", "passed")
+    assert audit == [("dim_customer", 0, 1, False), ("dim_product_history", 1, 0, False)]
+
+
+def test_a_file_that_voids_an_order_still_shapes_silver(spark):
+    voiding = {"quantity": "0", "updated_date": "2026-02-01", "source_file": "void.csv"}
+    outdated = {"quantity": "0", "updated_date": "2025-01-01", "source_file": "old.csv"}
+    traced = trace_files(feed(spark, ORDERS, {}, {"order_id": 2}, voiding, outdated), ORDERS)
+    assert rows_of(traced) == [("first.csv", 2, 1, 0, Decimal(10)), ("old.csv", 1, 0, 0, 0), ("void.csv", 1, 0, 1, 0)]
+
+
+def loads_on(spark, entity, days):
+    first = datetime(2026, 1, 1, tzinfo=UTC)
+    return feed(spark, entity, *[{"ingest_timestamp": first + timedelta(day)} for day in days])
+
+
+def test_five_weeks_of_outage_are_all_missing_and_the_days_after_them_usual(spark):
+    checked = check_volumes(loads_on(spark, ORDERS, [*range(14), *range(49, 70), 69, 69]), date(2026, 3, 11))
+    verdicts = [verdict for _, verdict in rows_of(checked, "ingest_date", "verdict")]
+    assert verdicts == ["no_history"] * 7 + ["usual"] * 7 + ["missing"] * 35 + ["usual"] * 20 + ["high"]
+
+
+def test_a_feed_that_has_died_is_missing_until_the_last_load_of_any_other(spark, lake):
+    for entity, days in ((ORDERS, 16), (CUSTOMERS, 40), (PRODUCTS, 0)):
+        lake.replace(f"bronze.{entity.name}", loads_on(spark, entity, range(days)))
+    missing = delivery_volume_check(spark, lake.root).where("verdict = 'missing'")
+    assert rows_of(missing, "feed") == [("order_feed",)] * 24

@@ -67,10 +67,15 @@ class Star:
         """Several tables, prepared side by side."""
         return run_together(self._spark, *[partial(self.read, table) for table in tables])
 
-    def _stored_or_derived(self, table: str) -> DataFrame:
+    def stored(self, table: str) -> DataFrame | None:
+        """The table as the lake holds it, however old that is; ``None`` if it holds none."""
         folder = f"{self._lake_folder}/{table.replace('.', '/')}"
-        if self._lake_folder and table not in _ALWAYS_DERIVED and any(Location(self._spark, folder).names()):
-            return read_table_folder(self._spark, folder)
+        is_stored = self._lake_folder and any(Location(self._spark, folder).names())
+        return read_table_folder(self._spark, folder) if is_stored else None
+
+    def _stored_or_derived(self, table: str) -> DataFrame:
+        if table not in _ALWAYS_DERIVED and (stored := self.stored(table)) is not None:
+            return stored
         derive, inputs = _DERIVATIONS[table]
         rows = derive(*self.read_all(*inputs))
         return materialize(rows) if table in self._kept else rows

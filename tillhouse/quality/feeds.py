@@ -1,5 +1,6 @@
 """Checks on the bronze feeds: what they hold, what cleaning makes of it, and how it arrives."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 2 * 24 * 60 * 60
-# A day's volume is set against the same weekday of this many earlier weeks, and may be off by this factor.
+# A day's volume is set against this many earlier loads on the same weekday, and may be off by this factor.
 VOLUME_WEEKS = 4
 VOLUME_TOLERANCE = 2
 
@@ -132,27 +133,32 @@ def measure_lateness(bronze: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def check_volumes(bronze: DataFrame) -> DataFrame:
-    """Each day from the first load to the last, with its rows beside ``usual_rows`` for that weekday.
+def check_volumes(bronze: DataFrame, last_day: date | None) -> DataFrame:
+    """Each day from the feed's first load through ``last_day``, with its rows beside ``usual_rows``.
 
-    That is the median of the weeks before. ``verdict`` is 'no_history' in the first week, and later
-    'missing', 'low', 'high' or 'usual'.
+    That is the median of the latest loads on the same weekday. Days without a load are no part of it, so an outage
+    of any length stays 'missing' and leaves the next loads 'usual'. ``verdict`` may also be 'low' or 'high', and is
+    'no_history' until that weekday has had a load.
     """
     loads = bronze.groupBy(F.to_date("ingest_timestamp").alias("ingest_date")).agg(
         F.count_distinct("source_file").alias("files"), F.count("*").alias("row_count")
     )
-    calendar = day_span(bronze, "ingest_timestamp").select(each_day().alias("ingest_date"))
-    earlier_weeks = Window.partitionBy(F.dayofweek("ingest_date")).orderBy("ingest_date").rowsBetween(-VOLUME_WEEKS, -1)
+    span = day_span(bronze, "ingest_timestamp").withColumn("last_day", F.lit(last_day).cast("date"))
+    days = span.select(each_day().alias("ingest_date")).join(loads, "ingest_date", "left")
+    same_weekday = Window.partitionBy(F.dayofweek("ingest_date"))
+    days = days.withColumn("loads_so_far", F.count("row_count").over(same_weekday.orderBy("ingest_date")))
+    latest_loads = same_weekday.orderBy("loads_so_far").rangeBetween(1 - VOLUME_WEEKS, 0)
+    days = days.withColumn("median_so_far", F.percentile("row_count", 0.5).over(latest_loads))
+    days = days.withColumn("usual_rows", F.lag("median_so_far").over(same_weekday.orderBy("ingest_date")))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     verdict = (
         F.when(usual.isNull(), "no_history")
-        .when((rows == 0) & (usual > 0), "missing")
+        .when(rows.isNull(), "missing")
         .when(rows * VOLUME_TOLERANCE < usual, "low")
         .when(rows > usual * VOLUME_TOLERANCE, "high")
         .otherwise("usual")
     )
-    days = calendar.join(loads, "ingest_date", "left").fillna(0)
-    return days.withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier_weeks)).withColumn("verdict", verdict)
+    return days.select(*loads.columns, "usual_rows", verdict.alias("verdict")).fillna(0, ["files", "row_count"])
 
 
 def _rows_where(condition: str) -> Column:

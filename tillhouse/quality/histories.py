@@ -11,7 +11,8 @@ def audit_history(history: DataFrame, id_column: str) -> DataFrame:
     """One row with the size of a stored history and its faults.
 
     ``gaps`` and ``overlaps`` count the versions that end before or after the next one starts. A version is
-    ``wrongly_flagged`` if it is current but not its member's last, or the last but not current.
+    ``wrongly_flagged`` if it is current but not its member's last, or the last but not current. ``closed_last``
+    counts last versions that have an end, after which a member's sales would find none.
     """
     periods = history.select(id_column, "effective_start", "effective_end", "is_current")
     members = OrderedGroups([id_column], periods.columns[1:], KeySample(periods))
@@ -25,5 +26,6 @@ def audit_history(history: DataFrame, id_column: str) -> DataFrame:
         F.count_if(F.expr(ends_early)).alias("gaps"),
         F.count_if(F.expr(ends_late)).alias("overlaps"),
         F.count_if(F.expr("NOT (is_current <=> (following IS NULL))")).alias("wrongly_flagged"),
+        F.count_if(F.isnull("following") & F.isnotnull("effective_end")).alias("closed_last"),
     )
-    return figures.withColumn("passed", F.expr("gaps + `overlaps` + wrongly_flagged = 0"))
+    return figures.withColumn("passed", F.expr("gaps + `overlaps` + wrongly_flagged + closed_last = 0"))

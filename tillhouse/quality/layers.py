@@ -10,7 +10,15 @@ from tillhouse.operators.cleaning import standardize
 from tillhouse.operators.dedup import beside_latest, latest_per_key
 from tillhouse.operators.frames import null_safe_join, union_all
 from tillhouse.plans.facts import is_fully_linked
-from tillhouse.plans.silver import CURRENT_STATE, TEXT_RULES, TYPE_RULES, clean, is_valid_order, rules_for
+from tillhouse.plans.silver import (
+    CURRENT_STATE,
+    TEXT_RULES,
+    TYPE_RULES,
+    clean,
+    is_valid_order,
+    rules_for,
+    with_order_amount,
+)
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
@@ -79,16 +87,24 @@ def reconcile_layers(bronze_orders: DataFrame, silver_orders: DataFrame, fact_sa
 
 
 def trace_files(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Per delivered file: its rows, and how many of them are some id's current state in silver.
+    """Per delivered file: its rows, and how many of them decide what silver shows for some id.
 
-    ``current_amount`` sums the order amounts among those, and is null for other entities. A file
-    without current rows no longer shapes silver.
+    ``current_rows`` are in silver. ``voiding_rows`` are the latest states of void orders: without them, an older
+    valid state might come back. Only a file with neither no longer shapes silver. ``current_amount`` sums the
+    current order amounts, and is null for other entities.
     """
-    current = CURRENT_STATE[entity](bronze.drop("ingest_timestamp")).withColumn("is_current", F.lit(True))
-    amount = total("order_amount") if entity is ORDERS else F.lit(None).cast(TOTAL)
-    return union_all([bronze.select("source_file"), current]).groupBy("source_file").agg(
+    rows = bronze.drop("ingest_timestamp")
+    if entity is ORDERS:
+        latest = with_order_amount(latest_per_key(clean(rows, ORDERS), ["order_id"], "updated_date"))
+        deciding = latest.withColumn("is_current", is_valid_order())
+        amount = total(F.when(F.col("is_current"), F.col("order_amount")))
+    else:
+        deciding = CURRENT_STATE[entity](rows).withColumn("is_current", F.lit(True))
+        amount = F.lit(None).cast(TOTAL)
+    return union_all([bronze.select("source_file"), deciding]).groupBy("source_file").agg(
         F.count_if(F.isnull("is_current")).alias("delivered_rows"),
-        F.count("is_current").alias("current_rows"),
+        F.count_if("is_current").alias("current_rows"),
+        F.count_if(~F.col("is_current")).alias("voiding_rows"),
         amount.alias("current_amount"),
     )
 

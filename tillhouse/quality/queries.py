@@ -65,7 +65,10 @@ def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     """Flag load days on which a feed was missing, or far smaller or larger than on that weekday before."""
-    return _check_feeds(spark, folder, DATED_ENTITIES, lambda bronze, _: feeds.check_volumes(bronze))
+    delivered = Feeds.open(spark, folder)
+    load_times = union_all(delivered[entity].select("ingest_timestamp") for entity in DATED_ENTITIES)
+    last_day = load_times.agg(F.to_date(F.max("ingest_timestamp"))).first()[0]
+    return _check_feeds(spark, folder, DATED_ENTITIES, lambda bronze, _: feeds.check_volumes(bronze, last_day))
 
 
 def source_file_contribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +116,8 @@ def dimension_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.open(spark, folder)
 
     def audit(name: str, id_column: str) -> DataFrame:
-        return histories.audit_history(star.read(f"gold.{name}"), id_column).select(F.lit(name).alias("dimension"), "*")
+        history = star.stored(f"gold.{name}") or star.read(f"gold.{name}")
+        return histories.audit_history(history, id_column).select(F.lit(name).alias("dimension"), "*")
 
     audits = [partial(audit, "dim_customer", "customer_id"), partial(audit, "dim_product_history", "product_id")]
     return union_all(run_together(spark, *audits))
