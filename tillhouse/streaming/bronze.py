@@ -1,5 +1,7 @@
 """Appending CSV files to a bronze table as they appear in the raw folder, each exactly once."""
 
+import codecs
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,20 +12,22 @@ from tillhouse.entities import Entity
 from tillhouse.plans.bronze import with_load_time
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_lines, scan_csv
-from tillhouse.sources.files import list_entity_files
+from tillhouse.sources.files import list_entity_files, with_hash
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
-from tillhouse.sources.scratch import materialize, shared_folder
-from tillhouse.sources.storage import Location, OwnFolder
+from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA, quarantine_entries
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.storage import Location
 from tillhouse.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
 
-_BYTE_ORDER_MARK_BYTES = 3
+_LINELESS_CONTENTS = (b"", codecs.BOM_UTF8)
+_LINELESS_BATCH = -1
 
 
 def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> StreamingQuery:
     """Load an entity's new files into ``bronze.<entity>`` and ``quarantine.<entity>``.
 
-    Each batch owns one partition of both tables, which it overwrites if it is run again.
+    Each batch owns one partition of both tables, which it overwrites if it is run again. Files without
+    a single line never show up in a stream; they are looked for and quarantined each time it starts.
     """
     bronze, quarantine = f"bronze.{entity.name}", f"quarantine.{entity.name}"
     schemas = {bronze: entity.bronze_schema, quarantine: QUARANTINE_SCHEMA}
@@ -37,23 +41,21 @@ def stream_bronze(lake: Lake, entity: Entity, every: str | None = None) -> Strea
         lake.register_partitions(table, schemas[table], "batch_id")
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        # Files without a line never show up in the stream, but they belong in the quarantine too.
-        listed = list_entity_files(lake.spark, lake.raw_folder, entity)
-        lineless = listed.where(F.col("size_bytes") <= _BYTE_ORDER_MARK_BYTES)
-        refused_earlier = lake.read(quarantine).where(F.col("batch_id") < batch_id).where("raw_line IS NULL")
-        newly_lineless = lineless.select("file_path").join(refused_earlier, "file_path", "left_anti")
-        files = lines.select("file_path").union(newly_lineless).distinct()
-
-        work = OwnFolder(lake.spark, shared_folder(lake.spark), "tillhouse-batch")
-        try:
+        files = lines.select("file_path").distinct()
+        with scratch_folder(lake.spark) as work:
             scan = scan_csv(files, lines, lake.raw_folder, entity, keep=lambda rows: materialize(rows, work.new_path()))
             run_together(
                 lake.spark,
                 partial(write, bronze, batch_id, with_load_time(scan.rows)),
                 partial(write, quarantine, batch_id, scan.refused),
             )
-        finally:
-            work.discard()
 
+    write(quarantine, _LINELESS_BATCH, quarantine_entries(_lineless_files(lake, entity), entity, F.lit("bad_header")))
     lines = read_lines(lake.spark, lake.raw_folder, entity, streaming=True, **FILE_SOURCE_OPTIONS)
     return start_stream(lake, f"bronze_{entity.name}", lines, load, every)
+
+
+def _lineless_files(lake: Lake, entity: Entity) -> DataFrame:
+    listed = list_entity_files(lake.spark, lake.raw_folder, entity)
+    tiny = with_hash(listed.where(F.col("size_bytes").isin(*map(len, _LINELESS_CONTENTS))), lake.raw_folder)
+    return tiny.where(F.col("sha256").isin([hashlib.sha256(content).hexdigest() for content in _LINELESS_CONTENTS]))

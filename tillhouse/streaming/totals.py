@@ -1,8 +1,5 @@
 """Live totals that neither repeated deliveries, however far apart, nor a batch that is run again can inflate."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +65,7 @@ def stream_status_counts(lake: Lake, inbox: str, every: str | None = None) -> St
     The stream's state remembers every event and every count, and each batch stores the counts it changed.
     """
     states = clean(read_feed_stream(lake, inbox, ORDERS), ORDERS).select("order_id", "order_status", "updated_date")
-    events = _drop_repeats(states).dropna(subset=["order_id", "updated_date"])
+    events = states.dropna(subset=["order_id", "updated_date"]).dropDuplicates()
     counts = events.groupBy(F.window("updated_date", "1 hour"), "order_status").agg(F.count("*").alias("events"))
     hours = counts.selectExpr("window.start AS window_start", "window.end AS window_end", "order_status", "events")
 
@@ -78,13 +75,3 @@ def stream_status_counts(lake: Lake, inbox: str, every: str | None = None) -> St
             batch.merge(HOURLY_STATUS_COUNTS, batch.matching(HOURLY_STATUS_COUNTS, changed), changed)
 
     return start_stream(lake, "hourly_status_counts", hours, update, every)
-
-
-def _drop_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. A stream shuffles all copies of a row to one task, so they are thinned first."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
