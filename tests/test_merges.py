@@ -1,12 +1,14 @@
 """Merges touch little, change nothing the second time, and survive a stop at any point."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, failing_once, feed, file_stamps, local_path, rows_of
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES
 from tillhouse.incremental.batch import MergeBatch
+from tillhouse.incremental.bronze import compact_bronze
 from tillhouse.incremental.merges import merge_entities, merge_star
-from tillhouse.incremental.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
+from tillhouse.incremental.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, fit_id_blocks
 from tillhouse.plans.drills import PlannedStop
 from tillhouse.sources.feeds import Feeds
 
@@ -106,3 +108,39 @@ def test_a_delivery_never_replaces_a_fully_refreshed_table(spark, lake):
     with pytest.raises(ValueError, match="another kind of load"):
         merge_entities(lake, {STORES: feed(spark, STORES, {})})
     assert lake.read("gold.dim_store").count() == 3
+
+
+def test_one_night_leaves_most_orders_untouched_and_its_staged_files_are_only_renamed(spark, lake, data_dir):
+    orders = Feeds.open(spark, str(data_dir / "sf0.1")).orders
+    last_night = F.to_date("ingest_timestamp") == orders.agg(F.to_date(F.max("ingest_timestamp"))).first()[0]
+
+    def sizes(folder: str) -> dict[tuple, int]:
+        return {file.parts[-2:]: file.stat().st_size for file in local_path(folder).rglob("*.parquet")}
+
+    merge_entities(lake, {ORDERS: orders.where(~last_night)})
+    before = sizes(lake.folder("silver.orders"))
+    with failing_once(MergeBatch, "_complete_pending"), pytest.raises(PlannedStop):
+        merge_entities(lake, {ORDERS: orders.where(last_night)})
+    staged = sizes(lake.editions_folder("silver.orders"))
+    merge_entities(lake, {})
+    after = sizes(lake.folder("silver.orders"))
+    assert after.items() - before.items() == staged.items()
+    assert 0 < sum(staged.values()) < 0.4 * sum(after.values())
+
+
+@pytest.mark.parametrize("ids", ["id", "id * 1000003 + 7000000000000", "xxhash64(id)"])
+def test_id_blocks_ascend_and_stay_few_however_sparse_the_ids_are(spark, ids):
+    rows = spark.range(40_000).selectExpr(f"{ids} AS id").union(spark.sql(f"VALUES ({2**63 - 1}), (NULL)"))
+    blocks = [block for _, block in rows_of(rows.selectExpr("id", fit_id_blocks(rows, "id")))]
+    assert blocks == sorted(blocks)
+    assert 19 < len(set(blocks)) < 26
+
+
+def test_compaction_writes_one_file_and_is_verified_before_it_is_published(spark, lake, monkeypatch):
+    bronze = feed(spark, ORDERS, *[{"order_id": number % 50} for number in range(100)]).repartition(8)
+    assert len(compact_bronze(lake, ORDERS, bronze).inputFiles()) == 1
+    miscounted = bronze.where("order_id = 1")
+    monkeypatch.setattr(miscounted, "count", lambda: 3)
+    with pytest.raises(RuntimeError, match="cover 2 rows"):
+        compact_bronze(lake, ORDERS, miscounted)
+    assert lake.read("bronze.orders_compacted").count() == 50

@@ -1,34 +1,45 @@
 """Loading file by file ends where a full refresh does."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import failing_once, file_of, local_path, rows_of, small_source, write_files
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES
+from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES
+from tillhouse.incremental import bronze
 from tillhouse.incremental.batch import MergeBatch
 from tillhouse.incremental.bronze import update_bronze
 from tillhouse.incremental.nightly import update_lake
-from tillhouse.plans.drills import PlannedStop
-from tillhouse.plans.gold import STAR_KEYS
+from tillhouse.plans.drills import LOADED_TABLES, PlannedStop
+from tillhouse.plans.raw import land_changes
 from tillhouse.plans.refresh import refresh_lake
+from tillhouse.plans.serving import publish_views
 
-TABLES = [f"{layer}.{entity.name}" for layer in ("bronze", "silver") for entity in ENTITIES]
-TABLES += [f"gold.{name}" for name in STAR_KEYS]
 LATER = {"updated_date": "2026-02-01"}
 
 
 def contents(lake) -> dict[str, list[tuple]]:
-    """Every table without its load times and partition columns."""
-    incidental = ("ingest_timestamp", "load_minute", "id_block", "century", "month_key")
-    return {table: rows_of(lake.read(table).drop(*incidental)) for table in TABLES}
+    """Bronze and silver without load times and partition columns, and gold exactly as its views show it."""
+    publish_views(lake, lake.name)
+
+    def read(layer: str, name: str):
+        if layer == "gold":
+            return lake.spark.table(f"{lake.name}.{name}")
+        return lake.read(f"{layer}.{name}").drop("ingest_timestamp", "load_minute", "id_block")
+
+    return {table: rows_of(read(*table.split("."))) for table in LOADED_TABLES}
 
 
 def test_updates_and_refreshes_of_one_lake_agree(lake, tmp_path):
     first_night = small_source() | {"orders/orders_2.csv": file_of(ORDERS, LATER | {"quantity": "0"}, {"order_id": 3})}
     source = write_files(tmp_path / "source", first_night)
     refresh_lake(lake, source)
-    refreshed = contents(lake)
-    update_lake(lake, source)
+    refreshed, load_times = contents(lake), rows_of(lake.read("bronze.orders"), "ingest_timestamp")
+    with failing_once(bronze, "_scan_files"):
+        update_lake(lake, source)
     assert contents(lake) == refreshed
+    assert rows_of(lake.read("bronze.orders"), "ingest_timestamp") == load_times
 
     sent_again = {
         "orders/orders_2.csv": file_of(ORDERS, {"order_id": 4, "product_id": 2}),
@@ -67,3 +78,33 @@ def test_a_stopped_bronze_update_doubles_nothing_and_kept_files_keep_their_load_
     rows = rows_of(lake.read("bronze.orders"), "order_id", "quantity", "ingest_timestamp")
     kept_time = [(order_id, quantity, time == load_times.get(order_id)) for order_id, quantity, time in rows]
     assert kept_time == [(1, "1", True), (2, "5", False), (3, "5", False), (4, "5", False)]
+
+
+def test_night_after_night_ends_where_one_refresh_does(lake, data_dir, tmp_path):
+    def deliver(files: list[dict]) -> str:
+        """A file that the source removes stays in the lake, so only the written ones matter."""
+        written = {file["file_path"]: file["file_bytes"] for file in files if file["file_bytes"] is not None}
+        return write_files(tmp_path / "source", written)
+
+    source = deliver(pq.read_table(data_dir / "sf0.001/source_files.parquet").to_pylist())
+    changes = pq.read_table(data_dir / "sf0.001/source_changes.parquet").sort_by("change_id").to_pylist()
+    update_lake(lake, source, rebuild=True)
+    for nights in ((1, 2), (3,), (4,)):
+        deliver([change for change in changes if change["night"] in nights])
+        assert update_lake(lake, source).isEmpty() == (nights == (3,))
+    updated = contents(lake)
+    refresh_lake(lake, source)
+    assert [table for table, rows in contents(lake).items() if rows != updated[table]] == []
+
+
+def test_landing_reads_the_source_but_opens_no_raw_copy_that_it_knows(lake, tmp_path):
+    def alter_unnoticed(file):
+        stamp = file.stat()
+        file.write_text("new")
+        os.utime(file, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+
+    source = write_files(tmp_path / "source", {"a": "old", "b": "old"})
+    land_changes(lake, source)
+    alter_unnoticed(tmp_path / "source/a")
+    alter_unnoticed(local_path(lake.raw_folder) / "b")
+    assert rows_of(land_changes(lake, source), "file_path", "action") == [("a", "changed"), ("b", "unchanged")]

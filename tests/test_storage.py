@@ -7,6 +7,7 @@ import pytest
 from tests.support import feed, file_stamps, local_path, rows_of
 from tillhouse.entities import STORES
 from tillhouse.incremental.merges import merge_entities
+from tillhouse.plans.drills import PlannedStop, breaking_off
 from tillhouse.session import run_together, using_settings
 from tillhouse.sources import scratch
 from tillhouse.sources.lake import TABLE_FORMAT_SETTING, Lake
@@ -20,6 +21,22 @@ def test_replacing_a_table_replaces_its_schema(spark, lake):
     assert rows_of(spark.read.parquet(f"{lake.root}/silver/things")) == [("a",)]
 
 
+@pytest.mark.parametrize("partition_column", [None, "part"])
+def test_a_write_that_fails_leaves_the_old_table_by_name_and_by_folder(spark, lake, partition_column):
+    def refuse(staged):
+        raise PlannedStop(f"{staged.count()} rows")
+
+    old, new = spark.sql("SELECT 'old' AS name, 1 AS part"), spark.range(9).selectExpr("id", "int(id % 2) AS part")
+    lake.replace("silver.things", old, partition_column)
+    with pytest.raises(Exception, match="broke off"):
+        lake.replace("silver.things", breaking_off(new), partition_column)
+    with pytest.raises(PlannedStop, match="9 rows"):
+        lake.replace("silver.things", new, partition_column, verify=refuse)
+    for readable in (spark.table(f"{lake.name}_silver.things"), spark.read.parquet(lake.folder("silver.things"))):
+        assert rows_of(readable) == [("old", 1)]
+    assert not list(local_path(lake.editions_folder("silver.things")).glob("*/*.parquet"))
+
+
 def test_tables_are_found_again_under_a_new_catalog_name(spark, lake):
     lake.replace("silver.things", spark.range(2))
     merge_entities(lake, {STORES: feed(spark, STORES, {})})

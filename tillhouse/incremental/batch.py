@@ -1,9 +1,8 @@
 """Changing several Parquet tables together, in a way that survives a stop at any point.
 
-Spark cannot overwrite a partition in one step. So the new partitions of all tables are first written
-to a staging folder. Then one small journal file records them, and only then are they copied over the
-old ones. A batch that stops before the journal is written never happened; one that stops after it is
-completed by the next batch.
+The new partitions of all tables are first written to staging folders. Then one small journal file
+records them, and only then are they renamed into place, so each row is encoded once. A batch that stops
+before the journal is written never happened; one that stops after it is completed by the next batch.
 """
 
 from collections import defaultdict
@@ -14,13 +13,13 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.incremental.tables import MergedTable
+from tillhouse.incremental.tables import MergedTable, fit_id_blocks
 from tillhouse.operators.changes import apply_changes, as_inserts, change_log, net_changes
 from tillhouse.operators.frames import empty_frame, having_keys_of
 from tillhouse.session import run_together
-from tillhouse.sources.lake import Lake, partition_name
+from tillhouse.sources.lake import Lake, divided, partition_name
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import Location, OwnFolder
 
 Partitions = list[int | None]
@@ -29,12 +28,11 @@ _lake_locks: dict[str, Lock] = defaultdict(Lock)
 
 
 class Replacement(NamedTuple):
-    """Partitions of a table, and the folder with their new content. None: they were written in place."""
+    """A table and the folder with some new partitions for it. None: the table is new and already in place."""
 
     table: str
     schema: str
     partition_column: str
-    partitions: Partitions
     staged_in: str | None
 
 
@@ -65,10 +63,12 @@ class MergeBatch:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.spark = lake.spark
-        self._staging = OwnFolder(lake.spark, lake.control_path("staging"), "batch")
+        self._scratch = scratch_folder(lake.spark)
+        self._staged: list[OwnFolder] = []
         self._journal = Location(lake.spark, lake.control_path("merges.json"))
         recorded = self._journal.read_json() or {}
         self._versions: dict[str, int] = recorded.get("versions", {})
+        self._id_blocks: dict[str, str] = recorded.get("id_blocks", {})
         self._given_up: set[str] = set(recorded.get("given_up", []))
         self._existing = set(self._versions) - self._given_up
         self._seen: dict[str, dict[str, int]] = recorded.get("seen", {})
@@ -91,7 +91,16 @@ class MergeBatch:
 
     def near(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored partitions in which ``rows`` would lie."""
-        return self.stored(table, partitions_of(table, rows) if self.has(table) else None)
+        return self.stored(table, self.partitions_of(table, rows))
+
+    def partitions_of(self, table: MergedTable, rows: DataFrame) -> Partitions:
+        """The partitions in which ``rows`` lie, a list no longer than the table has folders; none if it is new."""
+        if not self.has(table):
+            return []
+        return [value for (value,) in rows.selectExpr(self.partition_sql(table)).distinct().collect()]
+
+    def partition_sql(self, table: MergedTable) -> str:
+        return table.partition_sql or self._id_blocks[table.name]
 
     def matching(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. Only their partitions are read."""
@@ -102,10 +111,9 @@ class MergeBatch:
         change = self._pending.get(table.name)
         if change is None:
             return self.stored(table)
-        folders = self._partition_folders(self.lake.folder(table.name))
-        if change.staged_in:
-            folders = (folders - self._places(table, change.partitions)) | self._partition_folders(change.staged_in)
-        return self._read(table, folders)
+        parents = filter(None, [self.lake.folder(table.name), change.staged_in])
+        newest = {name: f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()}
+        return self._read(table, set(newest.values()))
 
     def unseen_changes(self, table: MergedTable, reader: MergedTable) -> DataFrame | None:
         """The net changes to ``table`` since the last batch that asked on behalf of ``reader``, if any.
@@ -136,24 +144,31 @@ class MergeBatch:
             return as_inserts(self.current(table))
         version = self._versions[table.name] + 1
         log = self.lake.replace_partition(table.log_name, "version", version, change_log(before, after, table.keys))
-        partitions = partitions_of(table, log)
+        partitions = self.partitions_of(table, log)
         self.replace_partitions(table, partitions, apply_changes(self.stored(table, partitions), log, table.keys))
         return log
 
     def replace_partitions(self, table: MergedTable, partitions: Partitions, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these partitions; of a new table, its whole content."""
-        folder, column = self.lake.folder(table.name), table.partition_column
+        column, is_new = table.partition_column, not self.has(table)
         if table.name not in self._given_up:
             self.lake.require_layout(table.name, column)
-        if self.has(table) and not partitions:
+        if not is_new and not partitions:
             return
-        # A new table has no readers until the journal lists it, so it is written in place.
-        staged_in = self._staging.new_path() if self.has(table) else None
-        divided = rows.withColumn(column, F.expr(table.partition_sql)).hint("rebalance", column)
-        divided.write.option("partitionOverwriteMode", "static").parquet(staged_in or folder, "overwrite", column)
+        if is_new and not table.partition_sql:
+            self._id_blocks[table.name] = fit_id_blocks(rows, table.id_column)
+        self._staged.append(staged := self.lake.staging_folder(table.name))
+        order = [table.id_column] if table.id_column else []
+        self.lake.write_folder(staged.qualified, divided(rows, column, self.partition_sql(table), *order), column)
+        for emptied in {partition_name(column, value) for value in partitions} - set(staged.names()):
+            empty_frame(self.spark, table.schema).write.parquet(f"{staged.qualified}/{emptied}")
+        if is_new:
+            # No merge reads a new table until the journal lists it, so it need not wait for the others.
+            self.lake.swap_in(table.name, staged.qualified)
+            self.lake.unregister(table.name)
         self._versions[table.name] = self._versions.get(table.name, 0) + 1
         self._given_up.discard(table.name)
-        self._pending[table.name] = Replacement(table.name, table.schema, column, partitions, staged_in)
+        self._pending[table.name] = Replacement(table.name, table.schema, column, None if is_new else staged.qualified)
 
     def start_over(self, tables: Sequence[MergedTable]) -> None:
         """Give up these tables and those that follow their changes: the next merge into each writes it anew."""
@@ -165,7 +180,7 @@ class MergeBatch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the batch ends."""
-        path = self._staging.new_path()
+        path = self._scratch.new_path()
         rows.write.parquet(path)
         # Rows of a stream belong to a session without adaptive execution; this brings them into ours.
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -175,7 +190,8 @@ class MergeBatch:
         self._complete_pending()
 
     def discard_staging(self) -> None:
-        self._staging.discard()
+        for folder in (self._scratch, *self._staged):
+            folder.discard()
 
     def _partition_folders(self, folder: str) -> set[str]:
         return {f"{folder}/{name}" for name in Location(self.spark, folder).names()}
@@ -193,6 +209,7 @@ class MergeBatch:
         self._journal.write_json(
             {
                 "versions": self._versions,
+                "id_blocks": self._id_blocks,
                 "given_up": sorted(self._given_up),
                 "seen": self._seen,
                 "notes": self.notes,
@@ -206,23 +223,9 @@ class MergeBatch:
         self._write_journal()
 
     def _complete(self, change: Replacement) -> None:
-        column = change.partition_column
-        if not self.lake.has_layout(change.table, column):
+        if not self.lake.has_layout(change.table, change.partition_column):
             # A full refresh has replaced the table since the batch stopped.
             return
         if change.staged_in:
-            staged = self.spark.read.schema(f"{change.schema}, {column} int").parquet(change.staged_in)
-            writer = staged.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.lake.folder(change.table), "overwrite", column)
-            filled = set(Location(self.spark, change.staged_in).names())
-            for value in change.partitions:
-                if partition_name(column, value) not in filled:
-                    self.lake.replace_partition(change.table, column, value, empty_frame(self.spark, change.schema))
-        else:
-            self.lake.unregister(change.table)
-        self.lake.register_partitions(change.table, change.schema, column)
-
-
-def partitions_of(table: MergedTable, rows: DataFrame) -> Partitions:
-    """The partitions in which ``rows`` lie: a list no longer than the table has folders."""
-    return [value for (value,) in rows.selectExpr(table.partition_sql).distinct().collect()]
+            self.lake.swap_in(change.table, change.staged_in, by_partition=True)
+        self.lake.register_partitions(change.table, change.schema, change.partition_column)

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, Entity
-from tillhouse.incremental.batch import MergeBatch, merge_batch, partitions_of
-from tillhouse.incremental.tables import BRONZE, LOADED_FILES, QUARANTINE, MergedTable
+from tillhouse.entities import ENTITIES, LINEAGE, Entity
+from tillhouse.incremental.batch import MergeBatch, merge_batch
+from tillhouse.incremental.tables import BRONZE, LOADED_FILES, QUARANTINE, WITHDRAWN, MergedTable
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import spread_join
+from tillhouse.plans.raw import fingerprint_raw
 from tillhouse.session import run_together, using_settings
 from tillhouse.sources.csv_files import read_lines, scan_csv
 from tillhouse.sources.files import belongs_to, list_entity_files, with_hash
@@ -18,6 +20,7 @@ from tillhouse.sources.json_files import read_documents, scan_json
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw_scan import RawScan, match_files
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Location
 
 _FILE_STAMP = ["file_path", "size_bytes", "modified_ns"]
 # Adaptive execution merges an aggregation's partitions to between these sizes, and each becomes one file.
@@ -45,6 +48,36 @@ def update_bronze(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFram
     return files.selectExpr("file_path AS source_file", "action")
 
 
+def adopt_bronze(batch: MergeBatch) -> None:
+    """Take over the bronze tables of a full refresh, so that their files are not loaded again.
+
+    A table is left to be reloaded if any of its raw files has landed since it was written.
+    """
+    lake = batch.lake
+    raw_files = fingerprint_raw(lake)
+
+    def adopt(entity: Entity) -> DataFrame:
+        tables, files = (BRONZE[entity], QUARANTINE[entity]), raw_files.where(belongs_to(entity))
+        landed_ns = files.agg(F.max("modified_ns")).first()[0] or 0
+        if not all(_was_refreshed_since(lake, table.name, landed_ns) for table in tables):
+            return batch.stored(LOADED_FILES)
+        batch.replace_partitions(BRONZE[entity], [], lake.read(BRONZE[entity].name).select(*entity.columns, *LINEAGE))
+        refused = lake.read(QUARANTINE[entity].name)
+        mentions = union_all([batch.current(BRONZE[entity]).withColumnRenamed("source_file", "file_path"), refused])
+        load_time = F.coalesce(F.min("ingest_timestamp"), F.lit(datetime.now(UTC))).alias("ingest_timestamp")
+        load_times = batch.materialize(mentions.groupBy("file_path").agg(load_time))
+        batch.replace_partitions(QUARANTINE[entity], [], spread_join(refused, load_times, ["file_path"]))
+        return files.join(load_times, "file_path")
+
+    adopted = run_together(lake.spark, *[partial(adopt, entity) for entity in ENTITIES])
+    batch.merge(LOADED_FILES, batch.stored(LOADED_FILES), union_all(adopted))
+
+
+def _was_refreshed_since(lake: Lake, table: str, moment_ns: int) -> bool:
+    marker = Location(lake.spark, f"{lake.folder(table)}/_SUCCESS")
+    return lake.has_layout(table, None) and marker.exists() and marker.modified_ns > moment_ns
+
+
 def _inspect(batch: MergeBatch, entities: Sequence[Entity]) -> DataFrame:
     """Each raw file with its action, and its earlier load time if it has one.
 
@@ -80,19 +113,26 @@ def _load_files(batch: MergeBatch, entity: Entity, files: DataFrame, load_time:
         return
     scan = _scan_files(batch, entity, files, oldest_ns or 0)
     load_times = files.select(F.explode(F.array("ingest_timestamp", load_time)).alias("ingest_timestamp"))
-    loads = partitions_of(BRONZE[entity], load_times.dropna()) if batch.has(BRONZE[entity]) else []
+    loads = batch.partitions_of(BRONZE[entity], load_times.dropna())
+    reloaded = files.where("action = 'reloaded'")
 
     def replace_rows(table: MergedTable, rows: DataFrame) -> None:
         rows = rows.withColumn("ingest_timestamp", load_time)
         if loads:
-            reloaded = files.where("action = 'reloaded'")
             rows = rows.unionByName(match_files(batch.stored(table, loads), reloaded, "left_anti", *table.keys))
         batch.replace_partitions(table, loads, rows)
 
+    def record_withdrawn_ids(table: MergedTable) -> None:
+        if loads and not reloaded.isEmpty():
+            withdrawn = match_files(batch.stored(BRONZE[entity], loads), reloaded, column="source_file")
+            ids = withdrawn.select(entity.id_column, "source_file", load_time.alias("ingest_timestamp")).distinct()
+            batch.replace_partitions(table, loads, ids.unionByName(batch.stored(table, loads)))
+
     run_together(
         batch.spark,
         partial(replace_rows, BRONZE[entity], scan.rows),
         partial(replace_rows, QUARANTINE[entity], scan.refused),
+        partial(record_withdrawn_ids, WITHDRAWN[entity]),
     )
 
 
@@ -109,7 +149,7 @@ def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
     """Write ``bronze.<entity>_compacted``: each distinct raw record once, in few large files.
 
     A record keeps the lineage of its first delivery, and gains ``last_ingest_timestamp`` and the
-    number of its ``copies``. The job fails unless the copies add up to the input.
+    number of its ``copies``. Unless the copies add up to the input, the job fails and the earlier table stays.
     """
     # This aggregation sorts. A hash in front spares it from comparing whole records that share an id.
     records = bronze.groupBy(F.xxhash64(*entity.columns), *entity.columns).agg(
@@ -118,9 +158,11 @@ def compact_bronze(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
     )
     flat = records.select(*entity.columns, "first.source_file", "first.ingest_timestamp", *records.columns[-2:])
+
+    def verify(compacted: DataFrame) -> None:
+        covered, delivered = compacted.agg(F.sum("copies")).first()[0] or 0, bronze.count()
+        if covered != delivered:
+            raise RuntimeError(f"compacted {entity.name} cover {covered} rows, but {delivered} were delivered")
+
     with using_settings(lake.spark, _LARGE_FILES):
-        compacted = lake.replace(f"bronze.{entity.name}_compacted", flat)
-    covered, delivered = compacted.agg(F.sum("copies")).first()[0] or 0, bronze.count()
-    if covered != delivered:
-        raise RuntimeError(f"compacted {entity.name} cover {covered} rows, but {delivered} were delivered")
-    return compacted
+        return lake.replace(f"bronze.{entity.name}_compacted", flat, verify=verify)

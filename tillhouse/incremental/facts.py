@@ -48,19 +48,32 @@ def update_fact(batch: MergeBatch) -> DataFrame:
 
 
 def _orders_of_changed_members(orders: DataFrame, member_changes: dict[str, DataFrame]) -> DataFrame:
-    """The orders whose keys may be out of date. A customer version matters only to orders from its start on."""
-    sample = KeySample(orders)
-    conditions = []
+    """The orders whose keys may be out of date. A customer version matters only to orders from its start on.
+
+    The scan is told the bounds of the changes, so that it skips the files of orders that are too old for them.
+    """
+    changed, in_bounds, affected = {}, F.lit(False), F.lit(False)
     for id_column, log in member_changes.items():
-        come_or_gone = log.where("change_type IN ('insert', 'delete')")
-        if "effective_start" in log.columns:
-            members = come_or_gone.groupBy(id_column).agg(F.min("effective_start").alias("changed_from"))
-            conditions.append("order_date >= changed_from")
+        is_dated = "effective_start" in log.columns
+        since = F.min("effective_start" if is_dated else F.lit(True)).alias(f"since_{id_column}")
+        members = log.where("change_type IN ('insert', 'delete')").groupBy(id_column).agg(since).dropna()
+        earliest = F.unix_micros(F.min(f"since_{id_column}")) if is_dated else F.lit(None)
+        low, high, micros = members.agg(F.min(id_column), F.max(id_column), earliest).first()
+        if low is None:
+            continue
+        changed[id_column] = members
+        if is_dated:
+            is_recent = F.col("order_date") >= F.timestamp_micros(F.lit(micros))
+            in_bounds |= F.col(id_column).between(low, high) & is_recent
+            affected |= F.col("order_date") >= F.col(f"since_{id_column}")
         else:
-            members = come_or_gone.selectExpr(id_column, f"true AS changed_{id_column}")
-            conditions.append(f"changed_{id_column}")
+            in_bounds |= F.col(id_column).between(low, high)
+            affected |= F.col(f"since_{id_column}")
+    orders = orders.where(in_bounds)
+    sample = KeySample(orders)
+    for id_column, members in changed.items():
         orders = spread_join(orders, members, [id_column], sample=sample)
-    return orders.where(" OR ".join(conditions)).select(*SALE_COLUMNS)
+    return orders.where(affected).select(*SALE_COLUMNS)
 
 
 def _link(batch: MergeBatch, orders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, DATED_ENTITIES, ORDERS, PRODUCTS, STORES, Entity
-from tillhouse.incremental.batch import MergeBatch, merge_batch, partitions_of
+from tillhouse.incremental.batch import MergeBatch, merge_batch
 from tillhouse.incremental.facts import update_fact
 from tillhouse.incremental.tables import (
     DIM_CUSTOMER,
@@ -46,9 +46,9 @@ def stored_order_states(batch: MergeBatch, orders: DataFrame) -> DataFrame:
     """The latest known state, valid or void, of each ``order_id`` in ``orders``."""
     if not batch.has(SILVER_ORDERS):
         return batch.stored(VOIDED_ORDERS)
-    partitions = partitions_of(SILVER_ORDERS, orders)
-    valid = batch.stored(SILVER_ORDERS, partitions).drop("order_amount")
-    states = valid.unionByName(batch.stored(VOIDED_ORDERS, partitions))
+    tables = (SILVER_ORDERS, VOIDED_ORDERS)
+    valid, void = run_together(batch.spark, *[partial(batch.near, table, orders) for table in tables])
+    states = valid.drop("order_amount").unionByName(void)
     return batch.materialize(having_keys_of(states, orders, ["order_id"]))
 
 

@@ -1,14 +1,16 @@
 """The nightly load: from a source folder to the star schema, touching only what the new files change."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.incremental import tables
 from tillhouse.incremental.batch import MergeBatch, merge_batch
-from tillhouse.incremental.bronze import update_bronze
+from tillhouse.incremental.bronze import adopt_bronze, update_bronze
 from tillhouse.incremental.facts import update_fact
 from tillhouse.incremental.merges import MERGES, merge_silver_members, settle_orders, stored_order_states
 from tillhouse.operators.changes import new_rows, old_rows
@@ -29,31 +31,36 @@ _DIMENSION_FROM_BRONZE = {
     PRODUCTS: (tables.DIM_PRODUCT, lambda bronze: product_dimension(current_products(bronze))),
     STORES: (tables.DIM_STORE, lambda bronze: store_dimension(current_stores(bronze))),
 }
-_ORDER_STATES = (tables.SILVER_ORDERS, tables.VOIDED_ORDERS)
 MAINTAINED_TABLES = (
     tables.LOADED_FILES,
     *tables.BRONZE.values(),
     *tables.QUARANTINE.values(),
+    *tables.WITHDRAWN.values(),
     *tables.SILVER_MEMBERS.values(),
-    *_ORDER_STATES,
+    tables.SILVER_ORDERS,
+    tables.VOIDED_ORDERS,
     *[dimension for dimension, _ in _DIMENSION_FROM_BRONZE.values()],
     tables.DIM_DATE,
     tables.FACT_SALES,
 )
 
 
-def update_lake(lake: Lake, source: str) -> DataFrame:
+def update_lake(lake: Lake, source: str, rebuild: bool = False) -> DataFrame:
     """Land, load and merge what is new in a source folder, and return the fact's change log.
 
     The tables end as a full refresh of the raw folder would leave them, also if a file was sent again
     with other content; only the calendar never shrinks. Each step remembers how far it got, so a stopped
-    run is simply started again. A full refresh remembers nothing, so the first run after one loads all files.
+    run is simply started again. The first run after a full refresh loads no file again, but has to lay the
+    tables out for merges, once. With ``rebuild``, all raw files are loaded anew.
     """
-    land_changes(lake, source)
-    if not all(lake.has_layout(table.name, table.partition_column) for table in MAINTAINED_TABLES):
-        logger.info("another kind of load wrote these tables; rebuilding them from the raw folder")
+    if rebuild or not all(lake.has_layout(table.name, table.partition_column) for table in MAINTAINED_TABLES):
+        logger.info("laying out all tables anew")
         with merge_batch(lake) as batch:
             batch.start_over(MAINTAINED_TABLES)
+        if not rebuild:
+            with merge_batch(lake) as batch:
+                adopt_bronze(batch)
+    land_changes(lake, source)
     update_bronze(lake)
     with merge_batch(lake) as batch:
         file_log = batch.unseen_changes(tables.LOADED_FILES, tables.FACT_SALES)
@@ -73,13 +80,12 @@ def _merge_files(batch: MergeBatch, entity: Entity, file_log: DataFrame) -> None
     if loaded.isEmpty():
         return
     delivery = batch.materialize(_from_files(batch.near(bronze, loaded), loaded))
-    withdrawn = old_rows(loads).join(loaded, "file_path", "left_semi")
-    if withdrawn.isEmpty():
+    sent_again = old_rows(loads).join(loaded, "file_path", "left_semi")
+    if sent_again.isEmpty():
         _merge_rows(batch, entity, delivery)
-    elif entity is ORDERS:
-        _restate_orders(batch, delivery, withdrawn)
     else:
-        _restate_members(batch, entity)
+        editions = union_all([delivery, _from_files(batch.stored(tables.WITHDRAWN[entity]), sent_again)])
+        _restate(batch, entity, batch.materialize(editions.select(entity.id_column).distinct()))
 
 
 def _merge_rows(batch: MergeBatch, entity: Entity, delivery: DataFrame) -> None:
@@ -89,20 +95,24 @@ def _merge_rows(batch: MergeBatch, entity: Entity, delivery: DataFrame) -> None:
     run_together(batch.spark, *merges)
 
 
-def _restate_orders(batch: MergeBatch, delivery: DataFrame, withdrawn: DataFrame) -> None:
-    """Settle anew, from all their bronze rows, the delivered orders and those whose state was withdrawn."""
-    states = union_all(map(batch.stored, _ORDER_STATES)).select("order_id", "source_file")
-    orders = batch.materialize(union_all([delivery, _from_files(states, withdrawn)]).select("order_id").distinct())
-    history = spread_join(batch.stored(tables.BRONZE[ORDERS]), orders, ["order_id"], "left_semi", nulls_match=True)
-    settle_orders(batch, stored_order_states(batch, orders), clean(history, ORDERS))
+def _restate(batch: MergeBatch, entity: Entity, ids: DataFrame) -> None:
+    """Settle these ids anew from all their bronze rows. The scan skips files whose ids are all smaller or larger."""
+    id_column = F.col(entity.id_column)
+    low, high, has_null = ids.agg(F.min(id_column), F.max(id_column), F.bool_or(id_column.isNull())).first()
+    in_bounds = id_column.between(low, high) | (id_column.isNull() & F.lit(bool(has_null)))
 
+    def of_ids(rows: DataFrame) -> DataFrame:
+        return batch.materialize(spread_join(rows.where(in_bounds), ids, ids.columns, "left_semi", nulls_match=True))
 
-def _restate_members(batch: MergeBatch, entity: Entity) -> None:
-    """Derive all members anew: dimensions keep no lineage that would tell which a withdrawn file had decided."""
-    bronze = batch.stored(tables.BRONZE[entity])
-    derivations = [(tables.SILVER_MEMBERS[entity], CURRENT_STATE[entity]), _DIMENSION_FROM_BRONZE[entity]]
-    merges = [partial(batch.merge, table, batch.stored(table), derive(bronze)) for table, derive in derivations]
-    run_together(batch.spark, *merges)
+    def derive_anew(table: tables.MergedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
+        batch.merge(table, of_ids(batch.near(table, ids)), derive(history))
+
+    history = of_ids(batch.stored(tables.BRONZE[entity]))
+    if entity is ORDERS:
+        settle_orders(batch, stored_order_states(batch, ids), clean(history, ORDERS))
+    else:
+        silver = partial(derive_anew, tables.SILVER_MEMBERS[entity], CURRENT_STATE[entity])
+        run_together(batch.spark, silver, partial(derive_anew, *_DIMENSION_FROM_BRONZE[entity]))
 
 
 def _from_files(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -2,24 +2,32 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, STORES
 from tillhouse.sources.raw_scan import QUARANTINE_SCHEMA
 
-# Neighbouring ids share a folder, so a delivery about recent orders touches few folders; the runs are
-# dealt over a fixed number of folders, so sparse ids cannot produce more.
-IDS_PER_RUN = 1_000_000
-ID_BLOCKS = 1024
+ID_BLOCKS_SETTING = "spark.tillhouse.idBlocks"
+DEFAULT_ID_BLOCKS = 128
+MIN_BLOCK_ROWS = 2_000
+# Ids this many times further out than a new table's are wide share the outermost block.
+MAX_GROWTH = 256
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one folder per value of ``partition_sql``, an integer expression over its columns."""
+    """A table with one folder per value of ``partition_sql``, an integer expression over its columns.
+
+    Without that expression, each folder holds a range of ``id_column``.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     partition_column: str
-    partition_sql: str
+    partition_sql: str | None = None
+    id_column: str | None = None
 
     @property
     def log_name(self) -> str:
@@ -28,8 +36,22 @@ class MergedTable:
 
 
 def by_id_block(name: str, schema: str, keys: tuple[str, ...], id_column: str | None = None) -> MergedTable:
-    block = f"int(pmod({id_column or keys[0]} div {IDS_PER_RUN}, {ID_BLOCKS}))"
-    return MergedTable(name, schema, keys, "id_block", block)
+    return MergedTable(name, schema, keys, "id_block", id_column=id_column or keys[0])
+
+
+def fit_id_blocks(rows: DataFrame, id_column: str) -> str:
+    """SQL for the block of an id, such that a new table's ``rows`` fill about as many blocks as the session asks.
+
+    Neighbouring ids share a block and higher ids open new ones, so a delivery about recent ids touches few folders.
+    The width follows the ids' own spacing and ignores the outermost, so sparse or stray ids make no more folders.
+    """
+    wanted = int(rows.sparkSession.conf.get(ID_BLOCKS_SETTING, str(DEFAULT_ID_BLOCKS)))
+    count, bounds = rows.agg(F.count(id_column), F.percentile_approx(id_column, [0.02, 0.98], 1000)).first()
+    low, high = bounds or (0, 0)
+    blocks = max(min(count // MIN_BLOCK_ROWS, wanted), 1)
+    width = min(max((high - low) // blocks, MIN_BLOCK_ROWS), 2**62)
+    outermost = wanted * MAX_GROWTH
+    return f"int(least(greatest({id_column} div {width} - ({low // width}), -{outermost}), {outermost}))"
 
 
 def by_year(name: str, schema: str, keys: tuple[str, ...], moment: str) -> MergedTable:
@@ -51,6 +73,15 @@ QUARANTINE = {
     entity: by_load(f"quarantine.{entity.name}", f"{QUARANTINE_SCHEMA}, ingest_timestamp timestamp", "file_path")
     for entity in ENTITIES
 }
+# The ids that the earlier editions of re-sent files held.
+WITHDRAWN = {
+    entity: by_load(
+        f"audit.withdrawn_{entity.name}",
+        f"{entity.id_column} bigint, source_file string, ingest_timestamp timestamp",
+        "source_file",
+    )
+    for entity in ENTITIES
+}
 
 _ORDER_STATE = (
     "order_id bigint, customer_id bigint, product_id bigint, store_id bigint, order_date timestamp,"
@@ -94,4 +125,6 @@ FACT_SALES = MergedTable(
     ("order_id",),
     partition_column="month_key",
     partition_sql="int(date_key div 100)",
+    id_column="order_id",
 )
+STAR = (DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_DATE, FACT_SALES)

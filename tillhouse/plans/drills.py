@@ -1,9 +1,24 @@
 """Restart drills: stop a load on purpose, to show that what is stored is enough to finish it."""
 
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.entities import ENTITIES
+from tillhouse.functions.money import TOTAL, total
+from tillhouse.plans.gold import STAR_KEYS
 from tillhouse.sources.lake import Lake
 
+LOADED_TABLES = (
+    *(f"{layer}.{entity.name}" for layer in ("bronze", "silver") for entity in ENTITIES),
+    *(f"gold.{name}" for name in STAR_KEYS),
+)
+_AMOUNTS = {"silver.orders": "order_amount", "gold.fact_sales": "sales_amount"}
+_PLANNED_FAILURE = "a drill broke off this write"
+
 
 class PlannedStop(Exception):
     """The stop that a drill asked for."""
@@ -16,9 +31,9 @@ class StoppingLake(Lake):
         super().__init__(lake.spark, lake.root, lake.name)
         self._stop_before = stop_before
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_column: str | None = None, **options) -> DataFrame:
         self._stop_at(table)
-        return super().replace(table, rows)
+        return super().replace(table, rows, partition_column, **options)
 
     def replace_partition(self, table: str, column: str, value: int | None, rows: DataFrame) -> DataFrame:
         self._stop_at(table)
@@ -27,3 +42,42 @@ class StoppingLake(Lake):
     def _stop_at(self, table: str) -> None:
         if table == self._stop_before:
             raise PlannedStop(f"stopped before writing {table}")
+
+
+class FailingLake(Lake):
+    """The same lake, but each loaded table's write breaks off once, is reported, and is then repeated."""
+
+    def __init__(self, lake: Lake, on_failure: Callable[[str, Exception], None]):
+        super().__init__(lake.spark, lake.root, lake.name)
+        self._on_failure = on_failure
+
+    def replace(self, table: str, rows: DataFrame, partition_column: str | None = None, **options) -> DataFrame:
+        if table in LOADED_TABLES:
+            try:
+                super().replace(table, breaking_off(rows), partition_column, **options)
+            except (PySparkException, Py4JJavaError) as failure:
+                if _PLANNED_FAILURE not in str(failure):
+                    raise
+                self._on_failure(table, failure)
+        return super().replace(table, rows, partition_column, **options)
+
+
+def breaking_off(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more partition, whose task fails when the others have begun to write."""
+    failure = F.raise_error(F.concat_ws(" ", F.lit(_PLANNED_FAILURE), "id"))
+    last = rows.sparkSession.range(1, numPartitions=1).select(*[failure.cast(field.dataType) for field in rows.schema])
+    return rows.union(last)
+
+
+def figures_as_served(lake: Lake, table: str, view_schema: str) -> DataFrame:
+    """A loaded table's rows, distinct keys and amount as readers find them now: by name, or gold through its view."""
+    layer, name = table.split(".")
+    rows = lake.spark.table(f"{view_schema}.{name}" if layer == "gold" else lake.catalog_name(table))
+    amount = total(_AMOUNTS[table]) if table in _AMOUNTS else F.lit(None).cast(TOTAL)
+    return rows.agg(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(rows.columns[0]).alias("distinct_keys"),
+        amount.alias("amount"),
+    )

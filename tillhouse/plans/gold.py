@@ -10,7 +10,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.dimensions import customer_dimension, date_dimension, product_dimension, store_dimension
 from tillhouse.plans.facts import is_fully_linked, sales_fact
 from tillhouse.session import run_together
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, divided
 
 STAR_KEYS = {
     "dim_customer": "customer_key",
@@ -19,6 +19,8 @@ STAR_KEYS = {
     "dim_date": "date_key",
     "fact_sales": "sales_key",
 }
+# Merges call theirs month_key, and tell by the name which kind of load wrote the fact.
+FACT_MONTH = "sales_month"
 
 
 def build_star(read: Callable[[str], DataFrame], store: Callable[[str, DataFrame], DataFrame]) -> None:
@@ -39,8 +41,14 @@ def build_star(read: Callable[[str], DataFrame], store: Callable[[str, DataFrame
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Replace the five gold tables."""
-    build_star(lake.read, lambda name, rows: lake.replace(f"gold.{name}", rows))
+    """Replace the five gold tables. The fact gets one folder per month."""
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        if name == "fact_sales":
+            return lake.replace("gold.fact_sales", divided(rows, FACT_MONTH, "int(date_key div 100)"), FACT_MONTH)
+        return lake.replace(f"gold.{name}", rows)
+
+    build_star(lake.read, store)
 
 
 def gold_totals(lake: Lake) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
 from tillhouse.operators.skew import spread_join
-from tillhouse.sources.files import belongs_to, compute, copying, list_files, with_comparison, with_hash
+from tillhouse.sources.files import belongs_to, copying, list_files, with_hash
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 
+_INVENTORY = "audit.raw_files"
+_STAMP = ["file_path", "size_bytes", "modified_ns"]
+
 
 def land_all(lake: Lake, source: str) -> DataFrame:
     """Copy every source file, byte for byte, to the same path in the raw folder.
@@ -18,36 +21,51 @@ def land_all(lake: Lake, source: str) -> DataFrame:
     ``audit.raw_files``: size and SHA-256 of each file now in the raw folder, and ``in_source``.
     """
     copied = materialize(copying(_list_source(lake, source).select("file_path"), source, lake.raw_folder))
-    left_over = list_files(lake.spark, lake.raw_folder).select("file_path").join(copied, "file_path", "left_anti")
-    kept = with_hash(left_over, lake.raw_folder)
-    inventory = copied.withColumn("in_source", F.lit(True)).unionByName(kept.withColumn("in_source", F.lit(False)))
-    return lake.replace("audit.raw_files", inventory)
+    listed = list_files(lake.spark, lake.raw_folder).select("file_path", "modified_ns")
+    kept = with_hash(listed.join(copied, "file_path", "left_anti"), lake.raw_folder)
+    fresh = copied.withColumn("in_source", F.lit(True)).join(listed, "file_path")
+    return lake.replace(_INVENTORY, fresh.unionByName(kept.withColumn("in_source", F.lit(False)))).drop("modified_ns")
 
 
 def land_changes(lake: Lake, source: str) -> DataFrame:
     """Copy only the source files that the raw folder lacks or holds with other content.
 
-    Modification times prove nothing after a stopped run, so files of equal size are compared byte
-    for byte. Returns the table ``audit.raw_landing``: each path's ``action`` ('new', 'changed',
-    'unchanged' or 'gone_at_source'), its two sizes beforehand, and the bytes copied.
+    A source file's time proves nothing, so hashes are compared. Those of the raw copies are in
+    ``audit.raw_files``, and a copy is opened only if something else has written it since. Returns the table
+    ``audit.raw_landing``: each path's ``action`` ('new', 'changed', 'unchanged' or 'gone_at_source'),
+    its two sizes beforehand, and the bytes copied.
     """
-    offered = _list_source(lake, source).selectExpr("file_path", "size_bytes AS source_bytes")
-    landed = list_files(lake.spark, lake.raw_folder).selectExpr("file_path", "size_bytes AS landed_bytes")
-    compared = with_comparison(offered.join(landed, "file_path", "full"), source, lake.raw_folder)
+    offered = fingerprint_source(lake, source).withColumnsRenamed({"size_bytes": "source_bytes", "sha256": "offered"})
+    landed = fingerprint_raw(lake)
+    compared = offered.join(landed.withColumnRenamed("size_bytes", "landed_bytes"), "file_path", "full")
     action = (
         F.when(F.isnull("landed_bytes"), "new")
         .when(F.isnull("source_bytes"), "gone_at_source")
-        .when(F.col("same_content"), "unchanged")
+        .when(F.col("offered") == F.col("sha256"), "unchanged")
         .otherwise("changed")
     )
     # Decide first and copy afterwards: a retried task must not mistake its own copy for an old one.
     plan = materialize(compared.select("file_path", action.alias("action"), "source_bytes", "landed_bytes"))
     to_copy = F.col("action").isin("new", "changed")
-    compute(copying(plan.where(to_copy).select("file_path"), source, lake.raw_folder))
+    copied = materialize(copying(plan.where(to_copy).select("file_path"), source, lake.raw_folder))
+    stamped = copied.join(list_files(lake.spark, lake.raw_folder), ["file_path", "size_bytes"])
+    in_source = plan.select("file_path", F.isnotnull("source_bytes").alias("in_source"))
+    inventory = landed.join(copied, "file_path", "left_anti").unionByName(stamped)
+    lake.replace(_INVENTORY, inventory.join(in_source, "file_path"))
     copied_bytes = F.when(to_copy, F.col("source_bytes")).otherwise(0)
     return lake.replace("audit.raw_landing", plan.withColumn("copied_bytes", copied_bytes))
 
 
+def fingerprint_raw(lake: Lake) -> DataFrame:
+    """Every raw file with its size, time and ``sha256``."""
+    listed = materialize(list_files(lake.spark, lake.raw_folder))
+    if not Location(lake.spark, lake.folder(_INVENTORY)).exists():
+        return materialize(with_hash(listed, lake.raw_folder))
+    known = lake.read(_INVENTORY).drop("in_source")
+    restamped = with_hash(listed.join(known, _STAMP, "left_anti"), lake.raw_folder)
+    return materialize(listed.join(known, _STAMP).unionByName(restamped))
+
+
 def fingerprint_source(lake: Lake, source: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``sha256`` of every file in a source folder."""
     return with_hash(_list_source(lake, source).select("file_path"), source)

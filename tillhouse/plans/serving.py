@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.incremental.tables import STAR, MergedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.gold import STAR_KEYS
-from tillhouse.sources.lake import Lake, create_schema, read_table_folder
+from tillhouse.sources.lake import Lake, create_schema
 
 SERVING_SCHEMA = "gold"
 PREVIEW_ROWS = 10
@@ -27,17 +29,17 @@ def replace_views(lake: Lake, schema: str, selects: dict[str, str]) -> None:
 def publish_views(lake: Lake, schema: str = SERVING_SCHEMA, source_spelling: bool = False) -> None:
     """Serve the five gold folders as views. No data is copied, so the views follow every refresh.
 
-    With ``source_spelling`` the columns are named like those of the source files: OrderID, SalesAmount.
+    The columns are the same whichever kind of load keeps the lake. With ``source_spelling`` they are
+    named like those of the source files: OrderID, SalesAmount.
     """
 
-    def select(table: str) -> str:
-        columns = ["*"]
+    def select(table: MergedTable) -> str:
+        columns = StructType.fromDDL(table.schema).names
         if source_spelling:
-            stored = read_table_folder(lake.spark, lake.folder(table))
-            columns = [f"{column} AS {_as_in_source_files(column)}" for column in stored.columns]
-        return f"SELECT {', '.join(columns)} FROM {folder_in_sql(lake, table)}"
+            columns = [f"{column} AS {_as_in_source_files(column)}" for column in columns]
+        return f"SELECT {', '.join(columns)} FROM {folder_in_sql(lake, table.name)}"
 
-    replace_views(lake, schema, {name: select(f"gold.{name}") for name in STAR_KEYS})
+    replace_views(lake, schema, {table.name.removeprefix("gold."): select(table) for table in STAR})
 
 
 def _as_in_source_files(column: str) -> str:

@@ -62,11 +62,6 @@ def with_header(files: DataFrame, folder: str) -> DataFrame:
     return run_task(file_tasks.read_header, _deal_out(files), [folder], {"header": "string"})
 
 
-def with_comparison(files: DataFrame, first: str, second: str) -> DataFrame:
-    """Add ``same_content``: whether both folders hold the file, with the same bytes."""
-    return run_task(file_tasks.compare_file, _deal_out(files), [first, second], {"same_content": "boolean"})
-
-
 def copying(files: DataFrame, source: str, target: str) -> DataFrame:
     """A frame that copies the files when it is computed, and adds their ``size_bytes`` and ``sha256``.
 

@@ -2,15 +2,19 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import use_utc
 from tillhouse.sources.scratch import SCHEMA_PREFIX, scratch_path
-from tillhouse.sources.storage import Location, schema_folder
+from tillhouse.sources.storage import Location, OwnFolder, schema_folder
 
 TABLE_FORMAT_SETTING = "spark.tillhouse.tableFormat"
+_PLAIN_FILE_FORMATS = ("parquet", "orc")
 _NAME = r"[a-z][a-z0-9_]*"
 
 
@@ -20,10 +24,15 @@ def table_format(spark: SparkSession) -> str:
 
 
 def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A table by its folder. Recursive lookup leaves out the partition column that merges give it."""
+    """A table by its folder. Recursive lookup leaves out its partition column."""
     return spark.read.load(folder, table_format(spark), recursiveFileLookup=True)
 
 
+def divided(rows: DataFrame, column: str, partition_sql: str, *order: str) -> DataFrame:
+    """``rows`` with an integer partition column, gathered into few files per folder and sorted within them."""
+    return rows.withColumn(column, F.expr(partition_sql)).hint("rebalance", column).sortWithinPartitions(column, *order)
+
+
 class Lake:
     """Tables are addressed as ``'layer.table'``.
 
@@ -56,6 +65,10 @@ class Lake:
     def folder(self, table: str) -> str:
         return "/".join([self.root, *_layer_and_name(table)])
 
+    def editions_folder(self, table: str) -> str:
+        """Where a table's next data is staged, and where the data that it replaced remains."""
+        return "/".join([self.root, "_editions", *_layer_and_name(table)])
+
     def partition_folder(self, table: str, column: str, value: int | None) -> str:
         return f"{self.folder(table)}/{partition_name(column, value)}"
 
@@ -69,21 +82,25 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """Read a table by name, first registering its folder if this catalog doesn't know it yet."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(f"{self.name}_{table}"):
+        if not self.spark.catalog.tableExists(f"{self.name}_{table}"):
             folder = Location(self.spark, self.folder(table)).require_folder()
-            name = self.catalog_name(table)
-            catalog.createTable(name, folder, self.table_format, mergeSchema="true")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
+            self.register(table, self.spark.read.load(folder, self.table_format, mergeSchema="true"))
         return self.spark.table(self.catalog_name(table))
 
+    def register(self, table: str, like: DataFrame) -> None:
+        """Enter a table's folder in the catalog anew, with the columns of ``like``."""
+        self.unregister(table)
+        if column := partition_column_of(self.spark, self.folder(table)):
+            self.register_partitions(table, like.drop(column).schema.toNullable().toDDL(), column)
+        else:
+            name, schema = self.catalog_name(table), like.schema.toNullable()
+            self.spark.catalog.createTable(name, self.folder(table), self.table_format, schema)
+
     def register_partitions(self, table: str, schema: str, partition_column: str) -> None:
         """Make the catalog show a partitioned table's folder as it is now."""
-        self.require_parquet()
         name = self.catalog_name(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {partition_column} int) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {partition_column} int) USING {self.table_format}"
             f" PARTITIONED BY ({partition_column}) LOCATION {_quoted(self.folder(table))}"
         )
         self.spark.catalog.recoverPartitions(name)
@@ -94,8 +111,9 @@ class Lake:
 
     def has_layout(self, table: str, partition_column: str | None) -> bool:
         """Whether a table's folder is empty, or divided by this column; with ``None``, not divided at all."""
-        entry = next(Location(self.spark, self.folder(table)).names(), None)
-        return entry is None or entry.rpartition("=")[0] == (partition_column or "")
+        folder = self.folder(table)
+        is_empty = not any(Location(self.spark, folder).names())
+        return is_empty or partition_column_of(self.spark, folder) == partition_column
 
     def require_layout(self, table: str, partition_column: str | None) -> None:
         """Adding to a folder that another kind of job has laid out would corrupt the table."""
@@ -107,12 +125,61 @@ class Lake:
         outside = Location(self.spark, path).qualified
         self.spark.catalog.createTable(self.catalog_name(table), outside, "parquet", StructType.fromDDL(schema))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's data and schema, and return it as stored."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_column: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace a table's data and schema, and return it as stored. ``rows`` may read the table itself.
+
+        The table is touched only when the new data is complete and ``verify`` has not raised on it. Until then,
+        and after any failure, readers find the old rows under the name and in the folder.
+        """
         name = self.catalog_name(table)
-        rows.write.saveAsTable(name, self.table_format, "overwrite", path=self.folder(table), overwriteSchema="true")
+        if self.table_format not in _PLAIN_FILE_FORMATS:
+            # A format with a log of its own commits by itself.
+            if verify:
+                verify(rows)
+            writer = rows.write.options(path=self.folder(table), overwriteSchema="true")
+            writer.saveAsTable(name, self.table_format, "overwrite", partition_column)
+            return self.spark.table(name)
+        with self.staging_folder(table) as staged:
+            self.write_folder(staged.qualified, rows, partition_column)
+            if verify:
+                verify(self.spark.read.load(staged.qualified, self.table_format, rows.schema))
+            self.swap_in(table, staged.qualified)
+        self.register(table, rows)
         return self.spark.table(name)
 
+    def staging_folder(self, table: str) -> OwnFolder:
+        return OwnFolder(self.spark, self.editions_folder(table), "staged")
+
+    def write_folder(self, folder: str, rows: DataFrame, partition_column: str | None) -> None:
+        """Write a new folder. Even without rows it gets a file, from which views can read the schema."""
+        rows.write.save(folder, self.table_format, partitionBy=partition_column)
+        if partition_column and not any(Location(self.spark, folder).names()):
+            no_rows = rows.drop(partition_column).where("false")
+            no_rows.write.save(f"{folder}/{partition_name(partition_column, None)}", self.table_format)
+
+    def swap_in(self, table: str, staged: str, by_partition: bool = False) -> None:
+        """Put a staged folder, or each partition in it, in the place of the table's, by renaming alone.
+
+        What it replaces is not deleted but retired, to the table's editions folder.
+        """
+        retired = f"{self.editions_folder(table)}/retired-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        for part in [f"/{name}" for name in Location(self.spark, staged).names()] if by_partition else [""]:
+            live = Location(self.spark, self.folder(table) + part)
+            if replacing := live.exists():
+                live.move_to(retired + part)
+            try:
+                Location(self.spark, staged + part).move_to(live.qualified)
+            except BaseException:
+                if replacing:
+                    Location(self.spark, retired + part).move_to(live.qualified)
+                raise
+
     def replace_partition(self, table: str, column: str, value: int | None, rows: DataFrame) -> DataFrame:
         """Replace one partition's folder, and return its rows as stored."""
         self.require_parquet()
@@ -150,6 +217,11 @@ def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(folder)}")
 
 
+def partition_column_of(spark: SparkSession, folder: str) -> str | None:
+    """The column by which a table's folder is divided, if any."""
+    return next(Location(spark, folder).names(), "").rpartition("=")[0] or None
+
+
 def partition_name(column: str, value: int | None) -> str:
     """The name that Spark gives a partition's folder."""
     return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

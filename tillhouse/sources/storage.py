@@ -30,6 +30,11 @@ class Location:
         """The absolute path as a percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def modified_ns(self) -> int:
+        """When the file was last written, by the storage's own clock."""
+        return self._files.getFileStatus(self._path).getModificationTime() * 10**6
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -51,6 +56,13 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Rename this to a path that is still free, so that nothing is lost."""
+        target = Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.qualified} to {target.qualified}")
+
     def read_json(self) -> Any:
         """The file's content, or ``None`` if there is no such file."""
         if self.exists():
