@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import QUERIES
 from tillhouse.entities import CSV_ENTITIES, ENTITIES
+from tillhouse.incremental.erasure import erase_dormant_customers
 from tillhouse.incremental.nightly import update_lake
 from tillhouse.plans import bronze, gold, raw, serving, silver
 from tillhouse.plans.refresh import refresh_lake
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.snapshots import Snapshots
 from tillhouse.quality.links import add_inferred_members
 from tillhouse.session import build_session
@@ -68,7 +70,17 @@ def _refresh(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 def _update(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Land, load and merge only what is new in a source folder."""
-    return update_lake(lake, options.source).groupBy("change_type").count()
+    return update_lake(lake, options.source, options.rebuild).groupBy("change_type").count()
+
+
+def _replay(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Recover the CSV files that a refresh rejected for their columns, and update silver and gold."""
+    return replay_quarantine(lake)
+
+
+def _erase(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Erase name, e-mail and city of the customers who were last active before a moment."""
+    return erase_dormant_customers(lake, options.cutoff).groupBy("erased").count()
 
 
 def _land(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -164,7 +176,10 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command(_refresh, "source", "lake")
     refresh.add_argument("--resume", action="store_true", help="skip the tasks that the last load finished")
-    command(_update, "source", "lake")
+    update = command(_update, "source", "lake")
+    update.add_argument("--rebuild", action="store_true", help="load all raw files anew, ready for further updates")
+    command(_replay, "lake")
+    command(_erase, "lake").add_argument("cutoff", type=_moment, help="UTC moment")
     land = command(_land, "source", "lake")
     land.add_argument("--changes-only", action="store_true", help="copy only missing and differing files")
     command(_manifest, "source", "lake")

@@ -4,7 +4,8 @@ Rows loaded before ``cutoff`` are the initial load, and all later rows the deliv
 """
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,22 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.incremental import outcomes
 from tillhouse.incremental.bronze import compact_bronze, update_bronze
+from tillhouse.incremental.erasure import erase_dormant_customers
 from tillhouse.incremental.merges import merge_entities, merge_star
 from tillhouse.incremental.nightly import update_lake
 from tillhouse.incremental.tables import FACT_SALES
+from tillhouse.operators.skew import spread_join
+from tillhouse.plans.dimensions import customer_dimension
 from tillhouse.plans.raw import land_changes
+from tillhouse.plans.silver import write_silver
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.packed import partly_landed_lake, unpack_source
 from tillhouse.sources.scratch import materialize
 
+DORMANT_BEFORE = datetime(2025, 9, 1, tzinfo=UTC)
+
 
 def incremental_refresh(spark: SparkSession, export: str) -> DataFrame:
     """Run the nightly load twice, on the earlier and the present source files, and return the sales fact."""
@@ -88,6 +96,20 @@ def fact_month_backfill(spark: SparkSession, export: str, cutoff: datetime = DEF
     return outcomes.month_rewrites(lake.read("gold.fact_sales"), log)
 
 
+def dormant_customer_erasure(spark: SparkSession, export: str, cutoff: datetime = DORMANT_BEFORE) -> DataFrame:
+    """Erase the personal data of customers who were last active before ``cutoff``, and return all their versions."""
+    lake, feeds = Lake.in_scratch(spark), Feeds.open(spark, export)
+    run_together(
+        spark,
+        partial(lake.replace, "bronze.customers", feeds.customers),
+        partial(write_silver, lake, CUSTOMERS, feeds.customers),
+        partial(write_silver, lake, ORDERS, feeds.orders),
+        lambda: lake.replace("gold.dim_customer", customer_dimension(feeds.customers)),
+    )
+    customers = erase_dormant_customers(lake, cutoff)
+    return spread_join(lake.read("gold.dim_customer"), customers, ["customer_id"], nulls_match=True)
+
+
 def _deliveries(feeds: Feeds, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
     return {entity: feeds[entity] for entity in entities}
 

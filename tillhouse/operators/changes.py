@@ -32,13 +32,26 @@ def as_inserts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_type", F.lit("insert"))
 
 
+def with_actions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last row, and the ``action`` that led to it: 'insert', 'update', 'delete' or 'unchanged'."""
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("update")
+    )
+    pairs = _old_and_new(before, after, keys)
+    return pairs.withColumn("last", F.coalesce("new", "old")).select("last.*", action.alias("action"))
+
+
+def _old_and_new(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row = F.struct(*before.columns)
+    return null_safe_join(before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new")), keys, "full")
+
+
 def change_log(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn ``before`` into ``after``. Null equals null, in keys and in values."""
-    row = F.struct(*before.columns)
-    pairs = null_safe_join(
-        before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new")), keys, "full"
-    )
-    images = pairs.where("NOT (old <=> new)").selectExpr(
+    images = _old_and_new(before, after, keys).where("NOT (old <=> new)").selectExpr(
         "inline(array(struct(old AS image, if(new IS NULL, 'delete', 'update_before') AS change_type),"
         " struct(new AS image, if(old IS NULL, 'insert', 'update_after') AS change_type)))"
     )

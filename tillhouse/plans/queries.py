@@ -3,25 +3,32 @@
 The tables that are no part of that load can also be derived from a lake, and stored in any ``lake``.
 """
 
+import logging
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STORES, Entity
+from tillhouse.operators.changes import with_actions
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import bronze, dimensions, facts, gold, raw, serving, silver
-from tillhouse.plans.drills import PlannedStop, StoppingLake
+from tillhouse.plans.drills import LOADED_TABLES, FailingLake, PlannedStop, StoppingLake, figures_as_served
 from tillhouse.plans.refresh import refresh_lake
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.snapshots import Snapshots
 from tillhouse.plans.star import Star, read_once, read_tables
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import DEFAULT_CUTOFF, Feeds
 from tillhouse.sources.files import stays_inside_folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.packed import landed_lake, partly_landed_lake, read_packed_folder, unpack_source
 from tillhouse.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_raw(spark: SparkSession, export: str) -> DataFrame:
     """Land every source file over what an earlier run left, and list the raw folder with hashes."""
@@ -195,7 +202,7 @@ def full_refresh(spark: SparkSession, export: str) -> DataFrame:
     """Run the whole load from source files to the star schema, and return the sales fact."""
     lake = Lake.in_scratch(spark)
     refresh_lake(lake, unpack_source(spark, export))
-    return lake.read("gold.fact_sales")
+    return lake.read("gold.fact_sales").drop(gold.FACT_MONTH)
 
 
 def refresh_resume(spark: SparkSession, export: str) -> DataFrame:
@@ -214,9 +221,38 @@ def refresh_resume(spark: SparkSession, export: str) -> DataFrame:
             F.lit(finished_in[layer]).alias("finished_in_attempt"),
         )
 
-    entities = [entity.name for entity in ENTITIES]
-    tables = {"bronze": entities, "silver": entities, "gold": gold.STAR_KEYS}
-    return union_all(count(layer, name) for layer, names in tables.items() for name in names)
+    return union_all(count(*table.split(".")) for table in LOADED_TABLES)
+
+
+def refresh_failed_write(spark: SparkSession, export: str) -> DataFrame:
+    """Refresh a served lake while each table's write fails once, and show what readers see before, then and after."""
+    lake, seen = Lake.in_scratch(spark), []
+
+    def look(stage: str, *tables: str) -> None:
+        figures = union_all(figures_as_served(lake, table, lake.name) for table in tables)
+        seen.append(materialize(figures.withColumn("stage", F.lit(stage))))
+
+    def on_failure(table: str, failure: Exception) -> None:
+        logger.warning("writing %s failed with %s and is repeated", table, type(failure).__name__)
+        look("failed", table)
+
+    editions = [partial(unpack_source, spark, export, folder) for folder in ("landed_files", "source_files")]
+    earlier, source = run_together(spark, *editions)
+    refresh_lake(lake, earlier)
+    serving.publish_views(lake, lake.name)
+    look("before", *LOADED_TABLES)
+    refresh_lake(FailingLake(lake, on_failure), source)
+    look("after", *LOADED_TABLES)
+    return union_all(seen).select("layer", "table_name", "stage", "row_count", "distinct_keys", "amount")
+
+
+def quarantine_replay(spark: SparkSession, export: str) -> DataFrame:
+    """Recover the files that a full load rejected for their columns, and say what that does to each sale."""
+    lake = Lake.in_scratch(spark)
+    refresh_lake(lake, unpack_source(spark, export))
+    before = materialize(lake.read("gold.fact_sales").drop(gold.FACT_MONTH))
+    replay_quarantine(lake)
+    return with_actions(before, lake.read("gold.fact_sales"), ["order_id"])
 
 
 def _load_bronze(spark: SparkSession, export: str, entity: Entity) -> DataFrame:

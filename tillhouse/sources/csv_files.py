@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import Entity, Field
 from tillhouse.functions.csv_line import (
     count_fields,
     header_names,
@@ -22,10 +22,13 @@ from tillhouse.functions.csv_line import (
     without_carriage_return,
 )
 from tillhouse.functions.values import read_bigint
+from tillhouse.operators.skew import spread_join
 from tillhouse.sources.files import list_entity_files, with_header
 from tillhouse.sources.raw_scan import RawScan, match_files, quarantine_entries, read_text
 from tillhouse.sources.scratch import materialize
 
+EXTRA_VALUES = "extra_values"
+
 
 def read_lines(spark: SparkSession, folder: str, entity: Entity, streaming: bool = False, **options) -> DataFrame:
     """Every line of the entity's files: ``file_path`` and ``raw_line``.
@@ -74,14 +77,49 @@ def scan_csv(
     further_down = like_header.exceptAll(headers.select("file_path", "header"))
     records = lines.where(regular).select(*further_down.columns).union(further_down)
 
-    misfits = irregular.where(~fits).withColumn("raw_line", without_carriage_return(line))
+    return _outcome(entity, headers, _as_rows(records, entity, typed), irregular.where(~fits), F.lit(width))
+
+
+def scan_csv_by_name(files: DataFrame, folder: str, entity: Entity) -> RawScan:
+    """Read some ``files`` whose columns may be reordered, missing or added.
+
+    A file is accepted if its header has the entity's id and no name twice. Missing columns are null, and the fields
+    of unexpected ones are kept by name in the map ``extra_values``.
+    """
+    names, line = F.col("names"), F.col("raw_line")
+    accepted = F.array_contains(names, expected_header(entity)[0]) & (F.array_distinct(names) == names)
+    headers = with_header(files.select("file_path"), folder).withColumn("names", header_names(F.col("header")))
+    headers = materialize(headers.withColumn("accepted", F.coalesce(accepted, F.lit(False))))
+    usable = headers.where("accepted")
+    lines = match_files(read_lines(files.sparkSession, folder, entity), usable).where(~is_blank(line))
+    lines = spread_join(materialize(lines), usable, ["file_path"], "inner")
+
+    further_down = lines.where("raw_line = header").select(*usable.columns).exceptAll(usable)
+    body = lines.where("raw_line != header").unionByName(further_down.withColumn("raw_line", F.col("header")))
+    body = body.withColumn("field_count", count_fields(line))
+    fits = F.col("field_count") == F.size(names)
+    fields = F.transform(split_fields(without_carriage_return(line)), lambda text: F.nullif(unquoted(text), F.lit("")))
+    records = body.where(fits).withColumn("record", F.map_from_arrays(names, fields))
+
+    def value(field: Field) -> Column:
+        text = F.col("record")[field.source_name.lower()]
+        return (read_bigint(text) if field.data_type == "bigint" else text).alias(field.column)
+
+    extra = F.map_filter("record", lambda name, _: ~F.array_contains(expected_header(entity), name))
+    rows = records.select(
+        *map(value, entity.fields),
+        F.col("file_path").alias("source_file"),
+        F.when(F.size(extra) > 0, extra).alias(EXTRA_VALUES),
+    )
+    return _outcome(entity, headers, rows, body.where(~fits), F.size(names))
+
+
+def _outcome(entity: Entity, headers: DataFrame, rows: DataFrame, misfits: DataFrame, width: Column) -> RawScan:
+    misfits = misfits.withColumn("raw_line", without_carriage_return(F.col("raw_line")))
     fault = F.when(F.col("field_count") < width, "too_few_fields").otherwise("too_many_fields")
     rejected_files = quarantine_entries(headers.where("NOT accepted"), entity, F.lit("bad_header"))
-    return RawScan(
-        files=headers.select("file_path", "accepted"),
-        rows=_as_rows(records, entity, typed),
-        refused=rejected_files.unionByName(quarantine_entries(misfits, entity, fault)),
-    )
+    refused = rejected_files.unionByName(quarantine_entries(misfits, entity, fault))
+    return RawScan(headers.select("file_path", "accepted"), rows, refused)
 
 
 def _as_rows(records: DataFrame, entity: Entity, typed: bool) -> DataFrame:
