@@ -28,6 +28,7 @@ _USUAL_VALUES = {
     PRODUCTS: (1, "Lamp", "Home", "Light", 10.0, 1, "2025-01-01"),
     STORES: (1, "Depot", "Oldtown", "North", "West"),
 }
+_SAME_TYPES = {"varchar": "string"} | dict.fromkeys(("int", "integer", "hugeint"), "bigint")
 
 
 def at(text: str) -> datetime:
@@ -139,6 +140,7 @@ def run_sql(export: Path, statement: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(frame: DataFrame, export: Path, name: str) -> None:
     stated = run_sql(export, plain_sql(name))
     assert frame.columns == stated.columns
+    assert [_kind(data_type) for _, data_type in frame.dtypes] == [_kind(str(data_type)) for data_type in stated.types]
     actual, expected = rows_of(frame), in_order(stated.fetchall())
     for actual_row, expected_row in zip(actual, expected, strict=False):
         if actual_row != expected_row:
@@ -147,6 +149,11 @@ def assert_matches_sql(frame: DataFrame, export: Path, name: str) -> None:
     assert len(actual) == len(expected)
 
 
+def _kind(data_type: str) -> str:
+    """A type of either engine under one name. They count and sum in integers of different widths."""
+    return _SAME_TYPES.get(data_type.lower(), data_type.lower())
+
+
 def plan_of(frame: DataFrame, capsys) -> str:
     frame.explain("formatted")
     return capsys.readouterr().out
