@@ -92,6 +92,14 @@ def test_releasing_scratch_space_removes_nothing_else(spark, awkward_export):
     assert file_stamps(awkward_export) == export_before
 
 
+def test_a_scope_discards_only_what_was_stored_inside_it(spark):
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        scratch.materialize(spark.range(2), path := scratch.scratch_path(spark))
+    assert not local_path(path).parent.exists()
+    assert scratch.materialize(earlier).count() == 1
+
+
 def test_a_cluster_must_name_the_folder_for_scratch_space():
     def on_cluster(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -103,7 +103,8 @@ class Lake:
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {partition_column} int) USING {self.table_format}"
             f" PARTITIONED BY ({partition_column}) LOCATION {_quoted(self.folder(table))}"
         )
-        self.spark.catalog.recoverPartitions(name)
+        if self.table_format in _PLAIN_FILE_FORMATS:
+            self.spark.catalog.recoverPartitions(name)
 
     def unregister(self, table: str) -> None:
         """Take a table's name out of the catalog. Its folder stays."""

@@ -3,7 +3,9 @@
 import atexit
 import tempfile
 import threading
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +17,33 @@ SCHEMA_PREFIX = "scratch_"
 
 _folders: dict[str, OwnFolder] = {}
 _folders_lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path in this application's folder under ``spark.checkpoint.dir``, which lasts until the program ends."""
-    return _application_folder(spark).new_path()
+    return _current_folder(spark).new_path()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A fresh folder in scratch space, for results that can be discarded long before the program ends."""
-    return OwnFolder(spark, _application_folder(spark).qualified, "step")
+    return OwnFolder(spark, _current_folder(spark).qualified, "step")
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard, at the end of the ``with`` block, all scratch space that this thread takes inside it."""
+    with scratch_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    if scoped := _scope.get():
+        return scoped
     application = spark.sparkContext.applicationId
     with _folders_lock:
         if application not in _folders:
