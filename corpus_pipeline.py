@@ -19,7 +19,7 @@ from tillhouse.llm.quality import keep_quality
 from tillhouse.llm.queries import read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.session import build_session
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
     for _, stage in STAGES:
         earlier_result, folder = folder, scratch_folder(spark)
-        docs = materialize(stage(spark, docs, sf_dir), folder.new_path())
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder.new_path())
         earlier_result.discard()
     return docs
 
