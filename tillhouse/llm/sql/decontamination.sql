@@ -10,10 +10,17 @@ worded AS (
     FROM texts
 ),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE NOT is_document AND len(words) > 0),
+placed AS (
+    SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT *, row_number() OVER () AS text_number FROM worded)
+),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY text_number ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS next
+    FROM placed
+),
 windows AS (
-    SELECT doc_id, item_id, is_document, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM worded JOIN widths ON is_document OR width = least(len(words), 13)
+    SELECT doc_id, item_id, is_document, width, place, next[:width] AS phrase
+    FROM ahead JOIN widths ON width <= len(next) AND (is_document OR width = least(size, 13))
 ),
 hits AS (
     SELECT found.doc_id, item.item_id, unnest(range(found.place, found.place + found.width)) AS word
