@@ -1,8 +1,8 @@
 """Preparing text for training language models: extraction, filtering, deduplication, counting and mixing.
 
-The operators take a table of documents with ``doc_id`` and ``text``. Unless one says otherwise:
+The operators take a table of documents with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
-* A null text is read as an empty one, and an empty table gives an empty result.
+* Every text is processed whole, however long. A null one is read as empty, and an empty table gives an empty result.
 * A null id is an id like any other, and the smallest. Rows with the same id and text are one document and
   all get its result. Rows that share only the id are separate documents.
 * Other columns are carried along or ignored, whatever their names. A result replaces a column of its name.

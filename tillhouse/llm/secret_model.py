@@ -45,16 +45,19 @@ class SecretModel:
         table = [(chr(first), chr(second)) for first in _CODES for second in _CODES]
         return cls(tuple(round(math.log2(random[pair] / ordinary[pair]), 2) if pair in random else 0 for pair in table))
 
-    def log_ratio(self, token: Column) -> Column:
-        """The evidence in bits that ``token`` is random. It must consist of letters, digits and ``_-/+=``."""
-        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        chars = F.transform(F.split(token, ""), lambda char: F.ascii(char) - _CODES.start)
+    def literal(self) -> Column:
+        """The table as an array. One string reaches the JVM far faster than thousands of numbers."""
+        return F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def total(table: Column, codes: Column) -> Column:
-            steps = F.transform(codes, lambda code, at: F.get(table, F.get(codes, at - 1) * len(_CODES) + code))
-            return F.aggregate(steps, F.lit(0.0), lambda bits, step: bits + F.coalesce(step, F.lit(0.0)))
 
-        return let(ratios, lambda table: let(chars, lambda codes: total(table, codes)))
+def log_ratio(token: Column, table: Column) -> Column:
+    """The evidence in bits, by a model's ``literal``, that a token of letters, digits and ``_-/+=`` is random."""
+
+    def total(codes: Column) -> Column:
+        steps = F.transform(codes, lambda code, at: F.get(table, F.get(codes, at - 1) * len(_CODES) + code))
+        return F.aggregate(steps, F.lit(0.0), lambda bits, step: bits + F.coalesce(step, F.lit(0.0)))
+
+    return let(F.transform(F.split(token, ""), lambda char: F.ascii(char) - _CODES.start), total)
 
 
 def _transitions(pairs: Counter) -> dict[tuple[str, str], float]:

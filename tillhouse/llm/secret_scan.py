@@ -5,13 +5,14 @@ Patterns find the secrets that give themselves away by form. Every other long to
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import let, whole_text
-from tillhouse.llm.secret_model import SecretModel
+from tillhouse.llm.secret_model import SecretModel, log_ratio
 
 
 class Pattern(NamedTuple):
@@ -40,12 +41,12 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0) ->
     has found just this span. Each row is scanned by itself, and a null text has no secrets.
     """
 
-    def secrets_of(text: Column) -> Column:
+    def secrets_of(table: Column, text: Column) -> Column:
         by_pattern = F.array(*[_spans(text, pattern) for pattern in PATTERNS])
-        by_model = _spans(text, CANDIDATE, lambda token: model.log_ratio(token) >= min_bits)
+        by_model = _spans(text, CANDIDATE, lambda token: log_ratio(token, table) >= min_bits)
         return _in_order(let(by_pattern, lambda found: F.array_append(found, _unless_in(by_model, F.flatten(found)))))
 
-    return docs.withColumn("secrets", let(whole_text(), secrets_of))
+    return docs.withColumn("secrets", let(model.literal(), lambda table: let(whole_text(), partial(secrets_of, table))))
 
 
 def _spans(text: Column, pattern: Pattern, convincing: Callable[[Column], Column] | None = None) -> Column:
