@@ -15,7 +15,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import frame_of, rows_of
-from tillhouse.llm.popcount_grid import SEGMENTS, embedding, grid_masks, near_links
+from tillhouse.llm.popcount_grid import SEGMENTS, contracted, embedding, grid_masks, near_links
 from tillhouse.llm.queries import simhash_dedup
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicates
 
@@ -83,6 +83,15 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance, bits, block
     assert least_reachable(values, links) == expected
 
 
+@pytest.mark.parametrize("links_at_once", [30, 10_000])
+def test_contracting_links_in_portions_keeps_what_they_connect(spark, links_at_once):
+    chance = random.Random(5)
+    links = [(chance.randrange(-200, 200), chance.randrange(-200, 200)) for _ in range(250)] * 2
+    fewer = rows_of(contracted(frame_of(spark, sorted(links), "first long, second long"), links_at_once))
+    assert least_reachable(range(-200, 200), fewer) == least_reachable(range(-200, 200), links)
+    assert len(fewer) < 0.6 * len(links)
+
+
 def test_a_dense_group_is_linked_without_listing_its_pairs(spark):
     links = near_links(spark.range(2**12).toDF("fingerprint"), 4).collect()
     assert set(least_reachable(range(2**12), links).values()) == {0}

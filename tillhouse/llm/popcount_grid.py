@@ -13,6 +13,7 @@ unrelated fingerprints meet in some cell with a chance of 1 in 300,000.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tillhouse.sources.scratch import materialize
 SEGMENTS = 32
 MAX_DISTANCE = 7
 BLOCK_POINTS = 512
+LINKS_AT_ONCE = 200_000
 _LOW_BITS = 0x5555555555555555
 
 
@@ -50,6 +52,23 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_points: int = B
     return tiles.mapInArrow(link, "first long, second long")
 
 
+def contracted(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Fewer links that connect the same points: each portion of ``links_at_once`` becomes its spanning forest.
+
+    The same group is found in many grids, so this shortens the chains that connected components have to follow.
+    """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        while portion := list(islice(pairs, links_at_once)):
+            nodes, node_of = np.unique(np.array(portion, np.int64).ravel(), return_inverse=True)
+            _unite(root := np.arange(len(nodes)), node_of[::2], node_of[1::2])
+            yield _to_roots(nodes, root)
+
+    stored = materialize(links)
+    return stored.coalesce(stored.count() // links_at_once + 1).mapInArrow(contract, links.schema)
+
+
 def embedding(fingerprint: Column) -> Column:
     """Each segment's bit count in unary: 00, 01 or 11. Two points differ in as many bits as they are steps apart."""
     shifted = F.shiftrightunsigned(fingerprint, 1)
@@ -108,6 +127,10 @@ def _spanning_forest(tiles: np.ndarray, prints: np.ndarray, points: np.ndarray,
         linked = in_range[_bits_apart(prints[in_range], prints[in_range + step]) <= max_distance]
         _unite(root, node_of[linked], node_of[linked + step])
         step += 1
+    return _to_roots(nodes, root)
+
+
+def _to_roots(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
     joined = nodes != nodes[root]
     return pa.record_batch({"first": nodes[joined], "second": nodes[root][joined]})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, packed, unpacked, whole_text
 from tillhouse.llm.groups import join_groups
-from tillhouse.llm.popcount_grid import near_links
+from tillhouse.llm.popcount_grid import contracted, near_links
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def _components(prints: DataFrame, max_bits: int) -> DataFrame:
     ids_before_null = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
     distinct = prints.groupBy("fingerprint").agg(F.min(ids_before_null).alias("least"), F.count("*").alias("n_docs"))
     distinct = materialize(distinct)
-    roots = connected_components(near_links(distinct, max_bits), "first", "second")
+    roots = connected_components(contracted(near_links(distinct, max_bits)), "first", "second")
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     components = rooted.groupBy("root").agg(
