@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.support import frame_of, local_path, rows_of
-from tillhouse.operators import itemsets
+from tillhouse.operators import components, itemsets
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import scratch_path
 
@@ -40,3 +40,16 @@ def test_components_keep_only_their_last_pass(spark):
     roots = connected_components(spark.range(20).selectExpr("id", "id + 1 AS next"), "id", "next")
     assert rows_of(roots, "root") == [(0,)] * 20
     assert len(set(scratch.glob("*")) - before) == 1
+
+
+def test_components_take_a_pass_only_while_a_chain_or_a_second_parent_is_left(spark, monkeypatch):
+    passes, step = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda *given: passes.append(1) or step(*given))
+
+    def roots_and_passes(*links):
+        passes.clear()
+        return rows_of(connected_components(frame_of(spark, links, "a long, b long"), "a", "b")), len(passes)
+
+    assert roots_and_passes((1, 2), (3, 1), (2, 1), (4, 4), (5, None), (7, 6)) == ([(2, 1), (3, 1), (7, 6)], 0)
+    assert roots_and_passes((1, 2), (2, 3)) == ([(2, 1), (3, 1)], 1)
+    assert roots_and_passes((1, 3), (2, 3)) == ([(2, 1), (3, 1)], 1)

@@ -15,8 +15,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """``node`` and ``root``, the smallest node of its component, for every linked node that is no root."""
     downward = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
     folder = scratch_folder(links.sparkSession)
-    edges = materialize(downward.where("node != parent").distinct().withColumn("moved", F.lit(True)), folder.new_path())
-    while not edges.where("moved").isEmpty():
+    edges = materialize(downward.where("node != parent").distinct(), folder.new_path())
+    while not _only_stars(edges):
         sample = KeySample(edges)
         earlier_pass, folder = folder, scratch_folder(links.sparkSession)
         edges = materialize(_small_star(_large_star(edges, sample), sample), folder.new_path())
@@ -24,17 +24,22 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     return edges.selectExpr("node", "parent AS root")
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child. This costs one shuffle, and a pass five."""
+    ends = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (member, as_child, as_parent)")
+    roles = ends.groupBy("member").agg((F.sum("as_child") + F.max("as_parent")).alias("roles"))
+    return roles.where("roles > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame, sample: KeySample) -> DataFrame:
     """Move each edge from its parent on to that parent's smallest parent."""
     above = edges.groupBy(F.col("node").alias("middle")).agg(F.min("parent").alias("grandparent"))
     hops = spread_join(edges, above.withColumnRenamed("middle", "parent"), ["parent"], sample=sample)
-    return hops.selectExpr("node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved")
+    return hops.selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_star(edges: DataFrame, sample: KeySample) -> DataFrame:
     """Leave each node its smallest parent only, and hang its other parents under that one."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    rehung = spread_join(edges, smallest, ["node"], sample=sample).selectExpr(
-        "if(parent = smallest, node, parent) AS node", "smallest AS parent", "moved OR parent != smallest AS moved"
-    )
-    return rehung.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+    rehung = spread_join(edges, smallest, ["node"], sample=sample)
+    return rehung.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
