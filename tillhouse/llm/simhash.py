@@ -16,11 +16,13 @@ from tillhouse.llm.documents import document_key, packed, unpacked, whole_text
 from tillhouse.llm.groups import join_groups
 from tillhouse.llm.popcount_grid import contracted, near_links
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.skew import KeySample, spread_join
 from tillhouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS_APART = 4
 HASH_SEED = 42
+MIN_SLICE_ROWS = 100
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS_APART) -> DataFrame:
@@ -31,8 +33,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     like any other.
     """
     prints = _fingerprints(docs, shingle_words)
-    rows = join_groups(prints, _components(prints, max_bits), "fingerprint", spread_by="document")
-    return rows.select("document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "component_size")
+    rooted = materialize(_with_root(prints, max_bits))
+    components = materialize(rooted.groupBy("root").agg(_keeper(), F.count("*").alias("n_rows")))
+    return join_groups(rooted, components, "root", spread_by="document").selectExpr(
+        "document.doc_id", "fingerprint", "keeper.doc_id AS component_id", "n_rows AS component_size"
+    )
 
 
 def drop_near_duplicates(
@@ -43,7 +48,7 @@ def drop_near_duplicates(
     Of several rows with that id and the same text, the same one stays in every run.
     """
     prints = _fingerprints(docs, shingle_words)
-    keepers = _components(prints, max_bits).where("fingerprint = root").select(F.col("keeper").alias("document"))
+    keepers = _with_root(prints, max_bits).groupBy("root").agg(_keeper()).selectExpr("keeper AS document")
     row_counts = materialize(prints.groupBy("document").count().join(keepers, "document", "left_semi"))
     rows = packed(docs)
     kept = rows.join(row_counts.where("count = 1"), "document", "left_semi")
@@ -78,18 +83,15 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(document_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
 
 
-def _components(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its ``n_rows``, and its component's ``root``, ``keeper`` and size."""
-    ids_before_null = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
-    distinct = prints.groupBy("fingerprint").agg(F.min(ids_before_null).alias("least"), F.count("*").alias("n_docs"))
-    distinct = materialize(distinct)
+def _with_root(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` with ``root``, the least fingerprint of each row's component. A frequent fingerprint is salted."""
+    distinct = materialize(prints.select("fingerprint").distinct())
     roots = connected_components(contracted(near_links(distinct, max_bits)), "first", "second")
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    components = rooted.groupBy("root").agg(
-        F.min("least")["document"].alias("keeper"),
-        F.sum("n_docs").alias("component_size"),
-        F.count("*").alias("n_rows"),
-    )
-    members = join_groups(rooted, materialize(components), "root", spread_by="fingerprint")
-    return materialize(members.selectExpr("fingerprint", "n_docs AS n_rows", "root", "keeper", "component_size"))
+    sample = KeySample(prints, MIN_SLICE_ROWS)
+    rooted = spread_join(prints, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], sample=sample)
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _keeper() -> Column:
+    """The least document of a group, where those without an id come last."""
+    return F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document"))["document"].alias("keeper")
