@@ -38,6 +38,24 @@ LAYOUTS = {
     "inserts": f"""<article>{HEADLINE}<div class="ad">{OTHER}</div><p hidden>{OTHER}</p><style>p {{}}</style>
         <script>a = "</p><p>"</script><!-- {OTHER} --><ins class="adsbygoogle">{OTHER}</ins>
         <p>{BODY}{LINKS}</article>""",
+    "labelled comments": f"<article>{ARTICLE}<section><h2>3 Comments</h2>{COMMENT * 3}</section></article>",
+    "comments as articles": f"<article>{ARTICLE}" + f"<article>{BYLINE}<p>{OTHER}</article>" * 30,
+    "labelled advert": f"<article>{HEADLINE}<div><span>Anzeige</span><p>{OTHER}</div><p>{BODY}</article>",
+    "headed links": f"<article>{ARTICLE}<div><h3>Further reading</h3>{LINKS}</div></article>",
+    "aria names": f"<article>{ARTICLE}<div aria-hidden=true>{OTHER}</div><div aria-label=Advertisement>{OTHER}</div>",
+    "custom elements": f"<app-root class=side-layout>{ARTICLE}<app-footer><p>{OTHER}</app-footer></app-root>",
+    "unclosed header": f"<header>{LINKS}<article>{ARTICLE}</article>",
+    "unclosed advert": f"<span class=ad>{OTHER}<article>{ARTICLE}</article>",
+}
+# The same article under a lesser heading, so that no main heading points to it.
+UNTITLED = ARTICLE.replace("h1>", "h2>")
+LONGER_BOX = f"<div>{f'<p>{OTHER}' * 20}</div>"
+LAYOUTS |= {
+    "declared by role": f"<div>{LINKS}</div><div role=main>{UNTITLED}</div>{LONGER_BOX}",
+    "named as content": f"<div class=post-content>{UNTITLED}</div>{LONGER_BOX}",
+    "named by property": f"<div itemprop=articleBody>{UNTITLED}</div>{LONGER_BOX}",
+    "misleading wrapper": f"<div class=layout-sidebar><article>{UNTITLED}</article><aside>{OTHER}</aside></div>",
+    "misleading class": f"<article class='post comments-on'>{UNTITLED}</article>",
 }
 
 
@@ -66,6 +84,12 @@ def test_query_gives_the_article_of_every_page(spark, data_dir, on_each_corpus):
         ("<article><p>See:</p><p><a href=x>a long link</a></p></article>", "See: a long link"),
         ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
         ("</div></p>plain text", "plain text"),
+        ("<a name=top><div>An anchor is no link</div>", "An anchor is no link"),
+        ("<p>Sent <relative-time>today</relative-time>, early", "Sent today, early"),
+        ("<article><h1>C</h1><section><h2>Comments</h2><p>Use slashes.</section>", "C Comments Use slashes."),
+        ("<article><h1>Advertisement</h1><p>A history.</article>", "Advertisement A history."),
+        (f"<article></article><aside><article><h2>More</h2><p>{OTHER}</article></aside>", ""),
+        (f"<template><article>{OTHER}</article></template><span hidden><main>{OTHER}</main></span>", ""),
         (f"<p>a&#{'9' * 5000};&#{'0' * 5000}98;", "a�b"),
         (f"<nav>{LINKS}</nav><script>never closed", ""),
     ],

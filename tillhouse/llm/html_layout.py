@@ -1,5 +1,6 @@
 """What a page's markup says about its lines: which of them may be content, and which belong together."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable
 from itertools import accumulate
@@ -7,15 +8,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.html_lines import BOXES, HEADER_WORDS, HEADINGS, PARAGRAPHS, Element, Line
+from tillhouse.llm.html_lines import BOXES, CONTENT_TAGS, HEADER_WORDS, HEADINGS, PARAGRAPHS, Element, Line
 
 # Text counts this many times beside a main heading, and half as many if that stands a few lines before its box.
+# On a page without a main heading, a box whose name calls it content takes that part.
 HEADLINE_FACTOR = 4
 HEADLINE_LINES = 3
 MENU_LINK_SHARE = 0.7
 MENU_LINKS = 3
 MAX_BYLINE_CHARS = 60
 
+# The lines with which adverts and readers' comments are announced, in English, German, French and Spanish.
+_ADVERT_LABEL = re.compile(r"(advertisement|sponsored( content| links)?|anzeige|werbung|publicité|publicidad):?", re.I)
+_COMMENTS_LABEL = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?", re.I
+)
+
 
 class _Setting(NamedTuple):
     """Where an element stands. ``box`` is the nearest box around it, or itself, that groups several lines."""
@@ -79,8 +87,10 @@ class Layout:
         first = holders[0].first
         if self._has_headline(first, holders[-1].end):
             return HEADLINE_FACTOR
-        if len(holders) > 1 and all(map(self._is_post, holders)):
+        if len(holders) > 1 and all(_is_post(holder, self._lines) for holder in holders):
             return 1 / HEADLINE_FACTOR
+        if holders[0].is_named_content and not len(self._headlines):
+            return HEADLINE_FACTOR
         return HEADLINE_FACTOR / 2 if self._has_headline(first - HEADLINE_LINES, first) else 1
 
     def _trimmed(self, holders: list[Element], dense_alone: np.ndarray) -> tuple[int, int]:
@@ -92,18 +102,13 @@ class Layout:
             element = self._lines[number].element
             box = self._settings[element].box
             if box not in own_boxes:
-                return dense_alone[number] and not self._is_post(box)
+                return dense_alone[number] and not _is_post(box, self._lines)
             is_boxed_off = element is not box and element.tag in BOXES - {"td"}
             return dense_alone[number] or not is_boxed_off or _kind(element) in dense_kinds
 
         kept = list(filter(belongs, numbers)) or numbers
         return kept[0], kept[-1]
 
-    def _is_post(self, box: Element) -> bool:
-        """Whether a box opens as a reader's comment does: with a short line that is no heading."""
-        opening = self._lines[box.first]
-        return len(opening.text) <= MAX_BYLINE_CHARS and opening.element.tag not in HEADINGS
-
     def _has_headline(self, first: int, end: int) -> bool:
         return self._headlines.searchsorted(first) < self._headlines.searchsorted(end)
 
@@ -114,6 +119,12 @@ def _kind(element: Element) -> Hashable:
     return (element.parent, element.tag, element.style_class) if is_telling else element
 
 
+def _is_post(box: Element, lines: list[Line]) -> bool:
+    """Whether a box opens as a reader's comment does: with a short line that is no heading."""
+    opening = lines[box.first]
+    return len(opening.text) <= MAX_BYLINE_CHARS and opening.element.tag not in HEADINGS
+
+
 def _is_menu(line: Line) -> bool:
     """A paragraph may well be one long link."""
     is_linked = line.link_chars >= MENU_LINK_SHARE * len(line.text.replace(" | ", ""))
@@ -123,31 +134,64 @@ def _is_menu(line: Line) -> bool:
 def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Setting]:
     page, *blocks = elements
     settings, wrappers = {page: _Setting(page)}, _wrappers(lines, elements)
+    menus = [0, *accumulate(map(_is_menu, lines))]
     for element in blocks:
         outer = settings[element.parent]
-        groups_lines = element.tag == "main" or element.tag in BOXES and element.end - element.first > 1
+        several_lines = element.tag in BOXES and element.end - element.first > 1
+        words = element.furniture_words
+        if several_lines and _is_insert(element, outer.article, lines, menus):
+            words |= {"insert"}
         settings[element] = _Setting(
-            box=element if groups_lines else outer.box,
+            box=element if several_lines or element.tag == "main" else outer.box,
             article=outer.article or (element if element.tag == "article" else None),
-            is_declared_content=outer.is_declared_content or element.tag in ("main", "article"),
-            furniture_words=outer.furniture_words.union(() if element in wrappers else element.furniture_words),
+            is_declared_content=outer.is_declared_content or element.tag in CONTENT_TAGS,
+            furniture_words=outer.furniture_words.union(() if element in wrappers else words),
         )
     return settings
 
 
+def _is_insert(box: Element, article: Element | None, lines: list[Line], menus: list[int]) -> bool:
+    """Whether a box of several lines has the shape of an advert, of comments or of a list of links under a heading.
+
+    ``article`` is the one around it, and ``menus`` counts the menu lines before each line.
+    """
+    opening, following = lines[box.first : box.first + 2]
+    if box.tag in CONTENT_TAGS:
+        follows_text = article is not None and box.first > article.first + 1
+        return follows_text and _is_post(box, lines)
+    if opening.element.tag == "h1":
+        return False
+    if _COMMENTS_LABEL.fullmatch(opening.text):
+        # A section that is about comments goes on with paragraphs of its own.
+        return not (following.element.parent is box and following.element.tag in PARAGRAPHS)
+    only_links = menus[box.end] - menus[box.first + 1] == box.end - box.first - 1 >= MENU_LINKS
+    return only_links and opening.element.tag in HEADINGS or bool(_ADVERT_LABEL.fullmatch(opening.text))
+
+
 def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """Elements that are no furniture whatever their name: they hold ``main``, or a main heading and most text."""
+    """Elements that are no furniture whatever their name, because they plainly hold the page's content.
+
+    That is ``main``, or most of the text together with a main heading. On a page without one, it is the first
+    article, if that has most of the text and opens with a heading.
+    """
+    chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
+    headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
+
+    def has_most_text(element: Element) -> bool:
+        return 2 * (chars[element.end] - chars[element.first]) > chars[-1]
+
+    def has_headline(element: Element) -> bool:
+        return headlines[element.end] > headlines[element.first]
+
+    contents = [element for element in elements if element.tag == "main"]
+    article = next((element for element in elements if element.tag == "article"), None)
+    if article and article.end > article.first and has_most_text(article):
+        if has_headline(article) or not headlines[-1] and lines[article.first].element.tag in HEADINGS:
+            contents.append(article)
     wrappers = set()
-    for element in elements:
-        around = element.parent if element.tag == "main" else None
+    for around in contents:
         while around and around not in wrappers:
             wrappers.add(around)
             around = around.parent
-    chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
-    for element in elements:
-        if element.furniture_words and not element.furniture_words & HEADER_WORDS:
-            has_most_text = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-            if has_most_text and headlines[element.end] > headlines[element.first]:
-                wrappers.add(element)
-    return wrappers
+    named = (element for element in elements if element.furniture_words and not element.furniture_words & HEADER_WORDS)
+    return wrappers | {element for element in named if has_most_text(element) and has_headline(element)}

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Tags by their part in a page.
 BOXES = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
@@ -22,6 +23,7 @@ UNREAD = frozenset(
     "video".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+CONTENT_TAGS = frozenset("article main".split())
 
 # Words in a class, id or role that name something other than the article.
 HEADER_WORDS = frozenset("header masthead".split())
@@ -34,6 +36,8 @@ FURNITURE_WORDS = HEADER_WORDS | frozenset(
     sponsored subscribe toolbar topbar trending widget
     """.split()
 )
+# Words that name the article itself.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name with one of these words tells what an element has or is about, as in "has-sidebar" and "tag-social".
 QUALIFIER_WORDS = frozenset("category closed enabled has no open tag with without".split())
 
@@ -47,7 +51,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class Element:
-    """A block of the page. It holds the lines from ``first`` up to ``end``."""
+    """A block of the page. It holds the lines from ``first`` up to ``end``. ``tag`` is the one that it stands for."""
 
     tag: str
     style_class: str
@@ -55,6 +59,7 @@ class Element:
     parent: "Element | None"
     first: int
     end: int = 0
+    is_named_content: bool = False
 
 
 @dataclass
@@ -66,6 +71,15 @@ class Line:
     element: Element
 
 
+class _OpenTag(NamedTuple):
+    """Browsers do not show what is ``hidden``. ``muted`` text is left out, for that reason or for an inline name."""
+
+    tag: str
+    is_block: bool
+    hidden: bool
+    muted: bool
+
+
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """The lines that have text, and all blocks in the order in which they open. The first is the page itself."""
     reader = _LineReader()
@@ -81,37 +95,41 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.elements = [Element("body", "", frozenset(), None, 0)]
         self._block = self.elements[0]
-        self._open: list[tuple[str, bool]] = []
+        self._open = [_OpenTag("", is_block=True, hidden=False, muted=False)]
         self._open_count = Counter()
+        self._anchor_is_link = False
         self._pieces: list[str] = []
         self._link_chars = self._links = self._tags = 0
 
     @property
     def _muted(self) -> bool:
-        return bool(self._open) and self._open[-1][1]
+        return self._open[-1].muted
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            for ended in ("p", *_ENDS.get(tag, ())):
-                if self._block.tag == ended and tag != "br":
-                    self._close(ended)
-            if not self._muted:
-                self._end_line()
+        values = {name: value or "" for name, value in attrs}
+        # A custom element is a box, unless it stands in running text.
+        is_block = tag in BLOCKS or "-" in tag and not self._pieces and self._block.tag in BOXES | {"html"}
+        if is_block:
+            self._make_way_for(tag)
         self._tags += 1
         if tag in VOID:
             return
-        values = {name: value or "" for name, value in attrs}
-        words = _furniture_words(tag, values)
-        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        muted = self._muted or tag in UNREAD or bool(hidden)
-        if tag in BLOCKS:
-            self._block = Element(tag, values.get("class", ""), words, self._block, len(self.lines))
+        names = _name_words(tag, values)
+        furniture = _furniture_words(tag, values, names)
+        hidden = self._open[-1].hidden or _is_hidden(tag, values)
+        muted = self._muted or hidden
+        if is_block:
+            style_class = values.get("class", "")
+            self._block = Element(_meant_tag(tag, values), style_class, furniture, self._block, len(self.lines))
+            self._block.is_named_content = bool(names & CONTENT_WORDS)
             self.elements.append(self._block)
         # Highlighted program text has spans of the class "comment".
-        elif words and not (self._open_count["pre"] or self._open_count["code"]):
+        elif furniture and not (self._open_count["pre"] or self._open_count["code"]):
             muted = True
-        self._links += tag == "a"
-        self._open.append((tag, muted))
+        if tag == "a":
+            self._anchor_is_link = "href" in values or not values.keys() & {"name", "id"}
+            self._links += self._anchor_is_link
+        self._open.append(_OpenTag(tag, is_block, hidden, muted))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,9 +139,9 @@ class _LineReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._muted:
+        if not self._muted and (self._pieces or not data.isspace()):
             self._pieces.append(data)
-            if self._open_count["a"]:
+            if self._open_count["a"] and self._anchor_is_link:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -132,18 +150,28 @@ class _LineReader(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        while self._open:
-            self._close(self._open[-1][0])
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
         self._end_line()
         self._block.end = len(self.lines)
 
+    def _make_way_for(self, block: str) -> None:
+        """End what cannot hold this block. Inline elements around an article were most likely left open by mistake."""
+        while block in CONTENT_TAGS and not ((inner := self._open[-1]).is_block or inner.hidden or inner.tag == "a"):
+            self._close(inner.tag)
+        for ended in ("p", *_ENDS.get(block, ())):
+            if self._block.tag == ended and block != "br":
+                self._close(ended)
+        if not self._muted:
+            self._end_line()
+
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and whatever was left open inside it."""
         closed = None
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed, is_block, *_ = self._open.pop()
             self._open_count[closed] -= 1
-            if closed in BLOCKS:
+            if is_block:
                 if not self._muted:
                     self._end_line()
                 self._block.end = len(self.lines)
@@ -158,13 +186,31 @@ class _LineReader(HTMLParser):
         self._link_chars = self._links = 0
 
 
-def _furniture_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    found = {tag} & FURNITURE_TAGS
-    # The id of a heading is made from its text.
-    named_by = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+def _meant_tag(tag: str, attributes: dict[str, str]) -> str:
+    if tag in BLOCKS and tag not in ("div", "section"):
+        return tag
+    if (role := attributes.get("role")) in CONTENT_TAGS:
+        return role
+    return tag if tag in BLOCKS else "div"
+
+
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in UNREAD or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _furniture_words(tag: str, attributes: dict[str, str], names: set[str]) -> frozenset[str]:
+    found = FURNITURE_WORDS & names | FURNITURE_TAGS & {tag}
+    return found | {"decoration"} if attributes.get("aria-hidden") == "true" else found
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which the markup says what an element is."""
+    names = [tag] if "-" in tag else []
     if attributes and tag not in ("html", "body", "main"):
-        for name in " ".join(attributes.get(attribute, "") for attribute in named_by).split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if not words & QUALIFIER_WORDS:
-                found |= words & FURNITURE_WORDS
-    return frozenset(found)
+        # The id of a heading is made from its text, and a label of several words may well be a title.
+        named_by = ("class", "role") if tag in HEADINGS else ("class", "id", "itemprop", "role")
+        names += " ".join(attributes.get(attribute, "") for attribute in named_by).split()
+        if len(label := attributes.get("aria-label", "").split()) == 1:
+            names += label
+    spelled = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    return set().union(*(words for words in spelled if not words & QUALIFIER_WORDS))

@@ -55,10 +55,10 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the high cluster in the best two-means split. A zero stands in for absent furniture."""
-    ordered = np.sort(np.append(values, 0.0))
-    low_sizes = np.arange(1, len(ordered))
-    high_sizes = len(ordered) - low_sizes
-    low_sums = ordered.cumsum()[:-1]
-    gaps = (ordered.sum() - low_sums) / high_sizes - low_sums / low_sizes
-    return ordered[(low_sizes * high_sizes * gaps**2).argmax() + 1]
+    """The least value of the high cluster in the best two-means split whose low centre is held at zero.
+
+    With a free centre, a page without furniture would be split between its denser and its looser text.
+    """
+    descending = np.sort(values)[::-1]
+    explained = descending.cumsum() ** 2 / np.arange(1, len(values) + 1)
+    return descending[explained.argmax()]
