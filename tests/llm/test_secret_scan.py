@@ -92,6 +92,17 @@ def test_the_model_tells_unseen_random_strings_from_unseen_identifiers(spark, mo
     assert sum(map(bool, found[len(keys) :])) <= 0.02 * len(names)
 
 
+def test_the_model_finds_keys_of_letters_alone_but_not_words_run_together(spark, model):
+    chance = random.Random(3)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase]
+    keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(200)]
+    names = [name.replace("_", "").lower() for owner in (spark.range(0), pytest, string) for name in dir(owner)]
+    names = [name for name in names if len(name) > 15]
+    found = list(map(bool, scanned(spark, model, keys + names)))
+    assert sum(found[: len(keys)]) >= 0.95 * len(keys)
+    assert sum(found[len(keys) :]) <= 0.02 * len(names)
+
+
 def test_the_model_learns_from_the_labels_that_it_is_given(spark):
     samples = [("zq" * 20, True), ("ab" * 20, False), (None, True), ("", False), ("äö", True), ("ab" * 900, None)]
     own = SecretModel.fit(frame_of(spark, samples, "sample string, is_random boolean"))

@@ -61,16 +61,22 @@ def log_ratio(token: Column, table: Column) -> Column:
 
 
 def _transitions(pairs: Counter) -> dict[tuple[str, str], float]:
-    """The probability of each character after each other, blended with that of their classes."""
-    after_char, after_class, class_pairs = Counter(), Counter(), Counter()
+    """The probability of each character after each other, blended with that of their classes.
+
+    Within a class, characters keep their frequencies: an unseen pair of common letters is likelier than one of rare.
+    """
+    after_char, after_class, class_pairs, of_char, of_class = (Counter() for _ in range(5))
     for (first, second), count in pairs.items():
         after_char[first] += count
         after_class[_CLASS_OF[first]] += count
         class_pairs[_CLASS_OF[first], _CLASS_OF[second]] += count
+        of_char[second] += count
+        of_class[_CLASS_OF[second]] += count
 
     def probability(first: str, second: str) -> float:
         source, target = _CLASS_OF[first], _CLASS_OF[second]
-        by_class = (class_pairs[source, target] + 1) / (after_class[source] + len(_CLASSES)) / len(target)
+        in_class = (of_char[second] + 1) / (of_class[target] + len(target))
+        by_class = (class_pairs[source, target] + 1) / (after_class[source] + len(_CLASSES)) * in_class
         by_char = (pairs[first, second] + by_class) / (after_char[first] + 1)
         return CLASS_SHARE * by_class + (1 - CLASS_SHARE) * by_char
 

@@ -5,6 +5,7 @@ samples are digests, spelled in the alphabets in which keys are issued. No real
 """
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ def _identifier() -> Column:
         capitalised = F.transform(parts, lambda part: F.initcap(part))
         styles = [
             *[F.concat_ws(separator, parts) for separator in ("", "_", "-", "/")],
+            F.concat(F.lit("__"), F.concat_ws("_", parts), F.lit("__")),
+            F.concat(F.lit("--"), F.concat_ws("-", parts)),
             F.concat_ws("", capitalised),
             F.concat_ws("", parts[0], F.slice(capitalised, 2, 4)),
             F.concat_ws("", F.upper(parts[0]), F.slice(capitalised, 2, 4)),
@@ -70,12 +73,16 @@ def _identifier() -> Column:
 def _random_string() -> Column:
     digest = F.sha2(F.col("seed").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))
-    base36 = F.concat(*[F.substring(F.conv(F.substring(digest, at, 16), 16, 36), -10, 10) for at in (1, 17, 33, 49)])
+    base36 = _in_base(digest, 36)
+    # Base 26 is written with 0-9 and A-P, so the digits stand in for the rest of the alphabet.
+    letters = F.translate(_in_base(digest, 26), string.digits, string.ascii_uppercase[-10:])
     alphabets = [
         digest,
         F.upper(digest),
         base36,
         F.lower(base36),
+        letters,
+        F.lower(letters),
         base64,
         F.translate(base64, "+/=", "-_"),
         F.translate(base64, "+/=", ""),
@@ -83,6 +90,10 @@ def _random_string() -> Column:
     return _pick("alphabet", F.array(*alphabets))
 
 
+def _in_base(digest: Column, base: int) -> Column:
+    return F.concat(*[F.substring(F.conv(F.substring(digest, at, 16), 16, base), -10, 10) for at in (1, 17, 33, 49)])
+
+
 def _choice(purpose: str, count: Column | int) -> Column:
     return F.pmod(F.xxhash64("seed", F.lit(purpose)), F.lit(count))
 
