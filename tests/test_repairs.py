@@ -64,7 +64,10 @@ def test_an_erasure_reaches_every_copy_survives_a_stop_and_changes_nothing_the_s
     ]
     for files in deliveries:
         load(lake, write_files(tmp_path / "source", files))
+    with pytest.raises(PlannedStop):
+        Snapshots(StoppingLake(lake, "snapshots.fact_sales"), lake.name).publish()
     Snapshots(lake, lake.name).publish()
+    assert list(local_path(lake.editions_folder("snapshots.dim_customer")).glob("retired-*"))
     keys = rows_of(lake.read("gold.dim_customer"), "customer_key", "effective_start", "effective_end")
 
     with failing_once(OwnFolder, "discard"), pytest.raises(PlannedStop):

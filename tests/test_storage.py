@@ -37,6 +37,19 @@ def test_a_write_that_fails_leaves_the_old_table_by_name_and_by_folder(spark, la
     assert not list(local_path(lake.editions_folder("silver.things")).glob("*/*.parquet"))
 
 
+def test_a_partition_is_replaced_only_by_a_write_that_succeeds(spark, lake):
+    def stored():
+        return rows_of(spark.read.parquet(lake.folder("bronze.things")), "part", "id")
+
+    lake.replace_partition("bronze.things", "part", 1, spark.range(1))
+    lake.replace_partition("bronze.things", "part", 2, spark.range(1))
+    with pytest.raises(Exception, match="broke off"):
+        lake.replace_partition("bronze.things", "part", 2, breaking_off(spark.range(9)))
+    assert stored() == [(1, 0), (2, 0)]
+    assert rows_of(lake.replace_partition("bronze.things", "part", 2, spark.range(5, 7))) == [(5,), (6,)]
+    assert stored() == [(1, 0), (2, 5), (2, 6)]
+
+
 def test_tables_are_found_again_under_a_new_catalog_name(spark, lake):
     lake.replace("silver.things", spark.range(2))
     merge_entities(lake, {STORES: feed(spark, STORES, {})})

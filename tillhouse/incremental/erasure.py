@@ -41,8 +41,9 @@ def erase_dormant_customers(lake: Lake, cutoff: datetime) -> DataFrame:
     # The batch first completes any stopped merge, and keeps new ones out meanwhile.
     with merge_batch(lake) as batch:
         tables = (BRONZE[CUSTOMERS], SILVER_MEMBERS[CUSTOMERS], DIM_CUSTOMER)
-        copies = [_SNAPSHOTS, *(table.log_name for table in tables)]
-        for name in [*copies, *(table.name for table in tables)]:
+        copies = {_SNAPSHOTS: DIM_CUSTOMER.schema} | {table.log_name: table.schema for table in tables}
+        schemas = copies | {table.name: table.schema for table in tables}
+        for name in schemas:
             _Overwrite(lake, lake.folder(name)).finish()
             _Overwrite(lake, lake.editions_folder(name)).finish()
             _forget_files(lake, name)
@@ -55,7 +56,7 @@ def erase_dormant_customers(lake: Lake, cutoff: datetime) -> DataFrame:
             lambda: _erase_derived(batch, SILVER_MEMBERS[CUSTOMERS], dormant, current_customers(history)),
             lambda: _erase_derived(batch, DIM_CUSTOMER, dormant, customer_dimension(history)),
             *[partial(_erase_table, lake, name, dormant, _blanked) for name in copies],
-            *[partial(_erase_editions, lake, table, dormant) for table in tables],
+            *[partial(_erase_editions, lake, name, schema, dormant) for name, schema in schemas.items()],
         )
     return customers
 
@@ -94,12 +95,13 @@ def _erase_table(lake: Lake, table: str, dormant: DataFrame, erased: Callable[[D
         lake.register(table, stored)
 
 
-def _erase_editions(lake: Lake, table: MergedTable, dormant: DataFrame) -> None:
+def _erase_editions(lake: Lake, table: str, schema: str, dormant: DataFrame) -> None:
     """Fold all retired editions into one erased folder, in which the remnants of killed writes have no place."""
-    folder = lake.editions_folder(table.name)
-    names = list(Location(lake.spark, folder).names())
+    folder = lake.editions_folder(table)
+    if not (names := list(Location(lake.spark, folder).names())):
+        return
     whole = [f"{folder}/{name}" for name in names if not name.startswith("staged-")]
-    rows = lake.spark.read.schema(table.schema).parquet(*whole, recursiveFileLookup=True)
+    rows = lake.spark.read.schema(schema).parquet(*whole, recursiveFileLookup=True)
     if len(whole) < len(names) or not _of(rows, dormant).where(_is_personal(rows)).isEmpty():
         _Overwrite(lake, folder).run(_of(rows, dormant, "left_anti").union(_blanked(_of(rows, dormant))))
 

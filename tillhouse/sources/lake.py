@@ -169,23 +169,20 @@ class Lake:
 
         What it replaces is not deleted but retired, to the table's editions folder.
         """
-        retired = f"{self.editions_folder(table)}/retired-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        retired = self._retired_folder(table)
         for part in [f"/{name}" for name in Location(self.spark, staged).names()] if by_partition else [""]:
-            live = Location(self.spark, self.folder(table) + part)
-            if replacing := live.exists():
-                live.move_to(retired + part)
-            try:
-                Location(self.spark, staged + part).move_to(live.qualified)
-            except BaseException:
-                if replacing:
-                    Location(self.spark, retired + part).move_to(live.qualified)
-                raise
+            self._swap(staged + part, self.folder(table) + part, retired + part)
 
     def replace_partition(self, table: str, column: str, value: int | None, rows: DataFrame) -> DataFrame:
-        """Replace one partition's folder, and return its rows as stored."""
+        """Replace one partition's folder, and return its rows as stored. A failed write leaves the old rows."""
         self.require_parquet()
-        folder = self.partition_folder(table, column, value)
-        rows.write.parquet(folder, mode="overwrite")
+        folder, staged = self.partition_folder(table, column, value), self.staging_folder(table)
+        try:
+            rows.write.parquet(staged.qualified)
+            self._swap(staged.qualified, folder, f"{self._retired_folder(table)}/{partition_name(column, value)}")
+        except BaseException:
+            staged.discard()
+            raise
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -203,6 +200,19 @@ class Lake:
         if self.table_format != "parquet":
             raise ValueError(f"merges, streams and snapshots need Parquet tables, not {self.table_format}")
 
+    def _retired_folder(self, table: str) -> str:
+        return f"{self.editions_folder(table)}/retired-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+    def _swap(self, staged: str, live: str, retired: str) -> None:
+        if replacing := Location(self.spark, live).exists():
+            Location(self.spark, live).move_to(retired)
+        try:
+            Location(self.spark, staged).move_to(live)
+        except BaseException:
+            if replacing:
+                Location(self.spark, retired).move_to(live)
+            raise
+
     def _claim_schema(self, schema: str, folder: str) -> None:
         create_schema(self.spark, schema, folder)
         registered = schema_folder(self.spark, schema)
