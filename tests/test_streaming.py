@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, failing_once, feed, file_of, frame_of, local_path, rows_of, write_files
 from tillhouse.entities import ORDERS
 from tillhouse.sources.storage import OwnFolder
+from tillhouse.streaming import bronze
 from tillhouse.streaming.alerts import stream_shipping_alerts
 from tillhouse.streaming.bronze import stream_bronze
 from tillhouse.streaming.tables import stream_fact
@@ -49,6 +51,20 @@ def test_each_file_is_loaded_or_refused_once(lake):
     ]
 
 
+def test_a_running_stream_looks_for_empty_files_only_at_its_start(lake, tmp_path):
+    with patch.object(bronze, "list_entity_files", wraps=bronze.list_entity_files) as listing:
+        stream = stream_bronze(lake, ORDERS, every="1 second")
+        try:
+            for number in (1, 2):
+                (finished := tmp_path / "delivery").write_text(file_of(ORDERS, {"order_id": number}))
+                finished.rename(local_path(lake.raw_folder) / f"orders/orders_{number}.csv")
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(lake.read("bronze.orders"), "order_id", "batch_id") == [(1, 0), (2, 1)]
+    assert listing.call_count == 1
+
+
 def test_a_change_of_product_replaces_the_sale(lake, deliver):
     deliver(stream_fact, {"product_id": 1})
     first_keys = rows_of(lake.read("gold.fact_sales"), "sales_key")
@@ -75,6 +91,15 @@ def test_an_event_counts_once_however_often_and_late_it_comes(lake, deliver):
     assert counts == [(at("2026-01-10 12:00:00"), 2), (at("2026-09-01"), 1)]
 
 
+def test_events_without_an_id_or_a_time_never_enter_the_state(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    feed(spark, ORDERS, {}, {"order_id": None}, {"updated_date": None}, {"updated_date": "soon"}).write.parquet(inbox)
+    stream = stream_status_counts(lake, inbox)
+    stream.awaitTermination()
+    assert [state.numRowsUpdated for state in stream.recentProgress[0].stateOperators] == [1, 1]
+    assert rows_of(lake.read("gold.hourly_status_counts"), "events") == [(1,)]
+
+
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(lake, deliver):
     def alerts_after(*rows: dict) -> dict[int, str]:
         deliver(stream_shipping_alerts, *rows)
