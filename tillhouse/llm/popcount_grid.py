@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import spread_join
+from tillhouse.session import parallelism
 from tillhouse.sources.scratch import materialize
 
 SEGMENTS = 32
@@ -38,7 +39,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_points: int = B
     divided into blocks, and each two blocks meet in a tile of their own, so no task holds a crowded cell.
     """
     masks = F.lit(grid_masks(max_distance)).cast("array<long>")
-    points = fingerprints.select("fingerprint", embedding(F.col("fingerprint")).alias("point"))
+    # One file split holds millions of fingerprints, and each is about to become a row per grid.
+    spread = fingerprints.repartition(parallelism(fingerprints.sparkSession), "fingerprint")
+    points = spread.select("fingerprint", embedding(F.col("fingerprint")).alias("point"))
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
     cells = points.withColumn("mask", F.explode(masks)).select(cell, "fingerprint")
     # The point is derived again after the shuffle, which is cheaper than sending it along.
