@@ -41,6 +41,9 @@ LAYOUTS = {
     "labelled comments": f"<article>{ARTICLE}<section><h2>3 Comments</h2>{COMMENT * 3}</section></article>",
     "comments as articles": f"<article>{ARTICLE}" + f"<article>{BYLINE}<p>{OTHER}</article>" * 30,
     "labelled advert": f"<article>{HEADLINE}<div><span>Anzeige</span><p>{OTHER}</div><p>{BODY}</article>",
+    "advert on top": f"<body><div><div>Advertisement</div><p>{OTHER}</div><div>{ARTICLE}</div></body>",
+    "label of a frame": f"<article>{HEADLINE}<div><div>Advertisement<iframe></iframe></div><p>{BODY}</div></article>",
+    "count of comments": f"<article>{HEADLINE}<div><div>3 comments</div><div><p>{BODY}</div></div></article>",
     "headed links": f"<article>{ARTICLE}<div><h3>Further reading</h3>{LINKS}</div></article>",
     "aria names": f"<article>{ARTICLE}<div aria-hidden=true>{OTHER}</div><div aria-label=Advertisement>{OTHER}</div>",
     "custom elements": f"<app-root class=side-layout>{ARTICLE}<app-footer><p>{OTHER}</app-footer></app-root>",

@@ -17,6 +17,7 @@ HEADLINE_LINES = 3
 MENU_LINK_SHARE = 0.7
 MENU_LINKS = 3
 MAX_BYLINE_CHARS = 60
+MAX_ADVERT_CHARS = 300
 
 # The lines with which adverts and readers' comments are announced, in English, German, French and Spanish.
 _ADVERT_LABEL = re.compile(r"(advertisement|sponsored( content| links)?|anzeige|werbung|publicité|publicidad):?", re.I)
@@ -34,13 +35,35 @@ class _Setting(NamedTuple):
     furniture_words: frozenset[str] = frozenset()
 
 
+class _Tally:
+    """What the lines of any element add up to, in constant time, so that deep pages stay linear."""
+
+    def __init__(self, lines: list[Line]):
+        self._chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
+        self._headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
+        self._menus = [0, *accumulate(map(_is_menu, lines))]
+
+    def chars(self, element: Element) -> int:
+        return self._chars[element.end] - self._chars[element.first]
+
+    def menu_lines(self, element: Element) -> int:
+        return self._menus[element.end] - self._menus[element.first]
+
+    def has_headline(self, element: Element) -> bool:
+        return self._headlines[element.end] > self._headlines[element.first]
+
+    def has_most_text(self, element: Element) -> bool:
+        return element.end > element.first and 2 * self.chars(element) > self._chars[-1]
+
+
 class Layout:
     """``readable`` marks the lines that are no furniture or menu and, if the page declares its content, lie in it."""
 
     def __init__(self, lines: list[Line], elements: list[Element]):
         self._lines = lines
         self._settings = _settings(lines, elements)
-        self.readable = np.array([not (self._is_furniture(line.element) or _is_menu(line)) for line in lines], bool)
+        left_out = [self._is_furniture(line.element) or _is_menu(line) or _is_label(line) for line in lines]
+        self.readable = ~np.array(left_out, bool)
         is_headline = self.readable & np.array([line.element.tag == "h1" for line in lines], bool)
         declared = self.readable & np.array([self._settings[line.element].is_declared_content for line in lines], bool)
         chars = np.array([len(line.text) for line in lines])
@@ -131,15 +154,21 @@ def _is_menu(line: Line) -> bool:
     return is_linked and (line.element.tag not in PARAGRAPHS or line.links >= MENU_LINKS)
 
 
+def _is_label(line: Line) -> bool:
+    """In a heading, paragraph, list or table, the same words may be the article's own."""
+    stands_alone = line.element.tag == "div" and len(line.text) <= MAX_BYLINE_CHARS
+    return stands_alone and any(label.fullmatch(line.text) for label in (_ADVERT_LABEL, _COMMENTS_LABEL))
+
+
 def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Setting]:
     page, *blocks = elements
-    settings, wrappers = {page: _Setting(page)}, _wrappers(lines, elements)
-    menus = [0, *accumulate(map(_is_menu, lines))]
+    tally = _Tally(lines)
+    settings, wrappers = {page: _Setting(page)}, _wrappers(lines, elements, tally)
     for element in blocks:
         outer = settings[element.parent]
         several_lines = element.tag in BOXES and element.end - element.first > 1
         words = element.furniture_words
-        if several_lines and _is_insert(element, outer.article, lines, menus):
+        if several_lines and _is_insert(element, outer.article, lines, tally):
             words |= {"insert"}
         settings[element] = _Setting(
             box=element if several_lines or element.tag == "main" else outer.box,
@@ -150,43 +179,35 @@ def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Sett
     return settings
 
 
-def _is_insert(box: Element, article: Element | None, lines: list[Line], menus: list[int]) -> bool:
-    """Whether a box of several lines has the shape of an advert, of comments or of a list of links under a heading.
-
-    ``article`` is the one around it, and ``menus`` counts the menu lines before each line.
-    """
+def _is_insert(box: Element, article: Element | None, lines: list[Line], tally: _Tally) -> bool:
+    """Whether a box of several lines, perhaps in an ``article``, is shaped like an advert, comments or a link list."""
     opening, following = lines[box.first : box.first + 2]
+    if tally.has_headline(box):
+        return False
     if box.tag in CONTENT_TAGS:
         follows_text = article is not None and box.first > article.first + 1
         return follows_text and _is_post(box, lines)
-    if opening.element.tag == "h1":
+    if _ADVERT_LABEL.fullmatch(opening.text):
+        return tally.chars(box) <= MAX_ADVERT_CHARS and not tally.has_most_text(box)
+    if opening.element.tag not in HEADINGS:
         return False
     if _COMMENTS_LABEL.fullmatch(opening.text):
         # A section that is about comments goes on with paragraphs of its own.
-        return not (following.element.parent is box and following.element.tag in PARAGRAPHS)
-    only_links = menus[box.end] - menus[box.first + 1] == box.end - box.first - 1 >= MENU_LINKS
-    return only_links and opening.element.tag in HEADINGS or bool(_ADVERT_LABEL.fullmatch(opening.text))
+        return not (following.element.parent is opening.element.parent and following.element.tag in PARAGRAPHS)
+    return tally.menu_lines(box) >= max(box.end - box.first - 1, MENU_LINKS)
 
 
-def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
+def _wrappers(lines: list[Line], elements: list[Element], tally: _Tally) -> set[Element]:
     """Elements that are no furniture whatever their name, because they plainly hold the page's content.
 
     That is ``main``, or most of the text together with a main heading. On a page without one, it is the first
     article, if that has most of the text and opens with a heading.
     """
-    chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
-
-    def has_most_text(element: Element) -> bool:
-        return 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-
-    def has_headline(element: Element) -> bool:
-        return headlines[element.end] > headlines[element.first]
-
     contents = [element for element in elements if element.tag == "main"]
     article = next((element for element in elements if element.tag == "article"), None)
-    if article and article.end > article.first and has_most_text(article):
-        if has_headline(article) or not headlines[-1] and lines[article.first].element.tag in HEADINGS:
+    if article and tally.has_most_text(article):
+        opens_with_heading = lines[article.first].element.tag in HEADINGS
+        if tally.has_headline(article) or opens_with_heading and not tally.has_headline(elements[0]):
             contents.append(article)
     wrappers = set()
     for around in contents:
@@ -194,4 +215,4 @@ def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
             wrappers.add(around)
             around = around.parent
     named = (element for element in elements if element.furniture_words and not element.furniture_words & HEADER_WORDS)
-    return wrappers | {element for element in named if has_most_text(element) and has_headline(element)}
+    return wrappers | {element for element in named if tally.has_most_text(element) and tally.has_headline(element)}
