@@ -49,6 +49,13 @@ LAYOUTS = {
     "custom elements": f"<app-root class=side-layout>{ARTICLE}<app-footer><p>{OTHER}</app-footer></app-root>",
     "unclosed header": f"<header>{LINKS}<article>{ARTICLE}</article>",
     "unclosed advert": f"<span class=ad>{OTHER}<article>{ARTICLE}</article>",
+    "unclosed link": f"<body><a href=/><img src=logo><div>{ARTICLE}</div></body>",
+    "unclosed link before a menu": f"<a href=/>Home<div>{LINKS}</div><article>{ARTICLE}</article>",
+    "linked teasers": f"<article>{ARTICLE}</article>" + f"<a href=x><article><div>{OTHER}</div></article></a>" * 30,
+    "counted plain comments": f"<article>{ARTICLE}<h3>2 Comments</h3><h4>Kim</h4><p>{OTHER}<p>{OTHER}</article>",
+    "readers' plain comments": f"<div>{ARTICLE}<h2>Reader comments</h2>{f'<p>{OTHER}' * 30}</div><div>{LINKS}</div>",
+    "comments before a section": "<article>" + ARTICLE.replace("<h2", f"<h2>Comments (1)</h2><p>{OTHER}<h2"),
+    "count of comments as subtitle": f"<article>{HEADLINE}<h4>3 comments</h4><p>{BODY}</article>",
 }
 # The same article under a lesser heading, so that no main heading points to it.
 UNTITLED = ARTICLE.replace("h1>", "h2>")
@@ -59,6 +66,7 @@ LAYOUTS |= {
     "named by property": f"<div itemprop=articleBody>{UNTITLED}</div>{LONGER_BOX}",
     "misleading wrapper": f"<div class=layout-sidebar><article>{UNTITLED}</article><aside>{OTHER}</aside></div>",
     "misleading class": f"<article class='post comments-on'>{UNTITLED}</article>",
+    "linked site name": f"<h1><a href=/>Site</a></h1><div>{UNTITLED}</div><div>{LINKS}</div>",
 }
 
 
@@ -90,6 +98,8 @@ def test_query_gives_the_article_of_every_page(spark, data_dir, on_each_corpus):
         ("<a name=top><div>An anchor is no link</div>", "An anchor is no link"),
         ("<p>Sent <relative-time>today</relative-time>, early", "Sent today, early"),
         ("<article><h1>C</h1><section><h2>Comments</h2><p>Use slashes.</section>", "C Comments Use slashes."),
+        (f"<article><p>{OTHER * 3}<h2>12 responses</h2><p>Most agree.", f"{OTHER * 3} 12 responses Most agree."),
+        (f"<h1><a href=/self>Title</a></h1><div><p>{OTHER}<p>{OTHER}</div>", f"Title {OTHER} {OTHER}"),
         ("<article><h1>Advertisement</h1><p>A history.</article>", "Advertisement A history."),
         (f"<article></article><aside><article><h2>More</h2><p>{OTHER}</article></aside>", ""),
         (f"<template><article>{OTHER}</article></template><span hidden><main>{OTHER}</main></span>", ""),

@@ -18,12 +18,16 @@ MENU_LINK_SHARE = 0.7
 MENU_LINKS = 3
 MAX_BYLINE_CHARS = 60
 MAX_ADVERT_CHARS = 300
+MIN_COMMENTED_CHARS = 300
 
 # The lines with which adverts and readers' comments are announced, in English, German, French and Spanish.
 _ADVERT_LABEL = re.compile(r"(advertisement|sponsored( content| links)?|anzeige|werbung|publicité|publicidad):?", re.I)
 _COMMENTS_LABEL = re.compile(
     r"(\d+ |readers?'? )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?", re.I
 )
+# Those that no article would use as a heading of its own, because they count the comments or name the readers.
+_COMMENTS = "(comments?|kommentare?|commentaires?|comentarios?)"
+_THREAD_HEADING = re.compile(rf"((\d+ |readers?'? ){_COMMENTS}|{_COMMENTS} \(\d+\)):?", re.I)
 
 
 class _Setting(NamedTuple):
@@ -63,7 +67,7 @@ class Layout:
         self._lines = lines
         self._settings = _settings(lines, elements)
         left_out = [self._is_furniture(line.element) or _is_menu(line) or _is_label(line) for line in lines]
-        self.readable = ~np.array(left_out, bool)
+        self.readable = ~np.array(left_out, bool) & ~_comment_threads(lines)
         is_headline = self.readable & np.array([line.element.tag == "h1" for line in lines], bool)
         declared = self.readable & np.array([self._settings[line.element].is_declared_content for line in lines], bool)
         chars = np.array([len(line.text) for line in lines])
@@ -85,10 +89,17 @@ class Layout:
                 inside[article.first : article.end] = True
         else:
             first, last = self._trimmed(holders, dense_alone)
-            leading = self._headlines[(self._headlines >= first - HEADLINE_LINES) & (self._headlines <= first)]
-            inside[leading[-1] if len(leading) else first : last + 1] = True
+            inside[self._with_headline(first) : last + 1] = True
         return inside & self.readable
 
+    def _with_headline(self, first: int) -> int:
+        """Where a text begins with the main heading just above it. A link above its own heading is the site's name."""
+        leading = self._headlines[(self._headlines >= first - HEADLINE_LINES) & (self._headlines <= first)]
+        if not len(leading):
+            return first
+        is_site_name = _is_linked(self._lines[leading[-1]]) and self._lines[first].element.tag in HEADINGS
+        return first if is_site_name else leading[-1]
+
     def _is_furniture(self, element: Element) -> bool:
         """The header of an article is furniture too, except for the heading in it."""
         setting = self._settings[element]
@@ -148,18 +159,39 @@ def _is_post(box: Element, lines: list[Line]) -> bool:
     return len(opening.text) <= MAX_BYLINE_CHARS and opening.element.tag not in HEADINGS
 
 
+def _is_linked(line: Line) -> bool:
+    return line.link_chars >= MENU_LINK_SHARE * len(line.text.replace(" | ", ""))
+
+
 def _is_menu(line: Line) -> bool:
     """A paragraph may well be one long link."""
-    is_linked = line.link_chars >= MENU_LINK_SHARE * len(line.text.replace(" | ", ""))
-    return is_linked and (line.element.tag not in PARAGRAPHS or line.links >= MENU_LINKS)
+    return _is_linked(line) and (line.element.tag not in PARAGRAPHS or line.links >= MENU_LINKS)
 
 
 def _is_label(line: Line) -> bool:
-    """In a heading, paragraph, list or table, the same words may be the article's own."""
+    """In a heading, paragraph, list or table, most of these words may be the article's own."""
+    if line.element.tag in HEADINGS - {"h1"}:
+        return bool(_THREAD_HEADING.fullmatch(line.text))
     stands_alone = line.element.tag == "div" and len(line.text) <= MAX_BYLINE_CHARS
     return stands_alone and any(label.fullmatch(line.text) for label in (_ADVERT_LABEL, _COMMENTS_LABEL))
 
 
+def _comment_threads(lines: list[Line]) -> np.ndarray:
+    """Marks the comments that follow a text in its own box, under a heading such as "3 comments".
+
+    They reach to the end of that box, or to the next heading of the same or a higher rank.
+    """
+    chars = [0, *accumulate(len(line.text) for line in lines)]
+    marked, end, rank = np.zeros(len(lines), bool), 0, ""
+    for number, line in enumerate(lines):
+        tag, box = line.element.tag, line.element.parent
+        if tag in HEADINGS and (number >= end or tag <= rank):
+            follows_text = chars[number] - chars[box.first] >= MIN_COMMENTED_CHARS
+            end, rank = box.end if follows_text and _THREAD_HEADING.fullmatch(line.text) else 0, tag
+        marked[number] = number < end
+    return marked
+
+
 def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Setting]:
     page, *blocks = elements
     tally = _Tally(lines)

@@ -97,7 +97,7 @@ class _LineReader(HTMLParser):
         self._block = self.elements[0]
         self._open = [_OpenTag("", is_block=True, hidden=False, muted=False)]
         self._open_count = Counter()
-        self._anchor_is_link = False
+        self._link_first_line: int | None = None
         self._pieces: list[str] = []
         self._link_chars = self._links = self._tags = 0
 
@@ -127,12 +127,16 @@ class _LineReader(HTMLParser):
         elif furniture and not (self._open_count["pre"] or self._open_count["code"]):
             muted = True
         if tag == "a":
-            self._anchor_is_link = "href" in values or not values.keys() & {"name", "id"}
-            self._links += self._anchor_is_link
+            self._abandon_link()
+            if "href" in values or not values.keys() & {"name", "id"}:
+                self._link_first_line = len(self.lines)
+                self._links += 1
         self._open.append(_OpenTag(tag, is_block, hidden, muted))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self._link_first_line = None
         if self._open_count[tag]:
             self._close(tag)
         elif tag in BLOCKS and not self._muted:
@@ -141,7 +145,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._muted and (self._pieces or not data.isspace()):
             self._pieces.append(data)
-            if self._open_count["a"] and self._anchor_is_link:
+            if self._link_first_line is not None:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -171,12 +175,22 @@ class _LineReader(HTMLParser):
         while closed != tag:
             closed, is_block, *_ = self._open.pop()
             self._open_count[closed] -= 1
+            if closed == "a":
+                self._abandon_link()
             if is_block:
                 if not self._muted:
                     self._end_line()
                 self._block.end = len(self.lines)
                 self._block = self._block.parent
 
+    def _abandon_link(self) -> None:
+        """A link whose end tag is missing counts for its first line only, or it would turn a page into a menu."""
+        if self._link_first_line is not None and self._link_first_line < len(self.lines):
+            for line in self.lines[self._link_first_line + 1 :]:
+                line.link_chars = 0
+            self._link_chars = 0
+        self._link_first_line = None
+
     def _end_line(self) -> None:
         """Tags without any text count for the next line."""
         if text := " ".join("".join(self._pieces).split()):
