@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import largest_task_share, rows_of
-from tillhouse.llm.groups import join_groups, running_sums
+from tests.support import largest_task_share, plan_of, rows_of
+from tillhouse.llm.groups import drop_groups, join_groups, running_sums
+from tillhouse.sources.scratch import materialize
 
 
 def half_in_one_key(spark):
@@ -25,3 +27,18 @@ def test_joining_groups_salts_a_hot_key(spark, plain_shuffles):
     sizes = dict(rows_of(groups))
     assert rows_of(joined) == [(*row, sizes[row[1]]) for row in rows_of(rows) if row[1] != 5]
     assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("few_enough", [True, False])
+@pytest.mark.parametrize("unwanted", ["key <=> 5", "key IS NULL OR key < 100", "false"])
+def test_dropping_groups_shuffles_only_for_too_many_keys(
+    spark, plain_shuffles, monkeypatch, capsys, few_enough, unwanted
+):
+    if not few_enough:
+        monkeypatch.setattr("tillhouse.llm.groups.MAX_BROADCAST_KEY_BYTES", -1)
+    rows = half_in_one_key(spark)
+    groups = materialize(rows.groupBy("key").agg(F.count("*").alias("n_rows"), F.expr(unwanted).alias("unwanted")))
+    kept = drop_groups(rows, groups, "key", "unwanted", spread_by="id")
+    assert rows_of(kept) == rows_of(rows.where(f"NOT ({unwanted})"))
+    assert ("hashpartitioning" not in plan_of(kept, capsys)) == few_enough
+    assert few_enough or largest_task_share(kept) < 0.25

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_columns_carried, docs_of, numbered, prose, read_rows, with_clashing_columns
-from tests.support import assert_matches_sql, frame_of, rows_of
+from tests.support import assert_matches_sql, frame_of, plan_of, rows_of
 from tillhouse.llm.quality import QualityRules, fit_prior, keep_quality, quality_report, url_host
 from tillhouse.llm.queries import quality_rules
 
@@ -63,6 +63,12 @@ def test_a_clean_host_is_not_rejected_for_a_poor_corpus(spark):
     assert rows_of(keep_quality(docs), "doc_id") == [(99,)]
 
 
+def test_filtering_shuffles_no_text(spark, plain_shuffles, capsys):
+    kept = keep_quality(docs_of(spark, [(1, prose(1), "fair"), *[(n, "short", "spam") for n in range(2, 30)]]))
+    assert rows_of(kept, "doc_id") == [(1,)]
+    assert "hashpartitioning" not in plan_of(kept, capsys)
+
+
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 200, 5000)

@@ -10,6 +10,9 @@ from tillhouse.operators.skew import MAX_SLICES, SLICES_PER_TASK
 from tillhouse.session import parallelism
 from tillhouse.sources.scratch import materialize
 
+MAX_BROADCAST_KEY_BYTES = 128 << 20
+BYTES_PER_KEY = 64
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give each of ``rows`` the columns of its group, and drop those without one. Null is a key like any other.
@@ -28,6 +31,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     return null_safe_join(salted_rows, salted_groups, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def drop_groups(rows: DataFrame, groups: DataFrame, key: str, unwanted: str, spread_by: str) -> DataFrame:
+    """The ``rows`` whose group is not marked in its column ``unwanted``. Every row must have one of the ``groups``.
+
+    The unwanted keys are broadcast if they are measured to be few enough, so that the rows need no shuffle however
+    many groups there are. Otherwise this is ``join_groups`` and a filter.
+    """
+    keys = groups.where(unwanted).select(key)
+    key_bytes = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + BYTES_PER_KEY
+    if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_KEY_BYTES:
+        kept = null_safe_join(rows, F.broadcast(keys), [key], "left_anti")
+    else:
+        kept = join_groups(rows, groups, key, spread_by).where(~F.col(unwanted))
+    return kept.select(*rows.columns)
+
+
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add the sum of each of ``values`` through the current row, per ``keys`` or, without any, over all rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import WORD, document_key, let, whole_text, words_of
-from tillhouse.llm.groups import join_groups
+from tillhouse.llm.groups import drop_groups, join_groups
 from tillhouse.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -52,8 +52,8 @@ def quality_report(docs: DataFrame, host: Column | str = "source", rules: Qualit
     and fails. Repeated rows each count for their host. Documents without a host have nothing in common, so they
     shape no prior and are judged by the rules alone.
     """
-    judged = _judged(docs, host, rules)
-    return judged.select(
+    ruled = _ruled(materialize(_measured(docs, host)), rules)
+    return join_groups(ruled, _host_verdicts(ruled, rules), "host", spread_by="document").select(
         "document.doc_id",
         "measures.*",
         "base_failed",
@@ -63,13 +63,19 @@ def quality_report(docs: DataFrame, host: Column | str = "source", rules: Qualit
         "host_failures",
         "host_failure_rate",
         "host_rejected",
-        "kept",
+        (F.col("passed") & ~F.col("host_rejected")).alias("kept"),
     )
 
 
 def keep_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``quality_report`` marks as kept, unchanged."""
-    return _judged(docs, host, rules, F.struct("*").alias("row")).where("kept").select("row.*")
+    """The rows of ``docs`` that ``quality_report`` marks as kept, unchanged.
+
+    Each text is measured once, and stored only if it passes. It is not shuffled unless millions of hosts are rejected.
+    """
+    ruled = _ruled(_measured(docs, host, F.struct("*").alias("row")), rules)
+    stored = materialize(ruled.select("document", "host", "passed", F.when(F.col("passed"), F.col("row")).alias("row")))
+    kept = drop_groups(stored.where("passed"), _host_verdicts(stored, rules), "host", "host_rejected", "document")
+    return kept.select("row.*")
 
 
 def url_host(url: Column | str) -> Column:
@@ -97,9 +103,12 @@ def fit_prior(hosts: DataFrame, rules: QualityRules) -> BetaPrior:
     return BetaPrior(mean, min(max(most_possible / beyond_chance - 1, rules.min_prior_docs), rules.max_prior_docs))
 
 
-def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, *carried: Column) -> DataFrame:
+def _measured(docs: DataFrame, host: Column | str, *carried: Column) -> DataFrame:
     host = F.col(host) if isinstance(host, str) else host
-    measured = materialize(docs.select(document_key(), host.alias("host"), _measures().alias("measures"), *carried))
+    return docs.select(document_key(), host.alias("host"), _measures().alias("measures"), *carried)
+
+
+def _ruled(measured: DataFrame, rules: QualityRules) -> DataFrame:
     broken = _broken_rules(F.col("measures"), rules)
     ruled = measured.withColumns(
         {
@@ -107,12 +116,11 @@ def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, *carried:
             "failed_rules": F.array_compact(F.array(*[F.when(fails, name) for name, fails in broken.items()])),
         }
     )
-    judged = join_groups(ruled, _host_verdicts(ruled, rules), "host", spread_by="document")
-    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
+    return ruled.withColumn("passed", F.size("failed_rules") == 0)
 
 
 def _host_verdicts(ruled: DataFrame, rules: QualityRules) -> DataFrame:
-    counts = [F.count("*").alias("n_rows"), F.count_if(F.size("failed_rules") > 0).alias("host_failures")]
+    counts = [F.count("*").alias("n_rows"), F.count_if(~F.col("passed")).alias("host_failures")]
     hosts = materialize(ruled.groupBy("host").agg(*counts))
     prior = fit_prior(hosts.where("host IS NOT NULL"), rules)
     observed = F.col("host_failures") / F.col("n_rows")
