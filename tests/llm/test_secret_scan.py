@@ -29,9 +29,9 @@ BASE = [
 HEX = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, regex, group, least) in enumerate(BASE)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -53,7 +53,7 @@ def test_query_matches_brute_force(spark, on_each_corpus):
     def check(folder):
         expected = []
         for row in read_rows(folder, "documents"):
-            spans = base_spans(row["text"])
+            spans = base_spans(row["text"], whole_matches=True)
             listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
             counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]
             expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -66,6 +66,14 @@ def test_query_matches_brute_force(spark, on_each_corpus):
     on_each_corpus(check)
 
 
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', "secret: short, PASSWD=qZ8xK2vW9jQ4zX7kP3wY", None]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    expected = ["assign:2:43,hex:11:43", "assign:15:42", ""]
+    assert [row[1:] for row in found] == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]
+
+
 def test_patterns_match_brute_force_on_tangled_text(spark, model):
     pieces = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", " ", "'", '"']
     pieces += ["abc", HEX[:12], "AKIA", "Z9" * 4, "😀", "\n"]

@@ -32,7 +32,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("secrets", lambda span: span["kind"] != CANDIDATE.kind)
-    return scan_secrets(docs, SecretModel.fit(bootstrap_samples(docs))).select(
+    return scan_secrets(docs, SecretModel.fit(bootstrap_samples(docs)), whole_matches=True).select(
         "doc_id",
         *[count(pattern.kind) for pattern in PATTERNS],
         F.sha2(_listed(by_pattern, "kind", "start", "end"), 256).alias("base_sha256"),

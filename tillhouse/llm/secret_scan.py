@@ -33,18 +33,21 @@ CANDIDATE = Pattern("random", "[A-Za-z0-9+/_-]{16,}={0,2}")
 _KINDS = [pattern.kind for pattern in (*PATTERNS, CANDIDATE)]
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0, whole_matches: bool = False) -> DataFrame:
     """``docs`` with ``secrets``: an array of ``kind``, ``start`` and ``end``, by start and then in the order of kinds.
 
     Positions are code points from 0, the end excluded. The matches of a kind are leftmost and do not overlap;
     different kinds may. A token is ``random`` if the model finds ``min_bits`` of evidence for that and no pattern
     has found just this span. Each row is scanned by itself, and a null text has no secrets.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name, as in ``token=abcdef``.
     """
 
     def secrets_of(table: Column, text: Column) -> Column:
         by_pattern = F.array(*[_spans(text, pattern) for pattern in PATTERNS])
         by_model = _spans(text, CANDIDATE, lambda token: log_ratio(token, table) >= min_bits)
-        return _in_order(let(by_pattern, lambda found: F.array_append(found, _unless_in(by_model, F.flatten(found)))))
+        by_kind = let(by_pattern, lambda found: F.array_append(found, _unless_in(by_model, F.flatten(found))))
+        return _in_order(by_kind, "match_start" if whole_matches else "start")
 
     return docs.withColumn("secrets", let(model.literal(), lambda table: let(whole_text(), partial(secrets_of, table))))
 
@@ -55,14 +58,19 @@ def _spans(text: Column, pattern: Pattern, convincing: Callable[[Column], Column
     def is_secret(value: Column) -> Column:
         return convincing(value) if convincing else F.length(value) >= pattern.min_chars
 
-    def span(value: Column, end: Column) -> Column:
-        return F.when(is_secret(value), F.struct((end - F.length(value)).alias("start"), end.alias("end")))
+    def extent(match: Column, end: Column) -> Column:
+        return F.struct(end.alias("end"), (end - F.length(match)).alias("match_start"))
+
+    def span(value: Column, match: Column) -> Column:
+        start = (match["end"] - F.length(value)).alias("start")
+        return F.when(is_secret(value), F.struct(start, match["end"], match["match_start"]))
 
     def located(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
         ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.when(F.exists(values, is_secret), F.array_compact(F.zip_with(values, ends, span))).otherwise(F.array())
+        spans = F.zip_with(values, F.zip_with(matches, ends, extent), span)
+        return F.when(F.exists(values, is_secret), F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), located)
 
@@ -85,14 +93,14 @@ def _unless_in(spans: Column, known: Column) -> Column:
 
     def as_span(number: Column) -> Column:
         start = F.shiftright(number, 32)
-        return F.struct(start, start + number % 2**32).cast("struct<start: int, end: int>")
+        return F.struct(start, start + number % 2**32, start).cast("struct<start: int, end: int, match_start: int>")
 
     return F.transform(F.array_except(as_numbers(spans), as_numbers(known)), as_span)
 
 
-def _in_order(spans_by_kind: Column) -> Column:
+def _in_order(spans_by_kind: Column, start: str) -> Column:
     def ranked(spans: Column, rank: Column) -> Column:
-        return F.transform(spans, lambda span: F.struct(span["start"], rank.alias("rank"), span["end"]))
+        return F.transform(spans, lambda span: F.struct(span[start].alias("start"), rank.alias("rank"), span["end"]))
 
     def named(span: Column) -> Column:
         return F.struct(F.lit(_KINDS)[span["rank"]].alias("kind"), span["start"], span["end"])
