@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import feed, frame_of, rows_of
+from tests.support import feed, frame_of, largest_task_share, rows_of
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.operators import skew
 from tillhouse.plans.dimensions import customer_dimension, product_history
 from tillhouse.plans.star import Star
-from tillhouse.quality.feeds import check_volumes, gate_deliveries
+from tillhouse.quality.feeds import check_volumes, find_version_conflicts, gate_deliveries
 from tillhouse.quality.histories import audit_history
 from tillhouse.quality.layers import LayersDoNotBalance, reconcile_layers, trace_files, write_order_rejects
 from tillhouse.quality.links import MEMBER_DIMENSIONS, add_inferred_members
@@ -110,3 +111,12 @@ def test_a_feed_that_has_died_is_missing_until_the_last_load_of_any_other(spark,
         lake.replace(f"bronze.{entity.name}", loads_on(spark, entity, range(days)))
     missing = delivery_volume_check(spark, lake.root).where("verdict = 'missing'")
     assert rows_of(missing, "feed") == [("order_feed",)] * 24
+
+
+@pytest.mark.parametrize("orders", [8_000, 16_000])
+def test_a_larger_feed_gives_no_task_more_versions_to_compare(spark, monkeypatch, orders):
+    monkeypatch.setattr(skew, "GATHERED_ROWS_PER_TASK", 1_000, raising=False)
+    variants = feed(spark, ORDERS, {"quantity": "1"}, {"quantity": "2"}).drop("order_id")
+    conflicts = find_version_conflicts(spark.range(orders).toDF("order_id").crossJoin(F.broadcast(variants)), ORDERS)
+    assert rows_of(conflicts, "business_id", "variants") == [(order_id, 2) for order_id in range(orders)]
+    assert largest_task_share(conflicts) * 2 * orders < 1_250

@@ -95,6 +95,7 @@ class OrderedGroups:
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str], sample: KeySample):
         self._keys = list(keys)
         self._order = list(order)
+        self._sample = sample
         self._cuts = sample.cuts(keys, _position(order))
 
     @property
@@ -103,7 +104,7 @@ class OrderedGroups:
 
     def gather_unless_hot(self, rows: DataFrame) -> DataFrame:
         """Where no key is hot, shuffle now: folding repeats and scanning then need no shuffle of their own."""
-        return rows if self.has_hot_keys else rows.repartition(*self._keys)
+        return rows if self.has_hot_keys else self._sample.gather(rows, self._keys)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each named scan."""

@@ -24,6 +24,7 @@ SLICES_PER_TASK = 16
 HOT_SLICES = 4
 MAX_SLICES = 65_536
 SAMPLED_ROWS_PER_SLICE = 16
+GATHERED_ROWS_PER_TASK = 250_000
 
 
 class Cuts(NamedTuple):
@@ -72,6 +73,17 @@ class KeySample:
         found = hot.toArrow()
         return Cuts(self._broadcast(found, hot), max(map(len, found["_cuts"]))) if found.num_rows else None
 
+    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle ``rows``, which are about as many as the table's, by key into tasks of bounded size.
+
+        Spark sizes tasks by compressed bytes and never makes more than the session's shuffle partitions, but
+        grouping nearly distinct rows takes many times those bytes in memory.
+        """
+        tasks = math.ceil(self._row_count / GATHERED_ROWS_PER_TASK)
+        if tasks <= 1:
+            return rows.repartition(*keys)
+        return rows.repartition(max(tasks, self._spark.sparkContext.defaultParallelism), *keys)
+
     @cached_property
     def _row_count(self) -> int:
         return self._rows.count()
@@ -107,7 +119,8 @@ def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     If a key is hot, the rows are left as they are, and each of those steps shrinks them before its own
     shuffle. ``rows`` is sampled, so it should be a stored table or a plain projection of one.
     """
-    return rows.repartition(*keys) if KeySample(rows).salts(keys) is None else rows
+    sample = KeySample(rows)
+    return sample.gather(rows, keys) if sample.salts(keys) is None else rows
 
 
 def spread_join(
