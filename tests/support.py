@@ -118,6 +118,13 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def failing_once(owner: type, method: str) -> AbstractContextManager:
     """Within the block, the first call of a method stops the job instead."""
     original, calls = getattr(owner, method), itertools.count()

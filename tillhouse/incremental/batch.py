@@ -5,7 +5,7 @@ records them, and only then are they renamed into place, so each row is encoded
 before the journal is written never happened; one that stops after it is completed by the next batch.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -13,10 +13,12 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.incremental.tables import MergedTable, fit_id_blocks
-from tillhouse.operators.changes import apply_changes, as_inserts, change_log, net_changes
-from tillhouse.operators.frames import empty_frame, having_keys_of
+from tillhouse.operators.changes import apply_changes, as_inserts, change_log, net_changes, old_rows
+from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.sieve import look_up, sift
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, divided, partition_name
 from tillhouse.sources.scratch import scratch_folder
@@ -24,6 +26,10 @@ from tillhouse.sources.storage import Location, OwnFolder
 
 Partitions = list[int | None]
 
+# A merge adds a file to each folder that it changes. Once a folder has more than so many, small files are combined.
+MAX_LOOSE_FILES = 8
+SMALL_FILE_BYTES = 32 << 20
+
 _lake_locks: dict[str, Lock] = defaultdict(Lock)
 
 
@@ -104,7 +110,7 @@ class MergeBatch:
 
     def matching(self, table: MergedTable, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. Only their partitions are read."""
-        return having_keys_of(self.near(table, rows), rows, table.keys)
+        return look_up(self.near(table, rows), rows, table.keys)
 
     def current(self, table: MergedTable) -> DataFrame:
         """The table with this batch's changes."""
@@ -145,11 +151,21 @@ class MergeBatch:
         version = self._versions[table.name] + 1
         log = self.lake.replace_partition(table.log_name, "version", version, change_log(before, after, table.keys))
         partitions = self.partitions_of(table, log)
-        self.replace_partitions(table, partitions, apply_changes(self.stored(table, partitions), log, table.keys))
+        moving, staying = _moving_and_staying(self.stored(table, partitions), old_rows(log), table.keys)
+        self.replace_partitions(table, partitions, apply_changes(moving, log, table.keys), staying)
         return log
 
-    def replace_partitions(self, table: MergedTable, partitions: Partitions, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of these partitions; of a new table, its whole content."""
+    def replace_partitions(
+        self,
+        table: MergedTable,
+        partitions: Partitions,
+        rows: DataFrame,
+        in_place: DataFrame | None = None,
+    ) -> None:
+        """Make ``rows`` and ``in_place`` the whole content of these partitions; of a new table, its whole content.
+
+        Only ``rows`` are shuffled. Those ``in_place`` are written by the tasks that read them.
+        """
         column, is_new = table.partition_column, not self.has(table)
         if table.name not in self._given_up:
             self.lake.require_layout(table.name, column)
@@ -159,7 +175,8 @@ class MergeBatch:
             self._id_blocks[table.name] = fit_id_blocks(rows, table.id_column)
         self._staged.append(staged := self.lake.staging_folder(table.name))
         order = [table.id_column] if table.id_column else []
-        self.lake.write_folder(staged.qualified, divided(rows, column, self.partition_sql(table), *order), column)
+        content = divided(rows, column, self.partition_sql(table), *order, in_place=in_place)
+        self.lake.write_folder(staged.qualified, content, column)
         for emptied in {partition_name(column, value) for value in partitions} - set(staged.names()):
             empty_frame(self.spark, table.schema).write.parquet(f"{staged.qualified}/{emptied}")
         if is_new:
@@ -229,3 +246,15 @@ class MergeBatch:
         if change.staged_in:
             self.lake.swap_in(change.table, change.staged_in, by_partition=True)
         self.lake.register_partitions(change.table, change.schema, change.partition_column)
+
+
+def _moving_and_staying(stored: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a rewrite has to shuffle, among them all ``replaced`` ones, and those that it can copy."""
+    files_per_folder = Counter(file.rpartition("/")[0] for file in stored.inputFiles())
+    if not files_per_folder:
+        return stored, stored.where("false")
+    if max(files_per_folder.values()) <= MAX_LOOSE_FILES:
+        return sift(stored, replaced, keys)
+    in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+    moving, staying = sift(stored.where(~in_small_file), replaced, keys)
+    return moving.unionByName(stored.where(in_small_file)), staying

@@ -24,7 +24,8 @@ from tillhouse.incremental.tables import (
     MergedTable,
 )
 from tillhouse.operators.dedup import first_per_key, latest_per_key
-from tillhouse.operators.frames import having_keys_of, union_all
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.sieve import look_up, sift
 from tillhouse.operators.skew import spread_join
 from tillhouse.plans.dimensions import customer_versions, product_dimension, store_dimension
 from tillhouse.plans.silver import CURRENT_STATE, clean, has_valid_price, is_valid_order, with_order_amount
@@ -49,7 +50,7 @@ def stored_order_states(batch: MergeBatch, orders: DataFrame) -> DataFrame:
     tables = (SILVER_ORDERS, VOIDED_ORDERS)
     valid, void = run_together(batch.spark, *[partial(batch.near, table, orders) for table in tables])
     states = valid.drop("order_amount").unionByName(void)
-    return batch.materialize(having_keys_of(states, orders, ["order_id"]))
+    return batch.materialize(look_up(states, orders, ["order_id"]))
 
 
 def settle_orders(batch: MergeBatch, stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -81,6 +82,7 @@ def merge_customers(batch: MergeBatch, delivery: DataFrame) -> DataFrame:
     """
     before = batch.near(DIM_CUSTOMER, delivery)
     if batch.has(DIM_CUSTOMER):
+        before, _ = sift(before, delivery, ["customer_id"])
         delivered_ids = delivery.select("customer_id").distinct()
         before = batch.materialize(spread_join(before, delivered_ids, ["customer_id"], "left_semi", nulls_match=True))
     states = union_all([before.withColumnRenamed("effective_start", "updated_date"), clean(delivery, CUSTOMERS)])

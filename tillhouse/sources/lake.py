@@ -28,9 +28,17 @@ def read_table_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, table_format(spark), recursiveFileLookup=True)
 
 
-def divided(rows: DataFrame, column: str, partition_sql: str, *order: str) -> DataFrame:
-    """``rows`` with an integer partition column, gathered into few files per folder and sorted within them."""
-    return rows.withColumn(column, F.expr(partition_sql)).hint("rebalance", column).sortWithinPartitions(column, *order)
+def divided(
+    rows: DataFrame, column: str, partition_sql: str, *order: str, in_place: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` with an integer partition column, gathered into few files per folder and sorted within them.
+
+    ``in_place`` are further rows that lie together by folder already, and so are not shuffled.
+    """
+    gathered = rows.withColumn(column, F.expr(partition_sql)).hint("rebalance", column)
+    if in_place is not None:
+        gathered = gathered.unionByName(in_place.withColumn(column, F.expr(partition_sql)))
+    return gathered.sortWithinPartitions(column, *order)
 
 
 class Lake:

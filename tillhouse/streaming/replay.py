@@ -18,7 +18,7 @@ def replay_feed(feed: DataFrame, waves: int = WAVES) -> Iterator[str]:
     """Deliver a feed to a new inbox by its load times. Yields the inbox after each wave."""
     inbox = scratch_path(feed.sparkSession)
     for rows in _in_waves(feed, "ingest_timestamp", waves):
-        rows.write.parquet(inbox, mode="append")
+        rows.write.parquet(inbox, mode="append", compression="zstd")
         yield inbox
 
 
