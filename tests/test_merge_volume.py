@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import NO_BROADCASTS
 from tests.support import feed, local_path, rows_of, shuffled_bytes
-from tillhouse.entities import ORDERS, STORES
+from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillhouse.incremental import batch
 from tillhouse.incremental.merges import merge_entities, merge_star
+from tillhouse.plans.facts import sales_fact
 from tillhouse.session import using_settings
 
 SALES = 40_000
@@ -42,3 +43,13 @@ def test_small_files_do_not_pile_up(spark, lake, monkeypatch):
         merge_entities(lake, {STORES: feed(spark, STORES, {"store_id": store_id})})
         assert len(list(local_path(lake.folder("gold.dim_store")).rglob("*.parquet"))) <= 3
     assert rows_of(lake.read("gold.dim_store"), "store_id") == [(store_id,) for store_id in range(5)]
+
+
+def test_sales_get_their_dimensions_keys_without_shuffling_them(spark, lake):
+    members = {entity: many(spark, entity, SALES - 5) for entity in (CUSTOMERS, PRODUCTS, STORES)}
+    merge_entities(lake, members | {ORDERS: many(spark, ORDERS, SALES, "customer_id", "product_id", "store_id")})
+    earlier = shuffled_bytes(spark)
+    merge_star(lake, {})
+    assert shuffled_bytes(spark) - earlier < 300 * SALES
+    inputs = map(lake.read, ["silver.orders", "gold.dim_customer", "gold.dim_product", "gold.dim_store"])
+    assert rows_of(lake.read("gold.fact_sales").drop("month_key")) == rows_of(sales_fact(*inputs))

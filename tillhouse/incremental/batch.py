@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.tables import MergedTable, fit_id_blocks
-from tillhouse.operators.changes import apply_changes, as_inserts, change_log, net_changes, old_rows
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.changes import Expansion, apply_changes, as_inserts, change_log, net_changes, old_rows
+from tillhouse.operators.frames import empty_frame, null_safe_join
 from tillhouse.operators.sieve import look_up, sift
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, divided, partition_name
@@ -26,7 +26,7 @@ from tillhouse.sources.storage import Location, OwnFolder
 
 Partitions = list[int | None]
 
-# A merge adds a file to each folder that it changes. Once a folder has more than so many, small files are combined.
+# A merge adds files to each folder that it changes. Once a folder has more than so many, small files are combined.
 MAX_LOOSE_FILES = 8
 SMALL_FILE_BYTES = 32 << 20
 
@@ -139,20 +139,28 @@ class MergeBatch:
         )
         return net_changes(logs, table.keys, "version") if len(folders) > 1 else logs.drop("version")
 
-    def merge(self, table: MergedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+    def merge(
+        self, table: MergedTable, before: DataFrame, after: DataFrame, expand: Expansion | None = None
+    ) -> DataFrame:
         """Replace the stored rows ``before`` by ``after``, and return the change log.
 
         Only partitions in which a row really changes are rewritten. The log is kept as the next version
         of ``changes.<table>``, except for a new table, whose log would be a second copy of it.
+        With ``expand``, ``after`` is in a compact form, in which it is also shuffled.
         """
         if not self.has(table):
-            self.replace_partitions(table, [], after.select(*before.columns))
+            self.replace_partitions(table, [], after.select(*before.columns), expand=expand)
             return as_inserts(self.current(table))
         version = self._versions[table.name] + 1
-        log = self.lake.replace_partition(table.log_name, "version", version, change_log(before, after, table.keys))
+        after = self.materialize(after) if expand else after
+        changes = change_log(before, after, table.keys, expand)
+        log = self.lake.replace_partition(table.log_name, "version", version, changes)
         partitions = self.partitions_of(table, log)
-        moving, staying = _moving_and_staying(self.stored(table, partitions), old_rows(log), table.keys)
-        self.replace_partitions(table, partitions, apply_changes(moving, log, table.keys), staying)
+        if expand:
+            self._apply_compact(table, partitions, log, after, expand)
+        else:
+            moving, staying = _moving_and_staying(self.stored(table, partitions), old_rows(log), table.keys)
+            self.replace_partitions(table, partitions, apply_changes(moving, log, table.keys), staying)
         return log
 
     def replace_partitions(
@@ -161,10 +169,12 @@ class MergeBatch:
         partitions: Partitions,
         rows: DataFrame,
         in_place: DataFrame | None = None,
+        expand: Expansion | None = None,
     ) -> None:
         """Make ``rows`` and ``in_place`` the whole content of these partitions; of a new table, its whole content.
 
         Only ``rows`` are shuffled. Those ``in_place`` are written by the tasks that read them.
+        ``expand`` is applied to all of them just before they are written.
         """
         column, is_new = table.partition_column, not self.has(table)
         if table.name not in self._given_up:
@@ -176,7 +186,7 @@ class MergeBatch:
         self._staged.append(staged := self.lake.staging_folder(table.name))
         order = [table.id_column] if table.id_column else []
         content = divided(rows, column, self.partition_sql(table), *order, in_place=in_place)
-        self.lake.write_folder(staged.qualified, content, column)
+        self.lake.write_folder(staged.qualified, expand(content) if expand else content, column)
         for emptied in {partition_name(column, value) for value in partitions} - set(staged.names()):
             empty_frame(self.spark, table.schema).write.parquet(f"{staged.qualified}/{emptied}")
         if is_new:
@@ -210,6 +220,19 @@ class MergeBatch:
         for folder in (self._scratch, *self._staged):
             folder.discard()
 
+    def _apply_compact(
+        self, table: MergedTable, partitions: Partitions, log: DataFrame, after: DataFrame, expand: Expansion
+    ) -> None:
+        """Apply a log, but take its new rows from ``after``, where they are far smaller to shuffle."""
+        replaced = old_rows(log).select(*table.keys).union(after.select(*table.keys))
+        moving, staying = _moving_and_staying(self.stored(table, partitions), replaced, table.keys)
+        column = table.partition_column
+        is_rewritten = F.col(column).isin(partitions) | (F.isnull(column) & F.lit(None in partitions))
+        arriving = after.withColumn(column, F.expr(self.partition_sql(table))).where(is_rewritten)
+        gathered = expand(arriving.hint("rebalance", column).drop(column))
+        kept = null_safe_join(moving, replaced, table.keys, "left_anti")
+        self.replace_partitions(table, partitions, kept, staying.unionByName(gathered))
+
     def _partition_folders(self, folder: str) -> set[str]:
         return {f"{folder}/{name}" for name in Location(self.spark, folder).names()}
 

@@ -12,7 +12,7 @@ from tillhouse.operators.changes import as_inserts, new_rows
 from tillhouse.operators.frames import having_keys_of, null_safe_join, union_all
 from tillhouse.operators.skew import KeySample, spread_join
 from tillhouse.plans.dimensions import date_dimension
-from tillhouse.plans.facts import SALE_COLUMNS, sales_fact
+from tillhouse.plans.facts import SALE_COLUMNS, compact_sales_fact, with_hashed_keys
 from tillhouse.session import run_together
 
 _DIMENSIONS = {"customer_id": DIM_CUSTOMER, "product_id": DIM_PRODUCT, "store_id": DIM_STORE}
@@ -41,7 +41,7 @@ def update_fact(batch: MergeBatch) -> DataFrame:
         before, after = run_together(
             batch.spark, partial(batch.matching, FACT_SALES, touched), partial(_link, batch, to_link)
         )
-        return batch.merge(FACT_SALES, before, after)
+        return batch.merge(FACT_SALES, before, after, with_hashed_keys)
 
     log, _ = run_together(batch.spark, merge_sales, partial(_extend_calendar, batch, to_link))
     return log
@@ -77,14 +77,14 @@ def _orders_of_changed_members(orders: DataFrame, member_changes: dict[str, Data
 
 
 def _link(batch: MergeBatch, orders: DataFrame) -> DataFrame:
-    """The orders' facts. A delivery is far smaller than the dimensions, so those are cut down to it first."""
+    """The orders' compact facts. A delivery is far smaller than the dimensions, so those are cut down to it first."""
     dim_customer, dim_product, dim_store = map(batch.current, _DIMENSIONS.values())
     if batch.has(FACT_SALES):
         buyers = orders.select("customer_id").distinct()
-        periods = dim_customer.select("customer_key", "customer_id", "effective_start", "effective_end")
+        periods = dim_customer.select("customer_id", "effective_start", "effective_end")
         dim_customer = batch.materialize(spread_join(periods, buyers, ["customer_id"], "left_semi"))
         dim_product = having_keys_of(dim_product, orders, ["product_id"])
-    return sales_fact(orders, dim_customer, dim_product, dim_store)
+    return compact_sales_fact(orders, dim_customer, dim_product, dim_store)
 
 
 def _extend_calendar(batch: MergeBatch, orders: DataFrame) -> DataFrame:

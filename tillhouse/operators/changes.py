@@ -4,7 +4,7 @@ A new row is an 'insert' and a vanished one a 'delete'. A row that differs appea
 'update_before' and as 'update_after'.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.frames import null_safe_join
 
+# A projection that turns the values of some columns from a compact form into the one that is stored.
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 def is_new_image() -> Column:
     return F.col("change_type").isin("insert", "update_after")
@@ -49,9 +52,16 @@ def _old_and_new(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     return null_safe_join(before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new")), keys, "full")
 
 
-def change_log(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes that turn ``before`` into ``after``. Null equals null, in keys and in values."""
-    images = _old_and_new(before, after, keys).where("NOT (old <=> new)").selectExpr(
+def change_log(before: DataFrame, after: DataFrame, keys: Sequence[str], expand: Expansion | None = None) -> DataFrame:
+    """The changes that turn ``before`` into ``after``. Null equals null, in keys and in values.
+
+    ``expand`` is applied to ``after`` once it has been shuffled, and must leave the keys as they are.
+    """
+    pairs = _old_and_new(before, after, keys)
+    if expand:
+        expanded = expand(pairs.select("old", "new", "new.*"))
+        pairs = expanded.select("old", F.when(F.isnotnull("new"), F.struct(*before.columns)).alias("new"))
+    images = pairs.where("NOT (old <=> new)").selectExpr(
         "inline(array(struct(old AS image, if(new IS NULL, 'delete', 'update_before') AS change_type),"
         " struct(new AS image, if(old IS NULL, 'insert', 'update_after') AS change_type)))"
     )

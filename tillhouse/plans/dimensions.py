@@ -11,6 +11,7 @@ from tillhouse.operators.history import build_history, collapse_history
 from tillhouse.plans.silver import clean, has_valid_price
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "email", "city", "state", "signup_date")
+CUSTOMER_VERSION = ("customer_id", "effective_start")
 
 
 def customer_dimension(bronze_customers: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def customer_dimension(bronze_customers: DataFrame) -> DataFrame:
 def customer_versions(states: DataFrame) -> DataFrame:
     """A version for each distinct time of a customer's cleaned states, even if nothing else changed."""
     history = build_history(states.select(*CUSTOMERS.columns), "customer_id", "updated_date")
-    return history.select(composite_key("customer_id", "effective_start").alias("customer_key"), "*")
+    return history.select(composite_key(*CUSTOMER_VERSION).alias("customer_key"), "*")
 
 
 def collapsed_customer_dimension(dim_customer: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.keys import composite_key
+from tillhouse.functions.keys import composite_key, member_key
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.history import as_of_join
 from tillhouse.operators.skew import KeySample, spread_join
+from tillhouse.plans.dimensions import CUSTOMER_VERSION
 
 ORDER_GRAIN = ("order_id",)
 LINE_GRAIN = ("order_id", "product_id")
@@ -58,6 +59,36 @@ def sales_fact(
     )
 
 
+def compact_sales_fact(
+    orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame
+) -> DataFrame:
+    """The sales fact with, in the place of each hashed key, the member's values that the key is made from.
+
+    Hashes are most of a fact's bytes and hardly compress. Shuffle these rows, and call ``with_hashed_keys`` last.
+    """
+    facts = sales_fact(
+        orders,
+        dim_customer.withColumn("customer_key", F.struct(*CUSTOMER_VERSION)),
+        dim_product.withColumn("product_key", F.col("product_id")),
+        dim_store.withColumn("store_key", F.col("store_id")),
+        LINE_GRAIN,
+    )
+    return facts.withColumn("sales_key", F.col("product_id")).drop("product_id")
+
+
+def with_hashed_keys(compact_facts: DataFrame) -> DataFrame:
+    """Turn rows of ``compact_sales_fact`` into those of ``sales_fact``."""
+    version_key = composite_key(*[f"customer_key.{column}" for column in CUSTOMER_VERSION])
+    return compact_facts.withColumns(
+        {
+            "sales_key": composite_key("order_id", "sales_key"),
+            "customer_key": F.when(F.isnotnull("customer_key"), version_key),
+            "product_key": member_key("product_key"),
+            "store_key": member_key("store_key"),
+        }
+    )
+
+
 def with_customer_version(
     orders: DataFrame, dim_customer: DataFrame, *columns: str, grain: Sequence[str] = ORDER_GRAIN
 ) -> DataFrame:
