@@ -53,3 +53,9 @@ def test_sales_get_their_dimensions_keys_without_shuffling_them(spark, lake):
     assert shuffled_bytes(spark) - earlier < 300 * SALES
     inputs = map(lake.read, ["silver.orders", "gold.dim_customer", "gold.dim_product", "gold.dim_store"])
     assert rows_of(lake.read("gold.fact_sales").drop("month_key")) == rows_of(sales_fact(*inputs))
+
+
+def test_a_month_takes_less_room_than_the_text_of_its_keys(spark, lake):
+    merge_star(lake, {ORDERS: many(spark, ORDERS, SALES)})
+    files = local_path(lake.folder("gold.fact_sales")).rglob("*.parquet")
+    assert 0 < sum(file.stat().st_size for file in files) < 45 * SALES

@@ -29,6 +29,8 @@ Partitions = list[int | None]
 # A merge adds files to each folder that it changes. Once a folder has more than so many, small files are combined.
 MAX_LOOSE_FILES = 8
 SMALL_FILE_BYTES = 32 << 20
+# Merges write the same rows again and again. This codec halves hexadecimal keys, which Spark's default leaves whole.
+DEFAULT_CODEC = "zstd"
 
 _lake_locks: dict[str, Lock] = defaultdict(Lock)
 
@@ -69,6 +71,7 @@ class MergeBatch:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.spark = lake.spark
+        self._codec = lake.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
         self._scratch = scratch_folder(lake.spark)
         self._staged: list[OwnFolder] = []
         self._journal = Location(lake.spark, lake.control_path("merges.json"))
@@ -154,7 +157,7 @@ class MergeBatch:
         version = self._versions[table.name] + 1
         after = self.materialize(after) if expand else after
         changes = change_log(before, after, table.keys, expand)
-        log = self.lake.replace_partition(table.log_name, "version", version, changes)
+        log = self.lake.replace_partition(table.log_name, "version", version, changes, compression=self._codec)
         partitions = self.partitions_of(table, log)
         if expand:
             self._apply_compact(table, partitions, log, after, expand)
@@ -186,7 +189,8 @@ class MergeBatch:
         self._staged.append(staged := self.lake.staging_folder(table.name))
         order = [table.id_column] if table.id_column else []
         content = divided(rows, column, self.partition_sql(table), *order, in_place=in_place)
-        self.lake.write_folder(staged.qualified, expand(content) if expand else content, column)
+        content = expand(content) if expand else content
+        self.lake.write_folder(staged.qualified, content, column, compression=self._codec)
         for emptied in {partition_name(column, value) for value in partitions} - set(staged.names()):
             empty_frame(self.spark, table.schema).write.parquet(f"{staged.qualified}/{emptied}")
         if is_new:
@@ -208,7 +212,7 @@ class MergeBatch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the batch ends."""
         path = self._scratch.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._codec)
         # Rows of a stream belong to a session without adaptive execution; this brings them into ours.
         return self.spark.read.schema(rows.schema).parquet(path)
 

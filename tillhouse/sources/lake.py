@@ -165,9 +165,9 @@ class Lake:
     def staging_folder(self, table: str) -> OwnFolder:
         return OwnFolder(self.spark, self.editions_folder(table), "staged")
 
-    def write_folder(self, folder: str, rows: DataFrame, partition_column: str | None) -> None:
+    def write_folder(self, folder: str, rows: DataFrame, partition_column: str | None, **options: str) -> None:
         """Write a new folder. Even without rows it gets a file, from which views can read the schema."""
-        rows.write.save(folder, self.table_format, partitionBy=partition_column)
+        rows.write.save(folder, self.table_format, partitionBy=partition_column, **options)
         if partition_column and not any(Location(self.spark, folder).names()):
             no_rows = rows.drop(partition_column).where("false")
             no_rows.write.save(f"{folder}/{partition_name(partition_column, None)}", self.table_format)
@@ -181,12 +181,14 @@ class Lake:
         for part in [f"/{name}" for name in Location(self.spark, staged).names()] if by_partition else [""]:
             self._swap(staged + part, self.folder(table) + part, retired + part)
 
-    def replace_partition(self, table: str, column: str, value: int | None, rows: DataFrame) -> DataFrame:
+    def replace_partition(
+        self, table: str, column: str, value: int | None, rows: DataFrame, **options: str
+    ) -> DataFrame:
         """Replace one partition's folder, and return its rows as stored. A failed write leaves the old rows."""
         self.require_parquet()
         folder, staged = self.partition_folder(table, column, value), self.staging_folder(table)
         try:
-            rows.write.parquet(staged.qualified)
+            rows.write.options(**options).parquet(staged.qualified)
             self._swap(staged.qualified, folder, f"{self._retired_folder(table)}/{partition_name(column, value)}")
         except BaseException:
             staged.discard()
