@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import failing_once, file_of, local_path, rows_of, small_source, write_files
+from tests.support import failing_once, file_of, local_path, rows_of, shuffled_bytes, small_source, write_files
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillhouse.incremental import bronze
 from tillhouse.incremental.batch import MergeBatch
@@ -108,3 +108,15 @@ def test_landing_reads_the_source_but_opens_no_raw_copy_that_it_knows(lake, tmp_
     alter_unnoticed(tmp_path / "source/a")
     alter_unnoticed(local_path(lake.raw_folder) / "b")
     assert rows_of(land_changes(lake, source), "file_path", "action") == [("a", "changed"), ("b", "unchanged")]
+
+
+def test_many_small_files_are_loaded_by_few_tasks_and_their_rows_are_not_shuffled(spark, lake):
+    cores = spark.sparkContext.defaultParallelism
+    records = [[{"order_id": 200 * file + line} for line in range(200)] for file in range(100 * cores)]
+    files = {f"orders/orders_{number}.csv": file_of(ORDERS, *some) for number, some in enumerate(records)}
+    write_files(local_path(lake.raw_folder), files)
+    earlier = shuffled_bytes(spark)
+    update_bronze(lake, [ORDERS])
+    assert shuffled_bytes(spark) - earlier < 500 * len(files)
+    assert len(lake.read("bronze.orders").inputFiles()) <= 2 * cores
+    assert rows_of(lake.read("bronze.orders"), "order_id") == [(number,) for number in range(200 * len(files))]

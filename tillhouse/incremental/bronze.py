@@ -28,6 +28,8 @@ _LARGE_FILES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
 }
+# Spark gives a task at most 32 files, however small they are, and every task leaves files of its own.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def update_bronze(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -36,7 +38,7 @@ def update_bronze(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFram
     That is 'added', 'reloaded' or 'kept'. ``audit.loaded_files`` records each file with the hash of its
     content. It is committed together with the rows, so no rerun loads a file twice.
     """
-    with merge_batch(lake) as batch:
+    with merge_batch(lake) as batch, using_settings(lake.spark, _MANY_FILES_PER_TASK):
         files = materialize(_inspect(batch, entities))
         load_time = F.lit(datetime.now(UTC))
         to_read = files.where("action != 'kept'")
@@ -120,7 +122,8 @@ def _load_files(batch: MergeBatch, entity: Entity, files: DataFrame, load_time:
         rows = rows.withColumn("ingest_timestamp", load_time)
         if loads:
             rows = rows.unionByName(match_files(batch.stored(table, loads), reloaded, "left_anti", *table.keys))
-        batch.replace_partitions(table, loads, rows)
+        # The rows of a load share one folder, so a shuffle by folder would only take them from many tasks to few.
+        batch.replace_partitions(table, loads, rows.where("false"), in_place=rows)
 
     def record_withdrawn_ids(table: MergedTable) -> None:
         if loads and not reloaded.isEmpty():

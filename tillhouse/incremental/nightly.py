@@ -79,10 +79,10 @@ def _merge_files(batch: MergeBatch, entity: Entity, file_log: DataFrame) -> None
     loaded = batch.materialize(new_rows(loads).subtract(old_rows(loads)))
     if loaded.isEmpty():
         return
-    delivery = batch.materialize(_from_files(batch.near(bronze, loaded), loaded))
+    delivery = _from_files(batch.near(bronze, loaded), loaded)
     sent_again = old_rows(loads).join(loaded, "file_path", "left_semi")
     if sent_again.isEmpty():
-        _merge_rows(batch, entity, delivery)
+        _merge_rows(batch, entity, batch.materialize(delivery))
     else:
         editions = union_all([delivery, _from_files(batch.stored(tables.WITHDRAWN[entity]), sent_again)])
         _restate(batch, entity, batch.materialize(editions.select(entity.id_column).distinct()))
@@ -102,15 +102,16 @@ def _restate(batch: MergeBatch, entity: Entity, ids: DataFrame) -> None:
     in_bounds = id_column.between(low, high) | (id_column.isNull() & F.lit(bool(has_null)))
 
     def of_ids(rows: DataFrame) -> DataFrame:
-        return batch.materialize(spread_join(rows.where(in_bounds), ids, ids.columns, "left_semi", nulls_match=True))
+        return spread_join(rows.where(in_bounds), ids, ids.columns, "left_semi", nulls_match=True)
 
     def derive_anew(table: tables.MergedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-        batch.merge(table, of_ids(batch.near(table, ids)), derive(history))
+        batch.merge(table, batch.materialize(of_ids(batch.near(table, ids))), derive(history))
 
     history = of_ids(batch.stored(tables.BRONZE[entity]))
     if entity is ORDERS:
         settle_orders(batch, stored_order_states(batch, ids), clean(history, ORDERS))
     else:
+        history = batch.materialize(history)
         silver = partial(derive_anew, tables.SILVER_MEMBERS[entity], CURRENT_STATE[entity])
         run_together(batch.spark, silver, partial(derive_anew, *_DIMENSION_FROM_BRONZE[entity]))
 
